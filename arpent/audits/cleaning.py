@@ -7,7 +7,6 @@ from arpent.functions.prices import PRICE_BOUNDS, Bounds, outlier_direction, pri
 from arpent.gold.figures import COMMUNE_YEAR
 from arpent.gold.sales import SALE, deduplicate, grouped_sales, plausible_lines
 from arpent.operators.quantiles import exact_quantiles, sorted_quantiles, with_quantiles
-from arpent.operators.joins import join_null_safe
 from arpent.scopes import VERSION
 
 _QUARTILE_NAMES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -114,21 +113,23 @@ def local_outliers(lines: DataFrame, min_sales: int = 10, factor: float = 2.0) -
 
 def median_bias(lines: DataFrame) -> DataFrame:
     """The true yearly quartiles of sales, beside those that monthly medians give."""
-    true, view = (
-        {f"{source}_{name}": q for name, q in _QUARTILE_NAMES.items()} for source in ("true", "view")
-    )
-    groups = grouped_sales(lines, COMMUNE_YEAR)
-    of_sales = exact_quantiles(groups, COMMUNE_YEAR, "prix_m2", true)
-    monthly = exact_quantiles(groups, [*COMMUNE_YEAR, "mois"], "prix_m2", {"median": 0.5})
-    # Twelve rows per group at most.
-    of_medians = sorted_quantiles(monthly, COMMUNE_YEAR, "median", view, weight="nb_ventes")
-    return join_null_safe(of_sales, of_medians.drop("nb_ventes"), COMMUNE_YEAR).select(
+
+    def also_in_whole_year(sales: DataFrame) -> DataFrame:
+        return sales.withColumn("mois", F.explode(F.array("mois", F.lit(None))))
+
+    groups = grouped_sales(lines, COMMUNE_YEAR).transform(also_in_whole_year)
+    is_year = F.col("mois").isNull()
+    periods = exact_quantiles(groups, [*COMMUNE_YEAR, "mois"], "prix_m2", _QUARTILE_NAMES)
+    true = [F.max(F.when(is_year, F.col(name))).alias(f"true_{name}") for name in _QUARTILE_NAMES]
+    view = {f"view_{name}": q for name, q in _QUARTILE_NAMES.items()}
+    # Thirteen rows per group at most, of which the year's own has no weight.
+    weighted = periods.withColumn("sales", F.when(is_year, 0).otherwise(F.col("nb_ventes")))
+    return sorted_quantiles(weighted, COMMUNE_YEAR, "median", view, "sales", also=true).select(
         "dep",
         "code_commune",
         "annee",
         "type_local",
         "nb_ventes",
-        *true,
-        *view,
+        *(f"{source}_{name}" for source in ("true", "view") for name in _QUARTILE_NAMES),
         (F.col("view_median") / F.col("true_median")).alias("median_ratio"),
     )

@@ -117,10 +117,10 @@ def column_profile(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(test, F.col("count")).otherwise(0))
 
     return (
-        lines.unpivot("ingest_id", list(RAW_FIELDS), "column_name", "value")
-        .groupBy("ingest_id", "column_name", "value")
+        lines.select("ingest_id", F.posexplode(F.array(*RAW_FIELDS)).alias("field", "value"))
+        .groupBy("ingest_id", "field", "value")
         .count()
-        .groupBy("ingest_id", "column_name")
+        .groupBy("ingest_id", F.get(F.lit(list(RAW_FIELDS)), "field").alias("column_name"))
         .agg(
             F.sum("count").alias("line_count"),
             lines_where(value.isNull()).alias("null_count"),

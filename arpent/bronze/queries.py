@@ -7,7 +7,7 @@ from arpent.bronze.ingest import extract, ingest
 from arpent.scopes import DEFAULT_YEARS, EVERYTHING, Selection
 from arpent.sources.downloads import check_files, read_records, report_unusable
 from arpent.sources.tables import read_table
-from arpent.storage.warehouse import Warehouse
+from arpent.storage.warehouse import ScratchWarehouse
 
 DEFAULT_EXTRACT = Selection(departments=("01", "33", "40", "75"), years=DEFAULT_YEARS)
 
@@ -18,12 +18,12 @@ def ingest_to_bronze(
     """Split the downloaded files by department into bronze folders, and return the manifests."""
     files = read_table(spark, data_dir, "source_files")
     departments = read_table(spark, data_dir, "departments")
-    return ingest(Warehouse.scratch(spark), files, departments, selection)
+    return ingest(ScratchWarehouse(spark), files, departments, selection)
 
 
 def bronze_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the downloaded files, then verify every stored folder against its manifests."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     files = read_table(spark, data_dir, "source_files")
     ingest(warehouse, files, read_table(spark, data_dir, "departments"))
     return audits.verify_folders(warehouse)
@@ -33,7 +33,7 @@ def bronze_department_extract(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_EXTRACT
 ) -> DataFrame:
     """Extract some departments and years into gzip CSV folders, and read them back."""
-    return extract(Warehouse.scratch(spark), read_table(spark, data_dir, "deed_lines"), selection)
+    return extract(ScratchWarehouse(spark), read_table(spark, data_dir, "deed_lines"), selection)
 
 
 def source_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:

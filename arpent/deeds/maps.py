@@ -8,7 +8,7 @@ from arpent.functions.text import parse_number
 from arpent.operators.grid import connected_zones
 from arpent.operators.quantiles import exact_quantiles
 from arpent.operators.skew import split_groups
-from arpent.storage.scratch import cut_lineage
+from arpent.storage.scratch import materialise
 
 # A cell is about 600 by 870 metres in mainland France.
 CELLS_PER_DEGREE = 128
@@ -20,7 +20,7 @@ def price_grid(lines: DataFrame) -> DataFrame:
     """The number of home sales and their median price per m² in every cell that has one."""
     longitude, latitude = parse_number("longitude"), parse_number("latitude")
     # Kept as three numbers a sale, so that sizing up the cells does not assemble the deeds twice.
-    located = cut_lineage(
+    located = materialise(
         home_sales(lines, ["longitude", "latitude"])
         .where(longitude.between(-180, 180) & latitude.between(-90, 90))
         .select(

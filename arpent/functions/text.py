@@ -1,4 +1,11 @@
-"""Read dates and numbers from dirty text. What cannot be read becomes null, never an error."""
+"""Read dates and numbers from dirty text. What cannot be read becomes null, never an error.
+
+Nearly all values are clean, while stripping and pattern matching cost several times what a cast
+does. So each function looks at the two ends of a value first, and takes the long way only if they
+leave a doubt.
+"""
+
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,24 +21,43 @@ _INTEGER = r"^[+-]?\d++\z"
 
 def strip(text: Column | str) -> Column:
     """Remove surrounding white space. Spark's ``trim`` only knows the plain space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = _column(text)
+    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(unpadded, text).otherwise(_strip(text))
 
 
 def parse_date(text: Column | str) -> Column:
     """Read ``yyyy``, ``yyyy-m`` or ``yyyy-m-d``. A time after the day is ignored."""
-    return _parse(text, _DATE, "date")
+    text = _column(text)
+    clean = _has_digits_at_both_ends(text) & (F.instr(text, "-") == 5)
+    return F.when(clean, text).otherwise(_in_form(text, _DATE)).try_cast("date")
 
 
 def parse_number(text: Column | str) -> Column:
     """Read a decimal number with an optional sign, point and exponent."""
-    return _parse(text, _NUMBER, "double")
+    text = _column(text)
+    # A cast that fails throws inside Spark, which is too slow for a source full of decimal commas.
+    clean = _has_digits_at_both_ends(text) & ~text.contains(",")
+    return F.when(clean, text).otherwise(_in_form(text, _NUMBER)).try_cast("double")
 
 
 def parse_integer(text: Column | str, kind: str = "bigint") -> Column:
     """Read a whole number that fits the integer type ``kind``."""
-    return _parse(text, _INTEGER, kind)
+    return _in_form(_column(text), _INTEGER).try_cast(kind)
+
+
+def _has_digits_at_both_ends(text: Column) -> Column:
+    """Rules out padding, signs, words, type suffixes and, by the leading zero, hexadecimals."""
+    return (text >= "1") & (text < ":") & F.lit(digits).contains(F.substring(text, -1, 1))
+
+
+def _in_form(text: Column, form: str) -> Column:
+    return F.when(_strip(text).rlike(form), _strip(text))
+
+
+def _strip(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def _parse(text: Column | str, form: str, kind: str) -> Column:
-    bare = strip(text)
-    return F.when(bare.rlike(form), bare.try_cast(kind))
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text

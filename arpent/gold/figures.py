@@ -15,8 +15,10 @@ from arpent.operators.quantiles import (
     sketched_quantiles,
     sorted_quantiles,
 )
+from arpent.operators.skew import split_groups
 from arpent.schemas import GOLD
 from arpent.scopes import SCOPE, VERSION
+from arpent.storage.scratch import materialise
 
 COMMUNE_MONTH = ("code_commune", "mois", "type_local", *VERSION)
 COMMUNE_YEAR = ("code_commune", "type_local", *SCOPE)
@@ -49,14 +51,22 @@ def department_quartiles(lines: DataFrame, accuracy: int = SKETCH_ACCURACY) -> D
 
 def geographic_rollup(lines: DataFrame) -> DataFrame:
     """Exact yearly quartiles by type, at the ``geo_level`` of commune, department and nation."""
-    communes = exact_quantiles(
-        grouped_sales(lines, COMMUNE_YEAR), COMMUNE_YEAR, "prix_m2", QUARTILES
-    ).withColumn("geo_level", F.lit("commune"))
-    nationwide = grouped_sales(lines, ["annee", "type_local"]).transform(with_national_copy)
-    above = exact_quantiles(nationwide, DEPARTMENT_YEAR, "prix_m2", QUARTILES).withColumn(
-        "geo_level", F.when(F.col("dep").isNull(), "nation").otherwise("department")
+    dep, commune, everywhere = F.col("dep"), F.col("code_commune"), F.lit(None)
+    places = {
+        "commune": (dep, commune),
+        "department": (dep, everywhere),
+        "nation": (everywhere, everywhere),
+    }
+    levels = (
+        F.struct(F.lit(level).alias("geo_level"), outer.alias("dep"), inner.alias("code_commune"))
+        for level, (outer, inner) in places.items()
     )
-    return communes.unionByName(above, allowMissingColumns=True).select(
+    # Large groups take several passes, and the lines should be deduplicated in only one.
+    counted = materialise(sales(lines).select(*COMMUNE_YEAR, "prix_m2")).select(
+        F.inline(F.array(*levels)), "annee", "type_local", "prix_m2"
+    )
+    keys = [*COMMUNE_YEAR, "geo_level"]
+    return exact_quantiles(split_groups(counted, keys), keys, "prix_m2", QUARTILES).select(
         "geo_level", "dep", "code_commune", "annee", "type_local", "nb_ventes", *QUARTILES
     )
 

@@ -8,14 +8,14 @@ from arpent.gold.tables import import_gold, read_gold, write_gold
 from arpent.operators.keysets import KeySet
 from arpent.scopes import EVERYTHING, Selection, newest_versions
 from arpent.sources.tables import read_latest, read_table
-from arpent.storage.warehouse import Warehouse
+from arpent.storage.warehouse import ScratchWarehouse
 
 
 def silver_to_gold(
     spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Write monthly sales and price quartiles per commune, from each scope's newest ingest."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     silver = selection.restrict(read_table(spark, data_dir, "silver_lines"))
     write_gold(warehouse, silver, KeySet(newest_versions(silver)))
     return read_gold(warehouse)
@@ -25,7 +25,7 @@ def gold_overwrite_folders(
     spark: SparkSession, data_dir: str, ingest_id: str = "2026-04-13T055847Z"
 ) -> DataFrame:
     """Rerun the gold job for the scopes listed under one ingest, leaving all other folders."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     import_gold(warehouse, read_table(spark, data_dir, "gold_months"))
     listed = Selection(ingest_ids=[ingest_id]).restrict(read_table(spark, data_dir, "load_scopes"))
     write_gold(warehouse, read_table(spark, data_dir, "silver_lines"), KeySet(listed))
@@ -65,5 +65,5 @@ def approx_department_quartiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_rollup_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mergeable monthly summaries, and answer yearly and national quartiles from them."""
     lines = read_latest(spark, data_dir, "silver_lines")
-    stored = summaries.write_summaries(Warehouse.scratch(spark), lines)
+    stored = summaries.write_summaries(ScratchWarehouse(spark), lines)
     return summaries.yearly_quartiles(stored.read())

@@ -28,7 +28,9 @@ def deduplicate(lines: DataFrame, derived: Sequence[str] = ()) -> DataFrame:
 
 def plausible_lines(lines: DataFrame, bounds: Bounds = PRICE_BOUNDS) -> DataFrame:
     """The lines whose price per m² lies within the bounds, with their month as ``mois``."""
-    plausible = lines.where(is_plausible(price_per_m2(), bounds))
+    # The first filter follows from the second, but only its form can be pushed into a scan.
+    priced = lines.where(F.col("valeur_fonciere").isNotNull() & (F.col("surface_reelle_bati") > 0))
+    plausible = priced.where(is_plausible(price_per_m2(), bounds))
     return plausible.withColumn("mois", F.month("date_mutation"))
 
 

@@ -19,7 +19,7 @@ from arpent.functions.text import parse_number
 from arpent.operators.joins import broadcast_if_small, join_null_safe
 from arpent.operators.quantiles import sketched_quantiles
 from arpent.schemas import FLAT
-from arpent.storage.scratch import cut_lineage
+from arpent.storage.scratch import materialise
 
 _PLACE = ("dep", "code_commune")
 _YEARS_TOLD_APART = 5
@@ -39,7 +39,7 @@ def value_homes(lines: DataFrame, first_year: int) -> DataFrame:
     Adds ``predicted_prix_m2`` and, for comparison, ``baseline_prix_m2``: the training median of
     the same department and type.
     """
-    homes = cut_lineage(
+    homes = materialise(
         home_sales(lines, ["code_commune", "nature_mutation", "surface_terrain"]).drop(
             "id_parcelle", "date_mutation", "valeur_fonciere"
         )

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +23,23 @@ class KeySet:
 
     def __init__(self, keys: DataFrame):
         self.columns = keys.columns
-        self._keys = keys
         limit = settings.inline_keys(keys.sparkSession)
-        head = keys.limit(limit + 1).toArrow()
-        self._is_short = head.num_rows <= limit
-        if self._is_short:
-            self._values = head.group_by(self.columns, use_threads=False).aggregate([])
-        else:
-            self._keys = cut_lineage(keys.distinct())
+        head = keys.take(limit + 1)
+        self._is_short = len(head) <= limit
+        self._inlined = list(dict.fromkeys(head)) if self._is_short else []
+        self._keys = keys if self._is_short else cut_lineage(keys.distinct())
 
     @cached_property
     def frame(self) -> DataFrame:
         """The keys as a DataFrame."""
-        if self._is_short:
-            return self._keys.sparkSession.createDataFrame(self._values, self._keys.schema)
-        return self._keys
+        if not self._is_short:
+            return self._keys
+        values = pa.table({name: [key[name] for key in self._inlined] for name in self.columns})
+        return self._keys.sparkSession.createDataFrame(values, self._keys.schema)
 
     def is_empty(self) -> bool:
         """Whether there is no key at all."""
-        return self._is_short and self._values.num_rows == 0
+        return self._is_short and not self._inlined
 
     def keep(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that match a key, in all key columns or only in those of ``on``."""
@@ -69,5 +68,5 @@ class KeySet:
         return join_null_safe(rows, self.frame, on)
 
     def _predicate(self, on: Sequence[str]) -> Column:
-        keys = zip(*(self._values[name].to_pylist() for name in on))
+        keys = (tuple(key[name] for name in on) for key in self._inlined)
         return matches_any(on, dict.fromkeys(keys))

@@ -1,7 +1,5 @@
 """Whole runs, on the tables of a data folder."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +13,7 @@ from arpent.serving.tables import MONTHLY, set_up
 from arpent.serving.views import VIEWS
 from arpent.silver.tables import SILVER
 from arpent.sources.tables import read_table
-from arpent.storage.warehouse import Warehouse
-
-log = logging.getLogger(__name__)
+from arpent.storage.warehouse import ScratchWarehouse
 
 
 def apply_all_stages(
@@ -26,13 +22,9 @@ def apply_all_stages(
     """Take the downloaded files through all layers, and return the serving rows they became."""
     files = read_table(spark, data_dir, "source_files")
     departments = read_table(spark, data_dir, "departments")
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     warehouse.import_rows(MONTHLY, read_table(spark, data_dir, "price_months"))
-    report = apply(warehouse, files, departments, selection)
-    if log.isEnabledFor(logging.INFO):
-        for dep, year, rows in report.load_counts.toLocalIterator():
-            log.info("Serving %d rows for department %r in %d", rows, dep, year)
-    return report.loaded_rows
+    return apply(warehouse, files, departments, selection).loaded_rows
 
 
 def apply_resume_after_stop(
@@ -41,7 +33,7 @@ def apply_resume_after_stop(
     """Rehearse a recovery: leave a run half done, start it again, and count every layer."""
     lines = read_table(spark, data_dir, "deed_lines")
     departments = read_table(spark, data_dir, "departments")
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     versions = line_versions(lines, departments)
 
     interrupted = Run(warehouse, departments, name="rehearsal")
@@ -60,7 +52,7 @@ def plan_run_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a teardown on a copy of the layers, twice over, and report what is left."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     set_up(warehouse).append(read_table(spark, data_dir, "price_months"))
     warehouse.import_rows(SILVER, read_table(spark, data_dir, "silver_lines"))
     import_gold(warehouse, read_table(spark, data_dir, "gold_months"))

@@ -1,15 +1,22 @@
 """Validate run parameters as operators type them, and expand them into scopes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.dates import as_ingest_id
 from arpent.functions.text import parse_integer, strip
+from arpent.scopes import Selection
 
 DEFAULT_DEPARTMENT = "40"
 
-# What the word "all" stands for in a request. It leaves out 2A, 2B and the overseas codes.
-NUMBERED_DEPARTMENTS = " ".join(f"{number:02d}" for number in range(1, 96))
+# What the word "all" stands for in a stored request. It leaves out 2A, 2B and the overseas codes.
+NUMBERED_DEPARTMENTS = tuple(f"{number:02d}" for number in range(1, 96))
+
+# The departments that exist: Corsica is 2A and 2B instead of 20, and five lie overseas.
+FRENCH_DEPARTMENTS = (
+    *(code for code in NUMBERED_DEPARTMENTS if code != "20"),
+    *("2A", "2B", "971", "972", "973", "974", "976"),
+)
 
 
 def plan_scopes(requests: DataFrame) -> DataFrame:
@@ -20,6 +27,37 @@ def plan_scopes(requests: DataFrame) -> DataFrame:
     ``missing``, ``unreadable`` and ``descending``. A request without an ``ingest_id`` is named
     after its ``requested_at``.
     """
+    dep_list = F.when(F.col("dep_list") == "all", " ".join(NUMBERED_DEPARTMENTS)).otherwise(
+        F.coalesce("dep_list", F.lit(DEFAULT_DEPARTMENT))
+    )
+    departments = F.array_distinct(F.regexp_extract_all(dep_list, F.lit(r"(?U)(\S+)")))
+    return (
+        _by_year(requests)
+        .withColumn("dep", _each_unless_invalid(departments))
+        .withColumn("ingest_id", F.coalesce("ingest_id", as_ingest_id(F.col("requested_at"))))
+        .select("request_id", "ingest_id", "dep", "annee", "error")
+    )
+
+
+def parse_selection(
+    spark: SparkSession, departments: str, years: str | None, ingest_id: str | None
+) -> Selection:
+    """Read the parameters of one run. Here ``all`` means every department that exists."""
+    codes = FRENCH_DEPARTMENTS if departments == "all" else tuple(departments.split())
+    if not codes:
+        raise ValueError("No department is given.")
+    ingest_ids = None if ingest_id is None else [ingest_id]
+    if years is None:
+        return Selection(codes, None, ingest_ids)
+    request = spark.sql("SELECT int(NULL) AS single_year, ? AS year_list", [years])
+    planned = _by_year(request).select("annee", "error").collect()
+    if error := planned[0].error:
+        raise ValueError(f"The years {years!r} are {error}. Write 2024, 2020-2025 or 2020,2022.")
+    return Selection(codes, [row.annee for row in planned], ingest_ids)
+
+
+def _by_year(requests: DataFrame) -> DataFrame:
+    """Add ``error``, and repeat each valid request for every ``annee`` that it asks for."""
     single, text, numbers = F.col("single_year"), F.col("year_list"), F.col("numbers")
     is_range = text.contains("-") & ~text.contains(",")
     entries = F.when(is_range, F.split(text, "-", 2)).otherwise(
@@ -36,18 +74,12 @@ def plan_scopes(requests: DataFrame) -> DataFrame:
         .when(is_range & (last < first), "descending")
     )
     years = F.when(is_range, F.sequence(first, last)).otherwise(F.array_distinct(numbers))
-
-    dep_list = F.when(F.col("dep_list") == "all", NUMBERED_DEPARTMENTS).otherwise(
-        F.coalesce("dep_list", F.lit(DEFAULT_DEPARTMENT))
-    )
-    departments = F.array_distinct(F.regexp_extract_all(dep_list, F.lit(r"(?U)(\S+)")))
-
-    valid, nothing = F.col("error").isNull(), F.array(F.lit(None))
     return (
         requests.withColumn("numbers", parsed)
         .withColumn("error", error)
-        .withColumn("annee", F.explode(F.when(valid, years).otherwise(nothing)))
-        .withColumn("dep", F.explode(F.when(valid, departments).otherwise(nothing)))
-        .withColumn("ingest_id", F.coalesce("ingest_id", as_ingest_id(F.col("requested_at"))))
-        .select("request_id", "ingest_id", "dep", "annee", "error")
+        .withColumn("annee", _each_unless_invalid(years))
     )
+
+
+def _each_unless_invalid(values: Column) -> Column:
+    return F.explode(F.when(F.col("error").isNull(), values).otherwise(F.array(F.lit(None))))

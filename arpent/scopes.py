@@ -17,6 +17,9 @@ from arpent.operators.keysets import KeySet
 SCOPE = ("dep", "annee")
 VERSION = (*SCOPE, "ingest_id")
 
+# The part of a version that a downloaded file fixes, since a file covers all departments.
+FETCH = ("annee", "ingest_id")
+
 DEFAULT_YEARS = tuple(range(2020, 2026))
 
 

@@ -10,12 +10,12 @@ from arpent.serving import tables
 from arpent.serving.views import temporary_view
 from arpent.serving.yearly import dashboard_rows, yearly_figures
 from arpent.sources.tables import read_latest, read_table
-from arpent.storage.warehouse import Warehouse
+from arpent.storage.warehouse import ScratchWarehouse
 
 
 def serving_init(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the serving table and views, fill the table, set up again, and count what is there."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     tables.set_up(warehouse).append(read_table(spark, data_dir, "price_months"))
     tables.set_up(warehouse)
     return tables.inventory(warehouse)
@@ -87,7 +87,7 @@ def dashboard_filtered_rows(
     return dashboard_rows(months, communes, property_types, years)
 
 
-def _served_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
+def _served_warehouse(spark: SparkSession, data_dir: str) -> ScratchWarehouse:
+    warehouse = ScratchWarehouse(spark)
     warehouse.import_rows(tables.MONTHLY, read_table(spark, data_dir, "price_months"))
     return warehouse

@@ -9,6 +9,10 @@ TUNING = {
     # Splitting a hot partition, in a join or before a write, is done by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed rows can hold hundreds of partitions to write, or a second of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # By default, listing the folders of a table takes one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording a Python call site for each column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

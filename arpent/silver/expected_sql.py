@@ -14,10 +14,11 @@ def date(column: str) -> str:
     """SQL that reads a text column as a date, or null."""
     form = "(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})(?:[T ].*)?)?)?$"
     year, month, day = (
-        f"nullif(regexp_extract(trim({column}, {BLANKS}), '{form}', {part}), '')::INTEGER"
+        f"nullif(regexp_extract(trim({column}, {BLANKS}), '{form}', {part}), '')"
         for part in (1, 2, 3)
     )
-    return f"try(make_date({year}, coalesce({month}, 1), coalesce({day}, 1)))"
+    text = f"{year} || '-' || coalesce({month}, '1') || '-' || coalesce({day}, '1')"
+    return f"try_strptime({text}, '%Y-%m-%d')::DATE"
 
 
 COLUMNS = ", ".join(SILVER)

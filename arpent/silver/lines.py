@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.bronze.ingest import in_departments, with_department
-from arpent.functions.text import parse_date, parse_number
+from arpent.functions.text import parse_date, parse_number, strip
+from arpent.operators.columns import with_columns_once
 from arpent.operators.keysets import KeySet
-from arpent.scopes import latest_version
+from arpent.scopes import FETCH, newest_versions
 from arpent.sources.tables import read_table
 
+_NUMBERS = ("valeur_fonciere", "surface_reelle_bati")
+
 
 def typed_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
     """Type date, price and area, and keep the lines of a listed department and their file's year.
@@ -17,25 +19,21 @@ def typed_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
     null and the line stays, while a line without a readable date belongs to no year and goes.
     Works on streams too.
     """
-    return (
-        in_departments(lines, departments)
-        .withColumns(
-            {
-                "date_mutation": parse_date("date_mutation"),
-                "valeur_fonciere": parse_number("valeur_fonciere"),
-                "surface_reelle_bati": parse_number("surface_reelle_bati"),
-                # Taken from the file's year, a filter on it reaches the scan.
-                "annee": F.col("file_year"),
-            }
-        )
-        .where(F.year("date_mutation").eqNullSafe(F.col("annee")))
-    )
+    return _with_numbers(_in_scope(lines, KeySet(departments.select("dep"))))
+
+
+def latest_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
+    """The typed lines of each scope's newest ingest."""
+    scoped = _in_scope(lines, KeySet(departments.select("dep")))
+    newest = KeySet(newest_versions(scoped))
+    # Year and ingest are known without parsing, so the first filter reaches the scan.
+    return _with_numbers(newest.keep(newest.keep(scoped, on=FETCH)))
 
 
 def read_latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's typed deed lines, with all their fields, from each scope's newest ingest."""
     lines = read_table(spark, data_dir, "deed_lines")
-    return latest_version(typed_lines(lines, read_table(spark, data_dir, "departments")))
+    return latest_lines(lines, read_table(spark, data_dir, "departments"))
 
 
 def line_problems(lines: DataFrame, departments: DataFrame) -> DataFrame:
@@ -43,14 +41,22 @@ def line_problems(lines: DataFrame, departments: DataFrame) -> DataFrame:
 
     Each has its first ``reason``, the offending ``raw_value``, and whether it is ``dropped``.
     """
-    date = parse_date("date_mutation")
-    price, area = F.col("valeur_fonciere"), F.col("surface_reelle_bati")
+    date, price, area = map(F.col, ("date_mutation", *_NUMBERS))
+    parsed = with_columns_once(
+        lines,
+        {
+            "dep": strip("code_departement"),
+            "annee": F.year(parse_date(date)),
+            "price": parse_number(price),
+            "area": parse_number(area),
+        },
+    )
     rules = [
         ("unknown_department", ~F.col("listed"), F.col("code_departement"), True),
-        ("bad_date", date.isNull(), F.col("date_mutation"), True),
-        ("wrong_year", F.year(date) != F.col("file_year"), F.col("date_mutation"), True),
-        ("bad_price", price.isNotNull() & parse_number(price).isNull(), price, False),
-        ("bad_area", area.isNotNull() & parse_number(area).isNull(), area, False),
+        ("bad_date", F.isnull("annee"), date, True),
+        ("wrong_year", F.col("annee") != F.col("file_year"), date, True),
+        ("bad_price", price.isNotNull() & F.isnull("price"), price, False),
+        ("bad_area", area.isNotNull() & F.isnull("area"), area, False),
     ]
     findings = (
         F.when(
@@ -65,8 +71,21 @@ def line_problems(lines: DataFrame, departments: DataFrame) -> DataFrame:
     )
     return (
         KeySet(departments.select("dep"))
-        .mark(with_department(lines), "listed")
+        .mark(parsed, "listed")
         .withColumn("problem", F.coalesce(*findings))
         .where(F.col("problem").isNotNull())
         .select("line_id", "ingest_id", "file_year", "problem.*")
     )
+
+
+def _in_scope(lines: DataFrame, departments: KeySet) -> DataFrame:
+    parsed = {"dep": strip("code_departement"), "date_mutation": parse_date("date_mutation")}
+    return (
+        departments.keep(with_columns_once(lines, parsed))
+        .withColumn("annee", F.col("file_year"))
+        .where(F.year("date_mutation") == F.col("annee"))
+    )
+
+
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    return with_columns_once(lines, {name: parse_number(name) for name in _NUMBERS})

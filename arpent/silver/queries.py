@@ -13,7 +13,7 @@ from arpent.silver.tables import (
     write_silver,
 )
 from arpent.sources.tables import read_table
-from arpent.storage.warehouse import Warehouse
+from arpent.storage.warehouse import ScratchWarehouse
 
 
 def bronze_to_silver(
@@ -22,7 +22,7 @@ def bronze_to_silver(
     """Type the raw lines into a new silver table, partitioned by department, year and ingest."""
     lines = read_table(spark, data_dir, "deed_lines")
     departments = read_table(spark, data_dir, "departments")
-    return write_silver(Warehouse.scratch(spark), lines, departments, selection).read()
+    return write_silver(ScratchWarehouse(spark), lines, departments, selection).read()
 
 
 def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def silver_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silver_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upgrade a silver table of the older layout, then write new ingests beside its rows."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     warehouse.import_rows(LEGACY_SILVER, read_table(spark, data_dir, "silver_legacy"))
     table = open_silver(warehouse)
     table.overwrite_partitions(read_table(spark, data_dir, "silver_lines"))
@@ -48,7 +48,7 @@ def silver_line_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that typing drops or damages, each with its reason."""
     lines = read_table(spark, data_dir, "deed_lines")
     departments = read_table(spark, data_dir, "departments")
-    return quarantine(Warehouse.scratch(spark), lines, departments).read()
+    return quarantine(ScratchWarehouse(spark), lines, departments).read()
 
 
 def silver_as_of_ingest(
@@ -60,13 +60,13 @@ def silver_as_of_ingest(
 
 def expire_old_ingests(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
     """Bound the growth of the silver table by dropping each scope's superseded ingests."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     warehouse.import_rows(SILVER, read_table(spark, data_dir, "silver_lines"))
     return expire_versions(warehouse, keep)
 
 
 def _write_over_existing(spark: SparkSession, data_dir: str, mode: WriteMode) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     warehouse.import_rows(SILVER, read_table(spark, data_dir, "silver_lines"))
     lines = read_table(spark, data_dir, "deed_lines")
     departments = read_table(spark, data_dir, "departments")

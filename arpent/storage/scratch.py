@@ -32,3 +32,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, as Parquet: for large results of which readers want a part."""
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,14 +1,15 @@
 """Partitioned file tables in Spark's catalog, and the ways in which jobs write them.
 
-Nothing here touches the file system. Data leaves a table only through ``INSERT OVERWRITE`` and
-the catalog's ``DROP`` statements. Lists of partitions are handled locally: they are metadata, with
-one entry per folder, as in the catalog itself.
+Nothing here touches the file system: partitions get new content through ``INSERT OVERWRITE``. Files
+are deleted outright only in the managed tables of a scratch warehouse, which this very run made.
+Lists of partitions are handled locally. They are metadata, with one entry per folder, as in the
+catalog itself.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,22 @@ from arpent.schemas import BINARY_FILES, Columns, ddl
 
 Partition = tuple[Value, ...]
 
-# The property that marks a database, table or view as defined by this package.
+# The property that marks a table or view as defined by this package.
 OWNER_KEY = "arpent.owned"
 OWNER_PROPERTY = f"('{OWNER_KEY}' = 'true')"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class RemovalNeeded(RuntimeError):
+    """A job can only go on once the owner of a lasting warehouse has deleted some ``folders``."""
+
+    def __init__(self, folders: Sequence[str]):
+        self.folders = sorted(folders)
+        listing = "\n".join(self.folders)
+        super().__init__(f"Delete these folders, then run the job again:\n{listing}")
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is named, typed and arranged in storage."""
@@ -40,12 +50,16 @@ class Layout:
 
 
 class Table:
-    """One table of a warehouse. Columns are always matched by name."""
+    """One table of a warehouse: external if it has a ``folder``, else managed by the catalog.
 
-    def __init__(self, spark: SparkSession, database: str, layout: Layout):
+    Columns are always matched by name.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, layout: Layout, folder: str | None):
         self.spark = spark
         self.database = database
         self.layout = layout
+        self.folder = folder
         self.name = f"{database}.{layout.name}"
 
     def exists(self) -> bool:
@@ -53,27 +67,23 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> None:
-        """Create the table if it is absent.
+        """Define the table if it is absent, over whatever its folder already holds.
 
-        A session without a metastore forgets its tables while their files stay. Such files are
-        attached as an external table, which can be read and written, but never dropped from disk.
+        A session without a metastore forgets its tables, and finds them again in this way.
         """
-        try:
-            self.spark.sql(self._definition())
-        except PySparkException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-            self.spark.sql(f"{self._definition()} LOCATION {sql_literal(self.layout.name)}")
-            if self.layout.partition_by:
-                self.spark.catalog.recoverPartitions(self.name)
+        self.spark.sql(self._definition())
+        if self.folder and self.layout.partition_by and holds_data(self.spark, self.folder):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def upgrade(self) -> None:
         """Bring a table that exists in an older layout to this one. Safe to repeat or interrupt.
 
         Missing columns are added in the catalog alone, and are null in old rows. Other partition
-        columns need a rewrite: a complete copy is made, and only then takes the table's place.
+        columns need a rewrite: a complete copy is made, and only then takes the table's name. The
+        original stays, as ``<name>_before_upgrade``.
         """
-        copy = Table(self.spark, self.database, replace(self.layout, name=f"{self.layout.name}_new"))
+        renamed = replace(self.layout, name=f"{self.layout.name}_upgraded")
+        copy = Table(self.spark, self.database, renamed, self.folder)
         if self.exists():
             stored = self.spark.catalog.listColumns(self.name)
             names = {column.name for column in stored}
@@ -84,22 +94,18 @@ class Table:
                 return
             copy.create()
             copy.overwrite_partitions(self.read(), clustered=True)
-            self.drop()
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}_before_upgrade")
         if copy.exists():
             self.spark.sql(f"ALTER TABLE {copy.name} RENAME TO {self.name}")
 
-    def drop(self) -> None:
-        """Drop the table if it exists."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-
-    def location(self) -> str:
-        """The table's folder."""
-        return details(self.spark, self.name)["Location"]
-
     def read(self) -> DataFrame:
         """The table's rows, in the layout's column order."""
         return self.spark.table(self.name).select(*self.layout.columns)
 
+    def has_partitions(self) -> bool:
+        """Whether the catalog lists any partition of this partitioned table."""
+        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
+
     def partitions(self) -> DataFrame:
         """The table's partitions, each with its relative ``folder``. No data file is opened."""
         texts = F.str_to_map("folder", F.lit("/"), F.lit("="))
@@ -113,9 +119,11 @@ class Table:
 
     def files(self, partitions: KeySet) -> DataFrame:
         """The data files of some partitions: ``path``, ``length``, ``content`` and partition."""
-        base = self.location()
-        folders = [f"{base}/{row.folder}" for row in partitions.keep(self.partitions()).collect()]
+        folders = self._folders(partitions.keep(self.partitions()))
         schema = ddl(BINARY_FILES | self._partition_columns())
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        base = location(self.spark, self.name)
         return self.spark.read.load(folders, "binaryFile", schema, basePath=base)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
@@ -128,14 +136,18 @@ class Table:
         self._insert(rows, clustered, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace exactly the partitions that ``rows`` has data for."""
+        """Replace the partitions that ``rows`` has data for, or all of an unpartitioned table."""
         # An overwrite moves every folder a second time, which a first write can do without.
-        is_new = bool(self.layout.partition_by) and self.partitions().isEmpty()
+        is_new = bool(self.layout.partition_by) and not self.has_partitions()
         self._insert(rows, clustered, overwrite=not is_new)
 
     def replace_partitions(self, listed: KeySet, rows: DataFrame, clustered: bool = False) -> None:
         """Make ``rows`` the content of the listed partitions, emptying those that get none."""
-        self._replace(self._partitions_of(listed.keep(self.partitions())), rows, clustered)
+        if not self.has_partitions():
+            self.append(rows, clustered)
+            return
+        stale = self._partitions_of(listed.keep(self.partitions()))
+        self._replace(rows, stale - self._partitions_of(rows) if stale else set(), clustered)
 
     def replace_rows(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the rows that match ``keys``, then insert ``rows``.
@@ -144,12 +156,14 @@ class Table:
         file is rewritten.
         """
         stored = self.read()
-        stale = self._partitions_of(keys.keep(stored))
+        stale = self._partitions_of(keys.keep(stored)) if self.has_partitions() else set()
         if not stale:
             self.append(rows)
             return
-        touched = self._within(stored, stale | self._partitions_of(rows))
-        self._replace(stale, keys.discard(touched).unionByName(rows.select(*stored.columns)))
+        written = self._partitions_of(rows)
+        staying = keys.discard(self._within(stored, stale | written))
+        emptied = stale - written - self._partitions_of(self._within(staying, stale - written))
+        self._replace(staying.unionByName(rows.select(*stored.columns)), emptied)
 
     def delete_rows(self, keys: KeySet) -> None:
         """Delete the rows that match ``keys``."""
@@ -162,8 +176,10 @@ class Table:
         self.overwrite_partitions(unchanged.unionByName(rows))
 
     def drop_partitions(self, listed: DataFrame) -> None:
-        """Drop whole partitions, without reading or rewriting any data."""
-        self._drop(self._partitions_of(listed))
+        """Drop whole partitions, without rewriting any data."""
+        partitions = self._partitions_of(listed)
+        self._check_droppable(partitions)
+        self._drop(partitions)
 
     def _definition(self) -> str:
         layout = self.layout
@@ -177,6 +193,8 @@ class Table:
         ]
         if layout.partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(layout.partition_by)})")
+        if self.folder:
+            clauses.append(f"LOCATION {sql_literal(self.folder)}")
         return " ".join(clauses)
 
     def _partition_columns(self) -> dict[str, str]:
@@ -188,6 +206,10 @@ class Table:
     def _within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
         return rows.where(matches_any(self.layout.partition_by, partitions))
 
+    def _folders(self, partitions: DataFrame) -> list[str]:
+        base = location(self.spark, self.name)
+        return [f"{base}/{row.folder}" for row in partitions.collect()]
+
     def _insert(self, rows: DataFrame, clustered: bool, overwrite: bool) -> None:
         layout = self.layout
         rows = rows.select(*self.spark.table(self.name).columns)
@@ -199,20 +221,22 @@ class Table:
         # The batches of a stream are written by a session of their own.
         self.spark.catalog.refreshTable(self.name)
 
-    def _replace(self, stale: set[Partition], rows: DataFrame, clustered: bool = False) -> None:
-        # ``rows`` may read this table, so whatever is asked of them comes before the write.
-        emptied = stale - self._partitions_of(rows) if stale else set()
-        self.overwrite_partitions(rows, clustered)
+    def _replace(self, rows: DataFrame, emptied: set[Partition], clustered: bool = False) -> None:
+        self._check_droppable(emptied)
+        self._insert(rows, clustered, overwrite=True)
         self._drop(emptied)
 
+    def _check_droppable(self, partitions: Collection[Partition]) -> None:
+        """Files of an external table would stay, and come back with the next write or session."""
+        if not (self.folder and partitions):
+            return
+        self.spark.catalog.refreshTable(self.name)
+        if filled := self._partitions_of(self._within(self.read(), partitions)):
+            raise RemovalNeeded(self._folders(self._within(self.partitions(), filled)))
+
     def _drop(self, partitions: Collection[Partition]) -> None:
         if not partitions:
             return
-        if details(self.spark, self.name)["Type"] != "MANAGED":
-            raise RuntimeError(
-                f"Cannot drop partitions of the external table {self.name}: their files would "
-                "stay and come back. Keep the warehouse in a metastore to remove data from it."
-            )
         clauses = ", ".join(
             f"PARTITION ({_assignments(dict(zip(self.layout.partition_by, values)))})"
             for values in partitions
@@ -220,10 +244,21 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
 
 
-def details(spark: SparkSession, name: str) -> dict[str, str]:
-    """What the catalog says of a table or view, such as its ``Type`` and ``Location``."""
+def location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a table, or ``None`` for a view."""
     described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return {row.col_name: row.data_type for row in described}
+    return {row.col_name: row.data_type for row in described}.get("Location")
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether there is any data file in or below a folder."""
+    try:
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return not files.select("path").isEmpty()
 
 
 def _assignments(values: Mapping[str, Value]) -> str:

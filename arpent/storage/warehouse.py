@@ -3,48 +3,42 @@
 import re
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.predicates import sql_literal
 from arpent.storage.scratch import shared_folder
-from arpent.storage.table import OWNER_PROPERTY, Layout, Table
+from arpent.storage.table import Layout, Table
 
 
 class Warehouse:
-    """The database ``name``, kept in ``<root>/<name>.db`` or in Spark's warehouse folder.
+    """The lasting database ``name``, kept in ``<root>/<name>.db``; ``root`` is absolute or a URI.
 
-    Nothing is created until a table is asked for. One job at a time may write to a warehouse.
+    Its tables are external. Jobs add to them and overwrite their partitions, but never delete a
+    folder: that is left to the warehouse's owner. Nothing is created until a table is asked for.
+    One job at a time may write to a warehouse.
     """
 
-    def __init__(self, spark: SparkSession, name: str = "arpent", root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, name: str = "arpent"):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A warehouse name has lower-case letters, digits and _: {name!r}")
+        if not re.match(r"/|[A-Za-z][\w+.-]*:/", root):
+            raise ValueError(f"A warehouse root is an absolute path or a URI: {root!r}")
         self.spark = spark
         self.name = name
-        self.root = root
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared scratch folder."""
-        return cls(spark, f"arpent_{uuid.uuid4().hex}", shared_folder(spark))
+        self.folder = f"{root.rstrip('/')}/{name}.db"
 
     def exists(self) -> bool:
         """Whether the catalog knows the database."""
         return self.spark.catalog.databaseExists(self.name)
 
-    def create(self) -> None:
-        """Create the database if it is absent."""
-        statement = f"CREATE DATABASE IF NOT EXISTS {self.name}"
-        if self.root is not None:
-            statement += " LOCATION " + sql_literal(f"{self.root}/{self.name}.db")
-        self.spark.sql(f"{statement} WITH DBPROPERTIES {OWNER_PROPERTY}")
-
-    def table(self, layout: Layout) -> Table:
-        """The table of this layout, created empty if it is absent."""
-        table = Table(self.spark, self.name, layout)
+    def table(self, layout: Layout, upgrade: bool = False) -> Table:
+        """The table of this layout, created if it is absent; see also :meth:`Table.upgrade`."""
+        table = Table(self.spark, self.name, layout, self._table_folder(layout))
+        if upgrade:
+            table.upgrade()
         if not table.exists():
-            self.create()
+            folder = sql_literal(self.folder)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {folder}")
             table.create()
         return table
 
@@ -54,13 +48,18 @@ class Warehouse:
         table.append(rows)
         return table
 
+    def _table_folder(self, layout: Layout) -> str | None:
+        return f"{self.folder}/{layout.name}"
+
+
+class ScratchWarehouse(Warehouse):
+    """A new, empty warehouse under a name of its own in the cluster's shared scratch folder.
+
+    All that it holds was made by this run, so its tables are managed: dropping deletes their files.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark), f"arpent_{uuid.uuid4().hex}")
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether there is any data file in or below a folder."""
-    try:
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return not files.select("path").isEmpty()
+    def _table_folder(self, layout: Layout) -> None:
+        return None

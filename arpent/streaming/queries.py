@@ -11,7 +11,7 @@ from arpent.sources.downloads import unusable_files
 from arpent.sources.tables import read_latest, read_table
 from arpent.storage.scratch import new_folder
 from arpent.storage.table import Layout
-from arpent.storage.warehouse import Warehouse
+from arpent.storage.warehouse import ScratchWarehouse
 from arpent.streaming import appends, updates
 from arpent.streaming.running import replay
 
@@ -71,7 +71,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly figures up to date as silver lines arrive, revising old months if need be."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     replay(
         read_table(spark, data_dir, "silver_lines"),
         lambda silver: updates.maintain_months(silver, warehouse),
@@ -81,7 +81,7 @@ def stream_gold_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_year_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a yearly table up to date as months are loaded, newer ingests superseding older."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = ScratchWarehouse(spark)
     replay(
         read_table(spark, data_dir, "price_months"),
         lambda months: updates.maintain_years(months, warehouse),
