@@ -1,13 +1,15 @@
 """Fixtures: one local Spark session, the sample data folders, and fresh warehouses."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from arpent import settings
 from arpent.session import build_session
-from arpent.storage.warehouse import Warehouse
+from arpent.storage.warehouse import ScratchWarehouse, Warehouse
+from tests.odd_data import write_odd_tables
 from tests.support import configured
 
 
@@ -42,9 +44,29 @@ def data_dir(samples) -> str:
     return str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A small data folder in which nulls, repeats, ties and damage are the rule."""
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def either_dir(request) -> str:
+    """Run a test once on the sample data and once on the odd data."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
-    return Warehouse.scratch(spark)
+    return ScratchWarehouse(spark)
+
+
+@pytest.fixture
+def lasting(spark, tmp_path) -> Warehouse:
+    """A warehouse under a root of the user's choice."""
+    return Warehouse(spark, str(tmp_path), f"lasting_{uuid.uuid4().hex}")
 
 
 @pytest.fixture

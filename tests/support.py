@@ -5,6 +5,7 @@ import csv
 import gzip
 import io
 import math
+import zlib
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from arpent import schemas
 from arpent.functions.prices import QUARTILES
+from arpent.operators.keysets import KeySet
 from arpent.sources.downloads import DEPARTMENT_HEADERS
 from arpent.sources.tables import INPUT_TABLES
 
@@ -24,11 +26,16 @@ FIRST, SECOND, THIRD = "2024-01-01T000000Z", "2024-06-01T000000Z", "2025-01-01T0
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def frame(spark, schema, rows):
-    """A DataFrame from tuples or dicts, with a schema given as DDL or as a mapping."""
+def arrow_table(schema, rows):
+    """An Arrow table from tuples or dicts, with a schema given as DDL or as a mapping."""
     struct = StructType.fromDDL(schema if isinstance(schema, str) else schemas.ddl(schema))
     named = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(named, to_arrow_schema(struct))
+
+
+def frame(spark, schema, rows):
+    """The DataFrame of an :func:`arrow_table`."""
+    return spark.createDataFrame(arrow_table(schema, rows))
 
 
 def departments(spark, *codes):
@@ -36,7 +43,7 @@ def departments(spark, *codes):
 
 
 def versions(spark, *rows):
-    return frame(spark, "dep string, annee int, ingest_id string", rows)
+    return KeySet(frame(spark, "dep string, annee int, ingest_id string", rows))
 
 
 def raw_line(**fields):
@@ -113,7 +120,7 @@ def read_with_csv_module(content):
     """A file's status, department column, header and records, by Python's own readers."""
     try:
         text = gzip.decompress(content).decode("utf-8-sig", "replace")
-    except (EOFError, OSError):
+    except (EOFError, OSError, zlib.error):
         return "unreadable", None, [], []
     if not text:
         return "empty", None, [], []
@@ -150,10 +157,12 @@ def connect(data_dir):
 def in_order(rows):
     """Tuples in a fixed order that nulls don't break and rounding noise doesn't move."""
 
-    def key(row):
-        return [(v is not None, float(f"{v:.9g}") if isinstance(v, float) else v) for v in row]
+    def place(value):
+        if isinstance(value, float):
+            return (2, 0) if math.isnan(value) else (1, float(f"{value:.9g}"))
+        return (0, 0) if value is None else (1, value)
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows), key=lambda row: [place(value) for value in row])
 
 
 def rows_of(result, *columns):
@@ -172,6 +181,17 @@ def assert_matches_sql(result, connection, sql):
         assert all(map(_same, our_row, their_row)), (our_row, their_row)
 
 
+def prices_by_group(connection, sales_sql, keys):
+    """The sorted prices per m² of some sales, for each value of ``keys``."""
+    found = connection.sql(f"SELECT {', '.join(keys)}, list(prix_m2) FROM {sales_sql} GROUP BY ALL")
+    return {tuple(key): sorted(prices) for *key, prices in found.fetchall()}
+
+
+def data_files(folder):
+    """The data files in or below a local folder, which may be given as a ``file:`` URI."""
+    return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
 def assert_quartiles_within_rank_error(row, prices, accuracy=200):
     """Each quartile is one of the prices, close in rank, and exact in a small group."""
     prices, size = sorted(prices), len(prices)
@@ -211,5 +231,6 @@ def configured(spark, settings):
 
 def _same(ours, theirs):
     if isinstance(ours, float) and isinstance(theirs, float):
-        return math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
+        both_nan = math.isnan(ours) and math.isnan(theirs)
+        return both_nan or math.isclose(ours, theirs, rel_tol=1e-9, abs_tol=1e-12)
     return ours == theirs

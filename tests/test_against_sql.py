@@ -22,3 +22,8 @@ STATED = [name for name in QUERIES if expected_sql(name)]
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_data(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), connect(data_dir), expected_sql(name))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_data_with_the_plans_for_large_data(spark, odd_dir, at_scale, name):
+    assert_matches_sql(QUERIES[name](spark, odd_dir), connect(odd_dir), expected_sql(name))
