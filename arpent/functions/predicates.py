@@ -2,13 +2,16 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Value = str | int | None
 
+# Up to this many alternatives are tested one by one; more are looked up in a set.
+_MAX_TERMS = 16
+
 
 def sql_literal(value: Value) -> str:
     """Quote a value for Spark SQL, including the ``$`` that starts a variable substitution."""
@@ -19,19 +22,36 @@ def sql_literal(value: Value) -> str:
     return "'" + re.sub(r"['\\$]", lambda match: f"\\u{ord(match[0]):04x}", value) + "'"
 
 
-def matches_any(columns: Sequence[str], keys: Iterable[Sequence[Value]]) -> Column:
+def matches_any(columns: Sequence[str], keys: Collection[Sequence[Value]]) -> Column:
     """True for rows whose ``columns`` equal one of ``keys``, with null equal to null.
 
     Keys that differ only in the first column share one ``IN`` list, so all departments of a year
     and ingest cost one term.
     """
-    first, *others = (f"`{name}`" for name in columns)
+    first, *others = names = [f"`{name}`" for name in columns]
     lists = defaultdict(list)
     for head, *rest in keys:
-        lists[head is None, tuple(rest)].append(sql_literal(head))
+        lists[tuple(rest)].append(head)
+    if len(lists) > _MAX_TERMS:
+        return F.expr(_in_set(names, keys))
     terms = []
-    for (head_is_null, rest), heads in lists.items():
+    for rest, heads in lists.items():
         tests = [f"{name} <=> {sql_literal(value)}" for name, value in zip(others, rest)]
-        tests.append(f"{first} IS NULL" if head_is_null else f"{first} IN ({', '.join(heads)})")
-        terms.append(" AND ".join(tests))
+        terms.append(" AND ".join([*tests, _one_of(first, heads)]))
     return F.expr(" OR ".join(terms) or "false")
+
+
+def _in_set(names: Sequence[str], keys: Collection[Sequence[Value]]) -> str:
+    """One lookup of the whole key, after a list for each column, which a file format can use."""
+
+    def struct(key: Sequence[Value]) -> str:
+        return f"struct({', '.join(f'{sql_literal(v)} AS {name}' for name, v in zip(names, key))})"
+
+    whole_key = f"struct({', '.join(names)}) IN ({', '.join(map(struct, keys))})"
+    return " AND ".join([*map(_one_of, names, zip(*keys)), whole_key])
+
+
+def _one_of(name: str, values: Collection[Value]) -> str:
+    literals = [sql_literal(value) for value in dict.fromkeys(values) if value is not None]
+    listed = f"{name} IN ({', '.join(literals)})" if literals else "false"
+    return f"({listed} OR {name} IS NULL)" if None in values else listed

@@ -25,10 +25,11 @@ def segment_communes(months: DataFrame, segments: int = 5, seed: int = 1) -> Dat
         .withColumn("flat_share", F.col("flat_sales") / F.col("nb_ventes"))
         .drop("flat_sales")
     )
-    if communes.isEmpty():
+    traits = F.array(F.log("prix_m2"), F.log("nb_ventes"), "flat_share")
+    # Spark's k-means fails on fewer than two different points.
+    if len(communes.select(traits).distinct().take(2)) < 2:
         return communes.withColumn("segment", F.lit(0))
 
-    traits = F.array(F.log("prix_m2"), F.log("nb_ventes"), "flat_share")
     described = communes.withColumn("traits", array_to_vector(traits))
     steps = [
         StandardScaler(inputCol="traits", outputCol="features", withMean=True),

@@ -109,10 +109,10 @@ def csv_file(*changes):
     return gzip.compress(text.getvalue().encode())
 
 
-def downloads(spark, *contents, ingest_id=FIRST, year=2024):
-    """Downloaded files numbered from 1. Text is compressed first; bytes are taken as they are."""
+def downloads(spark, *contents, ingest_id=FIRST, year=2024, first_id=1):
+    """Numbered downloads. Text is compressed first; bytes are taken as they are."""
     packed = [gzip.compress(c.encode()) if isinstance(c, str) else c for c in contents]
-    rows = [(n, ingest_id, year, f"piece-{n}", c) for n, c in enumerate(packed, start=1)]
+    rows = [(n, ingest_id, year, f"piece-{n}", c) for n, c in enumerate(packed, first_id)]
     return frame(spark, schemas.DOWNLOADS, rows)
 
 
@@ -146,6 +146,13 @@ def source_records(data_dir):
     return result
 
 
+def kept_records(data_dir):
+    """The :func:`source_records` of listed departments, each with its ``dep``."""
+    listed = {dep for (dep,) in connect(data_dir).sql("SELECT dep FROM departments").fetchall()}
+    records = (r | {"dep": (r["code_departement"] or "").strip()} for r in source_records(data_dir))
+    return [record for record in records if record["dep"] in listed]
+
+
 def connect(data_dir):
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
