@@ -41,7 +41,8 @@ WITH lines AS (
     SELECT ingest_id, dep, annee, id_mutation AS deed, struct_pack({_SALE}) AS sale
     FROM {TYPED_LINES} WHERE id_mutation IS NOT NULL AND {PLAUSIBLE}
 )
-SELECT ingest_id, dep, annee, count(DISTINCT sale) AS sale_count, count(DISTINCT deed) AS deed_count,
+SELECT ingest_id, dep, annee,
+       count(DISTINCT sale) AS sale_count, count(DISTINCT deed) AS deed_count,
        count(DISTINCT sale) FILTER (deeds > 1) AS merged_sales,
        count(DISTINCT deed) FILTER (sales > 1) AS split_deeds
 FROM (
@@ -153,8 +154,12 @@ FROM (
 """
 
 LOAD_COVERAGE = f"""
-WITH expected AS (SELECT dep, dep_name, unnest(range(2020, 2026))::INTEGER AS annee FROM departments),
-versions AS (SELECT dep, annee, count(DISTINCT ingest_id) AS ingests FROM price_months GROUP BY ALL),
+WITH expected AS (
+    SELECT dep, dep_name, unnest(range(2020, 2026))::INTEGER AS annee FROM departments
+),
+versions AS (
+    SELECT dep, annee, count(DISTINCT ingest_id) AS ingests FROM price_months GROUP BY ALL
+),
 newest AS (
     SELECT dep, annee, ingest_id, count(DISTINCT mois) AS months FROM {CURRENT_MONTHS} GROUP BY ALL
 )

@@ -1 +1 @@
-"""Bronze: the downloaded records as text, in one gzip CSV folder per ingest, year and department."""
+"""Bronze: downloaded records as text, in one gzip CSV folder per ingest, year and department."""

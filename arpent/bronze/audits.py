@@ -152,7 +152,7 @@ def estimated_volumes(lines: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def audit_text_manifests(manifests: DataFrame) -> DataFrame:
-    """Judge ``key=value`` manifests, given as ``manifest_path`` and ``body``, against their path.
+    """Check ``key=value`` manifests, given as ``manifest_path`` and ``body``, against their path.
 
     ``source_changed`` marks the runs whose departments were cut from different national files.
     """

@@ -93,7 +93,8 @@ parsed AS (
            substr(split_part(manifest_path, '/', 3), 8) AS ingest_id,
            substr(split_part(manifest_path, '/', 4), 6) AS year_text,
            substr(split_part(manifest_path, '/', 5), 5) AS dep,
-           try_cast(regexp_extract(entry['total_rows_scanned'], '^[+-]?[0-9]+$') AS BIGINT) AS total,
+           try_cast(regexp_extract(entry['total_rows_scanned'], '^[+-]?[0-9]+$') AS BIGINT)
+               AS total,
            try_cast(regexp_extract(entry['kept_rows'], '^[+-]?[0-9]+$') AS BIGINT) AS kept
     FROM ingest_manifests
     LEFT JOIN (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.bronze import audits
 from arpent.bronze.ingest import extract, ingest
 from arpent.scopes import DEFAULT_YEARS, EVERYTHING, Selection
-from arpent.sources.downloads import check_files, read_records, report_unusable
+from arpent.sources.downloads import check_files, header_drift, read_records, report_unusable
 from arpent.sources.tables import read_table
 from arpent.storage.warehouse import ScratchWarehouse
 
@@ -41,6 +41,11 @@ def source_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_files(read_table(spark, data_dir, "source_files")).drop("ingest_id", "file_year")
 
 
+def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find columns that the publisher dropped, renamed or added, before they turn into nulls."""
+    return header_drift(read_table(spark, data_dir, "source_files"))
+
+
 def source_records_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all usable downloads, whatever their headers, into one table of text fields."""
     files = read_table(spark, data_dir, "source_files")

@@ -89,10 +89,10 @@ def _plan(call: Call) -> DataFrame:
 
 def _apply(call: Call) -> DataFrame:
     """Take downloads through all layers, and count the serving rows per department and year."""
-    if call.args.run_name and not call.args.ingest_id:
+    name = call.args.run_name
+    if name and not call.args.ingest_id:
         raise ValueError("A run can only be resumed under the same --ingest-id, so give one.")
-    report = run.apply(call.warehouse, call.downloads, call.departments, run_name=call.args.run_name)
-    return report.load_counts
+    return run.apply(call.warehouse, call.downloads, call.departments, run_name=name).load_counts
 
 
 def _ingest(call: Call) -> DataFrame:
@@ -116,7 +116,8 @@ def _gold(call: Call) -> None:
     """Aggregate one ingest of each scope, by default its newest, into the gold folders."""
     silver = open_silver(call.warehouse)
     versions = KeySet(newest_versions(call.selection.restrict(silver.partitions())))
-    write_gold(call.warehouse, silver.read(), versions, None if call.args.exact else SKETCH_ACCURACY)
+    accuracy = None if call.args.exact else SKETCH_ACCURACY
+    write_gold(call.warehouse, silver.read(), versions, accuracy)
 
 
 def _init(call: Call) -> None:

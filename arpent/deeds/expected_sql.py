@@ -1,6 +1,6 @@
 """What the deed queries return, stated in plain DuckDB SQL. The tests compare the two."""
 
-from arpent.gold.expected_sql import latest, nth_smallest
+from arpent.gold.expected_sql import QUARTILES, latest, nth_smallest
 from arpent.silver.expected_sql import TYPED_LINES, number
 
 DEED_PRICES = f"""
@@ -76,3 +76,43 @@ SELECT cell_x, cell_y, min([x, y])[1] AS zone_x, min([x, y])[2] AS zone_y,
        count(*) AS zone_cells, sum(nb_ventes)::BIGINT AS zone_ventes
 FROM reach GROUP BY ALL
 """
+
+ROOM_COUNT_PRICES = rf"""
+SELECT dep, annee, type_local, CASE WHEN stated > 0 THEN least(stated, 5) END AS rooms, {QUARTILES}
+FROM {HOME_SALES} JOIN (
+    SELECT line_id, try_cast(
+        regexp_extract(nombre_pieces_principales, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER
+    ) AS stated
+    FROM deed_lines
+) ON line_id = main_line_id
+GROUP BY ALL
+"""
+
+DEED_KIND_PRICES = f"""
+WITH kinds AS (
+    SELECT dep, annee, type_local, nature_mutation, {QUARTILES}
+    FROM {HOME_SALES}
+    JOIN (SELECT line_id, nature_mutation FROM deed_lines) ON line_id = main_line_id
+    GROUP BY ALL
+)
+SELECT kinds.*, kinds.prix_m2_median / ordinary.prix_m2_median AS ratio_to_ordinary
+FROM kinds
+LEFT JOIN (FROM kinds WHERE nature_mutation = 'Vente') AS ordinary USING (dep, annee, type_local)
+"""
+
+BARE_LAND_PRICES = f"""
+WITH lines AS (SELECT *, {number("surface_terrain")} AS land FROM {latest(TYPED_LINES)}),
+unbuilt AS (
+    SELECT dep, annee, id_mutation, max(valeur_fonciere) AS price
+    FROM lines GROUP BY ALL
+    HAVING count(type_local) = 0 AND count(*) FILTER (surface_reelle_bati > 0) = 0
+),
+plots AS (SELECT DISTINCT dep, annee, id_mutation, id_parcelle, land FROM lines WHERE land > 0)
+SELECT dep, annee, {QUARTILES}
+FROM (
+    SELECT dep, annee, id_mutation, max(price) / sum(land) AS prix_m2
+    FROM unbuilt JOIN plots USING (dep, annee, id_mutation) GROUP BY ALL
+)
+WHERE prix_m2 > 0.01 AND prix_m2 < 20000
+GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """Price whole deeds. Each line repeats the deed's price, so pricing lines overstates it.
 
-Both functions take typed lines with all their fields, of one version per scope, since every
+All functions take typed lines with all their fields, of one version per scope, since every
 ingest numbers its deeds anew. They only use aggregates that each task can start on its own lines,
 so a deed may be of any length.
 """
@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.functions.prices import is_plausible, price_per_m2
+from arpent.functions.prices import LAND_PRICE_BOUNDS, is_plausible, price_per_m2
+from arpent.functions.text import parse_number
 from arpent.schemas import FLAT, HOUSE
 
 _DEED = ("id_mutation", "dep", "annee")
@@ -75,6 +76,27 @@ def home_sales(lines: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def land_sales(lines: DataFrame) -> DataFrame:
+    """The deeds for land without a building at a plausible price, with ``prix_m2`` of the land.
+
+    Lines that agree in parcel and land area are one plot.
+    """
+    area = parse_number("surface_terrain")
+    is_built = F.col("type_local").isNotNull() | (F.zeroifnull("surface_reelle_bati") > 0)
+    of_the_deed = [F.max(name).alias(name) for name in ("valeur_fonciere", "is_built")]
+    return (
+        lines.where(F.col("id_mutation").isNotNull())
+        .withColumns({"plot_area": F.when(area > 0, area), "is_built": is_built})
+        .groupBy(*_DEED, "id_parcelle", "plot_area")
+        .agg(*of_the_deed)
+        .groupBy(*_DEED)
+        .agg(*of_the_deed, F.sum("plot_area").alias("land_area"))
+        .withColumn("prix_m2", price_per_m2("land_area"))
+        .where(~F.col("is_built") & is_plausible(F.col("prix_m2"), LAND_PRICE_BOUNDS))
+        .drop("is_built")
+    )
+
+
 def _with_dwelling(lines: DataFrame) -> DataFrame:
     """Add ``dwelling``, which identifies the house or flat on a line and is null on others."""
     area = F.col("surface_reelle_bati")

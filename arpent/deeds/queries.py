@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from arpent.deeds.maps import expensive_zones, price_grid
 from arpent.deeds.pricing import priced_deeds
 from arpent.deeds.resales import quarterly_index, resales
+from arpent.deeds.submarkets import bare_land, by_deed_kind, by_room_count
 from arpent.silver.lines import read_latest_lines
 
 
@@ -31,3 +32,18 @@ def price_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outline contiguous expensive areas by joining neighbouring map cells."""
     return expensive_zones(price_grid_map(spark, data_dir))
+
+
+def room_count_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare prices per m² of small and large homes, which the monthly figures blend."""
+    return by_room_count(read_latest_lines(spark, data_dir))
+
+
+def deed_kind_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare off-plan sales, auctions and exchanges with ordinary sales of the same market."""
+    return by_deed_kind(read_latest_lines(spark, data_dir))
+
+
+def bare_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the sales of land without a building, which the gold job drops for lack of an area."""
+    return bare_land(read_latest_lines(spark, data_dir))

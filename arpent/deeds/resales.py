@@ -75,7 +75,8 @@ def _fit_index(links: pd.DataFrame) -> pd.DataFrame:
     pairs = np.zeros((size, size), dtype=np.int64)
     pairs[bought, sold] = pairs[sold, bought] = links["pairs"]
     pair_count = pairs.sum(axis=1)
-    gains = np.bincount(sold, links["log_gain"], size) - np.bincount(bought, links["log_gain"], size)
+    log_gain = links["log_gain"]
+    gains = np.bincount(sold, log_gain, size) - np.bincount(bought, log_gain, size)
 
     # A quarter has a level only if some chain of pairs ties it to the first quarter.
     tied = np.arange(size) == 0

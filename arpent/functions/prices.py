@@ -1,4 +1,4 @@
-"""The price per m² and the rules that judge it."""
+"""The price per m² and the rules that it must pass."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ Bounds = tuple[float, float]
 # Euros per m². Token sales and whole buildings priced on one line fall outside.
 PRICE_BOUNDS: Bounds = (200.0, 20000.0)
 
+# Euros per m² of land. Woods and heath sell for a few cents.
+LAND_PRICE_BOUNDS: Bounds = (0.01, 20000.0)
+
 # The published quantiles of the price per m², by column name.
 QUARTILES = {"prix_m2_median": 0.5, "prix_m2_p25": 0.25, "prix_m2_p75": 0.75}
 

@@ -88,7 +88,8 @@ GROUP BY ALL
 FIXED_BASKET_INDEX = f"""
 WITH segments AS (SELECT *, min(annee) OVER (PARTITION BY dep) AS base_year FROM {YEARLY_SERIES}),
 base AS (
-    SELECT {SERIES}, nb_ventes AS weight, prix_m2 AS base_price FROM segments WHERE annee = base_year
+    SELECT {SERIES}, nb_ventes AS weight, prix_m2 AS base_price
+    FROM segments WHERE annee = base_year
 )
 SELECT dep, annee, base_year, count(weight) AS segment_count,
        100 * sum(weight * prix_m2) / sum(weight * base_price) AS price_index

@@ -1,4 +1,4 @@
-"""Judge a model on held-out prices, beside a baseline that it ought to beat."""
+"""Score a model on held-out prices, beside a baseline that it ought to beat."""
 
 import logging
 from collections.abc import Sequence

@@ -11,7 +11,9 @@ FROM {HOME_SALES} WHERE annee >= 2025
 
 TRAINING_MEDIANS = f"""
 WITH training AS (FROM {HOME_SALES} WHERE annee < 2025),
-markets AS (SELECT dep, type_local, {nth_smallest("prix_m2", 0.5)} AS own FROM training GROUP BY ALL)
+markets AS (
+    SELECT dep, type_local, {nth_smallest("prix_m2", 0.5)} AS own FROM training GROUP BY ALL
+)
 SELECT main_line_id, coalesce(own, (SELECT {nth_smallest("prix_m2", 0.5)} FROM training)) AS median
 FROM ({HELD_OUT_HOMES}) LEFT JOIN markets USING (dep, type_local)
 """

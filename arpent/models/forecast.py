@@ -50,6 +50,7 @@ def _summarise_series(months: DataFrame, year: int) -> DataFrame:
     log_price, annee = F.log("prix_m2"), F.col("annee")
     weight = F.when(annee < year, F.sqrt("nb_ventes"))
     recent = {"last_year": annee == year - 1, "year_before": annee == year - 2}
+    levels = (F.avg(F.when(recent[name], log_price)).alias(f"{name}_level") for name in recent)
     actual = F.collect_list(F.when(annee == year, F.struct("mois", "prix_m2")))
     return (
         monthly_series(months.where(annee <= year))
@@ -58,7 +59,7 @@ def _summarise_series(months: DataFrame, year: int) -> DataFrame:
             F.count_if(annee < year).alias("history_months"),
             F.try_divide(F.sum(weight * log_price), F.sum(weight)).alias("level"),
             *(F.count_if(when).alias(f"{name}_months") for name, when in recent.items()),
-            *(F.avg(F.when(when, log_price)).alias(f"{name}_level") for name, when in recent.items()),
+            *levels,
             F.max_by("prix_m2", F.when(annee < year, F.col("month"))).alias("baseline_prix_m2"),
             F.map_from_entries(actual).alias("actual"),
         )

@@ -8,7 +8,7 @@ mean is its level. Levels stay in a table and are joined, so their number is not
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ def value_homes(lines: DataFrame, first_year: int) -> DataFrame:
     training, unseen = described.where(is_training), described.where(~is_training)
 
     means = [F.avg(name).alias(f"mean_{name}") for name in ("log_price", *traits)]
-    communes = broadcast_if_small(training.groupBy(*_PLACE).agg(F.count("*").alias("sales"), *means))
+    sales = F.count("*").alias("sales")
+    communes = broadcast_if_small(training.groupBy(*_PLACE).agg(sales, *means))
     effects = _fit_effects(join_null_safe(training, communes, _PLACE), list(traits))
     levels = communes.select(
         *_PLACE, "sales", (F.col("mean_log_price") - _effect(effects, "mean_")).alias("level")
@@ -99,11 +100,9 @@ def _fit_effects(training: DataFrame, traits: list[str]) -> dict[str, float]:
     """Regress log price on the traits, both taken as differences from their commune's means."""
     if training.isEmpty():
         return dict.fromkeys(traits, 0.0)
-    centred = training.select(
-        *((F.col(name) - F.col(f"mean_{name}")).alias(name) for name in ("log_price", *traits))
-    )
-    regression = LinearRegression(labelCol="log_price", solver="normal", regParam=1e-3)
-    model = regression.fit(VectorAssembler(inputCols=traits, outputCol="features").transform(centred))
+    label, *features = (F.col(name) - F.col(f"mean_{name}") for name in ("log_price", *traits))
+    centred = training.select(label, array_to_vector(F.array(*features))).toDF("label", "features")
+    model = LinearRegression(solver="normal", regParam=1e-3).fit(centred)
     return dict(zip(traits, map(float, model.coefficients)))
 
 

@@ -60,8 +60,8 @@ def versions_of(rows: DataFrame) -> DataFrame:
 
 def newest_versions(rows: DataFrame) -> DataFrame:
     """One row per scope, with its greatest ingest id."""
-    # The maximum of a string is aggregated by sorting, so it runs on the distinct versions only.
-    return versions_of(rows).groupBy(*SCOPE).agg(F.max("ingest_id").alias("ingest_id"))
+    # For the maximum of a string Spark sorts all rows, and it drops a ``distinct`` put before it.
+    return rank_versions(versions_of(rows)).where(F.col("version_rank") == 1).select(*VERSION)
 
 
 def rank_versions(versions: DataFrame) -> DataFrame:

@@ -19,4 +19,4 @@ def inline_keys(spark: SparkSession) -> int:
 
 def broadcast_rows(spark: SparkSession) -> int:
     """A lookup table of up to this many rows is broadcast; larger ones are shuffled."""
-    return int(spark.conf.get(BROADCAST_ROWS, "1000000"))
+    return int(spark.conf.get(BROADCAST_ROWS, "200000"))

@@ -7,7 +7,7 @@ as rows of bytes (``file_id``, ``ingest_id``, ``file_year``, ``url``, ``content`
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arpent.schemas import RAW_FIELDS
@@ -60,8 +60,8 @@ def scan_files(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """
     header = F.col("header")
     headings = F.array(*("dep_column" if n == "code_departement" else F.lit(n) for n in RAW_FIELDS))
-    spread = text_blocks(files.select(*FILE, "content"), block_chars).repartition("file_id", "block")
-    blocks = _with_status(spread).withColumn(
+    inflated = text_blocks(files.select(*FILE, "content"), block_chars)
+    blocks = _with_status(inflated.repartition("file_id", "block")).withColumn(
         "places", F.transform(headings, lambda name: _last_index(header, name))
     )
     records = F.regexp_extract_all("text", F.lit(rf"(?!\z)({RECORD})(?:\r?\n|\z)"))
@@ -113,6 +113,34 @@ def report_unusable(files: DataFrame) -> None:
         log.warning("Skipping %d files with status %s, such as file %d.", count, status, example)
 
 
+def header_drift(files: DataFrame) -> DataFrame:
+    """Per ingest and column name: how many of its readable files have that name in their header.
+
+    A standard field is ``complete``, ``partial`` or ``absent``; any other name is ``nonstandard``.
+    """
+    standard, name = F.lit(list(RAW_FIELDS)), F.col("column_name")
+    status = (
+        F.when(~F.array_contains(standard, name), "nonstandard")
+        .when(F.col("files_with_column") == 0, "absent")
+        .when(F.col("files_with_column") < F.col("file_count"), "partial")
+        .otherwise("complete")
+    )
+    return (
+        file_headers(files.select("ingest_id", "content"))
+        .where(F.col("defect").isNull())
+        .select("ingest_id", _fields(F.col("header")).alias("names"))
+        .withColumn("column_name", F.explode(F.array_union("names", standard)))
+        .groupBy("ingest_id", name)
+        .agg(
+            F.count_if(F.array_contains("names", name)).alias("files_with_column"),
+            F.count("*").alias("file_count"),
+        )
+        # Every file is counted under the standard names, so they have the ingest's total.
+        .withColumn("file_count", F.max("file_count").over(Window.partitionBy("ingest_id")))
+        .withColumn("status", status)
+    )
+
+
 def summarise_files(scanned: DataFrame, copies: Column) -> DataFrame:
     """Reduce the rows of :func:`scan_files`, each standing for ``copies``, to one per file."""
     surplus = F.col("surplus")

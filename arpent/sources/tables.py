@@ -38,9 +38,14 @@ INPUT_TABLES = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as a file or as a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, a file or a folder, with its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read one input table with its declared schema."""
+    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
 def read_latest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

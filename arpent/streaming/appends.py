@@ -97,7 +97,7 @@ def first_reports(silver: DataFrame) -> DataFrame:
 
 
 def price_benchmarks(months: DataFrame, min_sales: int = 10) -> DataFrame:
-    """The published price of each commune and type, filed under the year that it is to judge.
+    """The published price of each commune and type, filed under the following year.
 
     Computed once, so that no batch of the stream reads the serving table again.
     """

@@ -1,6 +1,6 @@
 """What the streams leave behind, stated in plain DuckDB SQL. The tests compare the two."""
 
-from arpent.gold.expected_sql import PLAUSIBLE, QUARTILES, plausible_sales
+from arpent.gold.expected_sql import PLAUSIBLE, plausible_sales
 from arpent.insights.expected_sql import SERIES, YEARLY_SERIES
 from arpent.serving.expected_sql import VIEW_YEAR_LATEST_PER_SCOPE
 from arpent.silver.expected_sql import COLUMNS, TYPED_LINES
@@ -24,9 +24,3 @@ WHERE {PLAUSIBLE} AND (prix_m2 > 2 * benchmark_prix_m2 OR 2 * prix_m2 < benchmar
 DISTINCT_SALES = f"""
 SELECT DISTINCT * EXCLUDE (nom_commune, ingest_id) FROM {plausible_sales("silver_lines")}
 """
-
-# The maintained months, with the exact quartiles that the sketches give for under 100 sales.
-EXACT_LIVE_MONTHS = f"""
-SELECT dep, ingest_id, code_commune, annee, mois, type_local, {QUARTILES}
-FROM {plausible_sales("silver_lines")} GROUP BY ALL
-"""

@@ -1,11 +1,13 @@
-"""The streaming jobs, fed by a replay of the tables of a data folder and stopped once half way."""
+"""The streaming jobs, fed by a replay of a data folder's tables and stopped once on the way."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.bronze.tables import RECORDS, from_folders
+from arpent.schemas import DEED_LINES, SILVER
 from arpent.silver.lines import typed_lines
 from arpent.sources.downloads import unusable_files
 from arpent.sources.tables import read_latest, read_table
@@ -17,13 +19,20 @@ from arpent.streaming.running import replay
 
 log = logging.getLogger(__name__)
 
+# What the jobs need of a raw line.
+_LINE_COLUMNS = [
+    name for name in DEED_LINES if name in (*SILVER, "line_id", "file_year", "code_departement")
+]
+
 
 def stream_source_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each arriving file into bronze folders exactly once, and count what they hold."""
     departments = read_table(spark, data_dir, "departments")
     bronze, rejected = _new_table(spark, RECORDS), _new_table(spark, appends.REJECTED_FILES)
     replay(
-        read_table(spark, data_dir, "source_files"),
+        spark,
+        data_dir,
+        "source_files",
         lambda files: bronze.writer(appends.bronze_records(files, departments)),
         lambda files: rejected.writer(unusable_files(files)),
     )
@@ -41,8 +50,11 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     departments = read_table(spark, data_dir, "departments")
     silver = _new_table(spark, appends.NUMBERED_SILVER)
     replay(
-        read_table(spark, data_dir, "deed_lines"),
+        spark,
+        data_dir,
+        "deed_lines",
         lambda lines: silver.writer(typed_lines(lines, departments)),
+        columns=_LINE_COLUMNS,
     )
     return silver.read(spark)
 
@@ -51,7 +63,9 @@ def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed each plausible sale downstream once, the first time that any ingest reports it."""
     sales = _new_table(spark, appends.NEW_SALES)
     replay(
-        read_table(spark, data_dir, "silver_lines"),
+        spark,
+        data_dir,
+        "silver_lines",
         lambda silver: sales.writer(appends.first_reports(silver), clustered=True),
     )
     return sales.read(spark)
@@ -63,8 +77,11 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     benchmarks = appends.price_benchmarks(read_latest(spark, data_dir, "price_months"))
     alerts = _new_table(spark, appends.PRICE_ALERTS)
     replay(
-        read_table(spark, data_dir, "deed_lines"),
+        spark,
+        data_dir,
+        "deed_lines",
         lambda raw: alerts.writer(appends.price_alerts(typed_lines(raw, departments), benchmarks)),
+        columns=_LINE_COLUMNS,
     )
     return alerts.read(spark)
 
@@ -72,20 +89,14 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly figures up to date as silver lines arrive, revising old months if need be."""
     warehouse = ScratchWarehouse(spark)
-    replay(
-        read_table(spark, data_dir, "silver_lines"),
-        lambda silver: updates.maintain_months(silver, warehouse),
-    )
+    replay(spark, data_dir, "silver_lines", partial(updates.maintain_months, warehouse=warehouse))
     return warehouse.table(updates.LIVE_MONTHS).read()
 
 
 def stream_latest_year_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a yearly table up to date as months are loaded, newer ingests superseding older."""
     warehouse = ScratchWarehouse(spark)
-    replay(
-        read_table(spark, data_dir, "price_months"),
-        lambda months: updates.maintain_years(months, warehouse),
-    )
+    replay(spark, data_dir, "price_months", partial(updates.maintain_years, warehouse=warehouse))
     return warehouse.table(updates.LIVE_YEARS).read()
 
 

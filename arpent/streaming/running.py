@@ -1,11 +1,13 @@
 """Start the streaming jobs, on live input or on a replay of a stored table."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from arpent.sources.tables import read_table, table_path
 from arpent.storage.scratch import new_folder
 
 # A job turns a stream into a writer that lacks only its checkpoint and trigger.
@@ -31,26 +33,31 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
         spark.conf.unset(_STATE_STORE)
 
 
-class Inbox:
-    """A folder in which Parquet files arrive, with the saved progress of the jobs that read it."""
+def run_available(stream: DataFrame, job: Job, checkpoint: str) -> None:
+    """Run a job on all of a stream that it has not seen yet, and stop it again."""
+    writer = job(stream).trigger(availableNow=True)
+    start(stream.sparkSession, writer, checkpoint).awaitTermination()
 
-    def __init__(self, folder: str, *jobs: Job):
-        self.folder = folder
-        self.jobs = jobs
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add rows, then run every job on all that it has not seen yet, and stop it again."""
-        spark = rows.sparkSession
-        rows.write.parquet(f"{self.folder}/arrivals", mode="append")
-        stream = spark.readStream.schema(rows.schema).parquet(f"{self.folder}/arrivals")
-        for number, job in enumerate(self.jobs):
-            writer = job(stream).trigger(availableNow=True)
-            start(spark, writer, f"{self.folder}/progress-{number}").awaitTermination()
+def replay(
+    spark: SparkSession, data_dir: str, name: str, *jobs: Job, columns: Sequence[str] = ("*",)
+) -> None:
+    """Stream a whole input table through jobs, which stop after its first file and then resume.
 
-
-def replay(rows: DataFrame, *jobs: Job) -> None:
-    """Stream all rows of a table through jobs in two halves, with a stop and a restart between."""
-    inbox = Inbox(new_folder(rows.sparkSession, "replay"), *jobs)
-    early = F.xxhash64(*rows.columns) < 0
-    inbox.deliver(rows.where(early))
-    inbox.deliver(rows.where(~early))
+    A table of many files is read where it lies. A single file is first cut into pieces.
+    """
+    work = new_folder(spark, "replay")
+    rows, source = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
+    if len(rows.inputFiles()) < 2:
+        source = f"{work}/pieces"
+        piece_rows = rows.count() // max(2, spark.sparkContext.defaultParallelism) + 1
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(source)
+        rows = spark.read.schema(rows.schema).parquet(source)
+
+    first_file = unquote(min(rows.inputFiles()).rpartition("/")[2])
+    for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
+        # By default, Spark would skip files that are a week older than the newest one it has seen.
+        options = {"pathGlobFilter": arrived, "maxFileAge": "36500d"}
+        stream = spark.readStream.load(source, "parquet", rows.schema, **options)
+        for number, job in enumerate(jobs):
+            run_available(stream, job, f"{work}/progress-{number}")

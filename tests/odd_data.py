@@ -142,7 +142,7 @@ def _gold_months(months):
 
 def _source_files(lines):
     def piece(year, ingest_id, half):
-        fetched = [one for one in lines if (one["file_year"], one["ingest_id"]) == (year, ingest_id)]
+        fetched = [x for x in lines if x["file_year"] == year and x["ingest_id"] == ingest_id]
         return ingest_id, year, f"{year}/piece-{half}", csv_file(*fetched[half::2])
 
     reordered = (

@@ -5,6 +5,7 @@ import csv
 import gzip
 import io
 import math
+import re
 import zlib
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
@@ -127,7 +128,7 @@ def read_with_csv_module(content):
     header, *records = csv.reader(io.StringIO(text, newline=""))
     dep_column = next((name for name in DEPARTMENT_HEADERS if name in header), None)
     if dep_column is None:
-        return "no_department_column", None, [], []
+        return "no_department_column", None, header, []
     return "ok", dep_column, header, records
 
 
@@ -211,13 +212,13 @@ def assert_quartiles_within_rank_error(row, prices, accuracy=200):
         assert lowest - slack <= math.ceil(q * size) <= highest + slack, (name, row)
 
 
-def executed_plan(result):
+def executed_plan(result, mode="simple"):
     """The plan that Spark ended up running for a DataFrame, as text."""
     result.collect()
     text = io.StringIO()
     with redirect_stdout(text):
-        result.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+        result.explain(mode)
+    return re.sub(r"(?s)== Initial Plan ==.*?\n\n", "", text.getvalue())
 
 
 @contextmanager

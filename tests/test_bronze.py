@@ -3,12 +3,13 @@
 import gzip
 from collections import Counter
 from hashlib import sha256
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from arpent.bronze import expected_sql, queries
 from arpent.bronze.audits import estimated_volumes, fingerprints, verify_folders
-from arpent.bronze.ingest import ingest, rejected_files, stored_lines
+from arpent.bronze.ingest import extract, ingest, rejected_files, stored_lines
 from arpent.bronze.tables import RECORDS, read_folders
 from arpent.schemas import RAW_FIELDS
 from arpent.scopes import Selection
@@ -47,7 +48,8 @@ def test_manifests_describe_the_files_and_count_their_records(spark, data_dir):
 
 
 def test_records_are_stored_unchanged(spark, warehouse, odd_dir):
-    ingest(warehouse, *(read_table(spark, odd_dir, name) for name in ("source_files", "departments")))
+    files, listed = (read_table(spark, odd_dir, name) for name in ("source_files", "departments"))
+    ingest(warehouse, files, listed)
     columns = ["ingest_id", "file_year", *RAW_FIELDS]
     expected = in_order([record[name] for name in columns] for record in kept_records(odd_dir))
     assert rows_of(stored_lines(warehouse), *columns) == expected
@@ -59,6 +61,15 @@ def test_records_are_stored_unchanged(spark, warehouse, odd_dir):
     }
 
 
+def test_any_text_survives_the_round_trip(spark, warehouse):
+    # Made-up text from the characters that CSV readers treat specially.
+    pieces = ["", "a", *"\"',\\# \t\r\n\0\x1a\ufeff"]
+    texts = sorted({"".join(parts) for parts in product(pieces, repeat=3)})
+    lines = raw_lines(spark, *({"id_mutation": text, "latitude": text} for text in texts))
+    stored = rows_of(extract(warehouse, lines, Selection()), "line_id", "id_mutation", "latitude")
+    assert stored == [(n, text or None, text or None) for n, text in enumerate(texts, start=1)]
+
+
 def test_a_folder_is_plain_gzip_csv_that_its_manifest_describes(spark, warehouse):
     text = 'code_departement,nom_commune,lot\n01,"A ""B""",7\n40,C,8\n'
     files, listed = downloads(spark, text), departments(spark, "01", "40")

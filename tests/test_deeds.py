@@ -3,7 +3,6 @@
 from datetime import date
 
 import numpy as np
-import pytest
 
 from arpent.deeds import expected_sql, queries
 from arpent.deeds.pricing import home_sales, priced_deeds

@@ -2,12 +2,20 @@
 
 import gzip
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.errors import PySparkException
 
 from arpent.bronze import queries
-from arpent.sources.downloads import check_files, read_downloads, read_records, unusable_files
+from arpent.schemas import RAW_FIELDS
+from arpent.sources.downloads import (
+    check_files,
+    header_drift,
+    read_downloads,
+    read_records,
+    unusable_files,
+)
 from tests.support import (
     connect,
     csv_file,
@@ -38,6 +46,28 @@ def test_records_equal_the_csv_module(spark, either_dir):
     assert rows_of(result) == in_order(expected)
 
 
+def test_header_drift_equals_counting_the_headers(spark, either_dir):
+    headers = defaultdict(list)
+    files = connect(either_dir).sql("SELECT ingest_id, content FROM source_files").fetchall()
+    for ingest_id, content in files:
+        if header := read_with_csv_module(content)[2]:
+            headers[ingest_id].append(header)
+    expected = [
+        (ingest_id, name, sum(name in header for header in found), len(found))
+        for ingest_id, found in headers.items()
+        for name in set(RAW_FIELDS).union(*found)
+    ]
+    result = queries.source_header_drift(spark, either_dir)
+    assert rows_of(result.drop("status")) == in_order(expected)
+
+
+def test_a_renamed_column_shows_under_both_names(spark):
+    drift = header_drift(downloads(spark, "latitude,longitude\n", "latitude,lon\n", b"damaged"))
+    statuses = dict(rows_of(drift, "column_name", "status"))
+    found = [statuses[name] for name in ("latitude", "longitude", "lon", "type_local")]
+    assert found == ["complete", "partial", "nonstandard", "absent"]
+
+
 @pytest.mark.parametrize("block_chars", [1, 16, 1 << 20])
 def test_any_quoting_is_read_the_same_wherever_blocks_end(spark, block_chars):
     draw = random.Random(3)

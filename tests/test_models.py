@@ -1,4 +1,4 @@
-"""The models, judged on prices that they have not seen."""
+"""The models, scored on prices that they have not seen."""
 
 import numpy as np
 import pytest
@@ -37,7 +37,8 @@ def test_valuations_beat_the_local_median_and_their_errors_are_reported(spark, d
     connection, result = connect(data_dir), queries.sale_price_model(spark, data_dir)
     assert_matches_sql(result.drop("predicted_prix_m2"), connection, expected_sql.HELD_OUT_HOMES)
     valued = result.toPandas().merge(connection.sql(expected_sql.TRAINING_MEDIANS).df())
-    model, baseline = (log_error(valued[n], valued.prix_m2) for n in ("predicted_prix_m2", "median"))
+    actual = valued.prix_m2
+    model, baseline = (log_error(valued[n], actual) for n in ("predicted_prix_m2", "median"))
     assert len(valued) >= 300 and model <= 0.9 * baseline
 
     reported = queries.sale_price_model_errors(spark, data_dir).toPandas()

@@ -34,8 +34,9 @@ def test_only_the_selection_is_written(spark, warehouse):
 
 @pytest.mark.parametrize("mode, rows", [("overwrite_partitions", 2), ("append", 4)])
 def test_writing_twice(spark, warehouse, mode, rows):
+    lines, listed = raw_lines(spark, {}, {}), departments(spark, "40")
     for _ in range(2):
-        table = write_silver(warehouse, raw_lines(spark, {}, {}), departments(spark, "40"), mode=mode)
+        table = write_silver(warehouse, lines, listed, mode=mode)
     assert table.read().count() == rows
 
 

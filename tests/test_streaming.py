@@ -2,13 +2,14 @@
 
 from collections import Counter
 from functools import partial
+from operator import itemgetter
 
 import pytest
 
 from arpent.bronze.tables import RECORDS
 from arpent.gold.expected_sql import plausible_sales
 from arpent.streaming import appends, expected_sql, queries, updates
-from arpent.streaming.running import Inbox
+from arpent.streaming.running import run_available
 from tests.support import (
     FIRST,
     SECOND,
@@ -28,21 +29,22 @@ from tests.support import (
 
 
 @pytest.fixture
-def feed(tmp_path):
+def feed(spark, tmp_path):
     """Stream batches through a job that each time fails just before it records the batch."""
 
     def run(job, *batches):
-        inbox = Inbox(str(tmp_path), job)
+        inbox, progress = str(tmp_path / "inbox"), tmp_path / "progress"
         for number, rows in enumerate(batches):
-            inbox.deliver(rows)
+            rows.write.parquet(inbox, mode="append")
+            run_available(spark.readStream.load(inbox, schema=rows.schema), job, str(progress))
             for name in (str(number), f".{number}.crc"):
-                (tmp_path / "progress-0" / "commits" / name).unlink()
+                (progress / "commits" / name).unlink()
 
     return run
 
 
 def test_streamed_bronze_holds_every_kept_record_once(spark, either_dir):
-    kept = [(r["ingest_id"], r["file_year"], r["dep"], r["file_id"]) for r in kept_records(either_dir)]
+    kept = [*map(itemgetter("ingest_id", "file_year", "dep", "file_id"), kept_records(either_dir))]
     records, files = (Counter(key[:3] for key in keys) for keys in (kept, set(kept)))
     expected = in_order((*folder, files[folder], records[folder]) for folder in records)
     assert rows_of(queries.stream_source_to_bronze(spark, either_dir)) == expected
