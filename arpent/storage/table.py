@@ -1,15 +1,13 @@
 """Partitioned file tables in Spark's catalog, and the ways in which jobs write them.
 
-Nothing here touches the file system: partitions get new content through ``INSERT OVERWRITE``. Files
-are deleted outright only in the managed tables of a scratch warehouse, which this very run made.
-Lists of partitions are handled locally. They are metadata, with one entry per folder, as in the
-catalog itself.
+Partitions get new content through ``INSERT OVERWRITE``. Files are deleted outright only in the
+managed tables of a scratch warehouse, which this very run made. Lists of partitions are handled
+locally: they are metadata, with one entry per folder, as in the catalog itself.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from arpent.functions.predicates import Value, matches_any, sql_literal
 from arpent.operators.joins import join_null_safe
 from arpent.operators.keysets import KeySet
 from arpent.schemas import BINARY_FILES, Columns, ddl
+from arpent.storage.folders import make_folder
 
 Partition = tuple[Value, ...]
 
@@ -71,8 +70,10 @@ class Table:
 
         A session without a metastore forgets its tables, and finds them again in this way.
         """
+        if self.folder:
+            make_folder(self.spark, self.folder)
         self.spark.sql(self._definition())
-        if self.folder and self.layout.partition_by and holds_data(self.spark, self.folder):
+        if self.folder and self.layout.partition_by:
             self.spark.catalog.recoverPartitions(self.name)
 
     def upgrade(self) -> None:
@@ -250,16 +251,5 @@ def location(spark: SparkSession, name: str) -> str | None:
     return {row.col_name: row.data_type for row in described}.get("Location")
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether there is any data file in or below a folder."""
-    try:
-        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return not files.select("path").isEmpty()
-
-
 def _assignments(values: Mapping[str, Value]) -> str:
     return ", ".join(f"{name} = {sql_literal(value)}" for name, value in values.items())
