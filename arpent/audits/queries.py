@@ -1,65 +1,65 @@
-"""The audits, run on the tables of a data folder."""
+"""The audits, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.audits import cleaning, loads, revisions
 from arpent.operators.keysets import KeySet
 from arpent.silver.lines import typed_lines
-from arpent.sources.tables import read_latest, read_table
+from arpent.sources.tables import Source, read_latest, read_table
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data: Source) -> DataFrame:
     """Show how many lines of each silver partition each cleaning rule removes."""
-    return cleaning.funnel(read_table(spark, data_dir, "silver_lines"))
+    return cleaning.funnel(read_table(spark, data, "silver_lines"))
 
 
-def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_collisions(spark: SparkSession, data: Source) -> DataFrame:
     """Measure how often deduplication merges different deeds, or splits one into several sales."""
-    lines = read_table(spark, data_dir, "deed_lines")
-    return cleaning.key_collisions(typed_lines(lines, read_table(spark, data_dir, "departments")))
+    lines = read_table(spark, data, "deed_lines")
+    return cleaning.key_collisions(typed_lines(lines, read_table(spark, data, "departments")))
 
 
-def commune_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def commune_code_audit(spark: SparkSession, data: Source) -> DataFrame:
     """Find commune codes that are unlisted, merged away or spelt in ways that split figures."""
-    silver = read_table(spark, data_dir, "silver_lines")
-    return cleaning.commune_codes(silver, read_table(spark, data_dir, "communes"))
+    silver = read_table(spark, data, "silver_lines")
+    return cleaning.commune_codes(silver, read_table(spark, data, "communes"))
 
 
-def local_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_price_outliers(spark: SparkSession, data: Source) -> DataFrame:
     """Find sales that pass the national price bounds but are absurd for their own commune."""
-    return cleaning.local_outliers(read_latest(spark, data_dir, "silver_lines"))
+    return cleaning.local_outliers(read_latest(spark, data, "silver_lines"))
 
 
-def yearly_median_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_median_bias(spark: SparkSession, data: Source) -> DataFrame:
     """Show how far the yearly view's quartiles lie from the true quartiles of the sales."""
-    return cleaning.median_bias(read_latest(spark, data_dir, "silver_lines"))
+    return cleaning.median_bias(read_latest(spark, data, "silver_lines"))
 
 
-def ingest_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_line_changes(spark: SparkSession, data: Source) -> DataFrame:
     """List the sales that each scope's newest ingest added or withdrew."""
-    return revisions.sale_changes(read_table(spark, data_dir, "silver_lines"))
+    return revisions.sale_changes(read_table(spark, data, "silver_lines"))
 
 
-def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_revisions(spark: SparkSession, data: Source) -> DataFrame:
     """Show which published monthly figures changed between each scope's last two loads."""
-    return revisions.figure_changes(read_table(spark, data_dir, "price_months"))
+    return revisions.figure_changes(read_table(spark, data, "price_months"))
 
 
-def late_reported_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_reported_sales(spark: SparkSession, data: Source) -> DataFrame:
     """Measure how complete each month was at each ingest, since sales are reported late."""
-    return revisions.reporting_delays(read_table(spark, data_dir, "silver_lines"))
+    return revisions.reporting_delays(read_table(spark, data, "silver_lines"))
 
 
-def load_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_coverage(spark: SparkSession, data: Source) -> DataFrame:
     """Find the scopes that were never loaded, or that the newest run skipped."""
-    months = read_table(spark, data_dir, "price_months")
-    return loads.coverage(months, read_table(spark, data_dir, "departments"))
+    months = read_table(spark, data, "price_months")
+    return loads.coverage(months, read_table(spark, data, "departments"))
 
 
-def gold_serving_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_serving_reconcile(spark: SparkSession, data: Source) -> DataFrame:
     """Check, scope by scope, that the serving table holds what gold holds, and only once."""
     return loads.reconcile(
-        read_table(spark, data_dir, "gold_months"),
-        read_table(spark, data_dir, "price_months"),
-        KeySet(read_table(spark, data_dir, "load_scopes")),
+        read_table(spark, data, "gold_months"),
+        read_table(spark, data, "price_months"),
+        KeySet(read_table(spark, data, "load_scopes")),
     )

@@ -1,4 +1,4 @@
-"""The bronze jobs and checks, run on the tables of a data folder."""
+"""The bronze jobs and checks, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,49 +6,49 @@ from arpent.bronze import audits
 from arpent.bronze.ingest import extract, ingest
 from arpent.scopes import DEFAULT_YEARS, EVERYTHING, Selection
 from arpent.sources.downloads import check_files, header_drift, read_records, report_unusable
-from arpent.sources.tables import read_table
+from arpent.sources.tables import Source, read_table
 from arpent.storage.warehouse import ScratchWarehouse
 
 DEFAULT_EXTRACT = Selection(departments=("01", "33", "40", "75"), years=DEFAULT_YEARS)
 
 
 def ingest_to_bronze(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+    spark: SparkSession, data: Source, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Split the downloaded files by department into bronze folders, and return the manifests."""
-    files = read_table(spark, data_dir, "source_files")
-    departments = read_table(spark, data_dir, "departments")
+    files = read_table(spark, data, "source_files")
+    departments = read_table(spark, data, "departments")
     return ingest(ScratchWarehouse(spark), files, departments, selection)
 
 
-def bronze_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_integrity(spark: SparkSession, data: Source) -> DataFrame:
     """Ingest the downloaded files, then verify every stored folder against its manifests."""
     warehouse = ScratchWarehouse(spark)
-    files = read_table(spark, data_dir, "source_files")
-    ingest(warehouse, files, read_table(spark, data_dir, "departments"))
+    files = read_table(spark, data, "source_files")
+    ingest(warehouse, files, read_table(spark, data, "departments"))
     return audits.verify_folders(warehouse)
 
 
 def bronze_department_extract(
-    spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_EXTRACT
+    spark: SparkSession, data: Source, selection: Selection = DEFAULT_EXTRACT
 ) -> DataFrame:
     """Extract some departments and years into gzip CSV folders, and read them back."""
-    return extract(ScratchWarehouse(spark), read_table(spark, data_dir, "deed_lines"), selection)
+    return extract(ScratchWarehouse(spark), read_table(spark, data, "deed_lines"), selection)
 
 
-def source_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_file_checks(spark: SparkSession, data: Source) -> DataFrame:
     """Tell before an ingest which downloaded files are usable, and how ragged their records are."""
-    return check_files(read_table(spark, data_dir, "source_files")).drop("ingest_id", "file_year")
+    return check_files(read_table(spark, data, "source_files")).drop("ingest_id", "file_year")
 
 
-def source_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_header_drift(spark: SparkSession, data: Source) -> DataFrame:
     """Find columns that the publisher dropped, renamed or added, before they turn into nulls."""
-    return header_drift(read_table(spark, data_dir, "source_files"))
+    return header_drift(read_table(spark, data, "source_files"))
 
 
-def source_records_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_records_read(spark: SparkSession, data: Source) -> DataFrame:
     """Read all usable downloads, whatever their headers, into one table of text fields."""
-    files = read_table(spark, data_dir, "source_files")
+    files = read_table(spark, data, "source_files")
     report_unusable(files)
     return read_records(files).select(
         "file_id",
@@ -65,35 +65,35 @@ def source_records_read(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_file_digests(spark: SparkSession, data: Source) -> DataFrame:
     """Digest every download, and tell which ones changed since the download before."""
-    return audits.download_changes(read_table(spark, data_dir, "source_files"))
+    return audits.download_changes(read_table(spark, data, "source_files"))
 
 
-def ingest_row_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_row_counters(spark: SparkSession, data: Source) -> DataFrame:
     """Account for every line of a run: scanned, kept for a department, or belonging to none."""
-    return audits.row_counters(*_lines_and_departments(spark, data_dir))
+    return audits.row_counters(*_lines_and_departments(spark, data))
 
 
-def scope_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def scope_fingerprints(spark: SparkSession, data: Source) -> DataFrame:
     """Find the scopes that were fetched again unchanged, and so need no reprocessing."""
-    return audits.fingerprints(*_lines_and_departments(spark, data_dir))
+    return audits.fingerprints(*_lines_and_departments(spark, data))
 
 
-def approx_distinct_deeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_deeds(spark: SparkSession, data: Source) -> DataFrame:
     """Estimate the numbers of deeds and parcels straight from the raw lines."""
-    return audits.estimated_volumes(*_lines_and_departments(spark, data_dir))
+    return audits.estimated_volumes(*_lines_and_departments(spark, data))
 
 
-def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_column_profile(spark: SparkSession, data: Source) -> DataFrame:
     """Profile every raw field per ingest, to see drift before it turns into silent nulls."""
-    return audits.column_profile(read_table(spark, data_dir, "deed_lines"))
+    return audits.column_profile(read_table(spark, data, "deed_lines"))
 
 
-def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_audit(spark: SparkSession, data: Source) -> DataFrame:
     """Find text manifests of past runs that are incomplete, misplaced or impossible."""
-    return audits.audit_text_manifests(read_table(spark, data_dir, "ingest_manifests"))
+    return audits.audit_text_manifests(read_table(spark, data, "ingest_manifests"))
 
 
-def _lines_and_departments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "deed_lines"), read_table(spark, data_dir, "departments")
+def _lines_and_departments(spark: SparkSession, data: Source) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data, "deed_lines"), read_table(spark, data, "departments")

@@ -1,4 +1,4 @@
-"""The command line: run the stages on a lasting warehouse, or any query on a data folder."""
+"""The command line: run the stages on a lasting warehouse, and the named queries."""
 
 import inspect
 import logging
@@ -9,15 +9,15 @@ from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arpent.bronze import ingest as bronze
-from arpent.bronze.audits import verify_folders
-from arpent.bronze.tables import read_folders
-from arpent.gold.tables import read_gold, write_gold
+from arpent.bronze.audits import audit_text_manifests, verify_folders
+from arpent.bronze.tables import read_folders, read_text_manifests
+from arpent.gold.tables import read_gold, read_gold_folders, write_gold
 from arpent.operators.keysets import KeySet
 from arpent.operators.quantiles import SKETCH_ACCURACY
 from arpent.plans import requests, run
+from arpent.plans.inputs import warehouse_inputs
 from arpent.plans.reset import reset
 from arpent.registry import QUERIES
 from arpent.scopes import Selection, current_stamp, newest_versions, versions_of
@@ -29,7 +29,7 @@ from arpent.storage.table import RemovalNeeded
 from arpent.storage.warehouse import Warehouse
 
 _OPTIONS = {
-    "--warehouse": {"required": True, "help": "folder or URI under which the warehouse is kept"},
+    "--warehouse": {"help": "folder or URI under which the warehouse is kept"},
     "--database": {"default": "arpent", "help": "its name in the catalog (default: arpent)"},
     "--departments": {"default": "all", "help": 'codes such as "33 40 2A" (default: all)'},
     "--years": {"help": "2024, 2020-2025 or 2020,2022 (default: all)"},
@@ -37,10 +37,11 @@ _OPTIONS = {
     "--downloads": {"required": True, "help": "folder of *.csv.gz files, with a year in each path"},
     "--run-name": {"help": "record progress under this name, and skip what it has completed"},
     "--bronze": {"help": "read this tree of ingest=/year=/dep= folders, not the warehouse's own"},
+    "--gold": {"help": "read this tree of year=/dep= folders, not the warehouse's own"},
     "--mode": {"choices": ["overwrite_partitions", "append"], "default": "overwrite_partitions"},
     "--exact": {"action": "store_true", "help": "exact quartiles for very large groups too"},
     "--keep": {"type": int, "default": 2, "help": "versions to keep of each scope (default: 2)"},
-    "--data": {"required": True, "help": "folder that holds the input tables as <name>.parquet"},
+    "--data": {"help": "folder that holds input tables as <name>.parquet"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 1000, "help": "rows to print otherwise (default: 1000)"},
     "name": {"choices": list(QUERIES), "metavar": "name", "help": "see the list command"},
@@ -64,6 +65,8 @@ class Call:
     @cached_property
     def warehouse(self) -> Warehouse:
         root = self.args.warehouse
+        if root is None:
+            raise ValueError("Say where the warehouse is kept with --warehouse.")
         root = root if ":/" in root else str(Path(root).absolute())
         return Warehouse(self.spark, root, self.args.database)
 
@@ -74,7 +77,7 @@ class Call:
 
     @cached_property
     def departments(self) -> DataFrame:
-        return self.spark.tvf.explode(F.lit(list(self.selection.departments))).toDF("dep")
+        return requests.department_table(self.spark, self.selection.departments)
 
     @cached_property
     def downloads(self) -> DataFrame:
@@ -101,7 +104,9 @@ def _ingest(call: Call) -> DataFrame:
 
 
 def _verify(call: Call) -> DataFrame:
-    """Check every bronze folder against its manifests."""
+    """Check every bronze folder against its manifests, or the text manifests of another tree."""
+    if call.args.bronze:
+        return audit_text_manifests(read_text_manifests(call.spark, call.args.bronze))
     return verify_folders(call.warehouse)
 
 
@@ -127,7 +132,9 @@ def _init(call: Call) -> None:
 
 def _load(call: Call) -> None:
     """Load the gold folders into the serving table, replacing earlier loads of the same ingest."""
-    gold = call.selection.restrict(read_gold(call.warehouse)).fillna({"ingest_id": ""})
+    tree = call.args.gold
+    stored = read_gold_folders(call.spark, tree) if tree else read_gold(call.warehouse)
+    gold = call.selection.restrict(stored.fillna({"ingest_id": call.args.ingest_id or ""}))
     serving.set_up(call.warehouse)
     serving.load(call.warehouse, gold, KeySet(versions_of(gold)))
 
@@ -163,8 +170,11 @@ def _reset(call: Call) -> None:
 
 
 def _query(call: Call) -> DataFrame:
-    """Run a named query on the tables of a data folder."""
-    return QUERIES[call.args.name](call.spark, call.args.data)
+    """Run a named query on the layers of a warehouse, on a folder of tables, or on both."""
+    data = call.args.data
+    if call.args.warehouse or data is None:
+        data = warehouse_inputs(call.warehouse, others=data)
+    return QUERIES[call.args.name](call.spark, data)
 
 
 def _list(_: Call) -> None:
@@ -176,17 +186,17 @@ _COMMANDS = {
     "plan": (_plan, "--downloads", *_SELECTION, *_RESULT),
     "apply": (_apply, *_WAREHOUSE, "--downloads", *_SELECTION, "--run-name", *_RESULT),
     "ingest": (_ingest, *_WAREHOUSE, "--downloads", *_SELECTION, *_RESULT),
-    "verify": (_verify, *_WAREHOUSE, *_RESULT),
+    "verify": (_verify, *_WAREHOUSE, "--bronze", *_RESULT),
     "silver": (_silver, *_WAREHOUSE, *_SELECTION, "--bronze", "--mode"),
     "gold": (_gold, *_WAREHOUSE, *_SELECTION, "--exact"),
     "init": (_init, *_WAREHOUSE),
-    "load": (_load, *_WAREHOUSE, *_SELECTION),
+    "load": (_load, *_WAREHOUSE, *_SELECTION, "--gold"),
     "undo": (_undo, *_WAREHOUSE, *_SELECTION, *_RESULT),
     "validate": (_validate, *_WAREHOUSE, *_RESULT),
     "sql": (_sql, "statement", *_WAREHOUSE, *_RESULT),
     "expire": (_expire, *_WAREHOUSE, "--keep", *_RESULT),
     "reset": (_reset, *_WAREHOUSE),
-    "query": (_query, "name", "--data", *_RESULT),
+    "query": (_query, "name", *_WAREHOUSE, "--data", *_RESULT),
     "list": (_list,),
 }
 

@@ -1,4 +1,4 @@
-"""The analyses of whole deeds, run on the tables of a data folder."""
+"""The analyses of whole deeds, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,43 +7,44 @@ from arpent.deeds.pricing import priced_deeds
 from arpent.deeds.resales import quarterly_index, resales
 from arpent.deeds.submarkets import bare_land, by_deed_kind, by_room_count
 from arpent.silver.lines import read_latest_lines
+from arpent.sources.tables import Source
 
 
-def deed_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def deed_prices(spark: SparkSession, data: Source) -> DataFrame:
     """Price whole deeds, dividing a price that covers several dwellings by their total area."""
-    return priced_deeds(read_latest_lines(spark, data_dir))
+    return priced_deeds(read_latest_lines(spark, data))
 
 
-def resale_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+def resale_gains(spark: SparkSession, data: Source) -> DataFrame:
     """Pair successive sales of the same house, with the time held and the change in price."""
-    return resales(read_latest_lines(spark, data_dir))
+    return resales(read_latest_lines(spark, data))
 
 
-def repeat_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_sales_index(spark: SparkSession, data: Source) -> DataFrame:
     """Fit a quarterly house price index per department from houses sold more than once."""
-    return quarterly_index(resale_gains(spark, data_dir))
+    return quarterly_index(resale_gains(spark, data))
 
 
-def price_grid_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_grid_map(spark: SparkSession, data: Source) -> DataFrame:
     """Map home prices on a fine grid that ignores commune and department borders."""
-    return price_grid(read_latest_lines(spark, data_dir))
+    return price_grid(read_latest_lines(spark, data))
 
 
-def high_price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_price_zones(spark: SparkSession, data: Source) -> DataFrame:
     """Outline contiguous expensive areas by joining neighbouring map cells."""
-    return expensive_zones(price_grid_map(spark, data_dir))
+    return expensive_zones(price_grid_map(spark, data))
 
 
-def room_count_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_count_prices(spark: SparkSession, data: Source) -> DataFrame:
     """Compare prices per m² of small and large homes, which the monthly figures blend."""
-    return by_room_count(read_latest_lines(spark, data_dir))
+    return by_room_count(read_latest_lines(spark, data))
 
 
-def deed_kind_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def deed_kind_prices(spark: SparkSession, data: Source) -> DataFrame:
     """Compare off-plan sales, auctions and exchanges with ordinary sales of the same market."""
-    return by_deed_kind(read_latest_lines(spark, data_dir))
+    return by_deed_kind(read_latest_lines(spark, data))
 
 
-def bare_land_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def bare_land_prices(spark: SparkSession, data: Source) -> DataFrame:
     """Price the sales of land without a building, which the gold job drops for lack of an area."""
-    return bare_land(read_latest_lines(spark, data_dir))
+    return bare_land(read_latest_lines(spark, data))

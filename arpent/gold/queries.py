@@ -1,4 +1,4 @@
-"""The gold jobs and the figures on individual sales, run on the tables of a data folder."""
+"""The gold jobs and the figures on individual sales, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,63 +7,63 @@ from arpent.gold.sales import deduplicate, sales
 from arpent.gold.tables import import_gold, read_gold, write_gold
 from arpent.operators.keysets import KeySet
 from arpent.scopes import EVERYTHING, Selection, newest_versions
-from arpent.sources.tables import read_latest, read_table
+from arpent.sources.tables import Source, read_latest, read_table
 from arpent.storage.warehouse import ScratchWarehouse
 
 
 def silver_to_gold(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+    spark: SparkSession, data: Source, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Write monthly sales and price quartiles per commune, from each scope's newest ingest."""
     warehouse = ScratchWarehouse(spark)
-    silver = selection.restrict(read_table(spark, data_dir, "silver_lines"))
+    silver = selection.restrict(read_table(spark, data, "silver_lines"))
     write_gold(warehouse, silver, KeySet(newest_versions(silver)))
     return read_gold(warehouse)
 
 
 def gold_overwrite_folders(
-    spark: SparkSession, data_dir: str, ingest_id: str = "2026-04-13T055847Z"
+    spark: SparkSession, data: Source, ingest_id: str = "2026-04-13T055847Z"
 ) -> DataFrame:
     """Rerun the gold job for the scopes listed under one ingest, leaving all other folders."""
     warehouse = ScratchWarehouse(spark)
-    import_gold(warehouse, read_table(spark, data_dir, "gold_months"))
-    listed = Selection(ingest_ids=[ingest_id]).restrict(read_table(spark, data_dir, "load_scopes"))
-    write_gold(warehouse, read_table(spark, data_dir, "silver_lines"), KeySet(listed))
+    import_gold(warehouse, read_table(spark, data, "gold_months"))
+    listed = Selection(ingest_ids=[ingest_id]).restrict(read_table(spark, data, "load_scopes"))
+    write_gold(warehouse, read_table(spark, data, "silver_lines"), KeySet(listed))
     return read_gold(warehouse).drop("ingest_id")
 
 
-def gold_month_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_month_exact(spark: SparkSession, data: Source) -> DataFrame:
     """Rebuild the monthly figures of every ingest with exact, reproducible quartiles."""
-    return figures.monthly_figures(read_table(spark, data_dir, "silver_lines"), accuracy=None)
+    return figures.monthly_figures(read_table(spark, data, "silver_lines"), accuracy=None)
 
 
-def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_dedup(spark: SparkSession, data: Source) -> DataFrame:
     """Collapse the repeated lines of each sale, within each ingest."""
-    return deduplicate(read_table(spark, data_dir, "silver_lines"))
+    return deduplicate(read_table(spark, data, "silver_lines"))
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sales(spark: SparkSession, data: Source) -> DataFrame:
     """List the individual sales that stand behind the current gold figures."""
-    return sales(read_latest(spark, data_dir, "silver_lines"))
+    return sales(read_latest(spark, data, "silver_lines"))
 
 
-def price_rollup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_rollup_exact(spark: SparkSession, data: Source) -> DataFrame:
     """Give true yearly quartiles of sales for communes, departments and the nation."""
-    return figures.geographic_rollup(read_latest(spark, data_dir, "silver_lines"))
+    return figures.geographic_rollup(read_latest(spark, data, "silver_lines"))
 
 
-def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_histogram(spark: SparkSession, data: Source) -> DataFrame:
     """Show how prices per m² are distributed in each department, year and property type."""
-    return figures.histogram(read_latest(spark, data_dir, "silver_lines"))
+    return figures.histogram(read_latest(spark, data, "silver_lines"))
 
 
-def approx_department_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_department_quartiles(spark: SparkSession, data: Source) -> DataFrame:
     """Give approximate quartiles of sales per department, where groups are very large."""
-    return figures.department_quartiles(read_latest(spark, data_dir, "silver_lines"))
+    return figures.department_quartiles(read_latest(spark, data, "silver_lines"))
 
 
-def approx_rollup_from_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rollup_from_summaries(spark: SparkSession, data: Source) -> DataFrame:
     """Store mergeable monthly summaries, and answer yearly and national quartiles from them."""
-    lines = read_latest(spark, data_dir, "silver_lines")
+    lines = read_latest(spark, data, "silver_lines")
     stored = summaries.write_summaries(ScratchWarehouse(spark), lines)
     return summaries.yearly_quartiles(stored.read())

@@ -1,4 +1,4 @@
-"""The market insights, run on the newest ingest of each scope in a data folder."""
+"""The market insights, run on the newest ingest of each scope of the input tables."""
 
 from collections.abc import Sequence
 
@@ -6,88 +6,88 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.insights import rankings, territories, trends, volumes
 from arpent.scopes import DEFAULT_YEARS
-from arpent.sources.tables import read_latest, read_table
+from arpent.sources.tables import Source, read_latest, read_table
 
 
-def price_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_evolution(spark: SparkSession, data: Source) -> DataFrame:
     """Track each commune's monthly price against its previous figure and the year before."""
-    return trends.evolution(_months(spark, data_dir))
+    return trends.evolution(_months(spark, data))
 
 
-def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_anomalies(spark: SparkSession, data: Source) -> DataFrame:
     """Detect price spikes and drops against each commune's previous twelve months."""
-    return trends.anomalies(_months(spark, data_dir))
+    return trends.anomalies(_months(spark, data))
 
 
-def rolling_year_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_year_price(spark: SparkSession, data: Source) -> DataFrame:
     """Smooth thin series with a weighted median over the trailing twelve months."""
-    return trends.rolling_prices(_months(spark, data_dir))
+    return trends.rolling_prices(_months(spark, data))
 
 
-def long_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_term_trend(spark: SparkSession, data: Source) -> DataFrame:
     """Measure each commune's long-term price trend, in euros per m² per year."""
-    return trends.long_term_slopes(_months(spark, data_dir))
+    return trends.long_term_slopes(_months(spark, data))
 
 
 def price_year_matrix(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULT_YEARS
+    spark: SparkSession, data: Source, years: Sequence[int] = DEFAULT_YEARS
 ) -> DataFrame:
     """Lay out each commune's yearly prices side by side."""
-    return trends.year_matrix(_months(spark, data_dir), years)
+    return trends.year_matrix(_months(spark, data), years)
 
 
-def fixed_basket_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_basket_index(spark: SparkSession, data: Source) -> DataFrame:
     """Give each department a price index that ignores shifts in where and what was sold."""
-    return trends.basket_index(_months(spark, data_dir))
+    return trends.basket_index(_months(spark, data))
 
 
-def top_price_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_price_communes(spark: SparkSession, data: Source) -> DataFrame:
     """Rank the ten most expensive communes of each department, year and property type."""
-    return rankings.most_expensive(_months(spark, data_dir))
+    return rankings.most_expensive(_months(spark, data))
 
 
-def high_growth_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_growth_communes(spark: SparkSession, data: Source) -> DataFrame:
     """Find the hundred communes whose price grew fastest, for each property type."""
-    return rankings.fastest_growing(_months(spark, data_dir))
+    return rankings.fastest_growing(_months(spark, data))
 
 
-def sales_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_volume(spark: SparkSession, data: Source) -> DataFrame:
     """Chart sales per department, property type and month, with the year's running total."""
-    return volumes.monthly_volumes(_months(spark, data_dir))
+    return volumes.monthly_volumes(_months(spark, data))
 
 
-def volume_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_slowdowns(spark: SparkSession, data: Source) -> DataFrame:
     """Find stretches of months in which a department sold clearly less than a year before."""
-    return volumes.slowdowns(_months(spark, data_dir))
+    return volumes.slowdowns(_months(spark, data))
 
 
-def volume_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_seasonality(spark: SparkSession, data: Source) -> DataFrame:
     """Take the season out of monthly sales, so a quiet August is not read as a slowdown."""
-    return volumes.seasonality(_months(spark, data_dir))
+    return volumes.seasonality(_months(spark, data))
 
 
-def department_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def department_comparison(spark: SparkSession, data: Source) -> DataFrame:
     """Compare each department's yearly price with that of all departments together."""
-    return territories.compare_departments(_months(spark, data_dir))
+    return territories.compare_departments(_months(spark, data))
 
 
-def territory_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def territory_comparison(spark: SparkSession, data: Source) -> DataFrame:
     """Compare urban, coastal and rural departments, and regions, by price and volume."""
-    departments = read_table(spark, data_dir, "departments")
-    return territories.compare_territories(_months(spark, data_dir), departments)
+    departments = read_table(spark, data, "departments")
+    return territories.compare_territories(_months(spark, data), departments)
 
 
-def commune_market_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def commune_market_profile(spark: SparkSession, data: Source) -> DataFrame:
     """Profile every listed commune by year, including those that sold nothing."""
-    communes = read_table(spark, data_dir, "communes")
-    return territories.commune_profiles(_months(spark, data_dir), communes)
+    communes = read_table(spark, data, "communes")
+    return territories.commune_profiles(_months(spark, data), communes)
 
 
-def merged_commune_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_commune_prices(spark: SparkSession, data: Source) -> DataFrame:
     """Restate yearly prices on today's communes, so series stay comparable across mergers."""
-    communes = read_table(spark, data_dir, "communes")
-    return territories.prices_after_mergers(_months(spark, data_dir), communes)
+    communes = read_table(spark, data, "communes")
+    return territories.prices_after_mergers(_months(spark, data), communes)
 
 
-def _months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_latest(spark, data_dir, "price_months")
+def _months(spark: SparkSession, data: Source) -> DataFrame:
+    return read_latest(spark, data, "price_months")

@@ -1,4 +1,4 @@
-"""The models, trained and tested on the tables of a data folder."""
+"""The models, trained and tested on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,43 +7,43 @@ from arpent.models.forecast import forecast_year
 from arpent.models.segments import segment_communes
 from arpent.models.valuation import value_homes
 from arpent.silver.lines import read_latest_lines
-from arpent.sources.tables import read_latest
+from arpent.sources.tables import Source, read_latest
 
 HELD_OUT_YEAR = 2025
 
 
 def sale_price_model(
-    spark: SparkSession, data_dir: str, first_year: int = HELD_OUT_YEAR
+    spark: SparkSession, data: Source, first_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Value the latest home sales with a model trained on earlier years, and log its error."""
-    valued = value_homes(read_latest_lines(spark, data_dir), first_year)
+    valued = value_homes(read_latest_lines(spark, data), first_year)
     report_errors(valued, "prix_m2", "predicted_prix_m2")
     return valued.drop("baseline_prix_m2")
 
 
 def sale_price_model_errors(
-    spark: SparkSession, data_dir: str, first_year: int = HELD_OUT_YEAR
+    spark: SparkSession, data: Source, first_year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Show per department and type whether the valuation beats the plain local median."""
-    valued = value_homes(read_latest_lines(spark, data_dir), first_year)
+    valued = value_homes(read_latest_lines(spark, data), first_year)
     return errors(valued, "prix_m2", "predicted_prix_m2", by=["dep", "type_local"])
 
 
-def price_forecast(spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR) -> DataFrame:
+def price_forecast(spark: SparkSession, data: Source, year: int = HELD_OUT_YEAR) -> DataFrame:
     """Forecast each commune's monthly price for a year, and log how the forecast did."""
-    forecasts = forecast_year(read_latest(spark, data_dir, "price_months"), year)
+    forecasts = forecast_year(read_latest(spark, data, "price_months"), year)
     report_errors(forecasts, "actual_prix_m2", "forecast_prix_m2")
     return forecasts.drop("baseline_prix_m2")
 
 
 def price_forecast_errors(
-    spark: SparkSession, data_dir: str, year: int = HELD_OUT_YEAR
+    spark: SparkSession, data: Source, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """Show for each month ahead whether the forecast beats repeating the last known price."""
-    forecasts = forecast_year(read_latest(spark, data_dir, "price_months"), year)
+    forecasts = forecast_year(read_latest(spark, data, "price_months"), year)
     return errors(forecasts, "actual_prix_m2", "forecast_prix_m2", by=["mois_date"])
 
 
-def commune_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def commune_segments(spark: SparkSession, data: Source) -> DataFrame:
     """Group communes into five kinds of market by price, volume and share of flats."""
-    return segment_communes(read_latest(spark, data_dir, "price_months"))
+    return segment_communes(read_latest(spark, data, "price_months"))

@@ -117,7 +117,7 @@ def _with_level(homes: DataFrame, levels: DataFrame) -> DataFrame:
     trust = F.col("sales") / (F.col("sales") + _PRIOR_SALES)
     return (
         homes.join(levels, list(_PLACE), "left")
-        .join(levels.groupBy("dep").agg(pooled), "dep", "left")
+        .join(broadcast_if_small(levels.groupBy("dep").agg(pooled)), "dep", "left")
         .withColumn("level", wider + F.zeroifnull(trust * (F.col("level") - wider)))
     )
 

@@ -1,4 +1,4 @@
-"""Whole runs, on the tables of a data folder."""
+"""Whole runs, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,27 +12,27 @@ from arpent.scopes import EVERYTHING, Selection
 from arpent.serving.tables import MONTHLY, set_up
 from arpent.serving.views import VIEWS
 from arpent.silver.tables import SILVER
-from arpent.sources.tables import read_table
+from arpent.sources.tables import Source, read_table
 from arpent.storage.warehouse import ScratchWarehouse
 
 
 def apply_all_stages(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+    spark: SparkSession, data: Source, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Take the downloaded files through all layers, and return the serving rows they became."""
-    files = read_table(spark, data_dir, "source_files")
-    departments = read_table(spark, data_dir, "departments")
+    files = read_table(spark, data, "source_files")
+    departments = read_table(spark, data, "departments")
     warehouse = ScratchWarehouse(spark)
-    warehouse.import_rows(MONTHLY, read_table(spark, data_dir, "price_months"))
+    warehouse.import_rows(MONTHLY, read_table(spark, data, "price_months"))
     return apply(warehouse, files, departments, selection).loaded_rows
 
 
 def apply_resume_after_stop(
-    spark: SparkSession, data_dir: str, gold_until: int = 2023, served_until: int = 2021
+    spark: SparkSession, data: Source, gold_until: int = 2023, served_until: int = 2021
 ) -> DataFrame:
     """Rehearse a recovery: leave a run half done, start it again, and count every layer."""
-    lines = read_table(spark, data_dir, "deed_lines")
-    departments = read_table(spark, data_dir, "departments")
+    lines = read_table(spark, data, "deed_lines")
+    departments = read_table(spark, data, "departments")
     warehouse = ScratchWarehouse(spark)
     versions = line_versions(lines, departments)
 
@@ -45,17 +45,17 @@ def apply_resume_after_stop(
     return layer_counts(warehouse)
 
 
-def plan_run_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_run_scopes(spark: SparkSession, data: Source) -> DataFrame:
     """Validate the run requests, and list the scopes that each would process."""
-    return plan_scopes(read_table(spark, data_dir, "run_requests"))
+    return plan_scopes(read_table(spark, data, "run_requests"))
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def reset_warehouse(spark: SparkSession, data: Source) -> DataFrame:
     """Rehearse a teardown on a copy of the layers, twice over, and report what is left."""
     warehouse = ScratchWarehouse(spark)
-    set_up(warehouse).append(read_table(spark, data_dir, "price_months"))
-    warehouse.import_rows(SILVER, read_table(spark, data_dir, "silver_lines"))
-    import_gold(warehouse, read_table(spark, data_dir, "gold_months"))
+    set_up(warehouse).append(read_table(spark, data, "price_months"))
+    warehouse.import_rows(SILVER, read_table(spark, data, "silver_lines"))
+    import_gold(warehouse, read_table(spark, data, "gold_months"))
     report = reset_with_report(warehouse, [SILVER.name, GOLD.name, MONTHLY.name, *VIEWS])
     reset(warehouse)
     return report

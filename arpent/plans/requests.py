@@ -1,10 +1,13 @@
 """Validate run parameters as operators type them, and expand them into scopes."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.dates import as_ingest_id
 from arpent.functions.text import parse_integer, strip
+from arpent.schemas import DEPARTMENTS
 from arpent.scopes import Selection
 
 DEFAULT_DEPARTMENT = "40"
@@ -56,6 +59,12 @@ def parse_selection(
     return Selection(codes, [row.annee for row in planned], ingest_ids)
 
 
+def department_table(spark: SparkSession, codes: Collection[str]) -> DataFrame:
+    """Department codes as the table that jobs take, with null in its other columns."""
+    others = {name: F.lit(None).cast(kind) for name, kind in DEPARTMENTS.items() if name != "dep"}
+    return spark.tvf.explode(F.lit(list(codes))).toDF("dep").withColumns(others)
+
+
 def _by_year(requests: DataFrame) -> DataFrame:
     """Add ``error``, and repeat each valid request for every ``annee`` that it asks for."""
     single, text, numbers = F.col("single_year"), F.col("year_list"), F.col("numbers")

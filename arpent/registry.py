@@ -1,4 +1,4 @@
-"""Every job that can be run on a data folder, by name."""
+"""All named queries."""
 
 from collections.abc import Callable
 
@@ -13,9 +13,10 @@ from arpent.models import queries as models
 from arpent.plans import queries as plans
 from arpent.serving import queries as serving
 from arpent.silver import queries as silver
+from arpent.sources.tables import Source
 from arpent.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Source], DataFrame]
 
 # The public functions that a ``queries`` module defines are its queries.
 QUERIES: dict[str, Query] = {

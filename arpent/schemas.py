@@ -107,6 +107,16 @@ YEARLY_FIGURES = {
     "prix_m2_p75_year": "double",
 }
 
+COMMUNES = {
+    "code_commune": "string",
+    "nom_commune": "string",
+    "dep": "string",
+    "population": "int",
+    "merged_into": "string",
+}
+
+DEPARTMENTS = dict.fromkeys(("dep", "dep_name", "region_name", "territory_class"), "string")
+
 # The two values of ``type_local`` that are dwellings.
 HOUSE = "Maison"
 FLAT = "Appartement"

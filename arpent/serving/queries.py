@@ -1,4 +1,4 @@
-"""The serving jobs and views, run on the tables of a data folder."""
+"""The serving jobs and views, as named queries on the input tables."""
 
 from collections.abc import Collection
 
@@ -9,85 +9,85 @@ from arpent.schemas import FLAT, HOUSE
 from arpent.serving import tables
 from arpent.serving.views import temporary_view
 from arpent.serving.yearly import dashboard_rows, yearly_figures
-from arpent.sources.tables import read_latest, read_table
+from arpent.sources.tables import Source, read_latest, read_table
 from arpent.storage.warehouse import ScratchWarehouse
 
 
-def serving_init(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_init(spark: SparkSession, data: Source) -> DataFrame:
     """Set up the serving table and views, fill the table, set up again, and count what is there."""
     warehouse = ScratchWarehouse(spark)
-    tables.set_up(warehouse).append(read_table(spark, data_dir, "price_months"))
+    tables.set_up(warehouse).append(read_table(spark, data, "price_months"))
     tables.set_up(warehouse)
     return tables.inventory(warehouse)
 
 
-def gold_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_to_serving(spark: SparkSession, data: Source) -> DataFrame:
     """Load the listed scopes from the gold folders, and return the whole serving table."""
-    gold = read_table(spark, data_dir, "gold_months")
-    listed = KeySet(read_table(spark, data_dir, "load_scopes"))
-    return tables.load(_served_warehouse(spark, data_dir), gold, listed).read()
+    gold = read_table(spark, data, "gold_months")
+    listed = KeySet(read_table(spark, data, "load_scopes"))
+    return tables.load(_served_warehouse(spark, data), gold, listed).read()
 
 
-def serving_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_catch_up(spark: SparkSession, data: Source) -> DataFrame:
     """Aggregate and load only the scopes in which the serving table is behind silver."""
-    silver = read_table(spark, data_dir, "silver_lines")
-    return tables.catch_up(_served_warehouse(spark, data_dir), silver)
+    silver = read_table(spark, data, "silver_lines")
+    return tables.catch_up(_served_warehouse(spark, data), silver)
 
 
-def serving_undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_undo_load(spark: SparkSession, data: Source) -> DataFrame:
     """Take back a bad load, and report which ingest each of its scopes falls back to."""
-    listed = KeySet(read_table(spark, data_dir, "load_scopes"))
-    return tables.undo_load(_served_warehouse(spark, data_dir), listed)
+    listed = KeySet(read_table(spark, data, "load_scopes"))
+    return tables.undo_load(_served_warehouse(spark, data), listed)
 
 
-def validate_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_load_counts(spark: SparkSession, data: Source) -> DataFrame:
     """Check a load by counting the serving table's rows per department and year."""
-    return tables.load_counts(read_table(spark, data_dir, "price_months"))
+    return tables.load_counts(read_table(spark, data, "price_months"))
 
 
-def view_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_month(spark: SparkSession, data: Source) -> DataFrame:
     """Show every loaded monthly figure, with department and ingest first."""
-    return temporary_view(read_table(spark, data_dir, "price_months"), "view_month")
+    return temporary_view(read_table(spark, data, "price_months"), "view_month")
 
 
-def view_month_bi(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_month_bi(spark: SparkSession, data: Source) -> DataFrame:
     """Show every monthly figure with a real date, for the time axes of dashboards."""
-    return temporary_view(read_table(spark, data_dir, "price_months"), "view_month_bi")
+    return temporary_view(read_table(spark, data, "price_months"), "view_month_bi")
 
 
-def view_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_year(spark: SparkSession, data: Source) -> DataFrame:
     """Show yearly sales and sales-weighted quartiles of the monthly medians, for every ingest."""
-    return temporary_view(read_table(spark, data_dir, "price_months"), "view_year")
+    return temporary_view(read_table(spark, data, "price_months"), "view_year")
 
 
-def view_year_bi(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_year_bi(spark: SparkSession, data: Source) -> DataFrame:
     """Show the yearly figures in the column order that dashboards use."""
-    return temporary_view(read_table(spark, data_dir, "price_months"), "view_year_bi")
+    return temporary_view(read_table(spark, data, "price_months"), "view_year_bi")
 
 
-def view_year_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_year_current(spark: SparkSession, data: Source) -> DataFrame:
     """Show the yearly figures of the single newest ingest."""
-    return temporary_view(read_table(spark, data_dir, "price_months"), "view_year_current")
+    return temporary_view(read_table(spark, data, "price_months"), "view_year_current")
 
 
-def view_year_latest_per_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_year_latest_per_scope(spark: SparkSession, data: Source) -> DataFrame:
     """Show the yearly figures of each scope's newest ingest, so a partial run hides nothing."""
-    return yearly_figures(read_latest(spark, data_dir, "price_months"))
+    return yearly_figures(read_latest(spark, data, "price_months"))
 
 
 def dashboard_filtered_rows(
     spark: SparkSession,
-    data_dir: str,
+    data: Source,
     communes: Collection[str] | None = None,
     property_types: Collection[str] | None = (HOUSE, FLAT),
     years: Collection[int] | None = (2023, 2024, 2025),
 ) -> DataFrame:
     """Answer a dashboard request for yearly figures by commune, property type and year."""
-    months = read_latest(spark, data_dir, "price_months")
+    months = read_latest(spark, data, "price_months")
     return dashboard_rows(months, communes, property_types, years)
 
 
-def _served_warehouse(spark: SparkSession, data_dir: str) -> ScratchWarehouse:
+def _served_warehouse(spark: SparkSession, data: Source) -> ScratchWarehouse:
     warehouse = ScratchWarehouse(spark)
-    warehouse.import_rows(tables.MONTHLY, read_table(spark, data_dir, "price_months"))
+    warehouse.import_rows(tables.MONTHLY, read_table(spark, data, "price_months"))
     return warehouse

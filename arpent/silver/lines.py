@@ -7,7 +7,7 @@ from arpent.functions.text import parse_date, parse_number, strip
 from arpent.operators.columns import with_columns_once
 from arpent.operators.keysets import KeySet
 from arpent.scopes import FETCH, newest_versions
-from arpent.sources.tables import read_table
+from arpent.sources.tables import Source, read_table
 
 _NUMBERS = ("valeur_fonciere", "surface_reelle_bati")
 
@@ -30,10 +30,10 @@ def latest_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
     return _with_numbers(newest.keep(newest.keep(scoped, on=FETCH)))
 
 
-def read_latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's typed deed lines, with all their fields, from each scope's newest ingest."""
-    lines = read_table(spark, data_dir, "deed_lines")
-    return latest_lines(lines, read_table(spark, data_dir, "departments"))
+def read_latest_lines(spark: SparkSession, data: Source) -> DataFrame:
+    """A source's typed deed lines, with all their fields, from each scope's newest ingest."""
+    lines = read_table(spark, data, "deed_lines")
+    return latest_lines(lines, read_table(spark, data, "departments"))
 
 
 def line_problems(lines: DataFrame, departments: DataFrame) -> DataFrame:

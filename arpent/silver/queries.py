@@ -1,4 +1,4 @@
-"""The silver jobs, run on the tables of a data folder."""
+"""The silver jobs, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,62 +12,62 @@ from arpent.silver.tables import (
     quarantine,
     write_silver,
 )
-from arpent.sources.tables import read_table
+from arpent.sources.tables import Source, read_table
 from arpent.storage.warehouse import ScratchWarehouse
 
 
 def bronze_to_silver(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING
+    spark: SparkSession, data: Source, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Type the raw lines into a new silver table, partitioned by department, year and ingest."""
-    lines = read_table(spark, data_dir, "deed_lines")
-    departments = read_table(spark, data_dir, "departments")
+    lines = read_table(spark, data, "deed_lines")
+    departments = read_table(spark, data, "departments")
     return write_silver(ScratchWarehouse(spark), lines, departments, selection).read()
 
 
-def silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_append(spark: SparkSession, data: Source) -> DataFrame:
     """Add the typed lines to a silver table that already holds data, replacing nothing."""
-    return _write_over_existing(spark, data_dir, "append")
+    return _write_over_existing(spark, data, "append")
 
 
-def silver_overwrite_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_overwrite_partitions(spark: SparkSession, data: Source) -> DataFrame:
     """Replace the partitions of an existing silver table that the new lines touch."""
-    return _write_over_existing(spark, data_dir, "overwrite_partitions")
+    return _write_over_existing(spark, data, "overwrite_partitions")
 
 
-def silver_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_add_columns(spark: SparkSession, data: Source) -> DataFrame:
     """Upgrade a silver table of the older layout, then write new ingests beside its rows."""
     warehouse = ScratchWarehouse(spark)
-    warehouse.import_rows(LEGACY_SILVER, read_table(spark, data_dir, "silver_legacy"))
+    warehouse.import_rows(LEGACY_SILVER, read_table(spark, data, "silver_legacy"))
     table = open_silver(warehouse)
-    table.overwrite_partitions(read_table(spark, data_dir, "silver_lines"))
+    table.overwrite_partitions(read_table(spark, data, "silver_lines"))
     return table.read()
 
 
-def silver_line_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_line_problems(spark: SparkSession, data: Source) -> DataFrame:
     """Quarantine the lines that typing drops or damages, each with its reason."""
-    lines = read_table(spark, data_dir, "deed_lines")
-    departments = read_table(spark, data_dir, "departments")
+    lines = read_table(spark, data, "deed_lines")
+    departments = read_table(spark, data, "departments")
     return quarantine(ScratchWarehouse(spark), lines, departments).read()
 
 
 def silver_as_of_ingest(
-    spark: SparkSession, data_dir: str, as_of: str = "2025-12-31T235959Z"
+    spark: SparkSession, data: Source, as_of: str = "2025-12-31T235959Z"
 ) -> DataFrame:
     """Read silver as it stood at a past moment, to reproduce an earlier result."""
-    return latest_version(read_table(spark, data_dir, "silver_lines"), as_of)
+    return latest_version(read_table(spark, data, "silver_lines"), as_of)
 
 
-def expire_old_ingests(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+def expire_old_ingests(spark: SparkSession, data: Source, keep: int = 2) -> DataFrame:
     """Bound the growth of the silver table by dropping each scope's superseded ingests."""
     warehouse = ScratchWarehouse(spark)
-    warehouse.import_rows(SILVER, read_table(spark, data_dir, "silver_lines"))
+    warehouse.import_rows(SILVER, read_table(spark, data, "silver_lines"))
     return expire_versions(warehouse, keep)
 
 
-def _write_over_existing(spark: SparkSession, data_dir: str, mode: WriteMode) -> DataFrame:
+def _write_over_existing(spark: SparkSession, data: Source, mode: WriteMode) -> DataFrame:
     warehouse = ScratchWarehouse(spark)
-    warehouse.import_rows(SILVER, read_table(spark, data_dir, "silver_lines"))
-    lines = read_table(spark, data_dir, "deed_lines")
-    departments = read_table(spark, data_dir, "departments")
+    warehouse.import_rows(SILVER, read_table(spark, data, "silver_lines"))
+    lines = read_table(spark, data, "deed_lines")
+    departments = read_table(spark, data, "departments")
     return write_silver(warehouse, lines, departments, mode=mode).read()

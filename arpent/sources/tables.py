@@ -1,10 +1,15 @@
-"""Read the input tables of a data folder, each stored as ``<name>.parquet``."""
+"""The input tables of the named queries."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent import schemas
 from arpent.scopes import latest_version
 
+# A folder that holds each table as ``<name>.parquet``, or a function that gives a table by name.
+Source = str | Callable[[str], DataFrame]
+
 INPUT_TABLES = {
     "source_files": schemas.DOWNLOADS,
     "deed_lines": schemas.DEED_LINES,
@@ -12,19 +17,8 @@ INPUT_TABLES = {
     "silver_legacy": schemas.LEGACY_SILVER,
     "gold_months": schemas.UNVERSIONED_GOLD,
     "price_months": schemas.SERVING,
-    "communes": {
-        "code_commune": "string",
-        "nom_commune": "string",
-        "dep": "string",
-        "population": "int",
-        "merged_into": "string",
-    },
-    "departments": {
-        "dep": "string",
-        "dep_name": "string",
-        "region_name": "string",
-        "territory_class": "string",
-    },
+    "communes": schemas.COMMUNES,
+    "departments": schemas.DEPARTMENTS,
     "load_scopes": {"dep": "string", "annee": "int", "ingest_id": "string"},
     "run_requests": {
         "request_id": "bigint",
@@ -38,16 +32,19 @@ INPUT_TABLES = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where an input table lies, as a file or as a folder."""
-    return f"{data_dir}/{name}.parquet"
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in a folder, as one file or as a folder of its own."""
+    return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(schemas.ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data: Source, name: str) -> DataFrame:
+    """Read one input table with its declared columns."""
+    if callable(data):
+        return data(name)
+    columns = INPUT_TABLES[name]
+    return spark.read.schema(schemas.ddl(columns)).parquet(table_path(data, name)).select(*columns)
 
 
-def read_latest(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_latest(spark: SparkSession, data: Source, name: str) -> DataFrame:
     """Read a versioned input table, keeping only the newest ingest of each department and year."""
-    return latest_version(read_table(spark, data_dir, name))
+    return latest_version(read_table(spark, data, name))

@@ -101,6 +101,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, in the layout's column order."""
+        if self.folder:
+            # Its owner or another session may have changed the files since Spark listed them.
+            self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).select(*self.layout.columns)
 
     def has_partitions(self) -> bool:
@@ -231,7 +234,6 @@ class Table:
         """Files of an external table would stay, and come back with the next write or session."""
         if not (self.folder and partitions):
             return
-        self.spark.catalog.refreshTable(self.name)
         if filled := self._partitions_of(self._within(self.read(), partitions)):
             raise RemovalNeeded(self._folders(self._within(self.partitions(), filled)))
 

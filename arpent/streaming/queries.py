@@ -1,4 +1,4 @@
-"""The streaming jobs, fed by a replay of a data folder's tables and stopped once on the way."""
+"""The streaming jobs, fed by a replay of the input tables and stopped once on the way."""
 
 import logging
 from functools import partial
@@ -10,7 +10,7 @@ from arpent.bronze.tables import RECORDS, from_folders
 from arpent.schemas import DEED_LINES, SILVER
 from arpent.silver.lines import typed_lines
 from arpent.sources.downloads import unusable_files
-from arpent.sources.tables import read_latest, read_table
+from arpent.sources.tables import Source, read_latest, read_table
 from arpent.storage.scratch import new_folder
 from arpent.storage.table import Layout
 from arpent.storage.warehouse import ScratchWarehouse
@@ -25,13 +25,13 @@ _LINE_COLUMNS = [
 ]
 
 
-def stream_source_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_source_to_bronze(spark: SparkSession, data: Source) -> DataFrame:
     """Split each arriving file into bronze folders exactly once, and count what they hold."""
-    departments = read_table(spark, data_dir, "departments")
+    departments = read_table(spark, data, "departments")
     bronze, rejected = _new_table(spark, RECORDS), _new_table(spark, appends.REJECTED_FILES)
     replay(
         spark,
-        data_dir,
+        data,
         "source_files",
         lambda files: bronze.writer(appends.bronze_records(files, departments)),
         lambda files: rejected.writer(unusable_files(files)),
@@ -45,13 +45,13 @@ def stream_source_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_to_silver(spark: SparkSession, data: Source) -> DataFrame:
     """Type raw lines as they arrive, and append each to the silver table exactly once."""
-    departments = read_table(spark, data_dir, "departments")
+    departments = read_table(spark, data, "departments")
     silver = _new_table(spark, appends.NUMBERED_SILVER)
     replay(
         spark,
-        data_dir,
+        data,
         "deed_lines",
         lambda lines: silver.writer(typed_lines(lines, departments)),
         columns=_LINE_COLUMNS,
@@ -59,26 +59,26 @@ def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read(spark)
 
 
-def stream_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_sales(spark: SparkSession, data: Source) -> DataFrame:
     """Feed each plausible sale downstream once, the first time that any ingest reports it."""
     sales = _new_table(spark, appends.NEW_SALES)
     replay(
         spark,
-        data_dir,
+        data,
         "silver_lines",
         lambda silver: sales.writer(appends.first_reports(silver), clustered=True),
     )
     return sales.read(spark)
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_alerts(spark: SparkSession, data: Source) -> DataFrame:
     """Alert on each arriving line priced far from its commune's price of the year before."""
-    departments = read_table(spark, data_dir, "departments")
-    benchmarks = appends.price_benchmarks(read_latest(spark, data_dir, "price_months"))
+    departments = read_table(spark, data, "departments")
+    benchmarks = appends.price_benchmarks(read_latest(spark, data, "price_months"))
     alerts = _new_table(spark, appends.PRICE_ALERTS)
     replay(
         spark,
-        data_dir,
+        data,
         "deed_lines",
         lambda raw: alerts.writer(appends.price_alerts(typed_lines(raw, departments), benchmarks)),
         columns=_LINE_COLUMNS,
@@ -86,17 +86,17 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.read(spark)
 
 
-def stream_gold_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_month(spark: SparkSession, data: Source) -> DataFrame:
     """Keep monthly figures up to date as silver lines arrive, revising old months if need be."""
     warehouse = ScratchWarehouse(spark)
-    replay(spark, data_dir, "silver_lines", partial(updates.maintain_months, warehouse=warehouse))
+    replay(spark, data, "silver_lines", partial(updates.maintain_months, warehouse=warehouse))
     return warehouse.table(updates.LIVE_MONTHS).read()
 
 
-def stream_latest_year_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_year_view(spark: SparkSession, data: Source) -> DataFrame:
     """Keep a yearly table up to date as months are loaded, newer ingests superseding older."""
     warehouse = ScratchWarehouse(spark)
-    replay(spark, data_dir, "price_months", partial(updates.maintain_years, warehouse=warehouse))
+    replay(spark, data, "price_months", partial(updates.maintain_years, warehouse=warehouse))
     return warehouse.table(updates.LIVE_YEARS).read()
 
 

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from arpent.sources.tables import read_table, table_path
+from arpent.sources.tables import Source, read_table, table_path
 from arpent.storage.scratch import new_folder
 
 # A job turns a stream into a writer that lacks only its checkpoint and trigger.
@@ -40,24 +40,26 @@ def run_available(stream: DataFrame, job: Job, checkpoint: str) -> None:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, *jobs: Job, columns: Sequence[str] = ("*",)
+    spark: SparkSession, data: Source, name: str, *jobs: Job, columns: Sequence[str] = ("*",)
 ) -> None:
     """Stream a whole input table through jobs, which stop after its first file and then resume.
 
-    A table of many files is read where it lies. A single file is first cut into pieces.
+    A folder of many files is read where it lies. Any other table is first cut into such files.
     """
     work = new_folder(spark, "replay")
-    rows, source = read_table(spark, data_dir, name).select(*columns), table_path(data_dir, name)
-    if len(rows.inputFiles()) < 2:
-        source = f"{work}/pieces"
+    rows = read_table(spark, data, name).select(*columns)
+    if not callable(data) and len(rows.inputFiles()) > 1:
+        folder = table_path(data, name)
+    else:
+        folder = f"{work}/pieces"
         piece_rows = rows.count() // max(2, spark.sparkContext.defaultParallelism) + 1
-        rows.write.option("maxRecordsPerFile", piece_rows).parquet(source)
-        rows = spark.read.schema(rows.schema).parquet(source)
+        rows.write.option("maxRecordsPerFile", piece_rows).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
 
     first_file = unquote(min(rows.inputFiles()).rpartition("/")[2])
     for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
         # By default, Spark would skip files that are a week older than the newest one it has seen.
         options = {"pathGlobFilter": arrived, "maxFileAge": "36500d"}
-        stream = spark.readStream.load(source, "parquet", rows.schema, **options)
+        stream = spark.readStream.load(folder, "parquet", rows.schema, **options)
         for number, job in enumerate(jobs):
             run_available(stream, job, f"{work}/progress-{number}")

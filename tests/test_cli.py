@@ -4,7 +4,7 @@ import pytest
 
 from arpent.cli import main
 from arpent.registry import QUERIES
-from tests.support import FIRST, SECOND, csv_file, rows_of
+from tests.support import FIRST, SECOND, csv_file, rows_of, served_months
 
 
 @pytest.fixture
@@ -29,13 +29,32 @@ def arpent(spark, lasting, tmp_path, capsys):
     spark.catalog.setCurrentDatabase("default")
 
 
-def test_one_command_takes_downloads_to_the_views(arpent, fetched):
+def test_one_command_takes_downloads_to_the_views_and_queries(arpent, fetched):
     assert arpent("apply", *fetched, "--years", "2020-2025") == [
         ["2A", "2024", "1"],
         ["40", "2024", "1"],
     ]
     arpent("reset")
     assert arpent("sql", "SELECT sum(nb_ventes_year) FROM view_year_current") == [["2"]]
+    for name in ("deed_prices", "clean_sales", "sales_volume", "stream_clean_sales"):
+        assert len(arpent("query", name)) == 2
+
+
+def test_folders_written_by_other_tools_can_be_taken_over(spark, arpent, tmp_path):
+    folder = tmp_path / "raw" / f"ingest={FIRST}" / "year=2024" / "dep=01"
+    folder.mkdir(parents=True)
+    (folder / "deeds.csv.gz").write_bytes(csv_file({"code_departement": "01"}))
+    (folder / "manifest.txt").write_text("dep=01\n")
+    figures = served_months(spark, {}).drop("dep", "ingest_id")
+    figures.write.parquet(str(tmp_path / "gold" / "year=2024" / "dep=01"))
+
+    [manifest] = arpent("verify", "--bronze", str(tmp_path / "raw"))
+    assert manifest[1:4] == [FIRST, "2024", "01"] and "incomplete" in manifest
+    arpent("silver", "--bronze", str(tmp_path / "raw"))
+    arpent("load", "--gold", str(tmp_path / "gold"), "--ingest-id", FIRST)
+    for table in ("silver_table", "monthly_table"):
+        stored = arpent("sql", f"SELECT dep, annee, ingest_id FROM {table}")
+        assert stored == [["01", "2024", FIRST]]
 
 
 def test_stages_run_one_by_one_and_a_load_can_be_taken_back(arpent, fetched):

@@ -1,15 +1,17 @@
 """Streams: late rows, restarts, and batches that are handed over twice."""
 
+import os
 from collections import Counter
 from functools import partial
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
 
 from arpent.bronze.tables import RECORDS
 from arpent.gold.expected_sql import plausible_sales
 from arpent.streaming import appends, expected_sql, queries, updates
-from arpent.streaming.running import run_available
+from arpent.streaming.running import replay, run_available
 from tests.support import (
     FIRST,
     SECOND,
@@ -67,6 +69,21 @@ def test_live_months_are_within_the_rank_error(spark, either_dir):
     assert not groups
 
 
+def test_a_folder_is_replayed_whole_whatever_the_names_and_ages_of_its_files(spark, tmp_path):
+    table = tmp_path / "silver_lines.parquet"
+    table.mkdir()
+    for name, dep in [("a {new} [1].parquet", "33"), ("old.parquet", "40")]:
+        pq.write_table(silver_lines(spark, {"dep": dep}).toArrow(), table / name)
+    os.utime(table / "old.parquet", (1e9, 1e9))
+    batches = []
+
+    def record(stream):
+        return stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows, "dep")))
+
+    replay(spark, str(tmp_path), "silver_lines", record)
+    assert batches == [[("33",)], [("40",)]]
+
+
 def test_a_later_file_adds_to_a_folder_and_none_is_stored_twice(spark, feed, tmp_path):
     bronze, listed = appends.AppendTable(str(tmp_path), RECORDS), departments(spark, "40")
     feed(
