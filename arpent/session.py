@@ -1,18 +1,20 @@
 """A Spark session tuned for these jobs. Every job also runs in a session of your own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 TUNING = {
-    "spark.sql.session.timeZone": "UTC",
-    # Splitting a hot partition, in a join or before a write, is done by adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of compressed rows can hold hundreds of partitions to write, or a second of work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A megabyte of compressed rows, which is the default, can mean hundreds of files to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # By default, listing the folders of a table takes one task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+
+_AT_START = {
+    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for each column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,4 +22,25 @@ TUNING = {
 
 def build_session(name: str = "arpent", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, catalog and sizing come from ``conf`` or spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(conf or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_AT_START, **(conf or {})})
+    spark = builder.getOrCreate()
+    _fill_in(spark, TUNING)
+    return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of ``settings`` that the session leaves unset."""
+    added = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

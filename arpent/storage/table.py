@@ -15,6 +15,7 @@ from arpent.functions.predicates import Value, matches_any, sql_literal
 from arpent.operators.joins import join_null_safe
 from arpent.operators.keysets import KeySet
 from arpent.schemas import BINARY_FILES, Columns, ddl
+from arpent.session import TUNING, defaults
 from arpent.storage.folders import make_folder
 
 Partition = tuple[Value, ...]
@@ -221,7 +222,8 @@ class Table:
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.insertInto(self.name, overwrite=overwrite)
+        with defaults(rows.sparkSession, TUNING):
+            rows.write.insertInto(self.name, overwrite=overwrite)
         # The batches of a stream are written by a session of their own.
         self.spark.catalog.refreshTable(self.name)
 

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from arpent.session import TUNING, defaults
 from arpent.sources.tables import Source, read_table, table_path
 from arpent.storage.scratch import new_folder
 
@@ -23,14 +24,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
     State never expires here, so it is kept in RocksDB, off the heap, unless the session says
     otherwise.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    # A stream keeps the settings that it is started with.
+    with defaults(spark, TUNING | {_STATE_STORE: _ROCKSDB}):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def run_available(stream: DataFrame, job: Job, checkpoint: str) -> None:

@@ -26,4 +26,5 @@ def test_on_sample_data(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_data_with_the_plans_for_large_data(spark, odd_dir, at_scale, name):
+    assert len(connect(odd_dir).sql(expected_sql(name))) > 0, "the odd data should give rows"
     assert_matches_sql(QUERIES[name](spark, odd_dir), connect(odd_dir), expected_sql(name))

@@ -35,16 +35,16 @@ def bronze_files(warehouse):
     return data_files(f"{warehouse.folder}/{RECORDS.name}")
 
 
-def test_manifests_describe_the_files_and_count_their_records(spark, data_dir):
-    contents = dict(connect(data_dir).sql("SELECT file_id, content FROM source_files").fetchall())
-    scanned = Counter(record["file_id"] for record in source_records(data_dir))
-    kept = Counter((record["file_id"], record["dep"]) for record in kept_records(data_dir))
+def test_manifests_describe_the_files_and_count_their_records(spark, either_dir):
+    contents = dict(connect(either_dir).sql("SELECT file_id, content FROM source_files").fetchall())
+    scanned = Counter(record["file_id"] for record in source_records(either_dir))
+    kept = Counter((record["file_id"], record["dep"]) for record in kept_records(either_dir))
     expected = [
         (file, dep, len(contents[file]), sha256(contents[file]).hexdigest(), scanned[file], count)
         for (file, dep), count in kept.items()
     ]
     columns = ["file_id", "dep", "raw_size_bytes", "raw_sha256", "total_rows_scanned", "kept_rows"]
-    assert rows_of(queries.ingest_to_bronze(spark, data_dir), *columns) == in_order(expected)
+    assert rows_of(queries.ingest_to_bronze(spark, either_dir), *columns) == in_order(expected)
 
 
 def test_records_are_stored_unchanged(spark, warehouse, odd_dir):

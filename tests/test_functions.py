@@ -1,4 +1,4 @@
-"""Column expressions, against the same rules written in plain Python."""
+"""Column expressions, against the same rules in plain Python. The damaged text is made up."""
 
 import re
 from datetime import date, datetime

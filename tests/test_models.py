@@ -94,6 +94,23 @@ def test_held_out_prices_do_not_move_forecasts(spark, data_dir):
     assert halved == pytest.approx(plain)
 
 
+def test_a_forecast_needs_two_years_of_months_and_keeps_a_flat_series_flat(spark, either_plan):
+    history = [{"annee": year, "mois": month} for year in (2020, 2024) for month in range(1, 13)]
+    unnamed = [month | {"code_commune": "", "type_local": ""} for month in history]
+    repeated_but_short = history[1:] * 2
+    forecasts = forecast_year(served_months(spark, *unnamed, *repeated_but_short), 2025).collect()
+    assert sorted(row.mois_date.month for row in forecasts) == list(range(1, 13))
+    for row in forecasts:
+        assert (row.code_commune, row.actual_prix_m2) == ("", None)
+        assert row.forecast_prix_m2 == pytest.approx(1000)
+
+
+def test_every_odd_commune_gets_a_segment(spark, odd_dir, at_scale):
+    result = queries.commune_segments(spark, odd_dir)
+    assert_matches_sql(result.drop("segment"), connect(odd_dir), expected_sql.COMMUNE_TRAITS)
+    assert {segment for (segment,) in rows_of(result, "segment")} == set(range(5))
+
+
 def test_segments_are_tight_and_communes_lie_nearest_to_their_own(spark, data_dir):
     result = queries.commune_segments(spark, data_dir)
     assert_matches_sql(result.drop("segment"), connect(data_dir), expected_sql.COMMUNE_TRAITS)

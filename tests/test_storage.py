@@ -9,6 +9,7 @@ import pytest
 from arpent.operators.keysets import KeySet
 from arpent.plans.reset import reset
 from arpent.serving.tables import set_up
+from arpent.session import defaults
 from arpent.storage.scratch import CHECKPOINT_DIR, materialise, shared_folder
 from arpent.storage.table import Layout, RemovalNeeded
 from arpent.storage.warehouse import Warehouse
@@ -103,3 +104,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(cluster)
+
+
+def test_defaults_yield_to_the_session_and_leave_it_as_it_was(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with defaults(spark, {chosen: "1", unset: "1"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "1")
+    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
