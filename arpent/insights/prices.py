@@ -13,9 +13,12 @@ SERIES = ("code_commune", "type_local", "dep")
 SERIES_COLUMNS = ("dep", "code_commune", "type_local")
 
 
-def group_prices(groups: Groups, keys: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
+def group_prices(
+    groups: Groups, keys: Sequence[str], sums: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """Each group's ``nb_ventes`` and ``prix_m2``, the sales-weighted median of its medians."""
-    return exact_quantiles(groups, keys, "prix_m2_median", {"prix_m2": 0.5}, "nb_ventes", also)
+    median = {"prix_m2": 0.5}
+    return exact_quantiles(groups, keys, "prix_m2_median", median, "nb_ventes", sums, also)
 
 
 def yearly_series(months: DataFrame) -> DataFrame:

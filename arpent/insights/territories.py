@@ -104,6 +104,6 @@ def prices_after_mergers(months: DataFrame, communes: DataFrame) -> DataFrame:
         F.count_distinct("code_commune").alias("code_count"),
         F.max(F.zeroifnull("steps")).cast("int").alias("max_steps"),
     ]
-    return group_prices(split_groups(restated, keys), keys, origins).select(
+    return group_prices(split_groups(restated, keys), keys, also=origins).select(
         *keys, "code_count", "max_steps", "nb_ventes", "prix_m2"
     )

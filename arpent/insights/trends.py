@@ -70,12 +70,11 @@ def rolling_prices(months: DataFrame, span: int = 12) -> DataFrame:
     # Rows are copied into their windows after the shuffle, so the copies never cross the network.
     def into_windows(rows: DataFrame) -> DataFrame:
         aged = rows.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
-        return aged.withColumn("month", month_number() + F.col("age"))
+        own_sales = F.when(F.col("age") == 0, F.col("nb_ventes"))
+        return aged.withColumns({"month": month_number() + F.col("age"), "month_ventes": own_sales})
 
-    own_sales = F.sum(F.when(F.col("age") == 0, F.col("nb_ventes"))).alias("month_ventes")
-    windows = group_prices(
-        split_groups(months, SERIES).transform(into_windows), [*SERIES, "month"], [own_sales]
-    )
+    groups = split_groups(months, SERIES).transform(into_windows)
+    windows = group_prices(groups, [*SERIES, "month"], sums=["month_ventes"])
     own_month = F.when(F.col("month_ventes").isNotNull(), F.col("month"))
     within_series = windows.withColumn(
         "last_month", F.max(own_month).over(Window.partitionBy(*SERIES))

@@ -18,10 +18,10 @@ def segment_communes(months: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     The three are standardised first, so that each counts the same.
     """
-    flat_sales = F.sum(F.when(F.col("type_local") == FLAT, F.col("nb_ventes")).otherwise(0))
-    known = split_groups(months.where(F.col("code_commune") != ""), ["code_commune"])
+    flat_sales = F.when(F.col("type_local") == FLAT, F.col("nb_ventes")).otherwise(0)
+    known = months.where(F.col("code_commune") != "").withColumn("flat_sales", flat_sales)
     communes = cut_lineage(
-        group_prices(known, ["code_commune"], [flat_sales.alias("flat_sales")])
+        group_prices(split_groups(known, ["code_commune"]), ["code_commune"], sums=["flat_sales"])
         .withColumn("flat_share", F.col("flat_sales") / F.col("nb_ventes"))
         .drop("flat_sales")
     )

@@ -38,18 +38,19 @@ def exact_quantiles(
     value: str,
     levels: Levels,
     weight: str | None = None,
+    sums: Sequence[str] = (),
     also: Sequence[Column] = (),
 ) -> DataFrame:
-    """Exact quantiles of groups of any size; ``also`` adds further aggregates of the same groups.
+    """Exact quantiles of groups of any size. ``keys`` include those that ``groups`` was split by.
 
-    ``keys`` must include the keys that ``groups`` was split by.
+    ``sums`` names further columns to add up per group, and ``also`` gives any other aggregates.
     """
-    result = sorted_quantiles(groups.ordinary, keys, value, levels, weight, also)
+    result = sorted_quantiles(groups.ordinary, keys, value, levels, weight, sums, also)
     if groups.hot is None:
         return result
     hot = narrowed_quantiles(groups.hot, keys, value, levels, weight)
-    if also:
-        hot = join_null_safe(hot, groups.hot.groupBy(*keys).agg(*also), keys)
+    if sums or also:
+        hot = join_null_safe(hot, groups.hot.groupBy(*keys).agg(*_sums(sums), *also), keys)
     return result.unionByName(hot)
 
 
@@ -88,13 +89,16 @@ def sorted_quantiles(
     value: str,
     levels: Levels,
     weight: str | None = None,
+    sums: Sequence[str] = (),
     also: Sequence[Column] = (),
 ) -> DataFrame:
     """Exact quantiles by sorting each group in one task. Only for groups of a bounded size."""
+    if len(levels) == 1 and not also:
+        return _picked_quantile(rows, keys, value, levels, _weight(weight), sums)
     return (
         _ranked(rows, keys, value, _weight(weight))
         .groupBy(*keys)
-        .agg(F.sum(_weight(weight)).alias(TOTAL), *_quantiles(value, levels), *also)
+        .agg(F.sum(_weight(weight)).alias(TOTAL), *_quantiles(value, levels), *_sums(sums), *also)
     )
 
 
@@ -157,6 +161,34 @@ def _narrow(
     return join_null_safe(values, wanted, band).drop("_band")
 
 
+def _picked_quantile(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    level: Levels,
+    weight: Column,
+    sums: Sequence[str],
+) -> DataFrame:
+    """A single quantile needs no aggregation: exactly one row of each group reaches its share."""
+    [(name, q)] = level.items()
+    in_order = _by_value(keys, value)
+    ranked = rows.select(
+        *keys,
+        F.sum(weight).over(_whole(in_order)).alias("_total"),
+        F.col(value).alias(name),
+        *(F.sum(column).over(_whole(in_order)).alias(column) for column in sums),
+        F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        weight.alias("_weight"),
+    )
+    before, share = F.col("_before"), F.col("_total") * q
+    return (
+        ranked.where(before.isNull() | (before < share))
+        .where(F.zeroifnull(before) + F.col("_weight") >= share)
+        .drop("_before", "_weight")
+        .withColumnRenamed("_total", TOTAL)
+    )
+
+
 def _ranked(rows: DataFrame, keys: Sequence[str], value: str, weight: Column) -> DataFrame:
     """Add the group's weight up to each row (``_through``) and in all (``_total``)."""
     in_order = _by_value(keys, value)
@@ -176,6 +208,10 @@ def _quantiles(value: str, levels: Levels) -> list[Column]:
     return [_quantile(value, q).alias(name) for name, q in levels.items()]
 
 
+def _sums(columns: Sequence[str]) -> list[Column]:
+    return [F.sum(column).alias(column) for column in columns]
+
+
 def _weight(column: str | None) -> Column:
     return F.lit(1) if column is None else F.col(column)
 

@@ -52,6 +52,22 @@ def test_exact_quantiles_equal_sorting(spark, rows, either_plan, weight):
     assert rows_of(result) == by_sorting(rows, weight)
 
 
+@pytest.mark.parametrize("weight", [None, "weight"])
+def test_a_single_quantile_equals_sorting_and_carries_sums(spark, rows, either_plan, weight):
+    groups = split_groups(frame(spark, SCHEMA, rows), ["key"])
+    result = exact_quantiles(groups, ["key"], "value", {"median": 0.5}, weight, sums=["weight"])
+    weights = {key: total for key, total, *_ in by_sorting(rows, weighted=True)}
+    assert rows_of(result) == [(*row[:3], weights[row[0]]) for row in by_sorting(rows, weight)]
+
+
+@pytest.mark.parametrize("quantiles", [sorted_quantiles, narrowed_quantiles])
+def test_rows_without_weight_neither_count_nor_lose_their_group(spark, quantiles):
+    weights = {"none": [0, 0], "some": [0, 1, 0, 1]}
+    rows = [(key, float(at), n) for key in weights for at, n in enumerate(weights[key], start=1)]
+    result = quantiles(frame(spark, SCHEMA, rows), ["key"], "value", {"median": 0.5}, "weight")
+    assert rows_of(result) == [("none", 0, 1.0), ("some", 2, 2.0)]
+
+
 @pytest.mark.parametrize("quantiles", [sorted_quantiles, narrowed_quantiles])
 def test_a_share_that_is_met_exactly_takes_the_lower_value(spark, quantiles):
     months = frame(spark, SCHEMA, [("a", 1000.0, 1), ("a", 2000.0, 1), ("a", 3000.0, 2)])
