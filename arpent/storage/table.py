@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.functions.predicates import Value, matches_any, sql_literal
+from arpent.operators.columns import with_columns_once
 from arpent.operators.joins import join_null_safe
 from arpent.operators.keysets import KeySet
 from arpent.schemas import BINARY_FILES, Columns, ddl
@@ -120,7 +121,8 @@ class Table:
             ).cast(kind)
             for name, kind in self._partition_columns().items()
         }
-        return self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("folder").withColumns(values)
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("folder")
+        return with_columns_once(folders, values)
 
     def files(self, partitions: KeySet) -> DataFrame:
         """The data files of some partitions: ``path``, ``length``, ``content`` and partition."""

@@ -42,20 +42,24 @@ def replay(
 
     A folder of many files is read where it lies. Any other table is first cut into such files.
     """
-    work = new_folder(spark, "replay")
+    work, cores = new_folder(spark, "replay"), spark.sparkContext.defaultParallelism
     rows = read_table(spark, data, name).select(*columns)
     if not callable(data) and len(rows.inputFiles()) > 1:
         folder = table_path(data, name)
     else:
         folder = f"{work}/pieces"
-        piece_rows = rows.count() // max(2, spark.sparkContext.defaultParallelism) + 1
+        piece_rows = rows.count() // max(2, cores) + 1
         rows.write.option("maxRecordsPerFile", piece_rows).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
 
-    first_file = unquote(min(rows.inputFiles()).rpartition("/")[2])
-    for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
-        # By default, Spark would skip files that are a week older than the newest one it has seen.
-        options = {"pathGlobFilter": arrived, "maxFileAge": "36500d"}
-        stream = spark.readStream.load(folder, "parquet", rows.schema, **options)
-        for number, job in enumerate(jobs):
-            run_available(stream, job, f"{work}/progress-{number}")
+    files = rows.inputFiles()
+    first_file = unquote(min(files).rpartition("/")[2])
+    # Spark never merges the partitions of a state, so a small table should not get its usual 200.
+    partitions = max(cores, min(len(files), 200))
+    with defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
+            # By default, Spark skips files that are a week older than the newest one it has seen.
+            options = {"pathGlobFilter": arrived, "maxFileAge": "36500d"}
+            stream = spark.readStream.load(folder, "parquet", rows.schema, **options)
+            for number, job in enumerate(jobs):
+                run_available(stream, job, f"{work}/progress-{number}")
