@@ -13,7 +13,7 @@ from arpent.session import defaults
 from arpent.storage.scratch import CHECKPOINT_DIR, materialise, shared_folder
 from arpent.storage.table import Layout, RemovalNeeded
 from arpent.storage.warehouse import Warehouse
-from tests.support import data_files, frame, in_order, rows_of, served_months
+from tests.support import configured, data_files, frame, in_order, rows_of, served_months
 
 ITEMS = Layout("items", {"part": "string", "key": "int", "value": "int"}, partition_by=("part",))
 
@@ -35,6 +35,16 @@ def test_any_text_can_name_a_partition(spark, warehouse):
     assert table.read().isEmpty() and not data_files(warehouse.folder)
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "if(id % 1000 = 0, 'small', 'hot') AS part", "int(id) AS key", "hash(id) AS value"
+    )
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        assert warehouse.import_rows(ITEMS, rows).read().count() == 100_000
+    hot, small = (data_files(f"{warehouse.folder}/items/part={part}") for part in ("hot", "small"))
+    assert len(hot) > 2 and len(small) == 1
+
+
 def test_replacing_rows_rewrites_only_the_partitions_concerned(spark, warehouse, either_plan):
     stored = items(spark, ("a", 1, 0), ("b", 1, 0), ("b", 2, 0), ("c", 2, 0), ("d", None, 0))
     table = warehouse.import_rows(ITEMS, stored)

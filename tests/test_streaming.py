@@ -7,6 +7,7 @@ from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from arpent.bronze.tables import RECORDS
 from arpent.gold.expected_sql import plausible_sales
@@ -17,8 +18,10 @@ from tests.support import (
     SECOND,
     assert_matches_sql,
     assert_quartiles_within_rank_error,
+    configured,
     connect,
     csv_file,
+    data_files,
     departments,
     downloads,
     in_order,
@@ -94,6 +97,14 @@ def test_a_later_file_adds_to_a_folder_and_none_is_stored_twice(spark, feed, tmp
     assert rows_of(bronze.read(spark), "file_id") == [(1,), (1,), (3,)]
 
 
+def test_a_stream_spreads_a_hot_partition_over_tasks(spark, feed, tmp_path):
+    silver = appends.AppendTable(str(tmp_path), appends.NUMBERED_SILVER)
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(100_000)).cast("array<bigint>"))
+    with configured(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        feed(silver.writer, silver_lines(spark, {}).withColumn("line_id", numbers).repartition(8))
+    assert len(data_files(silver.folder)) > 1 and silver.read(spark).count() == 100_000
+
+
 def test_sales_are_remembered_across_a_failure(spark, feed, tmp_path):
     sales = appends.AppendTable(str(tmp_path), appends.NEW_SALES)
     again = {"ingest_id": SECOND, "nom_commune": "AUBEVILLE"}
