@@ -1,5 +1,7 @@
 """The little that is asked of the file system directly. Nothing here changes or deletes a file."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,17 @@ def holds_files(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path) and file_system.listFiles(path, True).hasNext()
 
 
+def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders below ``folder`` whose relative path matches a glob pattern."""
+    file_system, path = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _open(spark: SparkSession, folder: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

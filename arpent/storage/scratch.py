@@ -23,6 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def unused_name() -> str:
+    """A name that no database, table or column has yet."""
+    return f"arpent_{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
