@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -64,18 +65,23 @@ def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble((first ^ (first >> 29)) + second)
 
 
-def hash_words(texts: pa.Array, in_word: np.ndarray, fold: np.ndarray | None = None) -> tuple:
-    """A 64-bit hash of every word of the texts, and the offsets that divide them by text.
+class Words(NamedTuple):
+    """Each word's 64-bit hash and length in bytes, and the offsets that divide them by text."""
 
-    ``in_word`` tells for each byte value whether it belongs to words, and ``fold`` replaces it.
-    """
+    hashes: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+
+def hash_words(texts: pa.Array, in_word: np.ndarray) -> Words:
+    """The words of the texts. ``in_word`` tells for each byte value whether it belongs to words."""
     data, offsets = flat_bytes(texts)
     data = np.insert(data, offsets, ord(" "))
-    inside = in_word.take(data)
+    inside = np.frombuffer(data.tobytes().translate(in_word.tobytes()), bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[0::2], edges[1::2]
-    hashes = _hash_spans(data if fold is None else fold.take(data), starts, ends - starts)
-    return hashes, np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    starts, lengths = edges[0::2], edges[1::2] - edges[0::2]
+    by_text = np.searchsorted(starts, offsets + np.arange(len(offsets)))
+    return Words(_hash_spans(data, starts, lengths), lengths, by_text)
 
 
 def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.llm.batches import offsets_of
@@ -74,6 +74,17 @@ class Tokenizer:
         return bpe_decode(ids)
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Every row with its ``token_ids``, their number ``n_tokens``, and their ``decoded`` bytes.
+
+    Rows are encoded one by one, so ids, repeats and other columns do not matter. A null or empty
+    text has no tokens and decodes to no bytes.
+    """
+    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumns(
+        {"n_tokens": F.size("token_ids").cast("bigint"), "decoded": tokenizer.decode("token_ids")}
+    )
+
+
 class Encoder:
     """What one task needs to encode. Bytes are spelt as Latin-1, since the automaton takes text."""
 

@@ -1,6 +1,7 @@
 """Stored intermediate results, and the joins that bring them back to their documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,26 @@ def with_findings(
     return apply(joined, found).drop(name)
 
 
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` and ``text_hash`` are not listed."""
+    keys = store(rejected.select("doc_id", "text_hash").distinct())
+    return with_findings(docs, keys, lambda rows, listed: rows.where(listed.isNull()))
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 0 in a total ``order``, by a sort that is spread over the cluster."""
+    ranked = store(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    partition, place = F.shiftright(name, 33).cast("int"), F.col(name) % (1 << 33)
+    sizes = dict(ranked.groupBy(partition).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    return ranked.withColumn(name, integer_array(before)[partition] + place)
+
+
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array, made in one call to Spark instead of one for each element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``(doc_id, text, label)`` for up to ``max_rows`` labelled documents, chosen by hashed id.
 

@@ -6,7 +6,7 @@ Every other holder repeats the line. Only built-in Spark functions are used.
 
 import re
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,12 +109,17 @@ def hashed_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:
 
 
 def drop_common_lines(
-    docs: DataFrame, min_length: int = 20, min_documents: int = 3, batches: int = 4
+    docs: DataFrame,
+    min_length: int = 20,
+    min_documents: int = 3,
+    batches: int = 4,
+    with_counts: bool = True,
 ) -> DataFrame:
     """Remove each line that ``min_documents`` documents hold from all but the largest id.
 
-    Returns every row, with ``text`` cleaned and ``n_lines`` (before) and ``n_dropped`` added. The
-    corpus enters the index in ``batches`` ranges of descending ids, which do not affect the result.
+    Returns every row with its ``text`` cleaned; ``with_counts`` adds ``n_lines`` (before) and
+    ``n_dropped``. The corpus enters the index in ``batches`` ranges of descending ids, whose
+    number does not affect the result.
 
     A null or empty text is one empty line and stays as it is. Rows with the same id count as one
     document, and a null id is the smallest. The holder keeps all its copies of a line.
@@ -135,7 +140,7 @@ def drop_common_lines(
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("position").alias("positions"))
     )
-    return with_findings(docs, dropped, _without_lines)
+    return with_findings(docs, dropped, partial(_without_lines, with_counts))
 
 
 def _by_descending_id(rows: DataFrame, batches: int) -> list[DataFrame]:
@@ -148,15 +153,14 @@ def _by_descending_id(rows: DataFrame, batches: int) -> list[DataFrame]:
     return [*ranges, rest]
 
 
-def _without_lines(docs: DataFrame, dropped: Column) -> DataFrame:
+def _without_lines(with_counts: bool, docs: DataFrame, dropped: Column) -> DataFrame:
     def remaining(split: Column) -> Column:
         positions = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped.positions)
         return F.array_join(F.transform(positions, lambda position: split[position]), "\n")
 
-    return docs.withColumns(
-        {
-            "text": F.when(dropped.isNull(), F.col("text")).otherwise(let(lines("text"), remaining)),
-            "n_lines": F.size(lines("text")).cast("bigint"),
-            "n_dropped": F.coalesce(F.array_size(dropped.positions), F.lit(0)).cast("bigint"),
-        }
-    )
+    cleaned = F.when(dropped.isNull(), F.col("text")).otherwise(let(lines("text"), remaining))
+    counts = {
+        "n_lines": F.size(lines("text")).cast("bigint"),
+        "n_dropped": F.coalesce(F.array_size(dropped.positions), F.lit(0)).cast("bigint"),
+    }
+    return docs.withColumns({"text": cleaned} | (counts if with_counts else {}))

@@ -1,26 +1,30 @@
 """Each corpus operator, applied with its production parameters to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.llm.bpe import Tokenizer
+from arpent.llm.bpe import Tokenizer, round_trip
+from arpent.llm.byte_cnn import learn_network
+from arpent.llm.decontamination import find_leaks
 from arpent.llm.line_dedup import drop_common_lines
+from arpent.llm.pitman_yor import score_documents
+from arpent.llm.quality_rules import judge_documents
+from arpent.llm.quotes import format_chats, reply_order
 from arpent.llm.simhash import near_duplicate_groups
-from arpent.llm.tables import read_table
+from arpent.llm.substring_dedup import drop_repeated_spans
+from arpent.llm.tables import VOCABULARY, held_out_label, in_fold, read_table, training_labels
 from arpent.llm.text import or_empty
-
-VOCABULARY = "byte_bpe_50k.tiktoken"
+from arpent.llm.toxicity import learn_lexicon
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode each document: its number of tokens, and digests of ids and bytes."""
-    tokenizer = Tokenizer.load(VOCABULARY)
-    docs = read_table(spark, folder, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    return round_trip(read_table(spark, folder, "documents"), Tokenizer.load(VOCABULARY)).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -38,3 +42,66 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return drop_common_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256")
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    lexicon = learn_lexicon(docs, training_labels(spark, folder, "toxic"))
+    return _predictions(docs, lexicon.score("text"), threshold=0.5)
+
+
+def quote_linked_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as a chat transcript, in reply order and without quotes."""
+    return format_chats(reply_order(read_table(spark, folder, "conversations")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a model of six sevenths of the corpus."""
+    scores = score_documents(read_table(spark, folder, "documents"), training=~in_fold(2, 7))
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a benchmark item, with that item, its similarity and its place."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).drop("text_hash")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether they are usual for its language and source."""
+    return judge_documents(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("broken_rules", ",").alias("broken_rules"),
+    )
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to long repeats, and a digest of the rest."""
+    size = F.octet_length(or_empty("text")).cast("bigint")
+    return drop_repeated_spans(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, by a network learned from four fifths of the labels."""
+    docs = read_table(spark, folder, "documents")
+    network = learn_network(docs, training_labels(spark, folder, "quality"))
+    return _predictions(docs, network.score("text"), threshold=0.3)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out_label().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.llm.components import connected_components
-from arpent.llm.frames import row_key, store, with_findings
+from arpent.llm.frames import integer_array, row_key, store, with_findings
 from arpent.llm.text import lower_ascii, words
 
 SHINGLE_WORDS = 3
@@ -91,7 +91,7 @@ def ball_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         for bits in combinations(range(64), flips)
     ]
     signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    ball = F.explode(F.from_json(F.lit(str(signed)), "array<long>")).alias("mask")
+    ball = F.explode(integer_array(signed)).alias("mask")
     own, mask, variant = F.col("fingerprint"), F.col("mask"), F.col("variant")
     variants = distinct.select(own, ball).select(own.bitwiseXOR(mask).alias("variant"), mask)
     nearest = F.first(mask).over(Window.partitionBy(variant).orderBy(F.bit_count(mask), mask))
