@@ -9,8 +9,9 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from arpent.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer
+from arpent.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, round_trip
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
@@ -55,13 +56,14 @@ def test_one_long_piece_takes_linear_time(encode, merge, alphabet):
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer, merge):
     rows = [*ODD_ROWS, (1, prose(1, 60_000)), (2, "<|endoftext|> is ordinary text")]
-    docs = documents(spark, rows).withColumn("ids", tokenizer.encode("text"))
-    found = docs.withColumn("decoded", tokenizer.decode("ids")).collect()
+    docs = documents(spark, rows).withColumns({"ids": tokenizer.encode("text"), "decoded": F.lit(0)})
+    found = round_trip(docs, tokenizer).collect()
     assert len(found) == len(rows)
     for row in found:
-        assert row.ids == merge(row.text or "")
+        assert row.ids == row.token_ids == merge(row.text or "")
+        assert row.n_tokens == len(row.ids)
         assert row.decoded == (row.text or "").encode()
-    assert documents(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
+    assert round_trip(documents(spark, []), tokenizer).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark, tokenizer):
