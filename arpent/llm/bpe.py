@@ -11,6 +11,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import ahocorasick
@@ -26,7 +27,8 @@ from arpent.llm.batches import offsets_of
 # Merges never cross the matches of this pattern: contractions, letters, digits, signs and spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_ENTRIES = 400_000
+_NEVER = 1 << 29
+_MEMO_ENTRIES = 1_000_000
 _MEMO_KEY_LENGTH = 64
 _ROWS_AT_ONCE = 512
 
@@ -55,9 +57,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(self)
-            for texts in batches:
-                for start in range(0, len(texts), _ROWS_AT_ONCE):
-                    yield encoder.encode_all(texts.slice(start, _ROWS_AT_ONCE).to_pylist())
+            return (encoder.encode_all(texts.to_pylist()) for texts in _few_rows(batches))
 
         return bpe_encode(text)
 
@@ -67,9 +67,7 @@ class Tokenizer:
         @F.arrow_udf("binary")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = pa.array(self.tokens, pa.binary())
-            for lists in batches:
-                for start in range(0, len(lists), _ROWS_AT_ONCE):
-                    yield _decode_all(lists.slice(start, _ROWS_AT_ONCE), tokens)
+            return (_decode_all(lists, tokens) for lists in _few_rows(batches))
 
         return bpe_decode(ids)
 
@@ -80,8 +78,21 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Rows are encoded one by one, so ids, repeats and other columns do not matter. A null or empty
     text has no tokens and decodes to no bytes.
     """
-    return docs.withColumn("token_ids", tokenizer.encode("text")).withColumns(
-        {"n_tokens": F.size("token_ids").cast("bigint"), "decoded": tokenizer.decode("token_ids")}
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = Encoder(tokenizer), pa.array(tokenizer.tokens, pa.binary())
+        for texts in _few_rows(batches):
+            ids = encoder.encode_all(texts.to_pylist())
+            yield pc.make_struct(ids, _decode_all(ids, tokens), field_names=["token_ids", "decoded"])
+
+    both = bpe_round_trip("text")
+    return docs.withColumns(
+        {
+            "token_ids": both.token_ids,
+            "n_tokens": F.size(both.token_ids).cast("bigint"),
+            "decoded": both.decoded,
+        }
     )
 
 
@@ -89,13 +100,16 @@ class Encoder:
     """What one task needs to encode. Bytes are spelt as Latin-1, since the automaton takes text."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._split = regex.compile(tokenizer.pattern).findall
+        self._split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
         self._spellings = [token.decode("latin-1") for token in tokenizer.tokens]
         self._ranks = {spelling: rank for rank, spelling in enumerate(self._spellings)}
         self._automaton = ahocorasick.Automaton()
         for spelling, rank in self._ranks.items():
             self._automaton.add_word(spelling, (rank, len(spelling)))
         self._automaton.make_automaton()
+        self._reach = max(map(len, self._spellings))
+        self._tokens_along = _Memo(self._prefix_tokens)
+        self._merges = _Memo(self._merge_alone)
         self._compatible = _Memo(self._stay_apart)
         self._packed_ids = _Memo(self._encode_piece)
 
@@ -112,32 +126,55 @@ class Encoder:
         return array("i", self._backtrack(spelling) if whole is None else [whole]).tobytes()
 
     def _backtrack(self, spelling: str) -> list[int]:
-        # The tokens that start at each position and are still untried, with the longest last.
-        untried = [[] for _ in spelling]
-        for last, match in self._automaton.iter(spelling):
-            untried[last + 1 - match[1]].append(match)
-        ids, position, end, compatible = [], 0, len(spelling), self._compatible
-        while position < end:
-            if matches := untried[position]:
-                token, length = matches.pop()
+        compatible, longest_match = self._compatible, self._automaton.longest_prefix
+        # For each position reached: the tokens that start there and have not been tried.
+        ids, position, untried = [], 0, {}
+        while position < len(spelling):
+            if position not in untried:
+                ahead = spelling[position : position + self._reach]
+                untried[position] = iter(self._tokens_along[ahead[: longest_match(ahead)]])
+            for token, length in untried[position]:
                 if not ids or compatible[ids[-1], token]:
                     ids.append(token)
                     position += length
+                    break
             else:
                 position -= len(self._spellings[ids.pop()])
         return ids
 
+    def _prefix_tokens(self, path: str) -> tuple[tuple[int, int], ...]:
+        """The ids and lengths of the tokens along a path of the automaton, longest first."""
+        matches = (self._automaton.get(path[:length], None) for length in range(len(path), 0, -1))
+        return tuple(filter(None, matches))
+
     def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank first, ends at just those two."""
-        expected = [self._spellings[token] for token in pair]
-        parts, rank_of, never = list("".join(expected)), self._ranks.get, len(self._spellings)
-        while len(parts) > 1:
-            ranks = [rank_of(left + right, never) for left, right in pairwise(parts)]
-            if (lowest := min(ranks)) == never:
-                break
+        """Whether merging the bytes of two tokens, lowest rank first, ends at just those two.
+
+        Each side goes through its own merges, unless one across their border comes first.
+        """
+        left, right = (iter(self._merges[self._spellings[token]]) for token in pair)
+        (left_rank, _, last), (right_rank, first, _) = next(left), next(right)
+        while True:
+            across = self._ranks.get(last + first, _NEVER)
+            if across < left_rank and across <= right_rank:
+                return False
+            if right_rank < left_rank:
+                right_rank, first, _ = next(right)
+            elif left_rank < _NEVER:
+                left_rank, _, last = next(left)
+            else:
+                return (self._ranks[last], self._ranks[first]) == pair
+
+    def _merge_alone(self, spelling: str) -> list[tuple[int, str, str]]:
+        """Before each merge of a token's bytes, and after the last: the rank and the outer parts."""
+        parts, steps = list(spelling), []
+        while True:
+            ranks = [self._ranks.get(left + right, _NEVER) for left, right in pairwise(parts)]
+            steps.append((lowest := min(ranks, default=_NEVER), parts[0], parts[-1]))
+            if lowest == _NEVER:
+                return steps
             at = ranks.index(lowest)
             parts[at] += parts.pop(at + 1)
-        return parts == expected
 
 
 class _Memo(dict):
@@ -155,6 +192,12 @@ class _Memo(dict):
         return value
 
 
+def _few_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.slice(start, _ROWS_AT_ONCE)
+
+
 def _decode_all(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     spelt = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
