@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from arpent.functions.prices import PRICE_BOUNDS, QUARTILES, Bounds
 from arpent.gold.sales import grouped_sales, sales
-from arpent.operators.quantiles import (
-    SKETCH_ACCURACY,
-    exact_quantiles,
-    sketched_quantiles,
-    sorted_quantiles,
-)
+from arpent.operators.quantiles import SKETCH_ACCURACY, exact_quantiles, sketched_quantiles
 from arpent.operators.skew import split_groups
 from arpent.schemas import GOLD
 from arpent.scopes import SCOPE, VERSION
@@ -26,22 +21,20 @@ DEPARTMENT_YEAR = (*SCOPE, "type_local")
 
 
 def monthly_figures(
-    lines: DataFrame, accuracy: int | None = SKETCH_ACCURACY, bounds: Bounds = PRICE_BOUNDS
+    lines: DataFrame, accuracy: int | None = None, bounds: Bounds = PRICE_BOUNDS
 ) -> DataFrame:
     """The gold rows: sales and price quartiles per version, commune, month and property type.
 
-    Quartiles are exact, except in hot groups, where they may be off by ``1 / accuracy`` of the
-    group in rank. With ``accuracy=None`` those are exact too, for a second pass over them.
+    Quartiles are exact in groups of any size. With an ``accuracy``, all groups are sketched
+    instead, and may be off by ``1 / accuracy`` of their size in rank.
     """
-    groups = grouped_sales(lines, COMMUNE_MONTH, bounds)
     keys = [*COMMUNE_MONTH, "nom_commune"]
-    if accuracy is None or groups.hot is None:
-        return exact_quantiles(groups, keys, "prix_m2", QUARTILES).select(*GOLD)
-    return (
-        sorted_quantiles(groups.ordinary, keys, "prix_m2", QUARTILES)
-        .unionByName(sketched_quantiles(groups.hot, keys, "prix_m2", QUARTILES, accuracy))
-        .select(*GOLD)
-    )
+    if accuracy is None:
+        groups = grouped_sales(lines, COMMUNE_MONTH, bounds)
+        figures = exact_quantiles(groups, keys, "prix_m2", QUARTILES)
+    else:
+        figures = sketched_quantiles(sales(lines, bounds), keys, "prix_m2", QUARTILES, accuracy)
+    return figures.select(*GOLD)
 
 
 def department_quartiles(lines: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:

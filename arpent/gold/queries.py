@@ -34,7 +34,7 @@ def gold_overwrite_folders(
 
 def gold_month_exact(spark: SparkSession, data: Source) -> DataFrame:
     """Rebuild the monthly figures of every ingest with exact, reproducible quartiles."""
-    return figures.monthly_figures(read_table(spark, data, "silver_lines"), accuracy=None)
+    return figures.monthly_figures(read_table(spark, data, "silver_lines"))
 
 
 def silver_dedup(spark: SparkSession, data: Source) -> DataFrame:

@@ -1,28 +1,32 @@
 """Score a model on held-out prices, beside a baseline that it ought to beat."""
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from arpent.storage.scratch import unused_name
 
 
 def errors(rows: DataFrame, actual: str, estimate: str, by: Sequence[str] = ()) -> DataFrame:
     """The mean absolute log error of ``estimate`` and of ``baseline_prix_m2``, per ``by``."""
+    return rows.groupBy(*by).agg(*_error_figures(actual, estimate))
 
+
+def observe_errors(
+    rows: DataFrame, actual: str, estimate: str, report: Observation | None = None
+) -> DataFrame:
+    """Have the job that reads ``rows`` also give their errors, to ``report`` or Spark's listeners."""
+    name = f"{estimate}_errors_{unused_name()}"
+    return rows.observe(report or name, *_error_figures(actual, estimate))
+
+
+def _error_figures(actual: str, estimate: str) -> list[Column]:
     def mean_error(column: str) -> Column:
         return F.avg(F.abs(F.log(F.col(column) / F.col(actual))))
 
-    return rows.groupBy(*by).agg(
+    return [
         F.count(actual).alias("tested_rows"),
         mean_error(estimate).alias("model_error"),
         mean_error("baseline_prix_m2").alias("baseline_error"),
-    )
-
-
-def report_errors(rows: DataFrame, actual: str, estimate: str) -> None:
-    """Log the result of :func:`errors`."""
-    tested, model, baseline = errors(rows, actual, estimate).first()
-    log.info("%s on %d rows: error %s, baseline %s", estimate, tested, model, baseline)
+    ]

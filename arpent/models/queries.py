@@ -1,8 +1,8 @@
 """The models, trained and tested on the input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from arpent.models.evaluation import errors, report_errors
+from arpent.models.evaluation import errors, observe_errors
 from arpent.models.forecast import forecast_year
 from arpent.models.segments import segment_communes
 from arpent.models.valuation import value_homes
@@ -13,12 +13,14 @@ HELD_OUT_YEAR = 2025
 
 
 def sale_price_model(
-    spark: SparkSession, data: Source, first_year: int = HELD_OUT_YEAR
+    spark: SparkSession,
+    data: Source,
+    first_year: int = HELD_OUT_YEAR,
+    report: Observation | None = None,
 ) -> DataFrame:
-    """Value the latest home sales with a model trained on earlier years, and log its error."""
+    """Value the latest home sales with a model trained on earlier years, and report its error."""
     valued = value_homes(read_latest_lines(spark, data), first_year)
-    report_errors(valued, "prix_m2", "predicted_prix_m2")
-    return valued.drop("baseline_prix_m2")
+    return observe_errors(valued, "prix_m2", "predicted_prix_m2", report).drop("baseline_prix_m2")
 
 
 def sale_price_model_errors(
@@ -29,11 +31,13 @@ def sale_price_model_errors(
     return errors(valued, "prix_m2", "predicted_prix_m2", by=["dep", "type_local"])
 
 
-def price_forecast(spark: SparkSession, data: Source, year: int = HELD_OUT_YEAR) -> DataFrame:
-    """Forecast each commune's monthly price for a year, and log how the forecast did."""
+def price_forecast(
+    spark: SparkSession, data: Source, year: int = HELD_OUT_YEAR, report: Observation | None = None
+) -> DataFrame:
+    """Forecast each commune's monthly price for a year, and report how the forecast did."""
     forecasts = forecast_year(read_latest(spark, data, "price_months"), year)
-    report_errors(forecasts, "actual_prix_m2", "forecast_prix_m2")
-    return forecasts.drop("baseline_prix_m2")
+    observed = observe_errors(forecasts, "actual_prix_m2", "forecast_prix_m2", report)
+    return observed.drop("baseline_prix_m2")
 
 
 def price_forecast_errors(

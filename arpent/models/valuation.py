@@ -1,8 +1,9 @@
 """A hedonic model of home prices: log price per m² = level of the place + effect of the traits.
 
-The effects of type, size, land, kind of deed and year are fitted on differences *within* communes,
+The effects of type, size, land, year and kind of deed are fitted on differences *within* communes,
 so that "flats are in cities" is not mistaken for "flats are dear". What remains of a commune's
-mean is its level. Levels stay in a table and are joined, so their number is not limited.
+mean is its level. Levels and kinds of deed stay in tables and are joined, so there may be any
+number of them.
 """
 
 import math
@@ -22,11 +23,10 @@ from arpent.schemas import FLAT
 from arpent.storage.scratch import materialise
 
 _PLACE = ("dep", "code_commune")
-_YEARS_TOLD_APART = 5
-_DEED_KINDS_TOLD_APART = 6
 _BASELINE_ACCURACY = 10000
 
-# A commune's level is pulled towards its department's with the weight of this many sales.
+# A commune's level is pulled towards its department's, and the premium of a kind of deed towards
+# none, with the weight of this many sales.
 _PRIOR_SALES = 2.0
 
 # Without any training sale, the best guess is the middle of the plausible range.
@@ -45,20 +45,28 @@ def value_homes(lines: DataFrame, first_year: int) -> DataFrame:
         )
     )
     is_training = F.col("annee") < first_year
-    traits = _traits(homes.where(is_training), first_year)
+    traits = _traits(homes.where(is_training))
     described = homes.withColumns({**traits, "log_price": F.log("prix_m2")})
     training, unseen = described.where(is_training), described.where(~is_training)
 
     means = [F.avg(name).alias(f"mean_{name}") for name in ("log_price", *traits)]
     sales = F.count("*").alias("sales")
     communes = broadcast_if_small(training.groupBy(*_PLACE).agg(sales, *means))
-    effects = _fit_effects(join_null_safe(training, communes, _PLACE), list(traits))
-    levels = communes.select(
-        *_PLACE, "sales", (F.col("mean_log_price") - _effect(effects, "mean_")).alias("level")
-    )
+    centred = join_null_safe(training, communes, _PLACE)
+    effects = _fit_effects(centred, list(traits))
+
+    residual = F.col("log_price") - _effect(effects)
+    surplus = residual - F.col("mean_log_price") + _effect(effects, "mean_")
+    premium = (F.sum(surplus) / (F.count("*") + _PRIOR_SALES)).alias("premium")
+    premiums = broadcast_if_small(centred.groupBy("nature_mutation").agg(premium))
 
-    valued = _with_level(unseen, levels).withColumn(
-        "predicted_prix_m2", clamp(F.exp(F.col("level") + _effect(effects)))
+    def with_premium(rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, premiums, ["nature_mutation"], "left").fillna({"premium": 0})
+
+    level = F.avg(residual - F.col("premium")).alias("level")
+    levels = broadcast_if_small(with_premium(training).groupBy(*_PLACE).agg(sales, level))
+    valued = _with_level(with_premium(unseen), levels).withColumn(
+        "predicted_prix_m2", clamp(F.exp(F.col("level") + F.col("premium") + _effect(effects)))
     )
     return _with_baseline(valued, training).select(
         "main_line_id",
@@ -71,27 +79,17 @@ def value_homes(lines: DataFrame, first_year: int) -> DataFrame:
     )
 
 
-def _traits(training: DataFrame, first_year: int) -> dict[str, Column]:
+def _traits(training: DataFrame) -> dict[str, Column]:
     """Numeric traits of a home, never null. Later years look like the last training year."""
-    common_kinds = (
-        training.groupBy("nature_mutation")
-        .count()
-        .orderBy(F.desc("count"), "nature_mutation")
-        .take(_DEED_KINDS_TOLD_APART)
-    )
+    years = sorted(year for (year,) in training.select("annee").distinct().collect())
     land = parse_number("surface_terrain")
     log_land = F.when(land.between(1, 1e9), F.log(land))
-    years_back = F.least(first_year - 1 - F.col("annee"), F.lit(_YEARS_TOLD_APART - 1))
     traits = {
         "is_flat": F.col("type_local") == FLAT,
         "log_area": F.log("living_area"),
         "has_land": log_land.isNotNull(),
         "log_land": F.zeroifnull(log_land),
-        **{f"years_back_{count}": years_back == count for count in range(1, _YEARS_TOLD_APART)},
-        **{
-            f"deed_kind_{rank}": F.col("nature_mutation").eqNullSafe(kind)
-            for rank, (kind, _) in enumerate(common_kinds[1:])
-        },
+        **{f"in_{year}": F.col("annee") == year for year in years[:-1]},
     }
     return {name: trait.cast("double") for name, trait in traits.items()}
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from arpent.deeds.expected_sql import HOME_SALES
@@ -34,12 +35,14 @@ def halve_held_out(rows, price):
 
 
 def test_valuations_beat_the_local_median_and_their_errors_are_reported(spark, data_dir):
-    connection, result = connect(data_dir), queries.sale_price_model(spark, data_dir)
+    connection, report = connect(data_dir), Observation()
+    result = queries.sale_price_model(spark, data_dir, report=report)
     assert_matches_sql(result.drop("predicted_prix_m2"), connection, expected_sql.HELD_OUT_HOMES)
     valued = result.toPandas().merge(connection.sql(expected_sql.TRAINING_MEDIANS).df())
     actual = valued.prix_m2
     model, baseline = (log_error(valued[n], actual) for n in ("predicted_prix_m2", "median"))
     assert len(valued) >= 300 and model <= 0.9 * baseline
+    assert list(report.get.values()) == pytest.approx([len(valued), model, baseline])
 
     reported = queries.sale_price_model_errors(spark, data_dir).toPandas()
     assert pooled(reported, "model_error") == pytest.approx(model)
@@ -71,6 +74,16 @@ def test_a_home_is_valued_with_little_or_no_training(spark, training):
     assert home.predicted_prix_m2 == pytest.approx(1000 if training else 2000)
 
 
+def test_even_the_rarest_kind_of_deed_has_a_premium_of_its_own(spark):
+    usual = [{"nature_mutation": f"kind {n % 8}"} for n in range(80)]
+    rare = [{"nature_mutation": "rare", "valeur_fonciere": "50000"}] * 9
+    unseen = {"file_year": 2025, "date_mutation": "2025", "nature_mutation": "rare"}
+    deeds = (deed | {"id_mutation": str(n)} for n, deed in enumerate([*usual, *rare, unseen]))
+    lines = typed_lines(raw_lines(spark, *deeds), departments(spark, "40"))
+    [home] = value_homes(lines, 2025).collect()
+    assert 500 <= home.predicted_prix_m2 < 600
+
+
 def test_forecasts_beat_the_last_price_and_their_errors_are_reported(spark, data_dir):
     connection, result = connect(data_dir), queries.price_forecast(spark, data_dir)
     assert_matches_sql(result.drop("forecast_prix_m2"), connection, expected_sql.HELD_OUT_MONTHS)

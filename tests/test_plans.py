@@ -41,6 +41,14 @@ def test_gold_pushes_its_filters_into_the_scan(spark, odd_dir):
     assert re.search(r"PushedFilters: .*GreaterThan\(surface_reelle_bati,0.0\)", plan)
 
 
+@pytest.mark.parametrize("name", ["view_year", "view_year_bi", "view_year_current"])
+def test_a_commune_filter_reaches_every_scan_of_a_yearly_view(spark, odd_dir, either_plan, name):
+    one_commune = QUERIES[name](spark, odd_dir).where("code_commune = '01001'")
+    steps = executed_plan(one_commune, "formatted").split("\n\n")
+    scans = [step for step in steps if re.search(r"ReadSchema: (?!struct<ingest_id:string>)", step)]
+    assert len(scans) >= 2 and all("EqualTo(code_commune,01001)" in scan for scan in scans)
+
+
 def test_a_deed_query_scans_only_the_fields_and_ingests_that_it_needs(spark, odd_dir):
     plan = executed_plan(QUERIES["deed_prices"](spark, odd_dir), "formatted")
     assert re.search(r"PushedFilters: .*ingest_id", plan) and "adresse_nom_voie" not in plan
