@@ -61,6 +61,34 @@ WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90
 GROUP BY ALL
 """
 
+COMPARABLE_SALES = f"""
+WITH sales AS MATERIALIZED (
+    FROM {HOME_SALES} JOIN (
+        SELECT line_id, {number("longitude")} AS x, {number("latitude")} AS y FROM deed_lines
+    ) ON line_id = main_line_id
+    WHERE x BETWEEN -180 AND 180 AND y BETWEEN -90 AND 90
+),
+pairs AS (
+    SELECT own.main_line_id, other.main_line_id AS comparable_line_id,
+           round(2 * 6371000 * asin(least(1, sqrt(
+               sin(radians(own.y - other.y) / 2) ** 2
+               + cos(radians(own.y)) * cos(radians(other.y)) * sin(radians(own.x - other.x) / 2) ** 2
+           ))))::INTEGER AS distance_m,
+           (own.date_mutation - other.date_mutation)::INTEGER AS days_before,
+           own.prix_m2, other.prix_m2 AS comparable_prix_m2
+    FROM sales own JOIN sales other ON other.y BETWEEN own.y - 0.01 AND own.y + 0.01
+    WHERE own.type_local = other.type_local
+          AND other.living_area BETWEEN 0.75 * own.living_area AND 1.25 * own.living_area
+)
+SELECT main_line_id,
+       row_number() OVER (
+           PARTITION BY main_line_id ORDER BY distance_m, days_before, comparable_line_id
+       )::INTEGER AS comparable_rank,
+       * EXCLUDE (main_line_id)
+FROM pairs WHERE distance_m <= 1000 AND days_before BETWEEN 1 AND 730
+QUALIFY comparable_rank <= 5
+"""
+
 HIGH_PRICE_ZONES = f"""
 WITH RECURSIVE cells AS MATERIALIZED (
     FROM ({PRICE_GRID_MAP}) WHERE nb_ventes >= 3 AND prix_m2_median >= 4000

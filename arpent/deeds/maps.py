@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from arpent.deeds.pricing import home_sales
 from arpent.functions.text import parse_number
+from arpent.operators.columns import with_columns_once
 from arpent.operators.grid import connected_zones
 from arpent.operators.quantiles import exact_quantiles
 from arpent.operators.skew import split_groups
@@ -16,16 +17,20 @@ CELLS_PER_DEGREE = 128
 _CELL = ("cell_x", "cell_y")
 
 
+def located_sales(lines: DataFrame) -> DataFrame:
+    """The home sales that have a readable and possible ``longitude`` and ``latitude``."""
+    position = {name: parse_number(name) for name in ("longitude", "latitude")}
+    sales = with_columns_once(home_sales(lines, list(position)), position)
+    return sales.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
+
+
 def price_grid(lines: DataFrame) -> DataFrame:
     """The number of home sales and their median price per m² in every cell that has one."""
-    longitude, latitude = parse_number("longitude"), parse_number("latitude")
     # Kept as three numbers a sale, so that sizing up the cells does not assemble the deeds twice.
     located = materialise(
-        home_sales(lines, ["longitude", "latitude"])
-        .where(longitude.between(-180, 180) & latitude.between(-90, 90))
-        .select(
-            F.floor(longitude * CELLS_PER_DEGREE).cast("int").alias("cell_x"),
-            F.floor(latitude * CELLS_PER_DEGREE).cast("int").alias("cell_y"),
+        located_sales(lines).select(
+            F.floor(F.col("longitude") * CELLS_PER_DEGREE).cast("int").alias("cell_x"),
+            F.floor(F.col("latitude") * CELLS_PER_DEGREE).cast("int").alias("cell_y"),
             "prix_m2",
         )
     )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.deeds.comparables import Likeness, nearest_comparables
 from arpent.deeds.maps import expensive_zones, price_grid
 from arpent.deeds.pricing import priced_deeds
 from arpent.deeds.resales import quarterly_index, resales
@@ -35,6 +36,13 @@ def high_price_zones(spark: SparkSession, data: Source) -> DataFrame:
     return expensive_zones(price_grid_map(spark, data))
 
 
+def comparable_sales(
+    spark: SparkSession, data: Source, likeness: Likeness = Likeness()
+) -> DataFrame:
+    """List for each home sale the nearest recent sales of similar homes, to judge its price by."""
+    return nearest_comparables(read_latest_lines(spark, data), likeness)
+
+
 def room_count_prices(spark: SparkSession, data: Source) -> DataFrame:
     """Compare prices per m² of small and large homes, which the monthly figures blend."""
     return by_room_count(read_latest_lines(spark, data))

@@ -1,14 +1,16 @@
 """Whole deeds, resales and the repeat-sales index."""
 
+import random
 from datetime import date
 
 import numpy as np
 
 from arpent.deeds import expected_sql, queries
+from arpent.deeds.comparables import nearest_comparables
 from arpent.deeds.pricing import home_sales, priced_deeds
 from arpent.deeds.resales import quarterly_index, resales
 from arpent.silver.lines import typed_lines
-from tests.support import connect, departments, frame, raw_lines, rows_of
+from tests.support import assert_matches_sql, connect, departments, frame, raw_lines, rows_of
 
 
 def typed(spark, *changes):
@@ -62,3 +64,24 @@ def test_quarters_that_no_pair_ties_to_the_first_have_no_index(spark):
     )
     index = rows_of(quarterly_index(pairs), "quarter_start", "price_index")
     assert [value for _, value in index] == [100, None, 100, None]
+
+
+def test_comparables_are_exact_in_one_building_across_the_date_line_and_at_the_pole(
+    spark, odd_dir, either_plan
+):
+    draw = random.Random(5)
+
+    def sale(number):
+        near = draw.uniform(0, 0.004)
+        places = [(2, 48), (2 + near / 9, 48), (180 - near, 5), (near - 180, 5), (4e4 * near, 89.997)]
+        return dict(zip(("longitude", "latitude"), map(str, draw.choice(places)))) | {
+            "id_mutation": str(number),
+            "date_mutation": f"2024-03-{draw.randint(1, 12)}",
+            "surface_reelle_bati": draw.choice(["75", "100", "100", "100", "125", "126"]),
+        }
+
+    lines, connection = raw_lines(spark, *map(sale, range(500))), connect(odd_dir)
+    connection.register("deed_lines", lines.toArrow())
+    connection.register("departments", departments(spark, "40").toArrow())
+    result = nearest_comparables(typed_lines(lines, departments(spark, "40")))
+    assert_matches_sql(result, connection, expected_sql.COMPARABLE_SALES)
