@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.bronze.ingest import FOLDER, describe_folders, in_departments, with_department
+from arpent.bronze.manifests import MANIFEST_KEYS, stated_value
 from arpent.bronze.tables import MANIFESTS, RECORDS, from_folders
 from arpent.functions.text import parse_integer
 from arpent.operators.joins import repeat_for_each
@@ -11,23 +12,9 @@ from arpent.operators.keysets import KeySet
 from arpent.operators.ordering import with_previous
 from arpent.operators.skew import split_groups
 from arpent.schemas import RAW_FIELDS, SILVER
+from arpent.storage.scratch import cut_lineage
 from arpent.storage.warehouse import Warehouse
 
-# The keys of a complete ``manifest.txt``.
-MANIFEST_KEYS = (
-    "url",
-    "year",
-    "dep",
-    "ingest_id",
-    "raw_size_bytes",
-    "raw_sha256",
-    "dep_size_bytes",
-    "dep_sha256",
-    "total_rows_scanned",
-    "kept_rows",
-    "generated_utc",
-)
-
 # 2**14 registers give a standard error of 0.8%, so an error of 5% is six of them away.
 _SKETCH_BITS = 14
 
@@ -160,10 +147,7 @@ def audit_text_manifests(manifests: DataFrame) -> DataFrame:
     def folder(name: str) -> Column:
         return F.regexp_extract("manifest_path", f"(?:^|/){name}=([^/]*)", 1)
 
-    def last_value(key: str) -> Column:
-        values = F.regexp_extract_all("body", F.lit(f"(?md)^{key}=(.*)"))
-        return F.try_element_at(values, F.lit(-1)).alias(key)
-
+    values = F.struct(*(stated_value(key).alias(key) for key in MANIFEST_KEYS))
     stated = F.col("stated")
     total, kept = F.col("total_rows_scanned"), F.col("kept_rows")
     required = F.array(*(stated[key].isNull() for key in MANIFEST_KEYS))
@@ -179,7 +163,7 @@ def audit_text_manifests(manifests: DataFrame) -> DataFrame:
         .when(kept == 0, "nothing_kept")
         .otherwise("ok")
     )
-    parsed = manifests.withColumn("stated", F.struct(*map(last_value, MANIFEST_KEYS))).select(
+    parsed = manifests.withColumn("stated", values).select(
         "manifest_path",
         folder("ingest").alias("ingest_id"),
         folder("year").try_cast("int").alias("file_year"),
@@ -204,29 +188,36 @@ def verify_folders(warehouse: Warehouse) -> DataFrame:
     """Compare each stored bronze folder with its manifests, by digest and by record count.
 
     ``status`` is ``ok``, ``missing`` (manifests without data), ``unlisted`` (data without a
-    manifest, as a stopped ingest leaves it) or ``altered``.
+    manifest, as a stopped ingest leaves it) or ``altered``. Only folders with the right size and
+    digest are inflated and counted; any other that holds data has null ``stored_rows``.
     """
     records = warehouse.table(RECORDS)
     listed = (
         warehouse.table(MANIFESTS)
         .read()
-        .groupBy(*FOLDER, F.col("dep_sha256").alias("listed_sha256"))
+        .groupBy(*FOLDER, F.struct("dep_size_bytes", "dep_sha256").alias("listed"))
         .agg(F.sum("kept_rows").alias("listed_rows"))
     )
-    counted = from_folders(records.read()).groupBy(*FOLDER).agg(F.count("*").alias("stored_rows"))
-    stored = describe_folders(records, KeySet(records.partitions()))
-    intact = (F.col("listed_sha256") == F.col("dep_sha256")) & (
-        F.col("listed_rows") == F.col("stored_rows")
-    )
+    records.recover()
+    folders = KeySet(records.partitions().drop("folder"))
+    sizes = from_folders(records.files(folders)).groupBy(*FOLDER).agg(F.sum("length").alias("size"))
+    # A file that fails the store's own checksum is left out, so its folder's digest is wrong too.
+    digests = describe_folders(records, folders, ignoreCorruptFiles="true")
+    matching = F.col("listed").eqNullSafe(F.struct(F.col("size").alias("dep_size_bytes"), "dep_sha256"))
+    compared = cut_lineage(sizes.join(digests, list(FOLDER), "left").join(listed, list(FOLDER), "full"))
+
+    intact = KeySet(compared.where(matching).select(*FOLDER)).keep(from_folders(records.read()))
+    stored_rows = F.when(F.isnull("size"), 0).otherwise(F.col("count"))
     status = (
-        F.when(F.col("dep_sha256").isNull(), "missing")
-        .when(F.col("listed_sha256").isNull(), "unlisted")
-        .when(intact, "ok")
+        F.when(F.isnull("size"), "missing")
+        .when(F.isnull("listed"), "unlisted")
+        .when(F.col("listed_rows") == stored_rows, "ok")
         .otherwise("altered")
     )
-    return (
-        stored.join(counted, list(FOLDER), "left")
-        .join(listed, list(FOLDER), "full")
-        .fillna(0, ["listed_rows", "stored_rows"])
-        .select(*_FETCH, "dep", "listed_rows", "stored_rows", status.alias("status"))
+    return compared.join(intact.groupBy(*FOLDER).count(), list(FOLDER), "left").select(
+        *_FETCH,
+        "dep",
+        F.zeroifnull("listed_rows").alias("listed_rows"),
+        stored_rows.alias("stored_rows"),
+        status.alias("status"),
     )

@@ -1,6 +1,6 @@
 """What the bronze queries return, stated in plain DuckDB SQL. The tests compare the two."""
 
-from arpent.bronze.audits import MANIFEST_KEYS
+from arpent.bronze.manifests import MANIFEST_KEYS
 from arpent.schemas import RAW_FIELDS
 
 BLANKS = "' ' || chr(9) || chr(10) || chr(13)"

@@ -4,13 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arpent.bronze import audits
 from arpent.bronze.ingest import extract, ingest
-from arpent.scopes import DEFAULT_YEARS, EVERYTHING, Selection
-from arpent.sources.downloads import check_files, header_drift, read_records, report_unusable
-from arpent.sources.tables import Source, read_table
+from arpent.bronze.trees import ingest_whole_files, read_source_columns
+from arpent.scopes import DEFAULT_YEARS, EVERYTHING, Selection, current_stamp
+from arpent.sources import downloads
+from arpent.sources.tables import Source, read_table, warehouse_of
+from arpent.storage.folders import make_folder
+from arpent.storage.scratch import materialise, new_folder
 from arpent.storage.warehouse import ScratchWarehouse
 
 DEFAULT_EXTRACT = Selection(departments=("01", "33", "40", "75"), years=DEFAULT_YEARS)
 
+# Columns that analysts ask bronze for, with the names under which sources have published them.
+DEFAULT_SOURCE_COLUMNS = {
+    "id_mutation": ["id_mutation"],
+    "code_postal": ["code_postal"],
+    "code_voie": ["code_voie"],
+    "lot1_surface": ["lot1_surface"],
+    "observations": ["observations"],
+    "adresse_numero": ["adresse_numero", "No. voie"],
+    "surface_terrain": ["surface_terrain", "Surface terrain (m²)"],
+    "classe_energie": ["Classe énergie, A à G"],
+}
+
 
 def ingest_to_bronze(
     spark: SparkSession, data: Source, selection: Selection = EVERYTHING
@@ -21,11 +36,38 @@ def ingest_to_bronze(
     return ingest(ScratchWarehouse(spark), files, departments, selection)
 
 
+def ingest_national_files(
+    spark: SparkSession, data: Source, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Ingest whole national files from a download folder, keeping each source's own header."""
+    folder = new_folder(spark, "downloads")
+    make_folder(spark, folder)
+    downloads.save_downloads(read_table(spark, data, "national_files"), folder)
+    files = downloads.read_downloads(spark, folder, current_stamp())
+    departments = read_table(spark, data, "departments")
+    return ingest_whole_files(files, departments, new_folder(spark, "bronze"), selection)
+
+
+def bronze_source_columns(
+    spark: SparkSession,
+    data: Source,
+    headings: downloads.Headings | None = DEFAULT_SOURCE_COLUMNS,
+    tree: str | None = None,
+) -> DataFrame:
+    """Read any of the sources' own columns from a bronze tree, by default of the national files."""
+    if tree is None:
+        tree = new_folder(spark, "bronze")
+        files = read_table(spark, data, "national_files")
+        ingest_whole_files(files, read_table(spark, data, "departments"), tree)
+    return read_source_columns(spark, tree, headings)
+
+
 def bronze_integrity(spark: SparkSession, data: Source) -> DataFrame:
-    """Ingest the downloaded files, then verify every stored folder against its manifests."""
-    warehouse = ScratchWarehouse(spark)
-    files = read_table(spark, data, "source_files")
-    ingest(warehouse, files, read_table(spark, data, "departments"))
+    """Verify a warehouse's bronze folders against their manifests; other data is ingested first."""
+    if (warehouse := warehouse_of(data)) is None:
+        warehouse = ScratchWarehouse(spark)
+        files = read_table(spark, data, "source_files")
+        ingest(warehouse, files, read_table(spark, data, "departments"))
     return audits.verify_folders(warehouse)
 
 
@@ -38,19 +80,18 @@ def bronze_department_extract(
 
 def source_file_checks(spark: SparkSession, data: Source) -> DataFrame:
     """Tell before an ingest which downloaded files are usable, and how ragged their records are."""
-    return check_files(read_table(spark, data, "source_files")).drop("ingest_id", "file_year")
+    checks = downloads.check_files(read_table(spark, data, "source_files"))
+    return checks.drop("ingest_id", "file_year")
 
 
 def source_header_drift(spark: SparkSession, data: Source) -> DataFrame:
     """Find columns that the publisher dropped, renamed or added, before they turn into nulls."""
-    return header_drift(read_table(spark, data, "source_files"))
+    return downloads.header_drift(read_table(spark, data, "source_files"))
 
 
 def source_records_read(spark: SparkSession, data: Source) -> DataFrame:
     """Read all usable downloads, whatever their headers, into one table of text fields."""
-    files = read_table(spark, data, "source_files")
-    report_unusable(files)
-    return read_records(files).select(
+    wanted = (
         "file_id",
         "ingest_id",
         "file_year",
@@ -63,6 +104,10 @@ def source_records_read(spark: SparkSession, data: Source) -> DataFrame:
         "type_local",
         "surface_reelle_bati",
     )
+    scanned = downloads.scan_files(read_table(spark, data, "source_files"))
+    scanned = materialise(scanned.select(*wanted, "status", "source", "surplus"))
+    downloads.report_unusable(scanned)
+    return downloads.records_of(scanned)
 
 
 def source_file_digests(spark: SparkSession, data: Source) -> DataFrame:

@@ -8,26 +8,28 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from arpent.bronze import ingest as bronze
 from arpent.bronze.audits import audit_text_manifests, verify_folders
-from arpent.bronze.tables import read_folders, read_text_manifests
+from arpent.bronze.manifests import read_text_manifests
+from arpent.bronze.trees import ingest_whole_files, read_folders, read_source_columns
 from arpent.gold.tables import read_gold, read_gold_folders, write_gold
 from arpent.operators.keysets import KeySet
-from arpent.operators.quantiles import SKETCH_ACCURACY
 from arpent.plans import requests, run
 from arpent.plans.inputs import warehouse_inputs
-from arpent.plans.reset import reset
+from arpent.plans.reset import purge, reset, retired_folders
 from arpent.registry import QUERIES
 from arpent.scopes import Selection, current_stamp, newest_versions, versions_of
 from arpent.serving import tables as serving
 from arpent.session import build_session
-from arpent.silver.tables import expire_versions, open_silver, write_silver
+from arpent.silver.tables import compact_files, expire_versions, open_silver, write_silver
 from arpent.sources.downloads import read_downloads
-from arpent.storage.table import RemovalNeeded
+from arpent.storage.scratch import materialise
 from arpent.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _OPTIONS = {
     "--warehouse": {"help": "folder or URI under which the warehouse is kept"},
     "--database": {"default": "arpent", "help": "its name in the catalog (default: arpent)"},
@@ -36,10 +38,13 @@ _OPTIONS = {
     "--ingest-id": {"help": "a UTC stamp such as 2026-04-13T055847Z"},
     "--downloads": {"required": True, "help": "folder of *.csv.gz files, with a year in each path"},
     "--run-name": {"help": "record progress under this name, and skip what it has completed"},
-    "--bronze": {"help": "read this tree of ingest=/year=/dep= folders, not the warehouse's own"},
+    "--bronze": {"help": "use this tree of ingest=/year=/dep= folders, not the warehouse's own"},
     "--gold": {"help": "read this tree of year=/dep= folders, not the warehouse's own"},
     "--mode": {"choices": ["overwrite_partitions", "append"], "default": "overwrite_partitions"},
-    "--exact": {"action": "store_true", "help": "exact quartiles for very large groups too"},
+    "--accuracy": {"type": int, "help": "sketch quartiles to 1/ACCURACY in rank (default: exact)"},
+    "--file-mib": {"type": int, "default": 128, "help": "size of merged files (default: 128)"},
+    "--retire-departments": {"default": "", "help": 'codes such as "33 40 2A"'},
+    "--retire-years": {"help": "2020, 2020-2021 or 2020,2022"},
     "--keep": {"type": int, "default": 2, "help": "versions to keep of each scope (default: 2)"},
     "--data": {"help": "folder that holds input tables as <name>.parquet"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -100,9 +105,18 @@ def _apply(call: Call) -> DataFrame:
 
 def _ingest(call: Call) -> DataFrame:
     """Split downloads by department into bronze folders, and list their manifests."""
+    if call.args.bronze:
+        return ingest_whole_files(call.downloads, call.departments, call.args.bronze)
     return bronze.ingest(call.warehouse, call.downloads, call.departments)
 
 
+def _columns(call: Call) -> DataFrame:
+    """Read a bronze tree with every column that any of its sources had."""
+    if call.args.bronze is None:
+        raise ValueError("Name the tree with --bronze.")
+    return read_source_columns(call.spark, call.args.bronze, selection=call.selection)
+
+
 def _verify(call: Call) -> DataFrame:
     """Check every bronze folder against its manifests, or the text manifests of another tree."""
     if call.args.bronze:
@@ -112,8 +126,10 @@ def _verify(call: Call) -> DataFrame:
 
 def _silver(call: Call) -> None:
     """Type bronze records into the silver table."""
-    tree = call.args.bronze
-    lines = read_folders(call.spark, tree) if tree else bronze.stored_lines(call.warehouse)
+    if call.args.bronze:
+        lines = read_folders(call.spark, call.args.bronze, call.selection)
+    else:
+        lines = bronze.stored_lines(call.warehouse)
     write_silver(call.warehouse, lines, call.departments, call.selection, call.args.mode)
 
 
@@ -121,8 +137,7 @@ def _gold(call: Call) -> None:
     """Aggregate one ingest of each scope, by default its newest, into the gold folders."""
     silver = open_silver(call.warehouse)
     versions = KeySet(newest_versions(call.selection.restrict(silver.partitions())))
-    accuracy = None if call.args.exact else SKETCH_ACCURACY
-    write_gold(call.warehouse, silver.read(), versions, accuracy)
+    write_gold(call.warehouse, silver.read(), versions, call.args.accuracy)
 
 
 def _init(call: Call) -> None:
@@ -160,21 +175,47 @@ def _sql(call: Call) -> DataFrame:
 
 
 def _expire(call: Call) -> DataFrame:
-    """Name the folders of superseded silver versions; once they are deleted, forget them."""
+    """Take superseded versions out of the silver table, and retire their folders."""
     return expire_versions(call.warehouse, call.args.keep)
 
 
+def _compact(call: Call) -> DataFrame:
+    """Merge the small files of the silver table."""
+    return compact_files(call.warehouse, call.args.file_mib << 20)
+
+
+def _purge(call: Call) -> None:
+    """Take departments or years out of all layers, and retire their folders."""
+    departments = call.args.retire_departments.split()
+    years = requests.parse_selection(call.spark, "all", call.args.retire_years, None).years
+    if not (departments or years):
+        raise ValueError("Name what to take out with --retire-departments or --retire-years.")
+    purge(call.warehouse, departments, years or ())
+
+
 def _reset(call: Call) -> None:
-    """Drop the warehouse's views and tables from the catalog. Its files stay."""
+    """Empty the warehouse: retire all its folders, and drop its views and tables."""
     reset(call.warehouse)
 
 
+def _retired(call: Call) -> None:
+    """List the retired folders, one on each line. No table reads them, so you may delete them."""
+    sys.stdout.write("".join(f"{folder}\n" for folder in retired_folders(call.warehouse)))
+
+
 def _query(call: Call) -> DataFrame:
     """Run a named query on the layers of a warehouse, on a folder of tables, or on both."""
     data = call.args.data
     if call.args.warehouse or data is None:
         data = warehouse_inputs(call.warehouse, others=data)
-    return QUERIES[call.args.name](call.spark, data)
+    query = QUERIES[call.args.name]
+    if "report" not in inspect.signature(query).parameters:
+        return query(call.spark, data)
+    report = Observation()
+    result = materialise(query(call.spark, data, report=report))
+    if not result.isEmpty():
+        log.info("Held-out errors: %s", report.get)
+    return result
 
 
 def _list(_: Call) -> None:
@@ -185,17 +226,21 @@ def _list(_: Call) -> None:
 _COMMANDS = {
     "plan": (_plan, "--downloads", *_SELECTION, *_RESULT),
     "apply": (_apply, *_WAREHOUSE, "--downloads", *_SELECTION, "--run-name", *_RESULT),
-    "ingest": (_ingest, *_WAREHOUSE, "--downloads", *_SELECTION, *_RESULT),
+    "ingest": (_ingest, *_WAREHOUSE, "--downloads", *_SELECTION, "--bronze", *_RESULT),
+    "columns": (_columns, "--bronze", *_SELECTION, *_RESULT),
     "verify": (_verify, *_WAREHOUSE, "--bronze", *_RESULT),
     "silver": (_silver, *_WAREHOUSE, *_SELECTION, "--bronze", "--mode"),
-    "gold": (_gold, *_WAREHOUSE, *_SELECTION, "--exact"),
+    "gold": (_gold, *_WAREHOUSE, *_SELECTION, "--accuracy"),
     "init": (_init, *_WAREHOUSE),
     "load": (_load, *_WAREHOUSE, *_SELECTION, "--gold"),
     "undo": (_undo, *_WAREHOUSE, *_SELECTION, *_RESULT),
     "validate": (_validate, *_WAREHOUSE, *_RESULT),
     "sql": (_sql, "statement", *_WAREHOUSE, *_RESULT),
     "expire": (_expire, *_WAREHOUSE, "--keep", *_RESULT),
+    "compact": (_compact, *_WAREHOUSE, "--file-mib", *_RESULT),
+    "purge": (_purge, *_WAREHOUSE, "--retire-departments", "--retire-years"),
     "reset": (_reset, *_WAREHOUSE),
+    "retired": (_retired, *_WAREHOUSE),
     "query": (_query, "name", *_WAREHOUSE, "--data", *_RESULT),
     "list": (_list,),
 }
@@ -216,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("arpent").setLevel(logging.INFO)
     try:
         result = args.action(Call(args))
-    except (RemovalNeeded, ValueError) as error:
+    except ValueError as error:
         print(f"arpent: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -6,7 +6,11 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 
 
-def shipped(function: Callable) -> Callable:
-    """Serialise a function's code with its tasks, so executors need no copy of this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+def shipped(function: Callable, *helpers: Callable) -> Callable:
+    """Serialise a function's code with its tasks, so executors need no copy of this package.
+
+    ``helpers`` are the functions of other modules that it calls.
+    """
+    for part in (function, *helpers):
+        cloudpickle.register_pickle_by_value(sys.modules[part.__module__])
     return function

@@ -1,5 +1,6 @@
 """What the run queries return, stated in plain DuckDB SQL. The tests compare the two."""
 
+from arpent.bronze.expected_sql import LINES_WITH_DEPARTMENT
 from arpent.gold.expected_sql import monthly_figures
 from arpent.serving.expected_sql import AS_SERVED, SERVING_INIT
 from arpent.silver.expected_sql import TYPED_LINES
@@ -53,3 +54,16 @@ FROM by_department
 UNION ALL
 SELECT request_id, ingest_id, NULL, NULL, error FROM judged WHERE error IS NOT NULL
 """
+
+PURGE_ALL_LAYERS = f"""
+SELECT layer, dep, annee, count(*) AS rows_before,
+       count(*) FILTER (dep <> '40' AND annee <> 2020) AS rows_after
+FROM (
+    SELECT 'bronze' AS layer, dep, file_year AS annee
+    FROM {LINES_WITH_DEPARTMENT} SEMI JOIN departments USING (dep)
+    UNION ALL SELECT 'silver', dep, annee FROM silver_lines
+    UNION ALL SELECT 'gold', dep, annee FROM gold_months
+    UNION ALL SELECT 'serving', dep, annee FROM price_months
+)
+GROUP BY ALL
+"""

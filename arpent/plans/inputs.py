@@ -9,7 +9,7 @@ from arpent.plans.requests import FRENCH_DEPARTMENTS, department_table
 from arpent.schemas import RAW_FIELDS
 from arpent.serving.tables import MONTHLY
 from arpent.silver.tables import open_silver
-from arpent.sources.tables import INPUT_TABLES, Source, read_table
+from arpent.sources.tables import INPUT_TABLES, Source, WarehouseSource, read_table
 from arpent.storage.warehouse import Warehouse
 
 
@@ -36,4 +36,4 @@ def warehouse_inputs(warehouse: Warehouse, others: Source | None = None) -> Sour
             return department_table(warehouse.spark, FRENCH_DEPARTMENTS)
         raise ValueError(f"A warehouse has no {name}. Also name a folder with {name}.parquet.")
 
-    return read
+    return WarehouseSource(warehouse, read)

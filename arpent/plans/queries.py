@@ -1,19 +1,24 @@
 """Whole runs, as named queries on the input tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arpent.bronze.ingest import in_departments
+from arpent.bronze.tables import RECORDS, to_folders
 from arpent.gold.tables import GOLD, import_gold
 from arpent.operators.keysets import KeySet
 from arpent.plans.requests import plan_scopes
-from arpent.plans.reset import reset, reset_with_report
+from arpent.plans.reset import layer_rows, purge, reset, reset_with_report
 from arpent.plans.run import Run, apply, layer_counts, line_versions
 from arpent.scopes import EVERYTHING, Selection
 from arpent.serving.tables import MONTHLY, set_up
 from arpent.serving.views import VIEWS
 from arpent.silver.tables import SILVER
 from arpent.sources.tables import Source, read_table
-from arpent.storage.warehouse import ScratchWarehouse
+from arpent.storage.scratch import shared_folder, unused_name
+from arpent.storage.warehouse import ScratchWarehouse, Warehouse
 
 
 def apply_all_stages(
@@ -53,9 +58,36 @@ def plan_run_scopes(spark: SparkSession, data: Source) -> DataFrame:
 def reset_warehouse(spark: SparkSession, data: Source) -> DataFrame:
     """Rehearse a teardown on a copy of the layers, twice over, and report what is left."""
     warehouse = ScratchWarehouse(spark)
-    set_up(warehouse).append(read_table(spark, data, "price_months"))
-    warehouse.import_rows(SILVER, read_table(spark, data, "silver_lines"))
-    import_gold(warehouse, read_table(spark, data, "gold_months"))
+    _copy_layers(data, warehouse)
     report = reset_with_report(warehouse, [SILVER.name, GOLD.name, MONTHLY.name, *VIEWS])
     reset(warehouse)
     return report
+
+
+def purge_all_layers(
+    spark: SparkSession,
+    data: Source,
+    departments: Collection[str] = ("40",),
+    years: Collection[int] = (2020,),
+) -> DataFrame:
+    """Rehearse retiring departments and years on a lasting copy of all layers, and count them."""
+    warehouse = Warehouse(spark, shared_folder(spark), unused_name())
+    lines = in_departments(*(read_table(spark, data, name) for name in ("deed_lines", "departments")))
+    unknown = dict.fromkeys(("other_fields", "file_id"), F.lit(None))
+    warehouse.import_rows(RECORDS, to_folders(lines.withColumns(unknown)))
+    _copy_layers(data, warehouse)
+    before = layer_rows(warehouse).withColumnRenamed("rows", "rows_before")
+
+    # Closed, the warehouse is known only by its location, as it would be to a later session.
+    warehouse.close()
+    purge(warehouse, departments, years)
+    warehouse.close()
+    after = layer_rows(warehouse).withColumnRenamed("rows", "rows_after")
+    return before.join(after, ["layer", "dep", "annee"], "left").fillna({"rows_after": 0})
+
+
+def _copy_layers(data: Source, warehouse: Warehouse) -> None:
+    spark = warehouse.spark
+    set_up(warehouse).append(read_table(spark, data, "price_months"))
+    warehouse.import_rows(SILVER, read_table(spark, data, "silver_lines"))
+    import_gold(warehouse, read_table(spark, data, "gold_months"))

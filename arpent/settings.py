@@ -1,10 +1,11 @@
-"""Size limits at which operators change strategy. All are ordinary Spark settings."""
+"""Size limits that shape plans and batches, never results. All are ordinary Spark settings."""
 
 from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.arpent.hotGroupRows"
 INLINE_KEYS = "spark.arpent.inlineKeys"
 BROADCAST_ROWS = "spark.arpent.broadcastRows"
+STREAM_BATCH_BYTES = "spark.arpent.streamBatchBytes"
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -20,3 +21,8 @@ def inline_keys(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """A lookup table of up to this many rows is broadcast; larger ones are shuffled."""
     return int(spark.conf.get(BROADCAST_ROWS, "200000"))
+
+
+def stream_batch_bytes(spark: SparkSession) -> int:
+    """A replayed stream reads files of up to this many bytes in one batch."""
+    return int(spark.conf.get(STREAM_BATCH_BYTES, str(16 << 30)))

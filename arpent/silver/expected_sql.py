@@ -84,3 +84,9 @@ FROM (
     GROUP BY dep, annee, ingest_id
 )
 """
+
+QUARTERLY_FILES_MERGED = """
+SELECT dep, annee, ingest_id, count(*) AS rows_before, count(*) AS rows_after,
+       count(DISTINCT quarter(date_mutation)) AS files_before, 1::BIGINT AS files_after
+FROM silver_lines GROUP BY ALL
+"""

@@ -1,12 +1,15 @@
 """The silver jobs, as named queries on the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arpent.scopes import EVERYTHING, Selection, latest_version
 from arpent.silver.tables import (
     LEGACY_SILVER,
     SILVER,
+    TARGET_FILE_BYTES,
     WriteMode,
+    compact_files,
     expire_versions,
     open_silver,
     quarantine,
@@ -65,6 +68,16 @@ def expire_old_ingests(spark: SparkSession, data: Source, keep: int = 2) -> Data
     return expire_versions(warehouse, keep)
 
 
+def silver_compact_files(
+    spark: SparkSession, data: Source, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files that quarterly appends leave in the silver table, changing no row."""
+    warehouse, lines = ScratchWarehouse(spark), read_table(spark, data, "silver_lines")
+    for quarter in range(1, 5):
+        warehouse.import_rows(SILVER, lines.where(F.quarter("date_mutation") == quarter))
+    return compact_files(warehouse, target_bytes)
+
+
 def _write_over_existing(spark: SparkSession, data: Source, mode: WriteMode) -> DataFrame:
     warehouse = ScratchWarehouse(spark)
     warehouse.import_rows(SILVER, read_table(spark, data, "silver_lines"))

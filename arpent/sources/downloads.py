@@ -1,17 +1,23 @@
 """Read downloaded gzip CSV files, each by its own header.
 
 Spark's CSV reader applies one header to all files and either fails on a cut-off file or keeps its
-first half. Publishers do rename and reorder columns, and downloads do break, so files are taken
-as rows of bytes (``file_id``, ``ingest_id``, ``file_year``, ``url``, ``content``) and split here.
+first half. Publishers do rename and reorder columns, and downloads do break, so files are taken as
+rows (``file_id``, ``ingest_id``, ``file_year``, ``url``, ``content``) and split here. A file whose
+``content`` is null is streamed from its ``url``, and may be of any size.
 """
 
 import logging
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arpent.operators.shipping import shipped
 from arpent.schemas import RAW_FIELDS
 from arpent.sources.inflate import BLOCK_CHARS, QUOTED_TEXT, RECORD, file_headers, text_blocks
+from arpent.sources.streams import dealt_urls, locate
+from arpent.storage import folders
 
 log = logging.getLogger(__name__)
 
@@ -23,94 +29,178 @@ DEPARTMENT_HEADERS = (
     "code_departement_libelle",
 )
 
+# Each wanted column, with the header names that may hold it. The first that a file has is used.
+Headings = Mapping[str, Sequence[str]]
+STANDARD_HEADINGS = {name: (name,) for name in RAW_FIELDS} | {"code_departement": DEPARTMENT_HEADERS}
+
 FILE = ("file_id", "ingest_id", "file_year")
 USABLE = "ok"
 
 _YEAR_IN_PATH = r".*(?<![0-9A-Za-z])((?:19|20)\d\d)(?![0-9A-Za-z])"
+_NAMES_IN_A_REJECTION = 40
 
 
 def read_downloads(spark: SparkSession, folder: str, ingest_id: str) -> DataFrame:
-    """Take the ``*.csv.gz`` files in or below a folder as the downloads of one ingest.
+    """Take the ``*.csv.gz`` files in or below a folder as downloads. None is opened yet.
 
     A file's year is the last one in its path, as in ``2024/full.csv.gz`` or ``deeds_2024.csv.gz``.
-    Spark lists no files of zero bytes and reads none above 2 GB.
+    It belongs to ``ingest_id``, unless it lies below a folder ``ingest=<id>``.
     """
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.csv.gz", recursiveFileLookup=True
-    )
+    if not folders.exists(spark, folder):
+        raise ValueError(f"There is no folder {folder}.")
     year = F.coalesce(
-        F.regexp_extract("path", _YEAR_IN_PATH, 1).try_cast("int"),
-        F.raise_error(F.concat(F.lit("No year in the path "), "path")),
+        F.regexp_extract("url", _YEAR_IN_PATH, 1).try_cast("int"),
+        F.raise_error(F.concat(F.lit("No year in the path "), "url")),
     )
-    return files.select(
-        F.xxhash64(F.lit(ingest_id), "path").alias("file_id"),
-        F.lit(ingest_id).alias("ingest_id"),
+    ingest = F.coalesce(folder_value("url", "ingest"), F.lit(ingest_id))
+    return listed_files(spark, folders.find_files(spark, folder, "[^._]*.csv.gz"), ingest, year)
+
+
+def listed_files(
+    spark: SparkSession, urls: Sequence[str], ingest: Column, year: Column
+) -> DataFrame:
+    """Files that are to be streamed from their ``url``."""
+    return dealt_urls(spark, urls).select(
+        F.xxhash64(ingest, "url").alias("file_id"),
+        ingest.alias("ingest_id"),
         year.alias("file_year"),
-        F.col("path").alias("url"),
-        "content",
+        "url",
+        F.lit(None).cast("binary").alias("content"),
     )
 
 
-def scan_files(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row per record, and at least one per file; the base of checking and of reading.
+def folder_value(path: Column | str, name: str) -> Column:
+    """The value of the last folder ``<name>=<value>`` in a path, or null."""
+    return F.nullif(F.regexp_extract(path, f"(?:^|.*/){name}=([^/]*)/", 1), F.lit(""))
+
+
+def save_downloads(files: DataFrame, folder: str) -> None:
+    """Write a table of downloads to a folder, as :func:`read_downloads` expects to find them."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                store, path = locate(f"{folder}/{name}")
+                store.create_dir(path.rpartition("/")[0])
+                with store.open_output_stream(path, compression=None) as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["name"])
 
-    Beside the file's identity, ``status`` and ``dep_column``, a record has the standard fields,
+    name = F.format_string("ingest=%s/%d/file%x.csv.gz", "ingest_id", "file_year", "file_id")
+    saved = files.select(name.alias("name"), "content").mapInArrow(shipped(save, locate), "name string")
+    saved.write.format("noop").mode("append").save()
+
+
+def scan_files(
+    files: DataFrame, block_chars: int = BLOCK_CHARS, headings: Headings = STANDARD_HEADINGS
+) -> DataFrame:
+    """One row per record, and at least one per file. Store it to both check and read the files.
+
+    Beside the file's identity and ``status``, a record has the columns of ``headings``,
     ``other_fields`` (every other named field, as JSON) and ``surplus``, the number of fields that
-    it has more than the header. ``surplus`` is null in rows that stand for no record.
+    it has more than the header. ``surplus`` is null in rows that stand for no record. The first
+    row of each file also describes it, in the struct ``source``.
     """
-    header = F.col("header")
-    headings = F.array(*("dep_column" if n == "code_departement" else F.lit(n) for n in RAW_FIELDS))
-    inflated = text_blocks(files.select(*FILE, "content"), block_chars)
-    blocks = _with_status(inflated.repartition("file_id", "block")).withColumn(
-        "places", F.transform(headings, lambda name: _last_index(header, name))
-    )
-    records = F.regexp_extract_all("text", F.lit(rf"(?!\z)({RECORD})(?:\r?\n|\z)"))
-    rows = blocks.select(
-        *FILE,
-        "status",
-        "dep_column",
-        "places",
-        F.size(header).alias("width"),
-        _other_headings(header, F.col("places")).alias("others"),
-        F.when(F.col("status") == USABLE, F.col("text")).alias("text"),
-    ).withColumn("fields", F.explode_outer(F.transform(records, _fields)))
-
+    places = F.array(*(_place(names) for names in headings.values()))
+    blocks = _blocks(files, block_chars).withColumn("places", places)
+    rows = _records(blocks.withColumn("others", _other_headings(F.col("header"), F.col("places"))))
     others = F.transform("others", lambda other: F.create_map(other["name"], _field(other["at"])))
     return rows.select(
         *FILE,
         "status",
-        "dep_column",
-        (F.array_size("fields") - F.col("width")).alias("surplus"),
-        *(_field(F.col("places")[at]).alias(name) for at, name in enumerate(RAW_FIELDS)),
+        "source",
+        "surplus",
+        *(_field(F.col("places")[at]).alias(name) for at, name in enumerate(headings)),
         F.when(F.size("others") > 0, F.to_json(others)).alias("other_fields"),
     )
 
 
-def read_records(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The records of all usable files as text. Empty and absent fields are null."""
+def scan_lines(files: DataFrame) -> DataFrame:
+    """Like :func:`scan_files`, but with all of a record's fields in one CSV ``line``.
+
+    ``block`` and ``position`` give the order of the records in their file.
+    """
+    blocks = _blocks(files, BLOCK_CHARS).withColumn("place", _place(DEPARTMENT_HEADERS))
+    return _records(blocks).select(
+        *FILE,
+        "status",
+        "source",
+        "surplus",
+        "block",
+        "position",
+        _field(F.col("place")).alias("code_departement"),
+        csv_line(F.col("fields")).alias("line"),
+    )
+
+
+def csv_line(fields: Column) -> Column:
+    """Join fields into a record, quoting only those that need it."""
+
+    def quoted(field: Column) -> Column:
+        doubled = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike('[",\r\n]'), doubled).otherwise(field)
+
+    plain = ~F.array_join(fields, "").rlike('[",\r\n]')
+    return F.array_join(F.when(plain, fields).otherwise(F.transform(fields, quoted)), ",")
+
+
+def records_of(scanned: DataFrame) -> DataFrame:
+    """The records in a scan. Empty and absent fields are null."""
+    return scanned.where(F.col("surplus").isNotNull()).drop("status", "source", "surplus")
+
+
+def sources_of(scanned: DataFrame) -> DataFrame:
+    """The files in a scan, with ``url``, ``status``, ``dep_column``, ``header``, size and digest.
+
+    ``header_names`` shows the first names of a header that lacks a department column.
+    """
+    shown = F.array_join(F.slice("header", 1, _NAMES_IN_A_REJECTION), "|")
     return (
-        scan_files(files, block_chars)
-        .where(F.col("surplus").isNotNull())
-        .select(*FILE, *RAW_FIELDS, "other_fields")
+        scanned.where(F.col("source").isNotNull())
+        .select(*FILE, "status", "source.*")
+        .withColumn("header_names", F.when(F.col("status") == "no_department_column", shown))
+    )
+
+
+def checks_of(scanned: DataFrame) -> DataFrame:
+    """The files in a scan as in :func:`sources_of`, and the record counts of the usable ones."""
+    surplus, usable = F.col("surplus"), F.col("status") == USABLE
+    tests = {
+        "records": surplus.isNotNull(),
+        "short_records": surplus < 0,
+        "long_records": surplus > 0,
+    }
+    # Counted first, so that only two rows of each file are sorted to find its description.
+    counted = scanned.groupBy(*FILE, "status", "source").agg(
+        *(F.count_if(test).alias(name) for name, test in tests.items())
     )
+    source = F.first("source", ignorenulls=True)
+    for name in tests:
+        source = source.withField(name, F.when(usable, F.sum(name)))
+    return sources_of(counted.groupBy(*FILE, "status").agg(source.alias("source")))
+
+
+def read_records(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The records of all usable files as text."""
+    return records_of(scan_files(files, block_chars))
 
 
 def check_files(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if it is usable, its department column and record counts."""
-    return summarise_files(scan_files(files), F.lit(1))
+    checks = checks_of(scan_files(files))
+    return checks.select(*FILE, "status", "dep_column", "records", "short_records", "long_records")
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The files that reading skips, with their ``status``. No record is split to find them."""
-    judged = _with_status(file_headers(files.select(*FILE, "content")))
-    return judged.where(F.col("status") != USABLE).select(*FILE, "status")
+def unusable_files(scanned: DataFrame) -> DataFrame:
+    """The files in a scan of which nothing was read, with their ``status``."""
+    return sources_of(scanned.where(F.col("status") != USABLE))
 
 
-def report_unusable(files: DataFrame) -> None:
-    """Log how many files reading skips for each reason."""
-    findings = unusable_files(files).groupBy("status").agg(F.count("*"), F.min("file_id"))
+def report_unusable(scanned: DataFrame) -> None:
+    """Log how many files a scan skipped for each reason."""
+    findings = unusable_files(scanned).groupBy("status").agg(F.count("*"), F.min("url"))
     for status, count, example in findings.collect():
-        log.warning("Skipping %d files with status %s, such as file %d.", count, status, example)
+        log.warning("Skipping %d files with status %s, such as %s.", count, status, example)
 
 
 def header_drift(files: DataFrame) -> DataFrame:
@@ -126,9 +216,7 @@ def header_drift(files: DataFrame) -> DataFrame:
         .otherwise("complete")
     )
     return (
-        file_headers(files.select("ingest_id", "content"))
-        .where(F.col("defect").isNull())
-        .select("ingest_id", _fields(F.col("header")).alias("names"))
+        header_names(files)
         .withColumn("column_name", F.explode(F.array_union("names", standard)))
         .groupBy("ingest_id", name)
         .agg(
@@ -141,33 +229,39 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
 
 
-def summarise_files(scanned: DataFrame, copies: Column) -> DataFrame:
-    """Reduce the rows of :func:`scan_files`, each standing for ``copies``, to one per file."""
-    surplus = F.col("surplus")
-    counted = {
-        "records": surplus.isNotNull(),
-        "short_records": surplus < 0,
-        "long_records": surplus > 0,
-    }
-    return scanned.groupBy(*FILE, "status", "dep_column").agg(
-        *(
-            F.when(F.col("status") == USABLE, F.sum(F.when(test, copies).otherwise(0))).alias(name)
-            for name, test in counted.items()
-        )
-    )
+def header_names(files: DataFrame) -> DataFrame:
+    """The readable files, each with its size, its digest and the ``names`` in its header."""
+    readable = file_headers(files).where(F.col("defect").isNull())
+    return readable.withColumn("names", _fields(F.col("header"))).drop("defect", "header")
 
 
-def _with_status(blocks: DataFrame) -> DataFrame:
-    """Split the header into names, and add the file's ``dep_column`` and ``status``."""
+def _blocks(files: DataFrame, block_chars: int) -> DataFrame:
+    """Blocks of text, spread over the cluster, with their file's ``dep_column`` and ``status``."""
     found = (F.when(F.array_contains("header", name), name) for name in DEPARTMENT_HEADERS)
     status = F.when(F.col("dep_column").isNull(), "no_department_column").otherwise(USABLE)
     return (
-        blocks.withColumn("header", _fields(F.col("header")))
+        text_blocks(files.select(*FILE, "url", "content"), block_chars)
+        .repartition("file_id", "block")
+        .withColumn("header", _fields(F.col("header")))
         .withColumn("dep_column", F.coalesce(*found))
         .withColumn("status", F.coalesce("defect", status))
     )
 
 
+def _records(blocks: DataFrame) -> DataFrame:
+    text = F.when(F.col("status") == USABLE, F.col("text"))
+    records = F.regexp_extract_all(text, F.lit(rf"(?!\z)({RECORD})(?:\r?\n|\z)"))
+    described = F.struct("url", "dep_column", "header", "raw_size_bytes", "raw_sha256")
+    is_first = (F.col("block") == 0) & (F.zeroifnull("position") == 0)
+    split = F.posexplode_outer(F.transform(records, _fields)).alias("position", "fields")
+    return blocks.select("*", split).withColumns(
+        {
+            "source": F.when(is_first, described),
+            "surplus": F.array_size("fields") - F.array_size("header"),
+        }
+    )
+
+
 def _fields(record: Column) -> Column:
     """Split a record into unquoted fields. A blank line has none."""
     field = rf',((?:"{QUOTED_TEXT}"?+)?+[^,]*+)'
@@ -189,10 +283,10 @@ def _field(index: Column) -> Column:
     return F.nullif(F.get("fields", index), F.lit(""))
 
 
-def _last_index(header: Column, name: Column) -> Column:
-    """Where a name stands in the header, counted from 0; of a repeated name, the last."""
-    from_the_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
-    return (F.size(header) - from_the_end).cast("int")
+def _place(names: Sequence[str]) -> Column:
+    """Where the first of the names that the header has stands in it; if repeated, the last time."""
+    from_the_end = (F.nullif(F.array_position(F.reverse("header"), n), F.lit(0)) for n in names)
+    return (F.size("header") - F.coalesce(*from_the_end)).cast("int")
 
 
 def _other_headings(header: Column, places: Column) -> Column:

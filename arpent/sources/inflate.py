@@ -2,19 +2,25 @@
 
 A gzip stream can only be read from its start, so this is the one step in which a file belongs to
 one task. It does as little as possible and holds one block of text at a time. Spark then spreads
-the blocks over the cluster to be split into fields.
+the blocks over the cluster to be split into fields. A file is read twice: first to its end, for its
+digest and any damage, and only then for its text.
 """
 
 import gzip
+import hashlib
 import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from arpent.operators.shipping import shipped
+from arpent.sources.streams import locate
 
 BLOCK_CHARS = 1 << 20
 _HEADER_CHARS = 1 << 10
@@ -27,63 +33,98 @@ _WHOLE_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)*+")
 _FIRST_RECORD = re.compile(rf"({RECORD})(?:\r?\n)?")
 
 _BLOCK = pa.schema(
-    {"defect": pa.string(), "header": pa.string(), "block": pa.int32(), "text": pa.string()}
+    {
+        "raw_size_bytes": pa.int64(),
+        "raw_sha256": pa.string(),
+        "defect": pa.string(),
+        "header": pa.string(),
+        "block": pa.int32(),
+        "text": pa.string(),
+    }
 )
 
+Opener = Callable[[], BinaryIO]
+
 
 def text_blocks(files: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` line and numbered blocks of ``text``.
 
-    Every file gives at least one row. One that is ``empty``, or ``unreadable`` anywhere up to its
-    end, gives a single row with that word as its ``defect``, and none of its text.
+    Every file gives at least one row, with its size and SHA-256. One that is ``empty``, or
+    ``unreadable`` anywhere up to its end, gives a single row with that word as its ``defect``, and
+    none of its text. Where ``content`` is null, the file is streamed from its ``url``.
     """
-    return _per_file(files, lambda content: _read_file(content, block_chars))
+    return _per_file(files, lambda opener: read_file(opener, block_chars))
 
 
 def file_headers(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``defect`` or its ``header`` line: one row a file."""
-    first_blocks = _per_file(files, lambda content: [next(_read_file(content, _HEADER_CHARS))])
+    first_blocks = _per_file(files, lambda opener: [next(read_file(opener, _HEADER_CHARS))])
     return first_blocks.drop("block", "text")
 
 
-def _per_file(files: DataFrame, read: Callable[[bytes], Iterable[dict]]) -> DataFrame:
+def _per_file(files: DataFrame, read: Callable[[Opener], Iterable[dict]]) -> DataFrame:
     def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             described = batch.drop_columns("content")
             names = described.schema.names + _BLOCK.names
-            for row, content in enumerate(batch["content"]):
-                for block in read(content.as_py()):
+            for row, (url, content) in enumerate(zip(batch["url"], batch["content"])):
+                for block in read(partial(_open, url.as_py(), content.as_py())):
                     added = pa.RecordBatch.from_pylist([block], _BLOCK)
                     yield pa.record_batch(described.slice(row, 1).columns + added.columns, names)
 
-    kept = files.drop("content").schema.toDDL()
-    schema = f"{kept}, defect string, header string, block int, text string"
-    return files.mapInArrow(shipped(inflate), schema)
+    schema = f"{files.drop('content').schema.toDDL()}, {from_arrow_schema(_BLOCK).toDDL()}"
+    return files.mapInArrow(shipped(inflate, locate), schema)
+
 
+def _open(url: str, content: bytes | None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    store, path = locate(url)
+    return store.open_input_stream(path, compression=None, buffer_size=BLOCK_CHARS)
 
-def _read_file(content: bytes, block_chars: int) -> Iterator[dict]:
-    if defect := _find_defect(content):
-        yield {"defect": defect}
+
+def read_file(opener: Opener, block_chars: int) -> Iterator[dict]:
+    """The rows of :func:`text_blocks` for one file."""
+    facts = _inspect(opener)
+    if facts["defect"]:
+        yield facts | {"block": 0}
         return
-    blocks = _cut(content, block_chars)
+    blocks = _cut(opener, block_chars)
     opening = next(blocks, "")
     header = _FIRST_RECORD.match(opening)
-    yield {"header": header[1], "block": 0, "text": opening[header.end() :]}
+    yield facts | {"header": header[1], "block": 0, "text": opening[header.end() :]}
     for number, text in enumerate(blocks, start=1):
-        yield {"header": header[1], "block": number, "text": text}
+        yield facts | {"header": header[1], "block": number, "text": text}
+
+
+class _Measured:
+    """A file that notes the size and digest of what has been read from it."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self.size, self.digest = file, 0, hashlib.sha256()
+
+    def read(self, count: int) -> bytes:
+        data = self._file.read(count)
+        self.size += len(data)
+        self.digest.update(data)
+        return data
 
 
-def _find_defect(content: bytes) -> str | None:
-    try:
-        with gzip.open(io.BytesIO(content)) as stream:
-            size = stream.seek(0, io.SEEK_END)
-    except (EOFError, OSError, zlib.error):
-        return "unreadable"
-    return None if size else "empty"
+def _inspect(opener: Opener) -> dict:
+    with opener() as file:
+        packed = _Measured(file)
+        try:
+            with gzip.open(packed) as stream:
+                defect = None if stream.seek(0, io.SEEK_END) else "empty"
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            defect = "unreadable"
+        while packed.read(BLOCK_CHARS):
+            pass
+    return {"raw_size_bytes": packed.size, "raw_sha256": packed.digest.hexdigest(), "defect": defect}
 
 
-def _cut(content: bytes, block_chars: int) -> Iterator[str]:
-    with io.TextIOWrapper(gzip.open(io.BytesIO(content)), "utf-8-sig", "replace", "") as stream:
+def _cut(opener: Opener, block_chars: int) -> Iterator[str]:
+    with opener() as file, io.TextIOWrapper(gzip.open(file), "utf-8-sig", "replace", "") as stream:
         pending = ""
         # Reading at least as much as is pending keeps a very long record linear in time.
         while more := stream.read(max(block_chars, len(pending))):

@@ -1,0 +1,34 @@
+"""Open the files of the cluster's store from inside Python tasks, through Arrow's file systems."""
+
+import re
+from collections.abc import Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+_URL = re.compile(r"(?s)(?:(?P<scheme>[A-Za-z][\w+.-]*):(?://(?P<host>[^/]*))?)?(?P<path>/.*)")
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def dealt_urls(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
+    """The locations of some files as the column ``url``, dealt evenly to tasks."""
+    listing = pa.table({"url": pa.array(urls, "string"), "n": pa.array(range(len(urls)), "int32")})
+    tasks = max(min(len(urls), 2 * spark.sparkContext.defaultParallelism), 1)
+    return spark.createDataFrame(listing).repartitionById(tasks, "n").select("url")
+
+
+def read_bytes(url: str) -> bytes:
+    """The content of a small file."""
+    store, path = locate(url)
+    with store.open_input_stream(path, compression=None) as file:
+        return file.readall()
+
+
+def locate(url: str) -> tuple[FileSystem, str]:
+    """The file system and path of a location, written unescaped as Spark's connectors list it."""
+    scheme, host, path = _URL.fullmatch(url).groups()
+    if scheme in (None, "file"):
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host or ''}{quote(path)}")

@@ -1,17 +1,20 @@
 """The input tables of the named queries."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent import schemas
 from arpent.scopes import latest_version
+from arpent.storage.warehouse import Warehouse
 
 # A folder that holds each table as ``<name>.parquet``, or a function that gives a table by name.
 Source = str | Callable[[str], DataFrame]
 
 INPUT_TABLES = {
     "source_files": schemas.DOWNLOADS,
+    "national_files": schemas.DOWNLOADS,
     "deed_lines": schemas.DEED_LINES,
     "silver_lines": schemas.SILVER,
     "silver_legacy": schemas.LEGACY_SILVER,
@@ -32,6 +35,22 @@ INPUT_TABLES = {
 }
 
 
+@dataclass(frozen=True)
+class WarehouseSource:
+    """A source that gives its layers from a warehouse."""
+
+    warehouse: Warehouse
+    read: Callable[[str], DataFrame]
+
+    def __call__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+
+def warehouse_of(data: Source) -> Warehouse | None:
+    """The warehouse behind a source, if there is one."""
+    return data.warehouse if isinstance(data, WarehouseSource) else None
+
+
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in a folder, as one file or as a folder of its own."""
     return f"{folder}/{name}.parquet"

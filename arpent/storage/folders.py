@@ -1,9 +1,27 @@
-"""The little that is asked of the file system directly. Nothing here changes or deletes a file."""
+"""The little that is asked of the file system directly, through Spark's own connectors."""
 
 import re
+import uuid
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_WRITERS = 8
+
+
+class OwnFolder:
+    """A folder that this object creates under a new name, and may therefore delete again."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._path = _open(spark, self.path)
+        self._file_system.mkdirs(self._path)
+
+    def delete(self) -> None:
+        """Delete the folder with all that was put into it."""
+        self._file_system.delete(self._path, True)
+
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder if it is absent."""
@@ -11,6 +29,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is a file or folder of this name."""
+    file_system, path = _open(spark, name)
+    return file_system.exists(path)
+
+
 def holds_files(spark: SparkSession, folder: str) -> bool:
     """Whether there is any file in or below a folder."""
     file_system, path = _open(spark, folder)
@@ -23,11 +47,52 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def find_files(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The files whose name matches a glob pattern, at any depth outside hidden folders."""
+    files, level = find_paths(spark, folder, name), "[^._]*"
+    while find_paths(spark, folder, level):
+        files += find_paths(spark, folder, f"{level}/{name}")
+        level += "/[^._]*"
+    return files
+
+
+def rename(spark: SparkSession, name: str, new_name: str) -> None:
+    """Give a file a name that no other has."""
+    file_system, path = _open(spark, name)
+    if exists(spark, new_name) or not file_system.rename(path, _open(spark, new_name)[1]):
+        raise OSError(f"Cannot rename {name} to {new_name}.")
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _open(spark: SparkSession, folder: str) -> tuple:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+def write_texts(spark: SparkSession, files: Iterable[tuple[str, str]]) -> None:
+    """Write small files, given as path and text."""
+
+    def write(file: tuple[str, str]) -> None:
+        file_system, path = _open(spark, file[0])
+        stream = file_system.create(path)
+        try:
+            stream.write(file[1].encode())
+        finally:
+            stream.close()
+
+    with ThreadPoolExecutor(_WRITERS) as writers:
+        list(writers.map(write, files))
+
+
+def read_text(spark: SparkSession, name: str) -> str:
+    """The text of a small file."""
+    file_system, path = _open(spark, name)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def _open(spark: SparkSession, name: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(name)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

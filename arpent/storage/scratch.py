@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arpent.storage.folders import OwnFolder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -44,3 +48,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, for the length of a block, and read by any session."""
+    spark = reader or rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(f"{folder.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    finally:
+        folder.delete()

@@ -1,40 +1,40 @@
 """Partitioned file tables in Spark's catalog, and the ways in which jobs write them.
 
-Partitions get new content through ``INSERT OVERWRITE``. Files are deleted outright only in the
-managed tables of a scratch warehouse, which this very run made. Lists of partitions are handled
-locally: they are metadata, with one entry per folder, as in the catalog itself.
+Storage is the truth, and the catalog is brought in line with it before every write. Partitions get
+new content through ``INSERT OVERWRITE``. Dropping one deletes its files only in the managed tables
+of a scratch warehouse, which this very run made. In an external table it *retires* the folder: a
+marker file takes it out of the table for good, and leaves deleting it to its owner.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from secrets import randbits
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.functions.predicates import Value, matches_any, sql_literal
+from arpent.functions.predicates import Value, sql_literal
 from arpent.operators.columns import with_columns_once
 from arpent.operators.joins import join_null_safe
 from arpent.operators.keysets import KeySet
 from arpent.schemas import BINARY_FILES, Columns, ddl
 from arpent.session import TUNING, defaults
-from arpent.storage.folders import make_folder
-
-Partition = tuple[Value, ...]
+from arpent.storage import folders
+from arpent.storage.scratch import stored_briefly
 
 # The property that marks a table or view as defined by this package.
 OWNER_KEY = "arpent.owned"
 OWNER_PROPERTY = f"('{OWNER_KEY}' = 'true')"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
+RETIRED = "_RETIRED"
 
-class RemovalNeeded(RuntimeError):
-    """A job can only go on once the owner of a lasting warehouse has deleted some ``folders``."""
+_UPGRADED, _STAGED, _SWAPPED = "_UPGRADED", "_STAGED", "_SWAPPED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 500
 
-    def __init__(self, folders: Sequence[str]):
-        self.folders = sorted(folders)
-        listing = "\n".join(self.folders)
-        super().__init__(f"Delete these folders, then run the job again:\n{listing}")
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -51,126 +51,114 @@ class Layout:
 
 
 class Table:
-    """One table of a warehouse: external if it has a ``folder``, else managed by the catalog.
+    """One partitioned table of the database kept in ``root``. Columns are matched by name."""
 
-    Columns are always matched by name.
-    """
-
-    def __init__(self, spark: SparkSession, database: str, layout: Layout, folder: str | None):
+    def __init__(
+        self, spark: SparkSession, database: str, root: str, layout: Layout, external: bool
+    ):
         self.spark = spark
         self.database = database
+        self.root = root
         self.layout = layout
-        self.folder = folder
+        self.external = external
         self.name = f"{database}.{layout.name}"
+        self.folder = f"{root}/{layout.name}"
+        if external and folders.exists(spark, f"{self.folder}_upgraded/{_UPGRADED}"):
+            self.folder += "_upgraded"
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name)
 
-    def create(self) -> None:
-        """Define the table if it is absent, over whatever its folder already holds.
+    def open(self, upgrade: bool = False) -> None:
+        """Define the table over whatever its folder holds, and finish any interrupted swap.
 
-        A session without a metastore forgets its tables, and finds them again in this way.
-        """
-        if self.folder:
-            make_folder(self.spark, self.folder)
-        self.spark.sql(self._definition())
-        if self.folder and self.layout.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def upgrade(self) -> None:
-        """Bring a table that exists in an older layout to this one. Safe to repeat or interrupt.
-
-        Missing columns are added in the catalog alone, and are null in old rows. Other partition
-        columns need a rewrite: a complete copy is made, and only then takes the table's name. The
-        original stays, as ``<name>_before_upgrade``.
+        A session without a metastore forgets its tables, and finds them again in this way. Files
+        in an older layout are upgraded; with ``upgrade``, so is an older table of the catalog.
         """
-        renamed = replace(self.layout, name=f"{self.layout.name}_upgraded")
-        copy = Table(self.spark, self.database, renamed, self.folder)
-        if self.exists():
-            stored = self.spark.catalog.listColumns(self.name)
-            names = {column.name for column in stored}
-            missing = {n: kind for n, kind in self.layout.columns.items() if n not in names}
-            if missing:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(missing)})")
-            if [c.name for c in stored if c.isPartition] == list(self.layout.partition_by):
-                return
-            copy.create()
-            copy.overwrite_partitions(self.read(), clustered=True)
-            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}_before_upgrade")
-        if copy.exists():
-            self.spark.sql(f"ALTER TABLE {copy.name} RENAME TO {self.name}")
+        if upgrade and self.exists():
+            self._upgrade_definition()
+        if not self.exists():
+            if self._holds_older_layout():
+                self._copy_upgraded(self._load(self.folder))
+            self._define()
+        self._finish_swaps()
 
     def read(self) -> DataFrame:
         """The table's rows, in the layout's column order."""
-        if self.folder:
+        if self.external:
             # Its owner or another session may have changed the files since Spark listed them.
             self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(*self.layout.columns)
-
-    def has_partitions(self) -> bool:
-        """Whether the catalog lists any partition of this partitioned table."""
-        return not self.spark.sql(f"SHOW PARTITIONS {self.name}").isEmpty()
+        return self._with_blanks(self.spark.table(self.name).select(*self.layout.columns))
 
     def partitions(self) -> DataFrame:
         """The table's partitions, each with its relative ``folder``. No data file is opened."""
-        texts = F.str_to_map("folder", F.lit("/"), F.lit("="))
-        values = {
-            name: F.url_decode(
-                F.replace(F.nullif(texts[name], F.lit(_NULL_PARTITION)), F.lit("+"), F.lit("%2B"))
-            ).cast(kind)
-            for name, kind in self._partition_columns().items()
-        }
-        folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").toDF("folder")
-        return with_columns_once(folders, values)
+        return self._described(self._listed())
+
+    def retired_folders(self) -> list[str]:
+        """The folders that no longer belong to the table, and that their owner may delete."""
+        return [f"{self.folder}/{folder}" for folder in sorted(self._retired())]
 
-    def files(self, partitions: KeySet) -> DataFrame:
+    def files(self, partitions: KeySet, **options: str) -> DataFrame:
         """The data files of some partitions: ``path``, ``length``, ``content`` and partition."""
-        folders = self._folders(partitions.keep(self.partitions()))
+        paths = [f"{self.folder}/{folder}" for folder in self._folders(partitions)]
+        paths = [folders.escape_glob(path) for path in paths if folders.exists(self.spark, path)]
         schema = ddl(BINARY_FILES | self._partition_columns())
-        if not folders:
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        base = location(self.spark, self.name)
-        return self.spark.read.load(folders, "binaryFile", schema, basePath=base)
+        return self.spark.read.load(paths, "binaryFile", schema, basePath=self.folder, **options)
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add rows without rewriting any.
+        """Add rows without rewriting any. A retired partition starts anew with them.
 
         Rows are first brought together by partition, with large partitions split over several
         tasks, so files are neither tiny nor huge. Pass ``clustered`` to skip that shuffle when
         each task's rows already belong to few partitions.
         """
-        self._insert(rows, clustered, overwrite=False)
+        self.recover()
+        if not (retired := self._retired()):
+            self._insert(rows, clustered, overwrite=False)
+            return
+        revived = self._partitions_of(self._described(retired))
+        with stored_briefly(rows) as stored:
+            self._insert(revived.keep(stored), clustered, overwrite=True)
+            self._insert(revived.discard(stored), clustered, overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Replace the partitions that ``rows`` has data for, or all of an unpartitioned table."""
-        # An overwrite moves every folder a second time, which a first write can do without.
-        is_new = bool(self.layout.partition_by) and not self.has_partitions()
-        self._insert(rows, clustered, overwrite=not is_new)
-
-    def replace_partitions(self, listed: KeySet, rows: DataFrame, clustered: bool = False) -> None:
-        """Make ``rows`` the content of the listed partitions, emptying those that get none."""
-        if not self.has_partitions():
-            self.append(rows, clustered)
-            return
-        stale = self._partitions_of(listed.keep(self.partitions()))
-        self._replace(rows, stale - self._partitions_of(rows) if stale else set(), clustered)
+        """Replace the partitions that ``rows`` has data for."""
+        self.recover()
+        self._insert(rows, clustered, overwrite=True)
+
+    def replace_partitions(
+        self, listed: KeySet, rows: DataFrame, clustered: bool = False, stored: bool = False
+    ) -> None:
+        """Make ``rows`` the content of the listed partitions, emptying those that get none.
+
+        The rows are computed once. Pass ``stored`` if they are cheap to read twice.
+        """
+        self.recover()
+        if not self._folders(listed):
+            self._insert(rows, clustered, overwrite=True)
+        elif stored:
+            emptied = self._folders(listed, without=self._partitions_of(rows))
+            self._insert(rows, clustered, overwrite=True)
+            self._drop(emptied)
+        else:
+            with stored_briefly(rows) as computed:
+                self.replace_partitions(listed, computed, clustered, stored=True)
 
     def replace_rows(self, keys: KeySet, rows: DataFrame) -> None:
         """Delete the rows that match ``keys``, then insert ``rows``.
 
-        Both happen in one rewrite of the partitions concerned. If there is nothing to delete, no
-        file is rewritten.
+        Only the partitions that have something to delete are rewritten.
         """
+        self.recover()
         stored = self.read()
-        stale = self._partitions_of(keys.keep(stored)) if self.has_partitions() else set()
-        if not stale:
+        if not self._listed() or (stale := self._partitions_of(keys.keep(stored))).is_empty():
             self.append(rows)
-            return
-        written = self._partitions_of(rows)
-        staying = keys.discard(self._within(stored, stale | written))
-        emptied = stale - written - self._partitions_of(self._within(staying, stale - written))
-        self._replace(staying.unionByName(rows.select(*stored.columns)), emptied)
+        else:
+            staying = keys.discard(stale.keep(stored))
+            self.rewrite(stale, staying.unionByName(rows.select(*stored.columns)))
 
     def delete_rows(self, keys: KeySet) -> None:
         """Delete the rows that match ``keys``."""
@@ -178,44 +166,92 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same ``keys``, which fix the partition."""
-        touched = self._within(self.read(), self._partitions_of(rows))
-        unchanged = join_null_safe(touched, rows.select(*keys), keys, "left_anti")
-        self.overwrite_partitions(unchanged.unionByName(rows))
+        self.recover()
+        touched = self._partitions_of(rows)
+        unchanged = join_null_safe(touched.keep(self.read()), rows.select(*keys), keys, "left_anti")
+        self.rewrite(touched, unchanged.unionByName(rows))
+
+    def rewrite(self, listed: KeySet, rows: DataFrame, arrange: Arrangement | None = None) -> None:
+        """Replace the listed partitions by rows that may come from them, and add any other rows.
+
+        The rows are staged first. If the job stops while Spark swaps a partition, whoever opens
+        the table next finishes from there. ``arrange`` deals the rows to the writing tasks.
+        """
+        staging = folders.OwnFolder(self.spark, self._staging_root)
+        listed.mark(rows, "_swap").write.parquet(f"{staging.path}/rows")
+        staged = self._staged_rows(staging.path)
+        emptied = self._folders(listed, without=self._partitions_of(staged))
+        folders.write_texts(self.spark, [(f"{staging.path}/emptied", "\n".join(emptied))])
+        folders.write_texts(self.spark, [(f"{staging.path}/{_STAGED}", "")])
+        self._swap(staging.path, arrange)
+        if not (others := staged.where(~F.col("_swap"))).isEmpty():
+            self.append(others)
+        staging.delete()
 
     def drop_partitions(self, listed: DataFrame) -> None:
         """Drop whole partitions, without rewriting any data."""
-        partitions = self._partitions_of(listed)
-        self._check_droppable(partitions)
-        self._drop(partitions)
+        self.recover()
+        self._drop(self._folders(self._partitions_of(listed)))
 
-    def _definition(self) -> str:
+    def recover(self) -> None:
+        """Make up for a job that stopped, or for a session whose writes the catalog has missed."""
+        if self.external:
+            self._list_stored_partitions()
+        self._finish_swaps()
+
+    def _define(self) -> None:
         layout = self.layout
         columns = dict(layout.columns)
         for name, default in layout.defaults.items():
             columns[name] += f" DEFAULT {sql_literal(default)}"
         options = {**layout.options, "partitionOverwriteMode": "dynamic"}
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING {layout.file_format}",
-            f"OPTIONS ({_assignments(options)}) TBLPROPERTIES {OWNER_PROPERTY}",
-        ]
-        if layout.partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(layout.partition_by)})")
-        if self.folder:
-            clauses.append(f"LOCATION {sql_literal(self.folder)}")
-        return " ".join(clauses)
-
-    def _partition_columns(self) -> dict[str, str]:
-        return {name: self.layout.columns[name] for name in self.layout.partition_by}
-
-    def _partitions_of(self, rows: DataFrame) -> set[Partition]:
-        return set(map(tuple, rows.select(*self.layout.partition_by).distinct().collect()))
-
-    def _within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
-        return rows.where(matches_any(self.layout.partition_by, partitions))
+        definition = (
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(columns)}) USING {layout.file_format} "
+            f"OPTIONS ({_assignments(options)}) TBLPROPERTIES {OWNER_PROPERTY} "
+            f"PARTITIONED BY ({', '.join(layout.partition_by)})"
+        )
+        if not self.external:
+            self.spark.sql(definition)
+            return
+        folders.make_folder(self.spark, self.folder)
+        self.spark.sql(f"{definition} LOCATION {sql_literal(self.folder)}")
+        self._list_stored_partitions()
+
+    def _upgrade_definition(self) -> None:
+        """Add missing columns in the catalog alone. Other partition columns need a copy."""
+        stored = self.spark.catalog.listColumns(self.name)
+        names = {column.name for column in stored}
+        if missing := {n: kind for n, kind in self.layout.columns.items() if n not in names}:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({ddl(missing)})")
+        if [c.name for c in stored if c.isPartition] != list(self.layout.partition_by):
+            self._copy_upgraded(self.read())
+
+    def _holds_older_layout(self) -> bool:
+        """Whether data files lie above the depth of this layout's partitions."""
+        depths = range(len(self.layout.partition_by)) if self.external else ()
+        patterns = ("*=*/" * depth + f"[^._]*.{self.layout.file_format}*" for depth in depths)
+        return any(folders.find_paths(self.spark, self.folder, pattern) for pattern in patterns)
+
+    def _copy_upgraded(self, rows: DataFrame) -> None:
+        """Copy rows to a folder of their own, which becomes the table's only once it is complete.
+
+        The original files stay, and the catalog's entry for them becomes ``<name>_before_upgrade``.
+        """
+        renamed = replace(self.layout, name=f"{self.layout.name}_upgraded")
+        copy = Table(self.spark, self.database, self.root, renamed, self.external)
+        copy.open()
+        if self.folder != copy.folder:
+            copy.overwrite_partitions(rows, clustered=True)
+        if self.external:
+            folders.write_texts(self.spark, [(f"{copy.folder}/{_UPGRADED}", "")])
+            self.folder = copy.folder
+        if self.exists():
+            self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {self.name}_before_upgrade")
+        self.spark.sql(f"ALTER TABLE {copy.name} RENAME TO {self.name}")
 
-    def _folders(self, partitions: DataFrame) -> list[str]:
-        base = location(self.spark, self.name)
-        return [f"{base}/{row.folder}" for row in partitions.collect()]
+    def _load(self, folder: str) -> DataFrame:
+        layout = self.layout
+        return self.spark.read.load(folder, layout.file_format, ddl(layout.columns), **layout.options)
 
     def _insert(self, rows: DataFrame, clustered: bool, overwrite: bool) -> None:
         layout = self.layout
@@ -224,37 +260,94 @@ class Table:
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        with defaults(rows.sparkSession, TUNING):
+        # Under the usual attempt 0, an append would also commit what a dead one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": str(randbits(30))}
+        with defaults(rows.sparkSession, TUNING | attempt):
             rows.write.insertInto(self.name, overwrite=overwrite)
         # The batches of a stream are written by a session of their own.
         self.spark.catalog.refreshTable(self.name)
 
-    def _replace(self, rows: DataFrame, emptied: set[Partition], clustered: bool = False) -> None:
-        self._check_droppable(emptied)
-        self._insert(rows, clustered, overwrite=True)
-        self._drop(emptied)
+    @property
+    def _staging_root(self) -> str:
+        return f"{self.root}/_staging/{self.layout.name}"
+
+    def _staged_rows(self, staging: str) -> DataFrame:
+        schema = ddl({**self.layout.columns, "_swap": "boolean"})
+        return self.spark.read.schema(schema).parquet(f"{staging}/rows")
+
+    def _swap(self, staging: str, arrange: Arrangement | None = None) -> None:
+        rows = self._staged_rows(staging).where("_swap")
+        self._insert(arrange(rows) if arrange else rows, arrange is not None, overwrite=True)
+        emptied = folders.read_text(self.spark, f"{staging}/emptied")
+        self._drop(emptied.split("\n") if emptied else [])
+        folders.write_texts(self.spark, [(f"{staging}/{_SWAPPED}", "")])
+
+    def _finish_swaps(self) -> None:
+        for marker in folders.find_paths(self.spark, self._staging_root, f"*/{_STAGED}"):
+            staging = marker.rpartition("/")[0]
+            if not folders.exists(self.spark, f"{staging}/{_SWAPPED}"):
+                self._swap(staging)
+
+    def _drop(self, dropped: Collection[str]) -> None:
+        if self.external:
+            folders.write_texts(self.spark, ((f"{self.folder}/{f}/{RETIRED}", "") for f in dropped))
+        self._alter("DROP IF EXISTS", dropped, ", ")
+
+    def _list_stored_partitions(self) -> None:
+        retired, listed = self._retired(), self._listed()
+        self._alter("ADD IF NOT EXISTS", self._find("") - retired - listed, " ")
+        self._alter("DROP IF EXISTS", listed & retired, ", ")
+
+    def _alter(self, action: str, partitions: Collection[str], separator: str) -> None:
+        clauses = [f"PARTITION ({_assignments(_values(folder))})" for folder in sorted(partitions)]
+        for start in range(0, len(clauses), _PARTITIONS_PER_STATEMENT):
+            some = separator.join(clauses[start : start + _PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {some}")
+
+    def _listed(self) -> set[str]:
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def _retired(self) -> set[str]:
+        return self._find(f"/{RETIRED}") if self.external else set()
+
+    def _find(self, marker: str) -> set[str]:
+        """The partition folders in storage, or those of them that hold a marker."""
+        levels = [f"{name}=*" for name in self.layout.partition_by]
+        paths = folders.find_paths(self.spark, self.folder, "/".join(levels) + marker)
+        return {"/".join(path.removesuffix(marker).split("/")[-len(levels) :]) for path in paths}
+
+    def _folders(self, partitions: KeySet, without: KeySet | None = None) -> list[str]:
+        if not (listed := self._listed()):
+            return []
+        found = partitions.keep(self._described(listed))
+        return [row.folder for row in (without.discard(found) if without else found).collect()]
+
+    def _described(self, names: Collection[str]) -> DataFrame:
+        texts = F.str_to_map("folder", F.lit("/"), F.lit("="))
+        values = {
+            name: F.url_decode(
+                F.replace(F.nullif(texts[name], F.lit(_NULL_PARTITION)), F.lit("+"), F.lit("%2B"))
+            ).cast(kind)
+            for name, kind in self._partition_columns().items()
+        }
+        listing = self.spark.createDataFrame(pa.table({"folder": pa.array(names, pa.string())}))
+        return self._with_blanks(with_columns_once(listing, values))
 
-    def _check_droppable(self, partitions: Collection[Partition]) -> None:
-        """Files of an external table would stay, and come back with the next write or session."""
-        if not (self.folder and partitions):
-            return
-        if filled := self._partitions_of(self._within(self.read(), partitions)):
-            raise RemovalNeeded(self._folders(self._within(self.partitions(), filled)))
+    def _with_blanks(self, rows: DataFrame) -> DataFrame:
+        """Folder names cannot tell empty text from null. A column's default settles which it is."""
+        blanks = {n: value for n, value in self.layout.defaults.items() if n in self.layout.partition_by}
+        return rows.fillna(blanks) if blanks else rows
 
-    def _drop(self, partitions: Collection[Partition]) -> None:
-        if not partitions:
-            return
-        clauses = ", ".join(
-            f"PARTITION ({_assignments(dict(zip(self.layout.partition_by, values)))})"
-            for values in partitions
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses}")
+    def _partition_columns(self) -> dict[str, str]:
+        return {name: self.layout.columns[name] for name in self.layout.partition_by}
+
+    def _partitions_of(self, rows: DataFrame) -> KeySet:
+        return KeySet(rows.select(*self.layout.partition_by).distinct())
 
 
-def location(spark: SparkSession, name: str) -> str | None:
-    """The folder of a table, or ``None`` for a view."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return {row.col_name: row.data_type for row in described}.get("Location")
+def _values(folder: str) -> dict[str, str | None]:
+    levels = (level.split("=", 1) for level in folder.split("/"))
+    return {name: None if text == _NULL_PARTITION else unquote(text) for name, text in levels}
 
 
 def _assignments(values: Mapping[str, Value]) -> str:

@@ -1,23 +1,24 @@
 """A warehouse: one catalog database that holds the tables and views of all layers."""
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.predicates import sql_literal
-from arpent.storage.scratch import shared_folder
-from arpent.storage.table import Layout, Table
+from arpent.storage.scratch import shared_folder, unused_name
+from arpent.storage.table import OWNER_KEY, Layout, Table
 
 
 class Warehouse:
     """The lasting database ``name``, kept in ``<root>/<name>.db``; ``root`` is absolute or a URI.
 
-    Its tables are external. Jobs add to them and overwrite their partitions, but never delete a
-    folder: that is left to the warehouse's owner. Nothing is created until a table is asked for.
-    One job at a time may write to a warehouse.
+    Its tables are external. Jobs add to them, and overwrite or retire their partitions; deleting
+    retired folders is left to the warehouse's owner. Nothing is created until a table is asked
+    for. One job at a time may write to a warehouse.
     """
 
+    external = True
+
     def __init__(self, spark: SparkSession, root: str, name: str = "arpent"):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"A warehouse name has lower-case letters, digits and _: {name!r}")
@@ -32,14 +33,12 @@ class Warehouse:
         return self.spark.catalog.databaseExists(self.name)
 
     def table(self, layout: Layout, upgrade: bool = False) -> Table:
-        """The table of this layout, created if it is absent; see also :meth:`Table.upgrade`."""
-        table = Table(self.spark, self.name, layout, self._table_folder(layout))
-        if upgrade:
-            table.upgrade()
-        if not table.exists():
+        """The table of this layout, created if it is absent; see :meth:`Table.open`."""
+        if not self.exists():
             folder = sql_literal(self.folder)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {folder}")
-            table.create()
+        table = Table(self.spark, self.name, self.folder, layout, self.external)
+        table.open(upgrade)
         return table
 
     def import_rows(self, layout: Layout, rows: DataFrame) -> Table:
@@ -48,8 +47,23 @@ class Warehouse:
         table.append(rows)
         return table
 
-    def _table_folder(self, layout: Layout) -> str | None:
-        return f"{self.folder}/{layout.name}"
+    def object_names(self) -> list[str]:
+        """The tables and views that the catalog has in this database, whoever defined them."""
+        listed = self.spark.sql(f"SHOW TABLES IN {self.name}").collect() if self.exists() else []
+        return [row.tableName for row in listed if not row.isTemporary]
+
+    def close(self) -> None:
+        """Drop this package's views, then its tables. External tables keep files and rows."""
+        sql = self.spark.sql
+        owned = [
+            name
+            for name in self.object_names()
+            if OWNER_KEY in dict(sql(f"SHOW TBLPROPERTIES {self.name}.{name}").collect())
+        ]
+        views = {row.viewName for row in sql(f"SHOW VIEWS IN {self.name}").collect()} if owned else ()
+        # A view is named after the one that it reads, so this order drops it first.
+        for name in sorted(owned, key=lambda name: (name in views, name), reverse=True):
+            sql(f"DROP {'VIEW' if name in views else 'TABLE'} IF EXISTS {self.name}.{name}")
 
 
 class ScratchWarehouse(Warehouse):
@@ -58,8 +72,7 @@ class ScratchWarehouse(Warehouse):
     All that it holds was made by this run, so its tables are managed: dropping deletes their files.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, shared_folder(spark), f"arpent_{uuid.uuid4().hex}")
+    external = False
 
-    def _table_folder(self, layout: Layout) -> None:
-        return None
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark), unused_name())

@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from arpent import schemas
-from arpent.bronze.ingest import in_departments
-from arpent.bronze.tables import to_folders
+from arpent.bronze.ingest import with_department
+from arpent.bronze.tables import RECORDS, to_folders
 from arpent.functions.prices import is_plausible, outlier_direction, price_per_m2
 from arpent.gold.figures import COMMUNE_YEAR
 from arpent.gold.sales import SALE, plausible_lines
 from arpent.insights.prices import yearly_series
 from arpent.operators.joins import broadcast_if_small
+from arpent.operators.keysets import KeySet
 from arpent.silver.tables import SILVER
-from arpent.sources.downloads import read_records
+from arpent.sources.downloads import USABLE, scan_files
 from arpent.storage.table import Layout
 
 NUMBERED_SILVER = replace(SILVER, columns={"line_id": "bigint", **SILVER.columns})
 
-REJECTED_FILES = Layout(
-    "rejected_files",
-    {"file_id": "bigint", "ingest_id": "string", "file_year": "int", "status": "string"},
+# Bronze lies under ``status=ok``. Each other status holds one row for each file rejected for it.
+ARRIVED_RECORDS = replace(
+    RECORDS,
+    columns={**RECORDS.columns, "status": "string"},
+    partition_by=("status", *RECORDS.partition_by),
 )
 
 NEW_SALES = Layout(
@@ -85,8 +88,9 @@ class AppendTable:
 
 
 def bronze_records(files: DataFrame, departments: DataFrame) -> DataFrame:
-    """The records of arriving files that belong to a listed department, as bronze stores them."""
-    return to_folders(in_departments(read_records(files), departments))
+    """The records of arriving files that belong to a listed department, and the rejections."""
+    scanned = KeySet(departments.select("dep")).mark(with_department(scan_files(files)), "listed")
+    return to_folders(scanned.where(F.col("listed") | (F.col("status") != USABLE)))
 
 
 def first_reports(silver: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.bronze.tables import RECORDS, from_folders
+from arpent.bronze.tables import from_folders
 from arpent.schemas import DEED_LINES, SILVER
 from arpent.silver.lines import typed_lines
-from arpent.sources.downloads import unusable_files
+from arpent.sources.downloads import USABLE
 from arpent.sources.tables import Source, read_latest, read_table
 from arpent.storage.scratch import new_folder
 from arpent.storage.table import Layout
@@ -28,18 +28,18 @@ _LINE_COLUMNS = [
 def stream_source_to_bronze(spark: SparkSession, data: Source) -> DataFrame:
     """Split each arriving file into bronze folders exactly once, and count what they hold."""
     departments = read_table(spark, data, "departments")
-    bronze, rejected = _new_table(spark, RECORDS), _new_table(spark, appends.REJECTED_FILES)
+    bronze = _new_table(spark, appends.ARRIVED_RECORDS)
     replay(
         spark,
         data,
         "source_files",
         lambda files: bronze.writer(appends.bronze_records(files, departments)),
-        lambda files: rejected.writer(unusable_files(files)),
     )
-    if count := rejected.read(spark).count():
-        log.warning("Rejected %d unusable files; they are listed in %s.", count, rejected.folder)
+    stored, usable = from_folders(bronze.read(spark)), F.col("status") == USABLE
+    if count := stored.where(~usable).count():
+        log.warning("Rejected %d unusable files; they are listed in %s.", count, bronze.folder)
     return (
-        from_folders(bronze.read(spark))
+        stored.where(usable)
         .groupBy("ingest_id", "file_year", "dep")
         .agg(F.count_distinct("file_id").alias("file_count"), F.count("*").alias("kept_rows"))
     )

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from arpent import settings
 from arpent.session import TUNING, defaults
 from arpent.sources.tables import Source, read_table, table_path
 from arpent.storage.scratch import new_folder
@@ -22,10 +23,12 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
     """Start a job, or resume it from the progress saved in ``checkpoint``.
 
     State never expires here, so it is kept in RocksDB, off the heap, unless the session says
-    otherwise.
+    otherwise. It has ``spark.sql.shuffle.partitions`` partitions for good, so set that for the
+    state to come. Unset, it has one for each core.
     """
     # A stream keeps the settings that it is started with.
-    with defaults(spark, TUNING | {_STATE_STORE: _ROCKSDB}):
+    cores = str(spark.sparkContext.defaultParallelism)
+    with defaults(spark, TUNING | {_STATE_STORE: _ROCKSDB, "spark.sql.shuffle.partitions": cores}):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -41,6 +44,7 @@ def replay(
     """Stream a whole input table through jobs, which stop after its first file and then resume.
 
     A folder of many files is read where it lies. Any other table is first cut into such files.
+    A batch takes files of up to ``spark.arpent.streamBatchBytes`` in all, and at least one.
     """
     work, cores = new_folder(spark, "replay"), spark.sparkContext.defaultParallelism
     rows = read_table(spark, data, name).select(*columns)
@@ -52,14 +56,10 @@ def replay(
         rows.write.option("maxRecordsPerFile", piece_rows).parquet(folder)
         rows = spark.read.schema(rows.schema).parquet(folder)
 
-    files = rows.inputFiles()
-    first_file = unquote(min(files).rpartition("/")[2])
-    # Spark never merges the partitions of a state, so a small table should not get its usual 200.
-    partitions = max(cores, min(len(files), 200))
-    with defaults(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
-            # By default, Spark skips files that are a week older than the newest one it has seen.
-            options = {"pathGlobFilter": arrived, "maxFileAge": "36500d"}
-            stream = spark.readStream.load(folder, "parquet", rows.schema, **options)
-            for number, job in enumerate(jobs):
-                run_available(stream, job, f"{work}/progress-{number}")
+    first_file = unquote(min(rows.inputFiles()).rpartition("/")[2])
+    # By default, Spark skips files that are a week older than the newest one it has seen.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": settings.stream_batch_bytes(spark)}
+    for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
+        stream = spark.readStream.load(folder, "parquet", rows.schema, pathGlobFilter=arrived, **options)
+        for number, job in enumerate(jobs):
+            run_available(stream, job, f"{work}/progress-{number}")

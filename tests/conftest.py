@@ -73,6 +73,12 @@ def lasting(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path), f"lasting_{uuid.uuid4().hex}")
 
 
+@pytest.fixture(params=["warehouse", "lasting"])
+def either_warehouse(request) -> Warehouse:
+    """Run a test once on a scratch warehouse and once on a lasting one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Lower every size limit, so that small data takes the plans meant for large and hot data."""

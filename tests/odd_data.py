@@ -11,7 +11,7 @@ from itertools import product
 
 import pyarrow.parquet as pq
 
-from arpent.bronze.audits import MANIFEST_KEYS
+from arpent.bronze.manifests import MANIFEST_KEYS
 from arpent.sources.tables import INPUT_TABLES
 from tests.support import arrow_table, csv_file
 
@@ -35,6 +35,7 @@ def write_odd_tables(folder):
     unversioned = [month | {"dep": "", "ingest_id": ""} for month in months[:20]]
     tables = {
         "source_files": _source_files(lines),
+        "national_files": _national_files(lines),
         "deed_lines": lines,
         "silver_lines": silver + silver[:100],
         "silver_legacy": silver[:50],
@@ -165,6 +166,24 @@ def _source_files(lines):
     return [(number, *file) for number, file in enumerate(files)]
 
 
+def _national_files(lines):
+    own_columns = (
+        '\ufeffNo. voie,"Classe énergie, A à G",Code departement,observations,status,observations\r\n'
+        '007,null, 75 ,first,,"a ""b"",\r\nc\\"\r\n\r\n1\r\n NA ,,01\r\n2,B,75,,,"\r",surplus\r\n'
+        '3,C,2a\r\n4,D,75,,,"never closed'
+    )
+    contents = [
+        csv_file(*lines[:200]),
+        gzip.compress(own_columns.encode()),
+        gzip.compress(b"code_departement,code_postal\n"),
+        gzip.compress(",".join(f"name {n}" for n in range(45)).encode()),
+        b"",
+        csv_file(*lines)[:-20],
+    ]
+    fetches = zip(product(INGESTS, YEARS), contents)
+    return [(2000 + n, *fetch, "all", content) for n, (fetch, content) in enumerate(fetches)]
+
+
 def _run_requests():
     departments = [None, "", "all", " 01\t2A  01 "]
     years = [None, "", " , ", "2020-2021", " 2021 - 2021", "2022-2020", "2020-", "2020,,2020,", "x"]

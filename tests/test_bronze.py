@@ -8,9 +8,17 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from arpent.bronze import expected_sql, queries
-from arpent.bronze.audits import estimated_volumes, fingerprints, verify_folders
+from arpent.bronze.audits import (
+    audit_text_manifests,
+    estimated_volumes,
+    fingerprints,
+    verify_folders,
+)
 from arpent.bronze.ingest import extract, ingest, rejected_files, stored_lines
-from arpent.bronze.tables import RECORDS, read_folders
+from arpent.bronze.manifests import read_text_manifests
+from arpent.bronze.tables import RECORDS, source_field
+from arpent.bronze.trees import read_folders
+from arpent.plans.inputs import warehouse_inputs
 from arpent.schemas import RAW_FIELDS
 from arpent.scopes import Selection
 from arpent.sources.tables import read_table
@@ -84,6 +92,39 @@ def test_a_folder_is_plain_gzip_csv_that_its_manifest_describes(spark, warehouse
     assert rows_of(stored_lines(warehouse), "other_fields") == [('[{"lot":"7"}]',)]
 
 
+def test_each_folder_has_a_text_manifest_that_passes_the_audit(spark, either_warehouse):
+    files = downloads(spark, csv_file({}, {"code_departement": "01"}), csv_file({}), "a,b c\n1,2")
+    ingest(either_warehouse, files, departments(spark, "01", "40"))
+    audit = audit_text_manifests(read_text_manifests(spark, either_warehouse.table(RECORDS).folder))
+    assert rows_of(audit, "dep", "total_rows_scanned", "kept_rows", "status", "source_changed") == [
+        ("01", 3, 1, "ok", False),
+        ("40", 3, 2, "ok", False),
+    ]
+    assert stored_lines(either_warehouse).count() == 3
+    assert rows_of(rejected_files(either_warehouse), "header_names") == [("a|b c",)]
+
+
+def test_further_source_columns_read_back_by_name(spark, warehouse):
+    files = downloads(spark, "code_departement,No. voie,n\n40,007,1\n40,,2", "n,code_departement\n3,40")
+    ingest(warehouse, files.union(downloads(spark, csv_file({}), first_id=3)), departments(spark, "40"))
+    found = stored_lines(warehouse).select(source_field("No. voie", "n"))
+    assert rows_of(found) == [(None,), (None,), ("007",), ("3",)]
+
+
+def test_an_ingest_reads_each_download_once_also_on_a_rerun(spark, warehouse):
+    content, reads = csv_file({}), spark.sparkContext.accumulator(0)
+
+    @F.pandas_udf("binary")
+    def fetch(ids):
+        reads.add(len(ids))
+        return ids.map(lambda _: content)
+
+    files = downloads(spark, b"", b"").withColumn("content", fetch("file_id"))
+    for run in (1, 2):
+        ingest(warehouse, files, departments(spark, "40")).collect()
+        assert reads.value == 2 * run
+
+
 def test_a_rerun_replaces_its_own_output_and_no_other(spark, warehouse):
     listed, both = departments(spark, "33", "40"), csv_file({}, {"code_departement": "33"})
     first = downloads(spark, both).union(downloads(spark, both, b"", ingest_id=SECOND, first_id=2))
@@ -113,6 +154,19 @@ def test_verification_finds_missing_altered_and_unlisted_folders(spark, warehous
     ]
 
 
+def test_damaged_files_of_an_existing_warehouse_are_reported_as_altered(spark, lasting):
+    codes = ["01", "33", "40"]
+    files = downloads(spark, csv_file(*({"code_departement": code} for code in codes)))
+    ingest(lasting, files, departments(spark, *codes))
+    lasting.close()
+    # The damage is made up for the test.
+    cut_off, changed, _ = bronze_files(lasting)
+    cut_off.write_bytes(cut_off.read_bytes()[:-9])
+    changed.write_bytes(bytes(byte ^ (n == 40) for n, byte in enumerate(changed.read_bytes())))
+    found = queries.bronze_integrity(spark, warehouse_inputs(lasting))
+    assert rows_of(found, "dep", "status") == [("01", "altered"), ("33", "altered"), ("40", "ok")]
+
+
 def test_a_fresh_ingest_passes_verification(spark, odd_dir):
     kept = Counter((r["ingest_id"], r["file_year"], r["dep"]) for r in kept_records(odd_dir))
     expected = in_order((*folder, count, count, "ok") for folder, count in kept.items())

@@ -4,7 +4,7 @@ import pytest
 
 from arpent.cli import main
 from arpent.registry import QUERIES
-from tests.support import FIRST, SECOND, csv_file, rows_of, served_months
+from tests.support import FIRST, SECOND, csv_file, data_files, rows_of, served_months
 
 
 @pytest.fixture
@@ -29,15 +29,35 @@ def arpent(spark, lasting, tmp_path, capsys):
     spark.catalog.setCurrentDatabase("default")
 
 
-def test_one_command_takes_downloads_to_the_views_and_queries(arpent, fetched):
+def test_one_command_takes_downloads_to_the_views_and_queries(arpent, fetched, lasting):
     assert arpent("apply", *fetched, "--years", "2020-2025") == [
         ["2A", "2024", "1"],
         ["40", "2024", "1"],
     ]
-    arpent("reset")
+    lasting.close()
     assert arpent("sql", "SELECT sum(nb_ventes_year) FROM view_year_current") == [["2"]]
     for name in ("deed_prices", "clean_sales", "sales_volume", "stream_clean_sales"):
         assert len(arpent("query", name)) == 2
+    arpent("purge", "--retire-departments", "40")
+    assert arpent("validate") == [["2A", "2024", "1"]]
+    assert [(row[2], row[-1]) for row in arpent("verify")] == [("2A", "ok")]
+    lasting.close()
+    arpent("reset")
+    assert arpent("validate") == arpent("verify") == arpent("query", "clean_sales") == []
+
+
+def test_a_cut_off_bronze_file_stops_the_silver_job_before_it_writes(arpent, fetched, tmp_path, capsys):
+    tree = "--bronze", str(tmp_path / "raw")
+    arpent("ingest", *fetched, *tree, "--departments", "40")
+    arpent("silver", *tree)
+    [file] = data_files(tree[1])
+    # The damage is made up for the test.
+    file.with_name("second.csv.gz").write_bytes(file.read_bytes()[:-9])
+    file.write_bytes(csv_file({}, {}))
+    with pytest.raises(AssertionError):
+        arpent("silver", *tree)
+    assert "second.csv.gz: unreadable" in capsys.readouterr().err
+    assert arpent("sql", "SELECT count(*) FROM silver_table") == [["1"]]
 
 
 def test_folders_written_by_other_tools_can_be_taken_over(spark, arpent, tmp_path):
@@ -68,7 +88,10 @@ def test_stages_run_one_by_one_and_a_load_can_be_taken_back(arpent, fetched):
     assert [row[-1] for row in arpent("verify")] == ["ok", "ok"]
     assert arpent("validate") == [["40", "2024", "2"]]
     assert arpent("undo", "--ingest-id", SECOND) == [[SECOND, "40", "2024", "1", FIRST, "1"]]
-    assert len(arpent("expire", "--keep", "2")) == 2
+    assert [row[-1] for row in arpent("expire", "--keep", "2")] == ["1", "1"]
+    assert [row[-1] for row in sorted(arpent("expire", "--keep", "1"))] == ["0", "1"]
+    arpent("undo", "--ingest-id", FIRST)
+    assert arpent("validate") == []
 
 
 def test_a_plan_lists_scopes_and_a_bad_range_is_explained(spark, fetched, capsys):

@@ -1,8 +1,10 @@
 """Reading gzip CSV files, against Python's csv module. The damaged files are made up."""
 
 import gzip
+import io
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.errors import PySparkException
@@ -14,8 +16,10 @@ from arpent.sources.downloads import (
     header_drift,
     read_downloads,
     read_records,
+    scan_files,
     unusable_files,
 )
+from arpent.sources.inflate import BLOCK_CHARS, read_file
 from tests.support import (
     connect,
     csv_file,
@@ -94,7 +98,8 @@ def test_nothing_is_read_of_a_file_that_is_damaged_at_its_end(spark):
     wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
     files = downloads(spark, whole[:-1], wrong_checksum, b"plain text", b"", "", "dep\n40\n")
     assert read_records(files, block_chars=100).isEmpty()
-    assert [status for _, status in rows_of(unusable_files(files), "file_id", "status")] == [
+    unusable = unusable_files(scan_files(files))
+    assert [status for _, status in rows_of(unusable, "file_id", "status")] == [
         *["unreadable"] * 3,
         *["empty"] * 2,
         "no_department_column",
@@ -124,3 +129,27 @@ def test_a_download_takes_the_last_year_in_its_path(spark, tmp_path):
     (tmp_path / "undated.csv.gz").write_bytes(csv_file())
     with pytest.raises(PySparkException, match="No year in the path"):
         read_downloads(spark, str(tmp_path), "x").collect()
+
+
+def test_a_download_of_zero_bytes_is_listed_whatever_its_folder_is_called(spark, tmp_path):
+    folder = tmp_path / "50% [new] {a}"
+    folder.mkdir()
+    (folder / "2023.csv.gz").touch()
+    (folder / "2024.csv.gz").write_bytes(csv_file({}))
+    checks = check_files(read_downloads(spark, str(folder), "x"))
+    assert rows_of(checks, "file_year", "status") == [(2023, "empty"), (2024, "ok")]
+
+
+def test_a_file_is_opened_twice_and_never_held_whole():
+    draw = random.Random(0)
+    content = csv_file(*({"id_mutation": draw.randbytes(500).hex()} for _ in range(6000)))
+    openings, reads = [], []
+
+    class Watched(io.BytesIO):
+        def read(self, count=-1):
+            reads.append(len(data := super().read(count)))
+            return data
+
+    blocks = list(read_file(lambda: openings.append(1) or Watched(content), BLOCK_CHARS))
+    assert len(openings) == 2 and max(reads) <= BLOCK_CHARS < len(content)
+    assert len(blocks) > 5 and blocks[0]["raw_sha256"] == sha256(content).hexdigest()

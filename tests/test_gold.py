@@ -11,7 +11,7 @@ from arpent.gold.expected_sql import CURRENT_SALES
 from arpent.gold.figures import DEPARTMENT_YEAR, monthly_figures
 from arpent.gold.sales import deduplicate, sales
 from arpent.gold.summaries import summarise
-from arpent.gold.tables import read_gold, write_gold
+from arpent.gold.tables import GOLD, read_gold, write_gold
 from tests.support import (
     FIRST,
     SECOND,
@@ -52,23 +52,23 @@ def test_prices_on_the_bounds_and_areas_of_zero_or_less_drop_out(spark):
     assert rows_of(sales(silver_lines(spark, *lines)), "prix_m2") == [(201.0,)]
 
 
-def test_a_hot_month_is_sketched_within_the_rank_error(crowded_month, at_scale):
-    [row] = monthly_figures(crowded_month.union(crowded_month)).collect()
+def test_a_hot_month_is_sketched_on_request_within_the_rank_error(crowded_month, at_scale):
+    [row] = monthly_figures(crowded_month.union(crowded_month), accuracy=200).collect()
     assert_quartiles_within_rank_error(row, CROWDED_PRICES)
 
 
-def test_a_hot_month_is_exact_on_request(crowded_month, at_scale):
-    figures = monthly_figures(crowded_month, accuracy=None)
-    assert rows_of(figures, *QUARTILES) == [(10100.0, 5150.0, 15050.0)]
+def test_a_large_month_is_exact_whether_or_not_it_counts_as_hot(crowded_month, either_plan):
+    assert rows_of(monthly_figures(crowded_month), *QUARTILES) == [(10100.0, 5150.0, 15050.0)]
 
 
-def test_a_rerun_replaces_or_empties_the_listed_folders_only(spark, warehouse):
-    codes = ["01", "33", "40"]
+def test_a_rerun_replaces_or_empties_the_listed_folders_only(spark, either_warehouse):
+    warehouse, codes = either_warehouse, ["01", "33", "40"]
     silver = silver_lines(spark, *({"dep": code} for code in codes), {"ingest_id": SECOND})
     write_gold(warehouse, silver, versions(spark, *((code, 2024, FIRST) for code in codes)))
     write_gold(warehouse, silver, versions(spark, ("33", 2024, SECOND), ("40", 2024, SECOND)))
     assert rows_of(read_gold(warehouse), "dep", "ingest_id") == [("01", FIRST), ("40", SECOND)]
-    folders = [file.parts[-3:-1] for file in data_files(warehouse.folder)]
+    retired = warehouse.table(GOLD).retired_folders()
+    folders = [f.parts[-3:-1] for f in data_files(warehouse.folder) if str(f.parent) not in retired]
     assert folders == [("year=2024", "dep=01"), ("year=2024", "dep=40")]
 
 

@@ -50,8 +50,9 @@ def test_a_run_replaces_only_the_versions_that_reach_bronze_however_often(spark,
 
 
 def test_a_run_that_fails_after_each_of_its_writes_ends_like_an_unbroken_one(
-    spark, warehouse, monkeypatch
+    spark, either_warehouse, monkeypatch
 ):
+    warehouse = either_warehouse
     files = downloads(spark, csv_file({}, {}, {"valeur_fonciere": "90000"}))
     insert, failed = Table._insert, set()
 
@@ -59,6 +60,9 @@ def test_a_run_that_fails_after_each_of_its_writes_ends_like_an_unbroken_one(
         insert(table, *args, **options)
         if table.name not in failed:
             failed.add(table.name)
+            if table.external:
+                # The stop falls after the files are in place, and before the catalog has them.
+                table._alter("DROP", table._listed(), ", ")
             raise InterruptedError
 
     monkeypatch.setattr(Table, "_insert", fail_once_per_table)

@@ -5,15 +5,29 @@ from datetime import date
 import pytest
 
 from arpent.scopes import Selection, latest_version
+from arpent.silver import expected_sql
 from arpent.silver.lines import latest_lines
+from arpent.silver.queries import silver_compact_files
 from arpent.silver.tables import (
     LEGACY_SILVER,
+    compact_files,
     expire_versions,
     open_silver,
     quarantine,
     write_silver,
 )
-from tests.support import FIRST, SECOND, THIRD, departments, raw_lines, rows_of, silver_lines
+from tests.support import (
+    FIRST,
+    SECOND,
+    THIRD,
+    assert_matches_sql,
+    connect,
+    data_files,
+    departments,
+    raw_lines,
+    rows_of,
+    silver_lines,
+)
 
 
 def test_codes_read_back_as_text_and_unreadable_numbers_as_null(spark, warehouse):
@@ -56,6 +70,37 @@ def test_rows_of_the_older_layout_survive_upgrades_and_writes(spark, request, ki
     assert rows_of(stored, "ingest_id", "nom_commune") == [(None, None), (FIRST, "Aubeville")]
 
 
+def test_older_files_without_a_catalog_entry_keep_every_row(spark, lasting):
+    older = silver_lines(spark, {}, {"dep": "01"}).select(*LEGACY_SILVER.columns)
+    older.write.partitionBy("dep", "annee").parquet(f"{lasting.folder}/silver_table")
+    files = data_files(f"{lasting.folder}/silver_table")
+    for ingest_id in (FIRST, SECOND):
+        open_silver(lasting).overwrite_partitions(silver_lines(spark, {"ingest_id": ingest_id}))
+        lasting.close()
+    stored = rows_of(open_silver(lasting).read(), "dep", "ingest_id")
+    assert stored == [("01", None), ("40", None), ("40", FIRST), ("40", SECOND)]
+    assert data_files(f"{lasting.folder}/silver_table") == files
+
+
+def test_compaction_merges_only_crowded_partitions_and_changes_no_row(spark, either_warehouse):
+    table = open_silver(either_warehouse)
+    table.append(silver_lines(spark, {"dep": "01"}))
+    for _ in range(5):
+        table.append(silver_lines(spark, {}, {}, {"ingest_id": None, "type_local": None}))
+    rows, [single, *crowded] = rows_of(table.read()), data_files(table.folder)
+    size = crowded[0].stat().st_size
+    for files_per_target, most in [(3, 2), (100, 1)]:
+        report = compact_files(either_warehouse, files_per_target * size)
+        assert rows_of(report, "rows_before", "rows_after") == [(1, 1), (5, 5), (10, 10)]
+        assert all(1 <= files <= most for (files,) in rows_of(report, "files_after"))
+    assert rows_of(table.read()) == rows and single.exists()
+
+
+def test_four_appends_are_compacted_to_one_file_each(spark, odd_dir):
+    result = silver_compact_files(spark, odd_dir).drop("bytes_before")
+    assert_matches_sql(result, connect(odd_dir), expected_sql.QUARTERLY_FILES_MERGED)
+
+
 def test_a_corrected_ingest_leaves_the_quarantine(spark, warehouse):
     bad, listed = {"surface_reelle_bati": "80 m2"}, departments(spark, "40")
     quarantine(warehouse, raw_lines(spark, bad, bad | {"ingest_id": SECOND}), listed)
@@ -63,7 +108,8 @@ def test_a_corrected_ingest_leaves_the_quarantine(spark, warehouse):
     assert rows_of(table.read()) == [(2, SECOND, 2024, "bad_area", "80 m2", False)]
 
 
-def test_expiring_again_removes_nothing_and_the_newest_version_never_goes(spark, warehouse):
+def test_expiring_again_removes_nothing_and_the_newest_version_never_goes(spark, either_warehouse):
+    warehouse = either_warehouse
     lines = silver_lines(spark, {}, {"ingest_id": SECOND}, {"ingest_id": None}, {"dep": "33"})
     open_silver(warehouse).append(lines)
     expire_versions(warehouse, keep=1)

@@ -1,17 +1,16 @@
 """Tables and warehouses, and what may and may not be deleted in them."""
 
-import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from arpent.operators.keysets import KeySet
-from arpent.plans.reset import reset
+from arpent.plans.reset import reset, retired_folders
 from arpent.serving.tables import set_up
 from arpent.session import defaults
-from arpent.storage.scratch import CHECKPOINT_DIR, materialise, shared_folder
-from arpent.storage.table import Layout, RemovalNeeded
+from arpent.storage.scratch import CHECKPOINT_DIR, materialise, shared_folder, stored_briefly
+from arpent.storage.table import Layout, Table
 from arpent.storage.warehouse import Warehouse
 from tests.support import configured, data_files, frame, in_order, rows_of, served_months
 
@@ -26,13 +25,15 @@ def keys(spark, *values):
     return KeySet(frame(spark, "key int", [(value,) for value in values]))
 
 
-def test_any_text_can_name_a_partition(spark, warehouse):
+def test_any_text_can_name_a_partition(spark, either_warehouse):
+    warehouse = either_warehouse
     names = ["01", "1", "a=b/c", "50% + more", "it's", None]
     table = warehouse.import_rows(ITEMS, items(spark, *((name, 1, 1) for name in names)))
     expected = in_order([name] for name in names)
     assert rows_of(table.read(), "part") == rows_of(table.partitions(), "part") == expected
     table.drop_partitions(table.partitions())
-    assert table.read().isEmpty() and not data_files(warehouse.folder)
+    table.recover()
+    assert table.read().isEmpty() and bool(data_files(warehouse.folder)) == warehouse.external
 
 
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
@@ -60,26 +61,67 @@ def test_an_upsert_takes_null_keys_as_equal(spark, warehouse):
     assert rows_of(table.read()) == [("a", None, 9), ("a", 1, 0), ("b", 1, 9)]
 
 
-def test_a_lasting_warehouse_keeps_its_files_through_a_reset_and_finds_them_again(spark, lasting):
-    set_up(lasting).append(served_months(spark, {}))
+def test_a_reset_empties_a_lasting_warehouse_for_good_and_deletes_no_file(spark, lasting):
+    set_up(lasting).append(served_months(spark, {}, {"mois": 4}))
     files = data_files(lasting.folder)
-    reset(lasting)
-    assert not spark.catalog.tableExists(f"{lasting.name}.monthly_table")
-    assert data_files(lasting.folder) == files
-    assert set_up(lasting).read().count() == 1
+    theirs = Path(lasting.folder, "monthly_table", "notes.txt")
+    theirs.write_text("kept")
+    lasting.close()
+    for _ in range(2):
+        reset(lasting)
+        assert lasting.object_names() == []
+    assert set_up(lasting).read().isEmpty()
+    assert data_files(lasting.folder) == files and theirs.read_text() == "kept"
+    assert retired_folders(lasting) == [str(file.parent) for file in files]
 
+    set_up(lasting).append(served_months(spark, {"dep": "33"}, {"mois": 5}))
+    lasting.close()
+    assert rows_of(set_up(lasting).read(), "dep", "mois") == [("33", 3), ("40", 5)]
 
-def test_a_lasting_warehouse_leaves_deleting_folders_to_its_owner(spark, lasting):
-    before = [("a", 1, 0), ("b", 1, 0), ("b", 2, 0)]
-    table = lasting.import_rows(ITEMS, items(spark, *before))
-    with pytest.raises(RemovalNeeded) as refusal:
-        table.delete_rows(keys(spark, 1))
-    assert refusal.value.folders == [f"file:{table.folder}/part=a"]
-    assert rows_of(table.read()) == before
 
-    shutil.rmtree(f"{table.folder}/part=a")
+def test_deleting_rows_may_empty_a_partition(spark, either_warehouse):
+    table = either_warehouse.import_rows(ITEMS, items(spark, ("a", 1, 0), ("b", 1, 0), ("b", 2, 0)))
     table.delete_rows(keys(spark, 1))
+    table.recover()
     assert rows_of(table.read()) == [("b", 2, 0)]
+    assert not data_files(f"{either_warehouse.folder}/_staging")
+
+
+@pytest.mark.parametrize("write", ["overwrite_partitions", "replace_partitions", "replace_rows"])
+def test_files_that_a_stopped_job_never_registered_are_not_doubled(spark, lasting, write):
+    rows = items(spark, ("a", 1, 0), ("b", 1, 0))
+    table = lasting.import_rows(ITEMS, rows)
+    spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (part = 'a'), PARTITION (part = 'b')")
+    listed = [] if write == "overwrite_partitions" else [KeySet(rows.select("part"))]
+    getattr(table, write)(*listed, rows)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_an_append_does_not_commit_what_a_dead_one_left(spark, lasting):
+    table, row = lasting.table(ITEMS), items(spark, ("a", 1, 0))
+    row.drop("part").write.parquet(f"{table.folder}/_temporary/0/task_1_0001_m_000000/part=a")
+    table.append(row)
+    assert table.read().count() == 1
+
+
+def test_a_swap_that_stops_half_way_is_finished_by_the_next_session(spark, lasting, monkeypatch):
+    table = lasting.import_rows(ITEMS, items(spark, ("a", 1, 0), ("a", 2, 0), ("b", 1, 0)))
+
+    def stop_once_the_old_files_are_gone(*_, **__):
+        for file in data_files(f"{table.folder}/part=a"):
+            file.unlink()
+        raise InterruptedError
+
+    new = items(spark, ("a", 1, 9), ("c", 1, 9))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "_insert", stop_once_the_old_files_are_gone)
+        table.replace_rows(keys(spark, 1), new)
+    lasting.close()
+    assert rows_of(lasting.table(ITEMS).read()) == [("a", 1, 9), ("a", 2, 0)]
+
+    lasting.table(ITEMS).replace_rows(keys(spark, 1), new)
+    lasting.table(ITEMS).delete_rows(keys(spark, 2))
+    assert rows_of(lasting.table(ITEMS).read()) == rows_of(new)
 
 
 def test_a_reset_removes_a_scratch_warehouse_whole(spark, warehouse):
@@ -108,6 +150,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_rows_stored_for_a_block_leave_no_folder(spark):
+    with stored_briefly(spark.range(3)) as stored:
+        file = Path(stored.inputFiles()[0].removeprefix("file:"))
+        assert stored.count() == 3
+    assert not file.parents[1].exists() and file.parents[2].exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

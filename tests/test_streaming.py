@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from arpent.bronze.tables import RECORDS
+from arpent import settings
 from arpent.gold.expected_sql import plausible_sales
 from arpent.streaming import appends, expected_sql, queries, updates
 from arpent.streaming.running import replay, run_available
@@ -87,14 +87,46 @@ def test_a_folder_is_replayed_whole_whatever_the_names_and_ages_of_its_files(spa
     assert batches == [[("33",)], [("40",)]]
 
 
+def test_a_replay_covers_every_file_in_batches_of_a_bounded_size(spark, tmp_path):
+    table = tmp_path / "silver_lines.parquet"
+    table.mkdir()
+    for dep in "12345":
+        pq.write_table(silver_lines(spark, {"dep": dep}).toArrow(), table / f"{dep}.parquet")
+    batches, two_files = [], 2 * (table / "1.parquet").stat().st_size
+
+    def record(stream):
+        return stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows, "dep")))
+
+    with configured(spark, {settings.STREAM_BATCH_BYTES: str(two_files)}):
+        replay(spark, str(tmp_path), "silver_lines", record)
+    assert list(map(len, batches)) == [1, 2, 2] and len(set().union(*batches)) == 5
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [(updates.maintain_months, silver_lines), (updates.maintain_years, served_months)],
+)
+def test_a_batch_for_one_department_leaves_the_files_of_others(spark, tmp_path, warehouse, job, rows):
+    def files_of_others_after(batch):
+        batch.write.parquet(str(tmp_path / "inbox"), mode="append")
+        stream = spark.readStream.load(str(tmp_path / "inbox"), schema=batch.schema)
+        run_available(stream, partial(job, warehouse=warehouse), str(tmp_path / "progress"))
+        return [file for file in data_files(warehouse.folder) if "dep=40" not in file.parts]
+
+    before = files_of_others_after(rows(spark, {}, {"dep": "33"}))
+    assert before and files_of_others_after(rows(spark, {"code_commune": "40002"})) == before
+
+
 def test_a_later_file_adds_to_a_folder_and_none_is_stored_twice(spark, feed, tmp_path):
-    bronze, listed = appends.AppendTable(str(tmp_path), RECORDS), departments(spark, "40")
+    bronze = appends.AppendTable(str(tmp_path), appends.ARRIVED_RECORDS)
+    listed = departments(spark, "40")
     feed(
         lambda files: bronze.writer(appends.bronze_records(files, listed)),
         downloads(spark, csv_file({}, {}), b""),
         downloads(spark, csv_file({}), first_id=3),
     )
-    assert rows_of(bronze.read(spark), "file_id") == [(1,), (1,), (3,)]
+    stored = rows_of(bronze.read(spark), "file_id", "status")
+    assert stored == [(1, "ok"), (1, "ok"), (2, "empty"), (3, "ok")]
 
 
 def test_a_stream_spreads_a_hot_partition_over_tasks(spark, feed, tmp_path):
@@ -129,8 +161,8 @@ def test_a_late_sale_revises_its_month_and_a_repeated_batch_does_not(spark, feed
     ]
 
 
-def test_a_newer_ingest_supersedes_a_scope_for_good(spark, feed, warehouse):
-    newer = {"ingest_id": SECOND}
+def test_a_newer_ingest_supersedes_a_scope_for_good(spark, feed, either_warehouse):
+    warehouse, newer = either_warehouse, {"ingest_id": SECOND}
     feed(
         partial(updates.maintain_years, warehouse=warehouse),
         served_months(spark, {}, {"code_commune": "40002"}, {"dep": "", "ingest_id": ""}),
@@ -142,3 +174,5 @@ def test_a_newer_ingest_supersedes_a_scope_for_good(spark, feed, warehouse):
         ("", "", "40001", 1),
         ("40", SECOND, "40001", 2),
     ]
+    arrived = warehouse.table(updates.ARRIVED_MONTHS).read()
+    assert rows_of(arrived, "ingest_id") == [("",), (SECOND,), (SECOND,)]
