@@ -62,9 +62,11 @@ WORDS_PER_RATE = 100
 
 _NOT_DISGUISES = r"\b\d+\b|[@$€]{3,}"
 _STEM_LENGTHS = range(3, 11)
-_MIN_TOXIC_HITS = 3
+_MIN_TOXIC_TEXTS = 3
 _MIN_RATE_RATIO = 6
-_LASSO, _RIDGE, _STEPS = 0.1, 0.01, 600
+# Rates are counted in whole millionths, which add up to the same sum in any order.
+_RATE_UNIT = 1e6
+_LASSO, _RIDGE, _STEPS = 0.1, 0.003, 600
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ class Lexicon:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            matcher, weights = Matcher(list(self.weights), self.exceptions), [*self.weights.values()]
+            matcher = Matcher(list(self.weights), self.exceptions)
+            weights = list(self.weights.values())
             for texts in batches:
                 sums = [
                     sum(weights[entry] * rate for entry, rate in matcher.rates(folded).items())
@@ -191,32 +194,48 @@ def _fold_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _typical_entries(sample: DataFrame, count: int) -> list[str]:
     sizes = Counter(dict(sample.groupBy("label").count().collect()))
-    tokens, word, label = F.col("tokens"), F.col("word"), F.col("label")
-    # Whole millionths add up to the same sum in any order.
-    per_hit = (1e6 * WORDS_PER_RATE / F.greatest(F.size(tokens), F.lit(WORDS_PER_RATE))).cast("int")
-    by_word = (
-        sample.select(label, F.split("text", " ").alias("tokens"))
-        .select(label, per_hit.alias("rate"), tokens)
-        .select(label, "rate", F.explode(tokens).alias("word"))
-        .groupBy(word)
+    ratio = (F.col("toxic") / (sizes[1] + 1)) / ((F.col("clean") + _RATE_UNIT) / (sizes[0] + 1))
+    typical = (F.col("toxic_texts") >= _MIN_TOXIC_TEXTS) & (ratio >= _MIN_RATE_RATIO)
+    entries = _with_stems(_word_rates(sample)).where(typical)
+    best = entries.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "entry").limit(count)
+    return [row.entry for row in best.collect()]
+
+
+def _word_rates(sample: DataFrame) -> DataFrame:
+    """How much of the toxic and of the clean texts each word makes up, counted once in a text."""
+    tokens, label = F.split("text", " "), F.col("label")
+    rate = _RATE_UNIT * WORDS_PER_RATE / F.greatest(F.size(tokens), F.lit(WORDS_PER_RATE))
+    return (
+        sample.withColumn("rate", rate.cast("int"))
+        .select(label, "rate", F.explode(F.array_distinct(tokens)).alias("word"))
+        .where(F.col("word") != "")
+        .groupBy("word")
         .agg(
-            F.sum(label).alias("hits"),
+            F.sum(label).alias("toxic_texts"),
             F.sum(label * F.col("rate")).alias("toxic"),
             F.sum((1 - label) * F.col("rate")).alias("clean"),
         )
     )
-    stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LENGTHS)
-    by_entry = (
-        by_word.where(word != "")
-        .withColumn("entry", F.explode(F.array(word, *stems)))
-        .where(F.isnotnull("entry"))
-        .groupBy("entry")
-        .agg(*(F.sum(name).alias(name) for name in ("hits", "toxic", "clean")))
+
+
+def _with_stems(rates: DataFrame) -> DataFrame:
+    """The rates of each ``entry``: all words, and the stems at which some of them part ways."""
+    word, entry = F.col("word"), F.col("entry")
+    stems = (
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
+        for length in _STEM_LENGTHS
+    )
+    next_letter = F.ascii(word.substr(F.length(entry), F.lit(1)))
+    return (
+        rates.withColumn("entry", F.explode(F.array(word, *stems)))
+        .where(entry.isNotNull())
+        .groupBy(entry)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("toxic_texts", "toxic", "clean")),
+            (F.min(next_letter) < F.max(next_letter)).alias("forks"),
+        )
+        .where(F.col("forks") | ~entry.endswith("*"))
     )
-    ratio = (F.col("toxic") / (sizes[1] + 1)) / ((F.col("clean") + 1e6) / (sizes[0] + 1))
-    typical = by_entry.where((F.col("hits") >= _MIN_TOXIC_HITS) & (ratio >= _MIN_RATE_RATIO))
-    best = typical.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "entry").limit(count)
-    return [row.entry for row in best.collect()]
 
 
 def _fit(rates: pa.MapArray, labels: np.ndarray, n_entries: int) -> tuple[np.ndarray, float]:
