@@ -4,6 +4,8 @@ A sequence of tokens is the BPE encoding of its bytes exactly if every two neigh
 *compatible*: merging their joined bytes gives back those two. The encoder takes the longest token
 at each position and falls back to shorter ones until it fits its predecessor. A position that
 leads nowhere is never tried again, so the time is linear in the length of the text.
+
+What counts as a letter or digit in the split follows the Unicode version of the ``regex`` package.
 """
 
 import base64
@@ -13,6 +15,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import Self
 
 import ahocorasick
 import numpy as np
@@ -41,7 +44,7 @@ class Tokenizer:
     pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
+    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
         """Read a file of ``<base64 token> <rank>`` lines, by default from ``$TOKENIZER_DIR``."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
             ranked = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, file)}
@@ -84,7 +87,8 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         encoder, tokens = Encoder(tokenizer), pa.array(tokenizer.tokens, pa.binary())
         for texts in _few_rows(batches):
             ids = encoder.encode_all(texts.to_pylist())
-            yield pc.make_struct(ids, _decode_all(ids, tokens), field_names=["token_ids", "decoded"])
+            decoded = _decode_all(ids, tokens)
+            yield pc.make_struct(ids, decoded, field_names=["token_ids", "decoded"])
 
     both = bpe_round_trip("text")
     return docs.withColumns(
@@ -166,7 +170,7 @@ class Encoder:
                 return (self._ranks[last], self._ranks[first]) == pair
 
     def _merge_alone(self, spelling: str) -> list[tuple[int, str, str]]:
-        """Before each merge of a token's bytes, and after the last: the rank and the outer parts."""
+        """For each state in merging a token's bytes: the next rank, and the two outer parts."""
         parts, steps = list(spelling), []
         while True:
             ranks = [self._ranks.get(left + right, _NEVER) for left, right in pairwise(parts)]

@@ -118,7 +118,8 @@ def learn_network(
     table = sample.select("doc_id", "label", spread_chunks("text").alias("chunks")).toArrow()
     table = table.sort_by("doc_id")
     chunks = table["chunks"].combine_chunks().flatten().to_numpy()
-    return fit(chunks.reshape(-1, chunks_per_document, CHUNK), table["label"].to_numpy(), steps, seed)
+    by_text = chunks.reshape(-1, chunks_per_document, CHUNK)
+    return fit(by_text, table["label"].to_numpy(), steps, seed)
 
 
 def sample_chunks(texts: pa.Array, count: int) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from arpent.llm.batches import hash_pairs, hash_words, offsets_of, pieces
 from arpent.llm.frames import row_key, store, without_rows
 from arpent.llm.hamming import HammingIndex, SlidingSimHash
+from arpent.llm.text import lines, words
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PIECE_BYTES = 1 << 17
@@ -53,7 +54,10 @@ class Matching:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_bytes: int = 1 << 23
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    block_bytes: int = 1 << 23,
 ) -> DataFrame:
     """``(doc_id, text_hash, item_id, similarity, first_word)`` for each item in each row.
 
@@ -80,17 +84,30 @@ def drop_contaminated(
     return without_rows(docs, find_leaks(docs, benchmark, matching))
 
 
+def with_fragments(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
+    """The items, and under their ids the parts of them that survive the removal of common lines.
+
+    An item that leaked often has its inner lines removed as common, while its first and last run
+    on into other text and stay. So each line, and the first with the last, also count as the item
+    if they have ``min_words`` words.
+    """
+    split = lines("text")
+    outer = F.when(F.size(split) > 2, F.concat_ws("\n", split[0], F.element_at(split, -1)))
+    parts = F.filter(F.array_append(split, outer), lambda part: F.size(words(part)) >= min_words)
+    return benchmark.withColumn("text", F.explode(F.array_append(parts, F.col("text"))))
+
+
 class Shingles:
     """The shingles of a batch of texts in one sequence, with those that span two texts left in."""
 
     def __init__(self, texts: pa.Array, size: int):
-        words = hash_words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), _IN_WORD)
-        count = max(len(words.hashes) - size + 1, 0)
-        self.hashes = reduce(hash_pairs, (words.hashes[n : n + count] for n in range(size)))
-        lengths = offsets_of(words.lengths)
+        found = hash_words(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), _IN_WORD)
+        count = max(len(found.hashes) - size + 1, 0)
+        self.hashes = reduce(hash_pairs, (found.hashes[n : n + count] for n in range(size)))
+        lengths = offsets_of(found.lengths)
         self.weights = lengths[size:] - lengths[:count]
-        self.starts = words.offsets[:-1]
-        self.ends = np.maximum(words.offsets[1:] - size + 1, self.starts)
+        self.starts = found.offsets[:-1]
+        self.ends = np.maximum(found.offsets[1:] - size + 1, self.starts)
 
     def between(self, start: int, end: int) -> list[tuple[int, int]]:
         """The hashes and weights of a range of shingles."""
@@ -156,7 +173,8 @@ def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
                 rows, item, similarity, word = map(pa.array, zip(*found))
                 leaks = batch.drop_columns("text").take(rows)
                 leaks = leaks.append_column("item_id", item_ids.take(item))
-                yield leaks.append_column("similarity", similarity).append_column("first_word", word)
+                leaks = leaks.append_column("similarity", similarity)
+                yield leaks.append_column("first_word", word)
 
     return texts.mapInArrow(scan, _LEAK)
 

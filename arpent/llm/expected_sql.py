@@ -24,7 +24,8 @@ FROM judged GROUP BY doc_id
 # This one also reads a table ``folds`` of doc_id and held_out, since DuckDB has no CRC-32.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
-    SELECT doc_id, held_out, unnest(list_append({_WORDS.format(_LOWER.format("text"))}, '')) AS token
+    SELECT doc_id, held_out,
+           unnest(list_append({_WORDS.format(_LOWER.format("text"))}, '')) AS token
     FROM documents JOIN folds USING (doc_id)
 ),
 counts AS (SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token)
@@ -61,3 +62,13 @@ SELECT doc_id, len(words) AS n_words,
        n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (doc_id) LEFT JOIN doubled USING (doc_id)
 """
+
+VERBATIM_LEAKS = """
+SELECT doc_id, item_id
+FROM documents JOIN benchmark ON contains(lower(documents.text), lower(benchmark.text))
+"""
+
+CHATS_IN_TURN_ORDER = r"""
+SELECT conv_id, string_agg(format(e'<|{}|>\n{}<|end|>\n', role, text), '' ORDER BY turn) AS chat
+FROM conversations GROUP BY conv_id
+"""

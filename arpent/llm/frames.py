@@ -10,6 +10,9 @@ from arpent.functions.predicates import sql_literal
 from arpent.session import defaults
 from arpent.storage.scratch import materialise, unused_name
 
+# Spark allows a table no more buckets than this.
+MAX_BUCKETS = 100_000
+
 _WHILE_STORING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a result is in the shared folder, nothing needs the shuffle files that led to it.
@@ -36,7 +39,9 @@ def write_buckets(rows: DataFrame, folder: str, key: str, buckets: int) -> DataF
     return _detached(spark, name)
 
 
-def read_buckets(spark: SparkSession, folder: str, schema: str, key: str, buckets: int) -> DataFrame:
+def read_buckets(
+    spark: SparkSession, folder: str, schema: str, key: str, buckets: int
+) -> DataFrame:
     """Read what :func:`write_buckets` wrote. Joins and groupings on ``key`` do not shuffle it."""
     name = unused_name()
     spark.sql(
@@ -83,7 +88,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
 def integer_array(values: Iterable[int]) -> Column:
     """A constant array, made in one call to Spark instead of one for each element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+    return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<bigint>")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -11,8 +11,15 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arpent.llm.frames import read_buckets, row_key, store, with_findings, write_buckets
-from arpent.llm.text import WHITE_SPACE, let, lines, lower_ascii
+from arpent.llm.frames import (
+    MAX_BUCKETS,
+    read_buckets,
+    row_key,
+    store,
+    with_findings,
+    write_buckets,
+)
+from arpent.llm.text import let, lines, lower_ascii, strip
 from arpent.storage.folders import find_paths
 from arpent.storage.scratch import new_folder, unused_name
 
@@ -98,7 +105,7 @@ def hashed_lines(docs: DataFrame, min_length: int = 20) -> DataFrame:
     The key is the line without surrounding white space and with A to Z in lower case. It must
     have ``min_length`` code points, and is known by a hash of 128 bits.
     """
-    trimmed = F.transform(lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)))
+    trimmed = F.transform(lines("text"), strip)
     return (
         docs.select(*row_key(), "text")
         .select("doc_id", "text_hash", F.posexplode(trimmed).alias("position", "line"))
@@ -127,7 +134,7 @@ def drop_common_lines(
     spark = docs.sparkSession
     occurrences = store(hashed_lines(docs, min_length))
     buckets = max(spark.sparkContext.defaultParallelism, occurrences.count() // LINES_PER_BUCKET)
-    index = LineIndex(spark, new_folder(spark, "lines"), buckets)
+    index = LineIndex(spark, new_folder(spark, "lines"), min(buckets, MAX_BUCKETS))
     for batch in _by_descending_id(occurrences, batches):
         index.add(batch)
 

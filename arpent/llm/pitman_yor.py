@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arpent.llm.batches import hash_pairs, hash_words, pieces, run_starts, scramble
-from arpent.llm.frames import integer_array, store, write_buckets
+from arpent.llm.frames import MAX_BUCKETS, integer_array, store, write_buckets
 from arpent.llm.parcels import by_shard, deal, pack, unpack, unpack_all
 from arpent.llm.seating import Restaurants
 from arpent.llm.text import WHITE_SPACE
@@ -41,7 +41,9 @@ _UNIT = 2.0**32
 _SHARD = "shard bigint, words binary, pairs binary, requests bigint"
 _REPLY = "shard bigint, sender bigint, parcel binary, root_customers bigint, root_tables bigint"
 _ROSTER = "roster array<struct<doc_id: bigint, training: boolean, n_tokens: bigint>>"
-_SUMS = "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, counts double, cost double"
+_SUMS = (
+    "doc_id bigint, training boolean, n_tokens bigint, n_known bigint, counts double, cost double"
+)
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def score_documents(docs: DataFrame, training: Column, sampler: Sampler = Sample
     hash, and then the end of the text. A null or empty text is just its end. Repeated rows are
     learned and returned each time. Without training rows, every token has probability 1.
 
-    Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``,
+    Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (from training), ``train_tokens``,
     the log10 probabilities ``base_score`` (add-one unigrams) and ``score``, and ``perplexity``.
     """
     if not 1 <= sampler.samples <= sampler.sweeps:
@@ -143,7 +145,8 @@ class _Corpus:
             tokens = ranks[tokens]
             tags = np.arange(len(block)) if by_text else _flags(block["training"])
             shape = (len(codes), len(codes), len(block) + 1)
-            keys = np.ravel_multi_index((np.roll(tokens, 1), tokens, np.repeat(tags, lengths)), shape)
+            triples = (np.roll(tokens, 1), tokens, np.repeat(tags, lengths))
+            keys = np.ravel_multi_index(triples, shape)
             keys, times = np.unique(keys, return_counts=True)
             contexts, words, tags = np.unravel_index(keys, shape)
             records = [codes[contexts], codes[words], tags, times]
@@ -171,7 +174,8 @@ class _Shard:
         """The weight of a new table for each pair."""
         sampler = self.corpus.sampler
         new = sampler.root.opening(root.tables, 1 / (self.corpus.train_words + 1))
-        parent = sampler.root.predict(totals.root_customers, totals.root_tables, new, root.customers)
+        seated = (totals.root_customers, totals.root_tables)
+        parent = sampler.root.predict(*seated, new, root.customers)
         return sampler.contexts.opening(totals.tables[self.contexts], parent[self.dishes])
 
     def reseat(self, opening: np.ndarray, sweep: int) -> np.ndarray:
@@ -227,7 +231,8 @@ def _count_vocabulary(texts: DataFrame, sampler: Sampler) -> _Corpus:
     tokens, train_tokens, train_words = (total or 0 for total in totals)
     # No more words than there are short codes can each have their share of all tokens.
     common = (F.col("seen") > max(tokens / _MAX_SHORT_CODES, 1)) & (F.col("word") != _END)
-    frequent = counts.where(common).toArrow().sort_by([("seen", "descending"), ("word", "ascending")])
+    commonest_first = [("seen", "descending"), ("word", "ascending")]
+    frequent = counts.where(common).toArrow().sort_by(commonest_first)
     short_codes = np.append(_END, frequent["word"].to_numpy()).view(np.uint64)
     shards = max(sampler.min_shards, tokens // sampler.tokens_per_shard + 1)
     shared = texts.sparkSession.sparkContext.broadcast(short_codes)
@@ -241,8 +246,10 @@ def _count_pairs(texts: DataFrame, corpus: _Corpus) -> DataFrame:
         return (pa.record_batch(sent) for _, sent in corpus.pair_parcels(batches, by_text=False))
 
     parcels = texts.mapInArrow(send, "shard bigint, parcel binary")
-    merged = parcels.repartition(corpus.shards, "shard").groupBy("shard").applyInArrow(_merge, _SHARD)
-    return write_buckets(merged, new_folder(texts.sparkSession, "pairs"), "shard", corpus.shards)
+    by_number = parcels.repartition(corpus.shards, "shard").groupBy("shard")
+    merged = by_number.applyInArrow(_merge, _SHARD)
+    folder = new_folder(texts.sparkSession, "pairs")
+    return write_buckets(merged, folder, "shard", min(corpus.shards, MAX_BUCKETS))
 
 
 def _sweep(shards: DataFrame, corpus: _Corpus, last: _Seating | None) -> _Seating:
@@ -268,9 +275,11 @@ def _look_up(
 
     A shard that a hot pair floods with requests is copied, and its requests are divided.
     """
-    loads = dict(shards.select("shard", "requests").collect())
     most = 2 * corpus.sampler.tokens_per_shard
-    copies = integer_array(loads.get(n, 0) // most + 1 for n in range(corpus.shards))[F.col("shard")]
+    flooded = shards.where(F.col("requests") > most)
+    counts = dict(flooded.select("shard", F.ceil(F.col("requests") / most)).collect())
+    by_number = F.map_from_arrays(integer_array(counts), integer_array(counts.values()))
+    copies = F.coalesce(F.try_element_at(by_number, "shard"), F.lit(1))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arpent.llm.frames import row_key, store, without_rows
-from arpent.llm.text import WHITE_SPACE, let, lines, or_empty, words
+from arpent.llm.text import let, lines, or_empty, strip, words
 from arpent.operators.joins import broadcast_if_small, join_null_safe
 
 GROUP = ["lang", "source"]
@@ -80,7 +80,7 @@ def measure(docs: DataFrame) -> DataFrame:
         *GROUP,
         (F.octet_length(text) - F.octet_length(without_symbols)).alias("symbols"),
         words("text").alias("tokens"),
-        F.filter(lines("text"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("worded"),
+        F.filter(lines("text"), lambda line: strip(line) != "").alias("worded"),
     )
     counts = {
         "n_words": F.size(tokens),
@@ -116,7 +116,10 @@ def merge_sketches(*sketches: DataFrame) -> DataFrame:
 
 
 def limits(
-    sketches: DataFrame, rules: Mapping[str, Rule] = RULES, reach: float = 3, min_documents: int = 50
+    sketches: DataFrame,
+    rules: Mapping[str, Rule] = RULES,
+    reach: float = 3,
+    min_documents: int = 50,
 ) -> DataFrame:
     """For each language and source, a map ``limits`` from each rule to its ``low`` and ``high``.
 
@@ -133,7 +136,8 @@ def limits(
             F.when(level < 1, F.col("source")).alias("source"),
         ),
     )
-    usable = _quartiles(scopes).where((F.col("total") >= min_documents) | (F.col("scope.level") == 2))
+    is_usable = (F.col("total") >= min_documents) | (F.col("scope.level") == 2)
+    usable = _quartiles(scopes).where(is_usable)
     spread = F.create_map(*(F.lit(x) for n, r in rules.items() for x in (n, float(r.min_spread))))
     margin = reach * F.greatest(F.col("p75") - F.col("p25"), spread[F.col("rule")])
     two_sided = F.col("rule").isin([name for name, rule in rules.items() if rule.also_too_low])

@@ -59,7 +59,7 @@ def quote_linked_chats(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a model of six sevenths of the corpus."""
     scores = score_documents(read_table(spark, folder, "documents"), training=~in_fold(2, 7))
-    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), *scores.columns[2:])
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

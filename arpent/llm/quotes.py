@@ -37,7 +37,8 @@ def reply_order(messages: DataFrame) -> DataFrame:
     comes last, equal turns are ordered by a hash of their content, and a null text is empty.
     """
     digest = F.xxhash64("turn", F.isnull("role"), "role", "text").alias("digest")
-    keyed = messages.select("conv_id", "turn", "role", "text", F.struct("conv_id", digest).alias("key"))
+    key = F.struct("conv_id", digest).alias("key")
+    keyed = messages.select("conv_id", "turn", "role", "text", key)
     parsed = keyed.select("key", "conv_id", "turn", passages("text").alias("passages")).distinct()
     ranked = numbered(parsed, ["conv_id", F.asc_nulls_last("turn"), "key.digest"], "number")
     places = _depth_first(_reply_tree(ranked))
@@ -80,7 +81,8 @@ def format_chats(threaded: DataFrame, messages_per_part: int = 256) -> DataFrame
 def without_quotes(text: Column | str) -> Column:
     """A text without its quotes, their attribution lines and the blank lines left at its ends."""
     text = or_empty(text)
-    return F.when(text.rlike(_QUOTED_LINE), F.btrim(F.regexp_replace(text, _QUOTE, ""), F.lit("\r\n"))).otherwise(text)
+    own_words = F.btrim(F.regexp_replace(text, _QUOTE, ""), F.lit("\r\n"))
+    return F.when(text.rlike(_QUOTED_LINE), own_words).otherwise(text)
 
 
 def passages(text: Column | str) -> Column:
@@ -102,7 +104,8 @@ def passages(text: Column | str) -> Column:
             return _hashed(parsed[start].level, F.slice(parsed, start + 1, end - start).words)
 
         starts = F.filter(F.sequence(F.lit(0), F.size(parsed) - 1), is_edge)
-        return F.flatten(F.zip_with(starts, F.filter(F.sequence(F.lit(1), F.size(parsed)), is_edge), block))
+        ends = F.filter(F.sequence(F.lit(1), F.size(parsed)), is_edge)
+        return F.flatten(F.zip_with(starts, ends, block))
 
     return let(F.transform(lines(text), parse), by_level)
 
@@ -144,7 +147,8 @@ def _reply_tree(ranked: DataFrame) -> DataFrame:
     return store(
         rows.join(openers, "conversation")
         .join(store(_quoted_messages(ranked)), "number", "left")
-        .select("key", "number", "opener", "quote_level", F.coalesce("quoted", previous).alias("parent"))
+        .withColumn("parent", F.coalesce("quoted", previous))
+        .select("key", "number", "opener", "quote_level", "parent")
     )
 
 
@@ -155,7 +159,8 @@ def _depth_first(tree: DataFrame) -> DataFrame:
         placed = tree.withColumn("place", F.col("number"))
     else:
         walk = _steps_to_go(store(tree.join(forked, "opener", "left_semi")))
-        placed = numbered(tree.join(walk, "number", "left"), ["opener", F.desc("steps"), "number"], "place")
+        order = ["opener", F.desc("steps"), "number"]
+        placed = numbered(tree.join(walk, "number", "left"), order, "place")
     # Openers stand in as their own parents, so that they do not all meet under a null key.
     parents = placed.select(F.col("number").alias("above"), F.col("place").alias("parent_place"))
     return placed.join(parents, F.coalesce("parent", "number") == F.col("above")).select(
@@ -173,7 +178,8 @@ def _steps_to_go(tree: DataFrame) -> DataFrame:
     so the stops form a list, which is ranked by pointer doubling.
     """
     number, parent = F.col("number"), F.col("parent")
-    children = numbered(tree.where(parent.isNotNull()).select(number, parent), [parent, number], "rank")
+    replies = tree.where(parent.isNotNull()).select(number, parent)
+    children = numbered(replies, [parent, number], "rank")
     younger = children.select(parent, (F.col("rank") - 1).alias("rank"), number.alias("sibling"))
     leaving = children.join(younger, ["parent", "rank"], "left").select(
         2 * number + 1, F.coalesce(2 * F.col("sibling"), 2 * parent + 1)

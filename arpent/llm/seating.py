@@ -3,7 +3,7 @@
 A customer joins a table of its dish in proportion to the table's size less the discount, or opens
 a new one. All that predictions need of a seating is the number of tables per dish, so a Gibbs step
 reseats all customers of a dish at once: c of them fill t tables with a probability proportional to
-``S(c, t) * opening ** t``. The generalised Stirling number S sums over the arrangements (Teh, 2006).
+``S(c, t) * opening ** t``, where the generalised Stirling number S sums over all arrangements.
 """
 
 from dataclasses import dataclass
@@ -52,7 +52,8 @@ class Restaurants:
             alike = dishes[start:end]
             while len(log_stirling) < customers[alike[0]]:
                 log_stirling = self._one_more_customer(log_stirling)
-            logs = log_stirling[:, None] + np.outer(range(len(log_stirling)), np.log(opening[alike]))
+            extra_tables = np.arange(len(log_stirling))
+            logs = log_stirling[:, None] + np.outer(extra_tables, np.log(opening[alike]))
             running = np.cumsum(np.exp(np.maximum(logs - logs.max(axis=0), -100)), axis=0)
             tables[alike] = 1 + (running < random.random(len(alike)) * running[-1]).sum(axis=0)
         return tables

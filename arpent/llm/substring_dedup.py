@@ -53,7 +53,8 @@ def drop_repeated_spans(
     if not 8 <= length < 1 << (_POSITION_BITS - 1):
         raise ValueError("The length must be at least 8 bytes and below 8 MiB.")
     segments = _segments_with_company(docs, length)
-    ranges = _repeated_windows(_distinct_segments(docs, segments, length), length, suffixes_per_sort)
+    distinct = _distinct_segments(docs, segments, length)
+    ranges = _repeated_windows(distinct, length, suffixes_per_sort)
     span = F.struct(
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("last") + length).alias("end"),
@@ -89,7 +90,10 @@ def _distinct_segments(docs: DataFrame, segments: DataFrame, length: int) -> Dat
             size = (one.windows + length - 1).cast("int")
             return one.withField("bytes", data.substr(one.start.cast("int") + 1, size))
 
-        all_filled = let(_utf8(), lambda data: F.transform(found.segments, lambda s: filled(data, s)))
+        def fill_all(data: Column) -> Column:
+            return F.transform(found.segments, lambda one: filled(data, one))
+
+        all_filled = let(_utf8(), fill_all)
         return rows.where(found.isNotNull()).select(F.inline(all_filled))
 
     cut_out = with_findings(docs.select("doc_id", "text"), store(wanted), cut)

@@ -27,8 +27,9 @@ class SuffixArray(NamedTuple):
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, bucket_sizes: np.ndarray, depth: int
 ) -> SuffixArray:
-    """Sort each bucket of ``starts`` by the next ``depth`` bytes, which all must lie in ``data``."""
-    starts, firsts, sizes = _multikey_quicksort(data, starts, bucket_sizes, min(SHALLOW_DEPTH, depth))
+    """Sort each bucket of ``starts`` by the next ``depth`` bytes, which must lie in ``data``."""
+    shallow = min(SHALLOW_DEPTH, depth)
+    starts, firsts, sizes = _multikey_quicksort(data, starts, bucket_sizes, shallow)
     group, place = unroll(sizes)
     deep = firsts[group] + place
     ranks = _BlindTries(data, starts[deep], sizes, depth).ranks()
@@ -39,7 +40,9 @@ def sort_suffixes(
     return SuffixArray(starts, tied)
 
 
-def _multikey_quicksort(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int) -> tuple:
+def _multikey_quicksort(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort by keys of eight bytes. Also give the place and size of the groups that still agree."""
     key_at, random = octets(data, ">").astype(np.uint64), np.random.default_rng(0)
     result, agreeing = np.empty_like(starts), np.zeros(len(starts), np.int64)
@@ -50,11 +53,13 @@ def _multikey_quicksort(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
         group, place = unroll(sizes[settled])
         result[firsts[settled][group] + place] = starts[leaving]
         agreeing[firsts[settled]] = sizes[settled]
-        starts, firsts, sizes, agreed = starts[~leaving], *(a[~settled] for a in (firsts, sizes, agreed))
+        starts = starts[~leaving]
+        firsts, sizes, agreed = firsts[~settled], sizes[~settled], agreed[~settled]
 
         keys = key_at[starts + np.repeat(agreed, sizes)]
         bounds = offsets_of(sizes)[:-1]
-        pivots = np.repeat(keys[bounds + (random.random(len(sizes)) * sizes).astype(np.int64)], sizes)
+        chosen = bounds + (random.random(len(sizes)) * sizes).astype(np.int64)
+        pivots = np.repeat(keys[chosen], sizes)
         sides = [keys < pivots, keys == pivots, keys > pivots]
         less, equal = (np.add.reduceat(side, bounds, dtype=np.int64) for side in sides[:2])
         starts = starts[np.concatenate([np.flatnonzero(side) for side in sides])]
@@ -70,7 +75,7 @@ class _BlindTries:
     """One binary trie for each group of suffixes, whose nodes hold only the bit that they test.
 
     A search follows a suffix's own bits to a leaf without checking the bits between. One comparison
-    with that leaf then tells where the suffix really leaves the trie, or that it is the leaf's twin.
+    with that leaf then tells where the suffix really leaves the trie, or that they are twins.
 
     ``links`` has the two children of node n at 2n and 2n + 1, followed by the roots. A link to the
     leaf of suffix s is ``~s``, which is negative.
@@ -144,7 +149,8 @@ class _BlindTries:
     def _first_different_bit(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
         """Where pairs of suffixes part, or -1 if they agree to the full depth."""
         prefixes = sliding_window_view(self._data, self._depth)
-        these, those, byte = self._starts[these], self._starts[those], np.empty(len(these), np.int64)
+        these, those = self._starts[these], self._starts[those]
+        byte = np.empty(len(these), np.int64)
         for start in range(0, len(these), _COMPARISONS_AT_ONCE):
             some = slice(start, start + _COMPARISONS_AT_ONCE)
             byte[some] = (prefixes[these[some]] != prefixes[those[some]]).argmax(axis=1)

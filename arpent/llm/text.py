@@ -25,6 +25,11 @@ def lines(text: Column | str) -> Column:
     return F.split(or_empty(text), "\n")
 
 
+def strip(text: Column) -> Column:
+    """The text without the ASCII white space at its ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else. ``lower`` does the same to pure ASCII, much faster."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(

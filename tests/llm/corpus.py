@@ -3,6 +3,7 @@
 import random
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Null and empty texts, a null id, an id with two texts, and a row that is there twice.
 ODD_ROWS = [
@@ -33,6 +34,11 @@ def documents(spark: SparkSession, rows: list[tuple], more_columns: str = "") ->
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema)
 
 
+def with_own(docs: DataFrame, *names: str) -> DataFrame:
+    """Add columns of the caller's, whose names may clash with those that an operator uses."""
+    return docs.withColumns(dict.fromkeys(names, F.lit("mine")))
+
+
 def in_order(rows) -> list[tuple]:
     """Rows as tuples, in an order that does not mind nulls."""
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)

@@ -9,10 +9,9 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from arpent.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, round_trip
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_own
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
@@ -29,7 +28,7 @@ def encode(tokenizer):
 @pytest.fixture(scope="module")
 def merge(tokenizer):
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens)}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return plain.encode_ordinary
 
 
@@ -56,7 +55,7 @@ def test_one_long_piece_takes_linear_time(encode, merge, alphabet):
 
 def test_odd_rows_make_the_round_trip(spark, tokenizer, merge):
     rows = [*ODD_ROWS, (1, prose(1, 60_000)), (2, "<|endoftext|> is ordinary text")]
-    docs = documents(spark, rows).withColumns({"ids": tokenizer.encode("text"), "decoded": F.lit(0)})
+    docs = with_own(documents(spark, rows), "decoded").withColumn("ids", tokenizer.encode("text"))
     found = round_trip(docs, tokenizer).collect()
     assert len(found) == len(rows)
     for row in found:

@@ -71,8 +71,10 @@ def test_odd_rows_are_learned_from_and_scored(spark):
 
 
 def test_without_labels_every_text_scores_a_half(spark):
-    network = learn_network(documents(spark, []), spark.createDataFrame([], "doc_id bigint, label int"))
-    assert {row[0] for row in documents(spark, ODD_ROWS).select(network.score("text")).collect()} == {0.5}
+    no_labels = spark.createDataFrame([], "doc_id bigint, label int")
+    network = learn_network(documents(spark, []), no_labels)
+    scores = documents(spark, ODD_ROWS).select(network.score("text")).collect()
+    assert set(scores) == {(0.5,)}
     assert documents(spark, []).select(network.score("text")).collect() == []
 
 

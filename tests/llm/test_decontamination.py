@@ -75,7 +75,8 @@ def test_leaks_are_found_among_odd_rows(spark, block_bytes):
     docs = documents(spark, leaking + clean).withColumn("item_id", F.lit("mine"))
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = find_leaks(docs, benchmark, block_bytes=block_bytes).drop("text_hash")
-    places = [(1, 1, 9), (2, 2, 0), (3, 2, 150_000), (None, None, 0), (None, 2, 400), *[(5, 1, 0)] * 2]
+    places = [(1, 1, 9), (2, 2, 0), (3, 2, 150_000), (5, 1, 0), (5, 1, 0)]
+    places += [(None, None, 0), (None, 2, 400)]
     assert in_order(found) == in_order((doc, item, 1.0, word) for doc, item, word in places)
     assert in_order(drop_contaminated(docs, benchmark)) == in_order((*r, "mine") for r in clean)
 

@@ -8,6 +8,7 @@ from arpent.llm.frames import store
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
 ITEM, FOOTER = prose(1000, 30), "All rights reserved by nobody at all"
+QUIZ = "\n".join(prose(1001 + n, words) for n, words in enumerate([6, 25, 7]))
 # The insult is made up for the test.
 TOXIC = [(n, f"grok {prose(n, 40)} grok") for n in range(200, 220)]
 ROWS = [
@@ -16,6 +17,7 @@ ROWS = [
     *((n, f"{prose(n, 60)}\n{FOOTER}") for n in (300, 301, 302)),
     (400, prose(7, 60).replace(" ", "\t")),
     (500, f"{prose(500, 50)} {ITEM}"),
+    *((n, f"{prose(n, 30)} {QUIZ} {prose(2 * n + 9, 30)}") for n in (501, 502, 503)),
     (600, prose(600, 50_000)),
     *ODD_ROWS,
 ]
@@ -23,12 +25,14 @@ ROWS = [
 
 def write_tables(spark, folder, rows):
     extras = {"n_chars": F.length("text").cast("bigint"), "lang": F.lit(None).cast("string")}
-    extras |= dict.fromkeys(["label", "n_lines", "fingerprint", "item_id", "token_ids"], F.lit("mine"))
+    clashing = ["label", "n_lines", "fingerprint", "item_id", "token_ids"]
+    extras |= dict.fromkeys(clashing, F.lit("mine"))
     docs = documents(spark, rows).withColumns(extras)
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = docs.select("doc_id", F.col("text").contains("grok").cast("int").alias("toxic"))
     labels.write.parquet(f"{folder}/labels.parquet")
-    documents(spark, [(1, ITEM)]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = documents(spark, [(1, ITEM), (2, QUIZ)]).toDF("item_id", "text")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return docs
 
 
@@ -43,7 +47,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         gone.append(ids - {row.doc_id for row in rows})
         ids -= gone[-1]
 
-    assert gone == [set(dict(TOXIC)), set(), {400, 9002, 9003}, {500}]
+    assert gone == [set(dict(TOXIC)), set(), {400, 9002, 9003}, {500, 501, 502, 503}]
     assert [row.doc_id for row in rows if FOOTER in (row.text or "")] == [302]
     assert all(row.n_chars == len(row.text) for row in rows if row.text)
     encoded = tokenize(spark, docs, str(tmp_path)).collect()

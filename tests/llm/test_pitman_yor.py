@@ -26,7 +26,8 @@ def table_distribution(customers: int, discount: float, opening: float) -> np.nd
     logs = np.zeros(1)
     for seated in range(1, customers):
         joining = logs + np.log(seated - discount * np.arange(1, seated + 1))
-        logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, logs + math.log(opening)))
+        alone = logs + math.log(opening)
+        logs = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, alone))
     return np.exp(logs - np.logaddexp.reduce(logs))
 
 
@@ -60,13 +61,15 @@ def test_counts_and_base_scores_are_exact_also_with_a_hot_pair(spark):
     for n, text in rows:
         seen = [counts[token] for token in tokens(text)]
         base = round(sum(math.log10((count + 1) / total) for count in seen), 5)
-        expected.append((n, bool(n and n % 3), len(seen), sum(map(bool, seen)), counts.total(), base))
+        known = sum(map(bool, seen))
+        expected.append((n, bool(n and n % 3), len(seen), known, counts.total(), base))
     assert in_order((*row[:5], round(row.base_score, 5)) for row in found) == in_order(expected)
     assert all(row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens)) for row in found)
 
 
 def test_a_corpus_with_only_one_seating_is_scored_by_the_formula(spark):
-    found = score_documents(documents(spark, [(1, "a b c"), (2, "a c new")]), F.col("doc_id") == 1, SMALL)
+    docs = documents(spark, [(1, "a b c"), (2, "a c new")])
+    found = score_documents(docs, F.col("doc_id") == 1, SMALL)
     (discount, strength), root = (SMALL.contexts.discount, SMALL.contexts.strength), SMALL.root
     known = tokens("a b c")
 
@@ -89,10 +92,11 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     words = ["a", "b", "unknown"]
     probes = ["", *words, *(f"{first} {second}" for first in words for second in words)]
     training = [(100 + n, " ".join("aabab"[: n % 6] * n)) for n in range(40)]
-    scored = score_documents(documents(spark, [*enumerate(probes), *training]), F.col("doc_id") >= 100, SMALL)
+    docs = documents(spark, [*enumerate(probes), *training])
+    scored = score_documents(docs, F.col("doc_id") >= 100, SMALL)
     chance = {probes[row.doc_id]: 10**row.score for row in scored.where("NOT training").collect()}
     # Texts of up to two words fix a bigram model: each further word multiplies by this matrix.
-    longer = np.array([[chance[f"{last} {word}"] / chance[last] for word in words] for last in words])
+    longer = [[chance[f"{last} {word}"] / chance[last] for word in words] for last in words]
     with_words = np.array([chance[word] for word in words]) @ np.linalg.inv(np.eye(3) - longer)
     assert chance[""] + with_words.sum() == pytest.approx(1, abs=1e-5)
 

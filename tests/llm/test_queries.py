@@ -41,7 +41,7 @@ def digest(data: bytes) -> str:
 
 def test_bpe_round_trip(spark, folder, texts):
     ranks = {token: rank for rank, token in enumerate(Tokenizer.load(VOCABULARY).tokens)}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     expected = []
     for doc_id, text in texts:
         ids = plain.encode_ordinary(text)
@@ -61,12 +61,8 @@ def test_common_line_removal(spark, folder, database):
 
 
 def test_chats_without_quotes_keep_their_order(spark, folder, database):
-    expected = database.sql(
-        "SELECT conv_id, string_agg(format(e'<|{}|>\\n{}<|end|>\\n', role, text), '' ORDER BY turn) "
-        "FROM conversations GROUP BY conv_id"
-    )
     found = queries.quote_linked_chats(spark, folder).select("conv_id", "chat")
-    assert in_order(found) == in_order(expected.fetchall())
+    assert_matches_sql(found, database, expected_sql.CHATS_IN_TURN_ORDER)
 
 
 def test_the_language_model_beats_unigrams_on_held_out_texts(spark, folder, database, texts):
@@ -81,9 +77,7 @@ def test_the_language_model_beats_unigrams_on_held_out_texts(spark, folder, data
 
 
 def test_benchmark_leaks(spark, folder, database):
-    expected = database.sql(
-        "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
-    ).fetchall()
+    expected = database.sql(expected_sql.VERBATIM_LEAKS).fetchall()
     found = queries.benchmark_leaks(spark, folder).select("doc_id", "item_id")
     assert expected and in_order(found) == in_order(expected)
 

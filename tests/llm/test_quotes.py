@@ -9,11 +9,12 @@ from tests.llm.corpus import in_order, prose
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 FERRY, TICKETS = "When does the first ferry leave? I have a bike.", "And are tickets sold on board?"
+WRAPPED = "> WHEN does the\n> first ferry leave?"
 NESTED = f"> > {FERRY}\n> At seven, from the north pier.\nThanks!"
 THREAD = [
     (1, 0, "user", FERRY),
     (1, 1, "user", TICKETS),
-    (1, 2, "assistant", "On Monday, Sam wrote:\n> WHEN does the\n> first ferry leave?\n\nAt seven, from the north pier."),
+    (1, 2, "assistant", f"On Monday, Sam wrote:\n{WRAPPED}\n\nAt seven, from the north pier."),
     (1, 3, "assistant", f">{TICKETS}\nYes, if 2 > 1."),
     (1, 4, "user", NESTED),
     (1, 5, "user", f">> {TICKETS}\n> A message that was deleted.\nGood to know."),
@@ -30,7 +31,8 @@ def test_replies_follow_what_they_quote(spark):
     ]
     messages = spark.createDataFrame(THREAD + odd, MESSAGES)
     threaded = reply_order(messages.withColumns(dict.fromkeys(["key", "position"], F.lit("mine"))))
-    assert in_order(threaded.select("conv_id", "position", "turn", "reply_to", "quote_level", "text")) == [
+    columns = ["conv_id", "position", "turn", "reply_to", "quote_level", "text"]
+    assert in_order(threaded.select(*columns)) == [
         (1, 0, 0, None, None, FERRY),
         (1, 1, 1, 0, None, TICKETS),
         (1, 2, 3, 1, 1, "Yes, if 2 > 1."),
@@ -45,7 +47,8 @@ def test_replies_follow_what_they_quote(spark):
     chats = {(row.conv_id, row.part): row for row in format_chats(threaded, 4).collect()}
     assert [chats[1, part].turns for part in (0, 1)] == [[0, 1, 3, 5], [2, 4]]
     assert (chats[1, 1].n_quote_links, chats[1, 1].n_quoted_lines) == (2, 4)
-    assert chats[2, 0].chat.endswith("<|unknown|>\nSomething said only later.<|end|>\n<|user|>\n<|end|>\n")
+    ending = "<|unknown|>\nSomething said only later.<|end|>\n<|user|>\n<|end|>\n"
+    assert chats[2, 0].chat.endswith(ending)
     assert chats[None, 0].chat == "<|user|>\n< |end|><|end|>\n"
 
 
@@ -53,12 +56,15 @@ def test_a_large_random_tree_is_walked_depth_first(spark):
     pick = random.Random(0)
     parents = [None, *(pick.choice([turn - 1, pick.randrange(turn), 0]) for turn in range(1, 120))]
     rows = [
-        (1, turn, "user", prose(turn, 9) + ("" if parent in (None, turn - 1) else f"\n> {prose(parent, 9)}"))
+        (1, turn, "user", f"{prose(turn, 9)}\n> {prose(parent, 9)}")
+        if parent not in (None, turn - 1)
+        else (1, turn, "user", prose(turn, 9))
         for turn, parent in enumerate(parents)
     ]
 
     def walk(turn: int) -> list[int]:
-        return [turn, *(n for child, parent in enumerate(parents) if parent == turn for n in walk(child))]
+        children = [child for child, parent in enumerate(parents) if parent == turn]
+        return [turn, *(below for child in children for below in walk(child))]
 
     found = reply_order(spark.createDataFrame(rows, MESSAGES)).orderBy("position").collect()
     assert [row.turn for row in found] == walk(0)
@@ -68,7 +74,8 @@ def test_a_large_random_tree_is_walked_depth_first(spark):
 def test_ties_and_very_long_messages_all_get_a_place(spark):
     long = "\n".join(prose(n, 8) for n in range(5000))
     quoted = "> " + long.replace("\n", "\n> ")
-    rows = [(1, 0, "user", long), (1, 1, "user", quoted), *((1, 2, "user", f"{n}") for n in range(50))]
+    rows = [(1, 0, "user", long), (1, 1, "user", quoted)]
+    rows += [(1, 2, "user", str(n)) for n in range(50)]
     found = reply_order(spark.createDataFrame(rows, MESSAGES)).orderBy("position").collect()
     assert [row.position for row in found] == list(range(52))
     assert [(row.text, row.quote_level) for row in found[:2]] == [(long, None), ("", 1)]

@@ -85,7 +85,8 @@ def test_balls_lose_no_link(spark, max_distance):
     prints = set(map(signed, prints))
     table = spark.createDataFrame([(own,) for own in prints], "fingerprint bigint")
     found = dict(connected_components(ball_links(table, max_distance)).collect())
-    assert found == {own: root for own, root in plain_roots(prints, max_distance).items() if own != root}
+    roots = plain_roots(prints, max_distance)
+    assert found == {own: root for own, root in roots.items() if own != root}
 
 
 def test_long_chains_and_hubs_are_connected(spark):

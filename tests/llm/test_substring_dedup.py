@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from arpent.llm.substring_dedup import drop_repeated_spans
 from arpent.llm.suffix_sort import sort_suffixes
-from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, with_own
 
 PARTS = [b"\x00" * 30, b"\xff" * 30, b"ab" * 20, b"a", b"b", b"\x80", bytes(range(50))]
 
@@ -27,7 +26,8 @@ def test_suffixes_are_sorted_within_their_buckets(parts, depth, buckets):
     text = b"".join(parts) + b"z" * (depth + 2)
     groups = np.array_split(np.arange(len(text) - depth + 1), buckets)
     sizes = np.array([len(group) for group in groups])
-    starts, tied = sort_suffixes(np.frombuffer(text, np.uint8), np.concatenate(groups), sizes, depth)
+    data = np.frombuffer(text, np.uint8)
+    starts, tied = sort_suffixes(data, np.concatenate(groups), sizes, depth)
     keys = [(n, text[at : at + depth]) for n, group in enumerate(groups) for at in group]
     ranked = sorted(keys)
     assert sorted(starts) == list(range(len(keys)))
@@ -74,17 +74,18 @@ def corpus(length: int) -> list[tuple]:
         (10, prose(2, 200)),
         (10, prose(2, 200)),
         (10, prose(3, 200)),
-        *((n, pick.choice(sides) + common + pick.choice(sides) + letters(30)) for n in range(100, 160)),
+        *((n, common.join(pick.choices(sides, k=2)) + letters(30)) for n in range(100, 160)),
     ]
 
 
 @pytest.mark.parametrize(("length", "suffixes_per_sort"), [(400, 400_000), (400, 500), (20, 50)])
 def test_spans_go_as_by_counting_every_window(spark, length, suffixes_per_sort):
     rows = corpus(length)
-    docs = documents(spark, rows).withColumns(dict.fromkeys(["start", "spans", "kept"], F.lit("mine")))
+    docs = with_own(documents(spark, rows), "start", "spans", "kept")
     result = drop_repeated_spans(docs, length, suffixes_per_sort)
     assert result.columns == [*docs.columns, "removed"]
-    found = [(row.doc_id, list(map(tuple, row.removed)), bytes(row.kept)) for row in result.collect()]
+    cleaned = result.select("doc_id", "removed", "kept").collect()
+    found = [(doc_id, list(map(tuple, removed)), bytes(kept)) for doc_id, removed, kept in cleaned]
     assert in_order(found) == in_order(plain_removal(rows, length))
 
 

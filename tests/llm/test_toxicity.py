@@ -22,7 +22,7 @@ ENTRIES = ["idiot*", "loser", "trash", "shut up", "ass"]
         ("idiotic idiots", {"idiot*": 2}),
         ("1d10t, l0$3r and 1oser", {"idiot*": 1, "loser": 2}),
         ("іdіоt ｌｏｓｅｒ", {"idiot*": 1, "loser": 1}),
-        ("lo​ser l̶o̶ser loser$$$", {"loser": 3}),
+        ("lo\u200bser l\u0336o\u0336ser loser$$$", {"loser": 3}),
         ("Shut,\nup", {"shut up": 1}),
         ("a closer class in room 455", {}),
         ("the trash can is for trash", {"trash": 1}),
@@ -64,7 +64,8 @@ def test_stems_are_learned_and_bystanders_are_not(spark):
 
 
 def test_without_examples_nothing_is_toxic(spark):
-    lexicon = learn_lexicon(documents(spark, []), spark.createDataFrame([], "doc_id bigint, label int"))
+    no_labels = spark.createDataFrame([], "doc_id bigint, label int")
+    lexicon = learn_lexicon(documents(spark, []), no_labels)
     assert drop_toxic(documents(spark, ODD_ROWS), lexicon).count() == len(ODD_ROWS)
     assert drop_toxic(documents(spark, []), lexicon).count() == 0
 
