@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.llm.bpe import Tokenizer, round_trip
-from arpent.llm.decontamination import drop_contaminated
+from arpent.llm.decontamination import drop_contaminated, with_fragments
 from arpent.llm.frames import store
 from arpent.llm.line_dedup import drop_common_lines
 from arpent.llm.simhash import drop_near_duplicates
@@ -42,8 +42,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or what line removal has left of one."""
+    return drop_contaminated(docs, with_fragments(read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
