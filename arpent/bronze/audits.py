@@ -203,8 +203,10 @@ def verify_folders(warehouse: Warehouse) -> DataFrame:
     sizes = from_folders(records.files(folders)).groupBy(*FOLDER).agg(F.sum("length").alias("size"))
     # A file that fails the store's own checksum is left out, so its folder's digest is wrong too.
     digests = describe_folders(records, folders, ignoreCorruptFiles="true")
-    matching = F.col("listed").eqNullSafe(F.struct(F.col("size").alias("dep_size_bytes"), "dep_sha256"))
-    compared = cut_lineage(sizes.join(digests, list(FOLDER), "left").join(listed, list(FOLDER), "full"))
+    found = F.struct(F.col("size").alias("dep_size_bytes"), "dep_sha256")
+    matching = F.col("listed").eqNullSafe(found)
+    stored = sizes.join(digests, list(FOLDER), "left")
+    compared = cut_lineage(stored.join(listed, list(FOLDER), "full"))
 
     intact = KeySet(compared.where(matching).select(*FOLDER)).keep(from_folders(records.read()))
     stored_rows = F.when(F.isnull("size"), 0).otherwise(F.col("count"))

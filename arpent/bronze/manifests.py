@@ -60,4 +60,5 @@ def stated_value(key: str) -> Column:
 def joint_digest(digest: str) -> Column:
     """Aggregate: the digest of a single file, or that of the sorted digests of several."""
     digests = F.sort_array(F.collect_list(digest))
-    return F.when(F.count("*") == 1, F.get(digests, 0)).otherwise(F.sha2(F.array_join(digests, ""), 256))
+    of_several = F.sha2(F.array_join(digests, ""), 256)
+    return F.when(F.count("*") == 1, F.get(digests, 0)).otherwise(of_several)

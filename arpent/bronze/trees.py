@@ -64,7 +64,8 @@ def ingest_whole_files(
         checks = cut_lineage(downloads.checks_of(scanned))
         kept = scanned.groupBy("file_id", "dep").agg(F.count("*").alias("kept_rows"))
         wanted = repeat_for_each(checks.where(F.col("status") == USABLE), departments, "dep")
-        planned = cut_lineage(wanted.join(kept, ["file_id", "dep"], "left").fillna({"kept_rows": 0}))
+        counted = wanted.join(kept, ["file_id", "dep"], "left")
+        planned = cut_lineage(counted.fillna({"kept_rows": 0}))
         _write_lines(scanned, planned, root, records_per_file)
 
     stored = cut_lineage(_describe(files.sparkSession, root, KeySet(planned.select(*FOLDER))))

@@ -52,7 +52,8 @@ def nearest_comparables(lines: DataFrame, likeness: Likeness = Likeness()) -> Da
         found.append(nearest.join(settled, "main_line_id", "left_semi"))
         seeking = materialise(seeking.join(settled, "main_line_id", "left_anti"))
     rest = seeking.unionByName(crowded.discard(celled))
-    return reduce(DataFrame.union, found, _search(rest, offers, likeness, likeness.metres, likeness.days))
+    found.append(_search(rest, offers, likeness, likeness.metres, likeness.days))
+    return reduce(DataFrame.unionByName, found)
 
 
 def _narrow_searches(likeness: Likeness) -> list[tuple[int, int]]:
@@ -65,7 +66,8 @@ def _in_space(sales: DataFrame) -> DataFrame:
     east, north = F.radians("longitude"), F.radians("latitude")
     directions = (F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north))
     position = ((EARTH_RADIUS_M * along).alias(axis) for axis, along in zip(_AXES, directions))
-    return sales.select("main_line_id", "type_local", "date_mutation", "living_area", "prix_m2", *position)
+    traits = ["main_line_id", "type_local", "date_mutation", "living_area", "prix_m2"]
+    return sales.select(*traits, *position)
 
 
 def _cells(metres: int, shift: float = 0) -> dict[str, Column]:
@@ -87,9 +89,11 @@ def _search(
     squared = sum((offer[axis] - F.col(axis)) * (offer[axis] - F.col(axis)) for axis in _AXES)
     arc = 2 * EARTH_RADIUS_M * F.asin(F.least(F.sqrt(squared) / (2 * EARTH_RADIUS_M), F.lit(1)))
     days_before = F.datediff("date_mutation", offer.date_mutation)
-    similar = offer.living_area.between(area * (1 - likeness.area_share), area * (1 + likeness.area_share))
-    best_first = Window.partitionBy("main_line_id").orderBy("distance_m", "days_before", "comparable_line_id")
-    candidates = pairs.where(days_before.between(1, days) & similar & (squared < (metres + 1) ** 2)).select(
+    areas = (area * (1 + side * likeness.area_share) for side in (-1, 1))
+    similar = days_before.between(1, days) & offer.living_area.between(*areas)
+    order = ["distance_m", "days_before", "comparable_line_id"]
+    best_first = Window.partitionBy("main_line_id").orderBy(*order)
+    candidates = pairs.where(similar & (squared < (metres + 1) ** 2)).select(
         "main_line_id",
         offer.main_line_id.alias("comparable_line_id"),
         F.floor(arc + 0.5).cast("int").alias("distance_m"),

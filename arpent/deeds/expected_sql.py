@@ -72,7 +72,8 @@ pairs AS (
     SELECT own.main_line_id, other.main_line_id AS comparable_line_id,
            round(2 * 6371000 * asin(least(1, sqrt(
                sin(radians(own.y - other.y) / 2) ** 2
-               + cos(radians(own.y)) * cos(radians(other.y)) * sin(radians(own.x - other.x) / 2) ** 2
+               + sin(radians(own.x - other.x) / 2) ** 2
+                 * cos(radians(own.y)) * cos(radians(other.y))
            ))))::INTEGER AS distance_m,
            (own.date_mutation - other.date_mutation)::INTEGER AS days_before,
            own.prix_m2, other.prix_m2 AS comparable_prix_m2

@@ -16,7 +16,7 @@ def errors(rows: DataFrame, actual: str, estimate: str, by: Sequence[str] = ())
 def observe_errors(
     rows: DataFrame, actual: str, estimate: str, report: Observation | None = None
 ) -> DataFrame:
-    """Have the job that reads ``rows`` also give their errors, to ``report`` or Spark's listeners."""
+    """Have the job that reads ``rows`` give their errors to ``report``, or to Spark's listeners."""
     name = f"{estimate}_errors_{unused_name()}"
     return rows.observe(report or name, *_error_figures(actual, estimate))
 

@@ -72,7 +72,8 @@ def purge_all_layers(
 ) -> DataFrame:
     """Rehearse retiring departments and years on a lasting copy of all layers, and count them."""
     warehouse = Warehouse(spark, shared_folder(spark), unused_name())
-    lines = in_departments(*(read_table(spark, data, name) for name in ("deed_lines", "departments")))
+    listed = read_table(spark, data, "departments")
+    lines = in_departments(read_table(spark, data, "deed_lines"), listed)
     unknown = dict.fromkeys(("other_fields", "file_id"), F.lit(None))
     warehouse.import_rows(RECORDS, to_folders(lines.withColumns(unknown)))
     _copy_layers(data, warehouse)

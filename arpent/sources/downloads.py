@@ -31,7 +31,9 @@ DEPARTMENT_HEADERS = (
 
 # Each wanted column, with the header names that may hold it. The first that a file has is used.
 Headings = Mapping[str, Sequence[str]]
-STANDARD_HEADINGS = {name: (name,) for name in RAW_FIELDS} | {"code_departement": DEPARTMENT_HEADERS}
+STANDARD_HEADINGS = {
+    name: DEPARTMENT_HEADERS if name == "code_departement" else (name,) for name in RAW_FIELDS
+}
 
 FILE = ("file_id", "ingest_id", "file_year")
 USABLE = "ok"
@@ -87,7 +89,8 @@ def save_downloads(files: DataFrame, folder: str) -> None:
             yield batch.select(["name"])
 
     name = F.format_string("ingest=%s/%d/file%x.csv.gz", "ingest_id", "file_year", "file_id")
-    saved = files.select(name.alias("name"), "content").mapInArrow(shipped(save, locate), "name string")
+    named = files.select(name.alias("name"), "content")
+    saved = named.mapInArrow(shipped(save, locate), "name string")
     saved.write.format("noop").mode("append").save()
 
 

@@ -120,7 +120,8 @@ def _inspect(opener: Opener) -> dict:
             defect = "unreadable"
         while packed.read(BLOCK_CHARS):
             pass
-    return {"raw_size_bytes": packed.size, "raw_sha256": packed.digest.hexdigest(), "defect": defect}
+    digest = packed.digest.hexdigest()
+    return {"raw_size_bytes": packed.size, "raw_sha256": digest, "defect": defect}
 
 
 def _cut(opener: Opener, block_chars: int) -> Iterator[str]:

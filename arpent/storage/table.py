@@ -251,7 +251,8 @@ class Table:
 
     def _load(self, folder: str) -> DataFrame:
         layout = self.layout
-        return self.spark.read.load(folder, layout.file_format, ddl(layout.columns), **layout.options)
+        reader = self.spark.read.options(**layout.options)
+        return reader.load(folder, layout.file_format, ddl(layout.columns))
 
     def _insert(self, rows: DataFrame, clustered: bool, overwrite: bool) -> None:
         layout = self.layout
@@ -335,7 +336,8 @@ class Table:
 
     def _with_blanks(self, rows: DataFrame) -> DataFrame:
         """Folder names cannot tell empty text from null. A column's default settles which it is."""
-        blanks = {n: value for n, value in self.layout.defaults.items() if n in self.layout.partition_by}
+        known = self.layout.defaults
+        blanks = {name: known[name] for name in self.layout.partition_by if name in known}
         return rows.fillna(blanks) if blanks else rows
 
     def _partition_columns(self) -> dict[str, str]:

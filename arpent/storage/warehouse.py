@@ -60,7 +60,8 @@ class Warehouse:
             for name in self.object_names()
             if OWNER_KEY in dict(sql(f"SHOW TBLPROPERTIES {self.name}.{name}").collect())
         ]
-        views = {row.viewName for row in sql(f"SHOW VIEWS IN {self.name}").collect()} if owned else ()
+        listed_views = sql(f"SHOW VIEWS IN {self.name}").collect() if owned else []
+        views = {row.viewName for row in listed_views}
         # A view is named after the one that it reads, so this order drops it first.
         for name in sorted(owned, key=lambda name: (name in views, name), reverse=True):
             sql(f"DROP {'VIEW' if name in views else 'TABLE'} IF EXISTS {self.name}.{name}")

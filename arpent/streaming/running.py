@@ -60,6 +60,7 @@ def replay(
     # By default, Spark skips files that are a week older than the newest one it has seen.
     options = {"maxFileAge": "36500d", "maxBytesPerTrigger": settings.stream_batch_bytes(spark)}
     for arrived in (re.sub(r"\W", r"\\\g<0>", first_file), "*"):
-        stream = spark.readStream.load(folder, "parquet", rows.schema, pathGlobFilter=arrived, **options)
+        reader = spark.readStream.options(pathGlobFilter=arrived, **options)
+        stream = reader.load(folder, "parquet", rows.schema)
         for number, job in enumerate(jobs):
             run_available(stream, job, f"{work}/progress-{number}")

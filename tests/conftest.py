@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.driver.memory": "4g",
             # Tests run many tiny jobs, which never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(scratch / "shared"),

@@ -168,7 +168,8 @@ def _source_files(lines):
 
 def _national_files(lines):
     own_columns = (
-        '\ufeffNo. voie,"Classe énergie, A à G",Code departement,observations,status,observations\r\n'
+        '\ufeffNo. voie,"Classe énergie, A à G",Code departement,'
+        "observations,status,observations\r\n"
         '007,null, 75 ,first,,"a ""b"",\r\nc\\"\r\n\r\n1\r\n NA ,,01\r\n2,B,75,,,"\r",surplus\r\n'
         '3,C,2a\r\n4,D,75,,,"never closed'
     )

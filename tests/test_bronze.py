@@ -105,8 +105,8 @@ def test_each_folder_has_a_text_manifest_that_passes_the_audit(spark, either_war
 
 
 def test_further_source_columns_read_back_by_name(spark, warehouse):
-    files = downloads(spark, "code_departement,No. voie,n\n40,007,1\n40,,2", "n,code_departement\n3,40")
-    ingest(warehouse, files.union(downloads(spark, csv_file({}), first_id=3)), departments(spark, "40"))
+    texts = "code_departement,No. voie,n\n40,007,1\n40,,2", "n,code_departement\n3,40"
+    ingest(warehouse, downloads(spark, *texts, csv_file({})), departments(spark, "40"))
     found = stored_lines(warehouse).select(source_field("No. voie", "n"))
     assert rows_of(found) == [(None,), (None,), ("007",), ("3",)]
 

@@ -46,7 +46,7 @@ def test_one_command_takes_downloads_to_the_views_and_queries(arpent, fetched, l
     assert arpent("validate") == arpent("verify") == arpent("query", "clean_sales") == []
 
 
-def test_a_cut_off_bronze_file_stops_the_silver_job_before_it_writes(arpent, fetched, tmp_path, capsys):
+def test_a_cut_off_bronze_file_stops_the_silver_job_at_once(arpent, fetched, tmp_path, capsys):
     tree = "--bronze", str(tmp_path / "raw")
     arpent("ingest", *fetched, *tree, "--departments", "40")
     arpent("silver", *tree)

@@ -73,7 +73,8 @@ def test_comparables_are_exact_in_one_building_across_the_date_line_and_at_the_p
 
     def sale(number):
         near = draw.uniform(0, 0.004)
-        places = [(2, 48), (2 + near / 9, 48), (180 - near, 5), (near - 180, 5), (4e4 * near, 89.997)]
+        places = [(2, 48), (2 + near / 9, 48), (180 - near, 5), (near - 180, 5)]
+        places.append((4e4 * near, 89.997))
         return dict(zip(("longitude", "latitude"), map(str, draw.choice(places)))) | {
             "id_mutation": str(number),
             "date_mutation": f"2024-03-{draw.randint(1, 12)}",

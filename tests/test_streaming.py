@@ -106,7 +106,7 @@ def test_a_replay_covers_every_file_in_batches_of_a_bounded_size(spark, tmp_path
     ("job", "rows"),
     [(updates.maintain_months, silver_lines), (updates.maintain_years, served_months)],
 )
-def test_a_batch_for_one_department_leaves_the_files_of_others(spark, tmp_path, warehouse, job, rows):
+def test_a_batch_leaves_the_files_of_other_departments(spark, tmp_path, warehouse, job, rows):
     def files_of_others_after(batch):
         batch.write.parquet(str(tmp_path / "inbox"), mode="append")
         stream = spark.readStream.load(str(tmp_path / "inbox"), schema=batch.schema)

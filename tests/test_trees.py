@@ -39,9 +39,11 @@ def test_every_file_is_stored_or_explained(spark, either_dir):
         raw = len(content), sha256(content).hexdigest()
         for dep, own in kept.items():
             path = "ingest={}/year={}/dep={}/manifest.txt".format(*fetch, dep)
-            expected.append((*fetch, dep, status, "|".join(header), path, *raw, len(records), len(own)))
+            counts = len(records), len(own)
+            expected.append((*fetch, dep, status, "|".join(header), path, *raw, *counts))
         if status != "ok":
-            expected.append((*fetch, None, status, "|".join(header[:40]) or None, None, *raw, None, None))
+            shown = "|".join(header[:40]) or None
+            expected.append((*fetch, None, status, shown, None, *raw, None, None))
     report = queries.ingest_national_files(spark, either_dir)
     assert rows_of(report.drop("dep_size_bytes", "dep_sha256")) == in_order(expected)
 
@@ -61,7 +63,8 @@ def test_a_large_department_gets_several_files_that_each_start_with_the_header(s
     text = ",".join(header) + "".join(f"\n{n},x,01," for n in range(25))
     for _ in range(2):
         listed = departments(spark, "01", "40")
-        report = ingest_whole_files(downloads(spark, text), listed, str(tmp_path), records_per_file=10)
+        files = downloads(spark, text)
+        report = ingest_whole_files(files, listed, str(tmp_path), records_per_file=10)
 
     *parts, nothing_kept = (file.read_bytes() for file in data_files(tmp_path))
     assert [read_with_csv_module(part)[2] for part in (*parts, nothing_kept)] == [header] * 4
@@ -73,7 +76,8 @@ def test_a_large_department_gets_several_files_that_each_start_with_the_header(s
 
     stored = read_source_columns(spark, str(tmp_path))
     assert stored.columns == ["ingest_id", "file_year", "dep", *sorted(header)]
-    assert rows_of(stored) == in_order((FIRST, 2024, "01", "x", "01", str(n), None) for n in range(25))
+    expected = [(FIRST, 2024, "01", "x", "01", str(n), None) for n in range(25)]
+    assert rows_of(stored) == in_order(expected)
 
 
 def test_a_year_in_pieces_is_refused(spark, tmp_path):
