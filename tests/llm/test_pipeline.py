@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline removes what was planted for it, and nothing else."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +53,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert [row.doc_id for row in rows if FOOTER in (row.text or "")] == [302]
     assert all(row.n_chars == len(row.text) for row in rows if row.text)
     encoded = tokenize(spark, docs, str(tmp_path)).collect()
-    assert len(encoded) == len(ids) and all(row.lossless for row in encoded)
+    assert Counter(row.doc_id for row in encoded) == Counter([*ids, 9004])
+    assert all(row.lossless for row in encoded)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
