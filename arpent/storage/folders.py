@@ -44,7 +44,11 @@ def holds_files(spark: SparkSession, folder: str) -> bool:
 def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files and folders below ``folder`` whose relative path matches a glob pattern."""
     file_system, path = _open(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    if not (found := file_system.globStatus(path)):
+        return []
+    # Joined inside the JVM, since each call into it takes longer than listing an entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def find_files(spark: SparkSession, folder: str, name: str) -> list[str]:

@@ -6,6 +6,7 @@ of a scratch warehouse, which this very run made. In an external table it *retir
 marker file takes it out of the table for good, and leaves deleting it to its owner.
 """
 
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from secrets import randbits
@@ -24,6 +25,8 @@ from arpent.session import TUNING, defaults
 from arpent.storage import folders
 from arpent.storage.scratch import stored_briefly
 
+log = logging.getLogger(__name__)
+
 # The property that marks a table or view as defined by this package.
 OWNER_KEY = "arpent.owned"
 OWNER_PROPERTY = f"('{OWNER_KEY}' = 'true')"
@@ -227,10 +230,14 @@ class Table:
             self._copy_upgraded(self.read())
 
     def _holds_older_layout(self) -> bool:
-        """Whether data files lie above the depth of this layout's partitions."""
+        """Whether all data files lie above the depth of this layout's partitions."""
         depths = range(len(self.layout.partition_by)) if self.external else ()
         patterns = ("*=*/" * depth + f"[^._]*.{self.layout.file_format}*" for depth in depths)
-        return any(folders.find_paths(self.spark, self.folder, pattern) for pattern in patterns)
+        above = [path for p in patterns for path in folders.find_paths(self.spark, self.folder, p)]
+        if above and self._find(""):
+            log.warning("Files outside the partitions are not read, such as %s.", above[0])
+            return False
+        return bool(above)
 
     def _copy_upgraded(self, rows: DataFrame) -> None:
         """Copy rows to a folder of their own, which becomes the table's only once it is complete.

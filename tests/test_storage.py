@@ -170,3 +170,10 @@ def test_defaults_yield_to_the_session_and_leave_it_as_it_was(spark):
     with defaults(spark, {chosen: "1", unset: "1"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "1")
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+
+
+def test_a_stray_file_beside_the_partitions_is_reported_and_left_alone(spark, lasting, caplog):
+    table = lasting.import_rows(ITEMS, items(spark, ("a", 1, 0)))
+    Path(table.folder, "export.parquet").touch()
+    lasting.close()
+    assert rows_of(lasting.table(ITEMS).read()) == [("a", 1, 0)] and "export.parquet" in caplog.text
