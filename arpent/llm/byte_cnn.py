@@ -5,7 +5,6 @@ over learned byte embeddings and are max-pooled, and a hidden layer reads the ma
 units are averaged over all chunks and give one probability.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
