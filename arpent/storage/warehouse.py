@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from arpent.functions.predicates import sql_literal
+from arpent.storage import folders
 from arpent.storage.scratch import shared_folder, unused_name
 from arpent.storage.table import OWNER_KEY, Layout, Table
 
@@ -41,6 +42,11 @@ class Warehouse:
         table.open(upgrade)
         return table
 
+    def holds(self, layout: Layout) -> bool:
+        """Whether storage has a folder for the table of this layout."""
+        table = Table(self.spark, self.name, self.folder, layout, self.external)
+        return folders.exists(self.spark, table.folder)
+
     def import_rows(self, layout: Layout, rows: DataFrame) -> Table:
         """Add rows that were kept elsewhere to the table of this layout, as they are."""
         table = self.table(layout)
