@@ -24,8 +24,10 @@ def typed_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
 
 def latest_lines(lines: DataFrame, departments: DataFrame) -> DataFrame:
     """The typed lines of each scope's newest ingest."""
-    scoped = _in_scope(lines, KeySet(departments.select("dep")))
-    newest = KeySet(newest_versions(scoped))
+    listed = KeySet(departments.select("dep"))
+    # Days repeat, so the versions are found by parsing each department's days only once.
+    days = lines.select("ingest_id", "file_year", "code_departement", "date_mutation").distinct()
+    newest, scoped = KeySet(newest_versions(_in_scope(days, listed))), _in_scope(lines, listed)
     # Year and ingest are known without parsing, so the first filter reaches the scan.
     return _with_numbers(newest.keep(newest.keep(scoped, on=FETCH)))
 
