@@ -39,9 +39,9 @@ def reply_order(messages: DataFrame) -> DataFrame:
     digest = F.xxhash64("turn", F.isnull("role"), "role", "text").alias("digest")
     key = F.struct("conv_id", digest).alias("key")
     keyed = messages.select("conv_id", "turn", "role", "text", key)
-    parsed = keyed.select("key", "conv_id", "turn", passages("text").alias("passages")).distinct()
-    ranked = numbered(parsed, ["conv_id", F.asc_nulls_last("turn"), "key.digest"], "number")
-    places = _depth_first(_reply_tree(ranked))
+    order = ["key.conv_id", F.asc_nulls_last("turn"), "key.digest"]
+    numbers = numbered(keyed.select("key", "turn").distinct(), order, "number").drop("turn")
+    places = _depth_first(_reply_tree(numbers, store(_quoted_messages(keyed, numbers))))
     cleaned = keyed.withColumns(
         {
             "text": without_quotes("text"),
@@ -122,15 +122,26 @@ def _hashed(level: Column, block: Column) -> Column:
     )
 
 
-def _quoted_messages(ranked: DataFrame) -> DataFrame:
+def _quoted_messages(keyed: DataFrame, numbers: DataFrame) -> DataFrame:
     """``(number, quoted, quote_level)`` for the messages that quote an earlier one."""
-    spread = ranked.select("conv_id", "number", F.inline("passages")).select(
-        "number", "level", F.struct("conv_id", "hash").alias("passage")
+
+    def spread(messages: DataFrame) -> DataFrame:
+        hashed = messages.select("key", "conv_id", F.inline(passages("text")))
+        return hashed.select("key", "level", F.struct("conv_id", "hash").alias("passage"))
+
+    quotes = spread(keyed.where(F.col("text").contains(">"))).where("level > 0")
+    quotes = store(quotes.distinct().join(numbers, "key").drop("key"))
+    # Most passages are never quoted, and are dropped before anything else is done with them.
+    origins = (
+        spread(keyed)
+        .where("level = 0")
+        .join(store(quotes.select("passage").distinct()), "passage", "left_semi")
+        .join(numbers, "key")
+        .groupBy("passage")
+        .agg(F.min("number").alias("quoted"))
     )
-    origins = spread.where("level = 0").groupBy("passage").agg(F.min("number").alias("quoted"))
     votes = (
-        spread.where("level > 0")
-        .join(store(origins), "passage")
+        quotes.join(store(origins), "passage")
         .where("quoted < number")
         .groupBy("number", "level", "quoted")
         .count()
@@ -139,14 +150,14 @@ def _quoted_messages(ranked: DataFrame) -> DataFrame:
     return votes.groupBy("number").agg(best.alias("quoted"), F.min("level").alias("quote_level"))
 
 
-def _reply_tree(ranked: DataFrame) -> DataFrame:
+def _reply_tree(numbers: DataFrame, quoted: DataFrame) -> DataFrame:
     """Each message's ``parent``, and the ``opener`` of its conversation, by their numbers."""
-    rows = ranked.select("key", "number", F.struct("conv_id").alias("conversation"))
+    rows = numbers.withColumn("conversation", F.struct("key.conv_id"))
     openers = store(rows.groupBy("conversation").agg(F.min("number").alias("opener")))
     previous = F.when(F.col("number") > F.col("opener"), F.col("number") - 1)
     return store(
         rows.join(openers, "conversation")
-        .join(store(_quoted_messages(ranked)), "number", "left")
+        .join(quoted, "number", "left")
         .withColumn("parent", F.coalesce("quoted", previous))
         .select("key", "number", "opener", "quote_level", "parent")
     )
