@@ -268,6 +268,9 @@ class Table:
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        # An overwrite moves every folder a second time. Where storage has none, that is saved.
+        if overwrite and not folders.find_paths(self.spark, self.folder, "*=*"):
+            overwrite = False
         # Under the usual attempt 0, an append would also commit what a dead one left behind.
         attempt = {"mapreduce.job.application.attempt.id": str(randbits(30))}
         with defaults(rows.sparkSession, TUNING | attempt):
