@@ -1,10 +1,12 @@
 """Shuffle many small records as few compressed cells.
 
 A Spark row per token would cost more than the text itself. Instead, a task sends all that it has
-for one shard as a single binary cell: columns of integers, stored byte plane by byte plane, since
-the high bytes of similar numbers compress well.
+for one shard as a single binary cell of integer columns. The integers are written with seven bits
+to a byte and only as many bytes as they need. All first bytes of a column come first, then all
+second bytes, and so on, since each such plane compresses best on its own.
 """
 
+import struct
 from collections.abc import Iterable, Sequence
 from itertools import pairwise
 
@@ -14,27 +16,38 @@ import zstandard
 
 from arpent.llm.batches import run_starts
 
+# A parcel opens with its numbers of columns and of records.
+_SHAPE = "<BI"
+
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress equally long columns of integers from 0 to 2**64 - 1."""
-    widths = [max((int(column.max(initial=0)).bit_length() + 7) // 8, 1) for column in columns]
-    planes = [
-        np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
-        for column, width in zip(columns, widths)
-    ]
-    return bytes([len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
+    compressor = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [struct.pack(_SHAPE, len(columns), len(columns[0]))]
+    for column in columns:
+        rest = column.astype(np.uint64)
+        while len(rest):
+            longer = rest > 127
+            parts.append(compressor.compress(rest.astype(np.uint8) | longer.view(np.uint8) << 7))
+            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            rest = rest[np.flatnonzero(longer)] >> 7
+    return b"".join([*parts, compressor.flush()])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The columns of a parcel, as the rows of an unsigned matrix."""
-    widths = parcel[1 : 1 + parcel[0]]
-    data = np.frombuffer(zstandard.decompress(parcel[1 + len(widths) :]), np.uint8)
-    planes = iter(data.reshape(sum(widths), -1))
-    columns = np.zeros((len(widths), len(data) // sum(widths), 8), np.uint8)
-    for column, width in zip(columns, widths):
-        for byte in range(width):
-            column[:, byte] = next(planes)
-    return columns.view("<u8")[:, :, 0]
+    columns = np.zeros(struct.unpack_from(_SHAPE, parcel), np.uint64)
+    planes = parcel[struct.calcsize(_SHAPE) :]
+    rest = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(planes), np.uint8)
+    for column in columns:
+        plane, rest = rest[: len(column)], rest[len(column) :]
+        column[:] = plane & 127
+        longer, shift = np.flatnonzero(plane > 127), 7
+        while len(longer):
+            plane, rest = rest[: len(longer)], rest[len(longer) :]
+            column[longer] |= (plane & 127).astype(np.uint64) << shift
+            longer, shift = longer[np.flatnonzero(plane > 127)], shift + 7
+    return columns
 
 
 def unpack_all(parcels: Iterable[pa.Scalar]) -> tuple[np.ndarray, list[int]]:
