@@ -1,8 +1,8 @@
 """For each home sale, the nearest recent sales of similar homes. Exact at any density.
 
-Sales meet through a grid in space whose cells match the distance searched. Where sales are dense,
-the search starts narrow and widens fourfold each round, and only the sales that still lack
-comparables go on. So a sale meets a number of others that does not grow with the density.
+Sales meet through a grid in space and time whose cells match the reach of the search. Where sales
+are dense, the search starts narrow and widens fourfold each round, and only the sales that still
+lack comparables go on. So only the unusual homes of a dense area ever meet all its sales.
 """
 
 from dataclasses import dataclass
@@ -82,8 +82,14 @@ def _search(
     lowest, highest = (_cells(metres, side * (metres + 1)) for side in (-1, 1))
     for cell in _CELL:
         seeking = seeking.withColumn(cell, F.explode(F.sequence(lowest[cell], highest[cell])))
-    offered = offers.select("type_local", F.struct("*").alias("offer"), *_AXES)
-    pairs = seeking.join(offered.withColumns(_cells(metres)).drop(*_AXES), ["type_local", *_CELL])
+
+    def period(days_back: int) -> Column:
+        return F.floor((F.unix_date("date_mutation") - days_back) / (2 * days + 1))
+
+    seeking = seeking.withColumn("period", F.explode(F.sequence(period(days), period(1))))
+    keys = {"type_local": F.col("type_local"), "period": period(0), **_cells(metres)}
+    offered = offers.select(F.struct("*"), *keys.values()).toDF("offer", *keys)
+    pairs = seeking.join(offered, list(keys))
 
     offer, area = F.col("offer"), F.col("living_area")
     squared = sum((offer[axis] - F.col(axis)) * (offer[axis] - F.col(axis)) for axis in _AXES)
