@@ -64,7 +64,9 @@ def find_leaks(
     ``benchmark`` is ``(item_id, text)``. It is sent to the executors in blocks of about
     ``block_bytes``, each of which costs one scan of the documents. ``first_word`` is where the
     best window starts. Items and documents shorter than one shingle, null included, match nothing.
-    Repeated items count once, and repeated documents each time.
+    Repeated items count once, and repeated documents each time. Of equally good windows the first
+    is named. Texts of any length are searched whole, null ids are returned as null, other columns
+    are ignored, and an empty table on either side gives no rows.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text")
     items = store(items.distinct())
@@ -150,10 +152,11 @@ class ItemIndex:
         sliding = SlidingSimHash(shingles.hashes, max(self._indexes, default=1))
         found = defaultdict(set)
         for size, index in self._indexes.items():
-            for start, listed in index.search(sliding.windows(size)):
-                text = int(shingles.starts.searchsorted(start, "right")) - 1
-                if start + size <= shingles.ends[text]:
-                    found[text, int(self._owners[size][listed])].add(start)
+            starts, listed = index.search(sliding.windows(size))
+            texts = shingles.starts.searchsorted(starts, "right") - 1
+            hits = np.stack([texts, self._owners[size][listed], starts], axis=1)
+            for text, item, start in hits[starts + size <= shingles.ends[texts]].tolist():
+                found[text, item].add(start)
         return found
 
 

@@ -63,9 +63,9 @@ class HammingIndex:
         self._starts = offsets_of(self._sizes).astype(np.int32)
         self._occupied = self._sizes > 0
 
-    def search(self, queries: np.ndarray) -> list[tuple[int, int]]:
-        """All pairs of a query and a fingerprint within the radius, by number; some repeat."""
-        pairs = []
+    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the query and the fingerprint in each pair within the radius, in order."""
+        pairs = [np.zeros(0, np.int64)]
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             keys = _block_keys(queries[start : start + _QUERIES_AT_ONCE])
             hits = np.flatnonzero(self._occupied.take(keys))
@@ -73,8 +73,8 @@ class HammingIndex:
             hit, place = unroll(self._sizes[keys])
             query, listed = asking[hit], self._listed[self._starts[keys][hit] + place]
             near = np.bitwise_count(queries[query] ^ self._prints.take(listed)) <= self._radius
-            pairs.extend(zip(query[near].tolist(), listed[near].tolist()))
-        return pairs
+            pairs.append(np.unique(query[near] * len(self._prints) + listed[near]))
+        return np.divmod(np.concatenate(pairs), len(self._prints))
 
 
 def _block_keys(prints: np.ndarray) -> np.ndarray:

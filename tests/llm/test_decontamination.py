@@ -39,7 +39,7 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     noise = np.packbits(random.random((40_000, 64)) < (radius + 0.5) / 64).view(np.uint64)
     queries = random.choice(prints, 40_000) ^ noise
     expected = np.argwhere(np.bitwise_count(queries[:, None] ^ prints) <= radius)
-    assert set(HammingIndex(prints, radius).search(queries)) == set(map(tuple, expected.tolist()))
+    assert np.array_equal(HammingIndex(prints, radius).search(queries), expected.T)
 
 
 @pytest.mark.parametrize("size_step", [1, 1.25])
