@@ -78,8 +78,9 @@ class Tokenizer:
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Every row with its ``token_ids``, their number ``n_tokens``, and their ``decoded`` bytes.
 
-    Rows are encoded one by one, so ids, repeats and other columns do not matter. A null or empty
-    text has no tokens and decodes to no bytes.
+    Each row is encoded alone and whole, so ids, repeats and length do not matter. A null or empty
+    text has no tokens and decodes to no bytes. Input columns with those three names are replaced,
+    all others stay, and an empty table stays empty.
     """
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")

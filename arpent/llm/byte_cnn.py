@@ -36,7 +36,10 @@ class Network(NamedTuple):
     output_bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text. Null and empty are one blank chunk."""
+        """The probability of label 1, from the whole text however long, and from nothing else.
+
+        A null or empty text is one blank chunk. Repeated rows are each scored.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -105,6 +108,7 @@ def learn_network(
 
     Each of them gives ``chunks_per_document`` chunks, evenly spread from its start to its end, so
     the sample has a fixed size however long the texts are. Without labels, every text scores 0.5.
+    Null, repeated and contradicted ids teach nothing, and other columns are ignored.
     """
 
     @F.arrow_udf("array<smallint>")

@@ -129,7 +129,8 @@ def drop_common_lines(
     number does not affect the result.
 
     A null or empty text is one empty line and stays as it is. Rows with the same id count as one
-    document, and a null id is the smallest. The holder keeps all its copies of a line.
+    document, and a null id is the smallest. The holder keeps all its copies of a line. Texts may
+    have any length. Columns named like the counts are replaced, and an empty table stays empty.
     """
     spark = docs.sparkSession
     occurrences = store(hashed_lines(docs, min_length))

@@ -64,7 +64,8 @@ def score_documents(docs: DataFrame, training: Column, sampler: Sampler = Sample
 
     Tokens are the words between white space, with A to Z in lower case and known by a 63-bit
     hash, and then the end of the text. A null or empty text is just its end. Repeated rows are
-    learned and returned each time. Without training rows, every token has probability 1.
+    learned and returned each time. Without training rows, every token has probability 1. Texts of
+    any length count whole, other columns are ignored, and an empty table gives no rows.
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (from training), ``train_tokens``,
     the log10 probabilities ``base_score`` (add-one unigrams) and ``score``, and ``perplexity``.

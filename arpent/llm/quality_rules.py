@@ -58,9 +58,10 @@ def judge_documents(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataF
 
     A null text has no words, and fails the base rules. A null language or source is a group like
     any other. Repeated rows all count and are all returned; other input columns are ignored.
+    Texts of any length are measured whole, a value on a limit passes, and no rows give none.
     """
     measures = store(measure(docs))
-    return judge(measures, limits(sketch(measures, rules), rules), rules)
+    return apply_limits(measures, limits(sketch(measures, rules), rules), rules)
 
 
 def drop_outliers(docs: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
@@ -156,7 +157,9 @@ def limits(
     )
 
 
-def judge(measures: DataFrame, by_group: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
+def apply_limits(
+    measures: DataFrame, by_group: DataFrame, rules: Mapping[str, Rule] = RULES
+) -> DataFrame:
     """Hold measures against :func:`limits`. A value on a limit passes, as does an unknown group."""
 
     def if_broken(name: str, rule: Rule) -> Column:

@@ -35,6 +35,7 @@ def reply_order(messages: DataFrame) -> DataFrame:
 
     A repeated row counts once. A null ``conv_id`` is a conversation like any other, a null turn
     comes last, equal turns are ordered by a hash of their content, and a null text is empty.
+    Messages may have any length, and an empty table has no conversations.
     """
     digest = F.xxhash64("turn", F.isnull("role"), "role", "text").alias("digest")
     key = F.struct("conv_id", digest).alias("key")

@@ -32,7 +32,9 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to. Texts without words, null included, have fingerprint zero and
-    link like any other. A null id names a group only if the group has no other.
+    link like any other. A null id names a group only if the group has no other. A tied bit is zero.
+    Texts of any length count whole, repeated rows are each returned, other columns are ignored,
+    and an empty table has no groups.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", "text_hash", "fingerprint", F.col("first.doc_id").alias("component_id")

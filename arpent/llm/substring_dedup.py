@@ -47,7 +47,8 @@ def drop_repeated_spans(
     one included. No copy stays. Ranges are maximal, in order, and exclude their end. ``kept`` is
     binary, since a range may end inside a character.
 
-    A null text is empty. Repeated rows are copies of each other, whatever their ids.
+    A null text is empty. Repeated rows are copies of each other, whatever their ids. Texts may
+    have any length. Input columns of those two names are replaced, and an empty table stays empty.
     ``suffixes_per_sort`` bounds the memory of a task and does not affect the result.
     """
     if not 8 <= length < 1 << (_POSITION_BITS - 1):

@@ -101,7 +101,11 @@ class Lexicon:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``. Each is judged alone."""
+    """The rows, with all their columns, that score below ``threshold``.
+
+    Each row is scored alone, from its whole text, so ids, repeats and the names of other columns
+    do not matter. A score on the threshold is toxic. An empty table stays empty.
+    """
     return docs.where(lexicon.score("text") < threshold)
 
 
@@ -116,7 +120,8 @@ def learn_lexicon(
 
     Spark finds the ``max_entries`` words and stems that are most typical of toxic texts. A sparse
     logistic regression then weighs them, which discards those that merely come along with others.
-    Without toxic examples the lexicon is empty, and calls nothing toxic.
+    Without toxic examples the lexicon is empty, and calls nothing toxic. Null, repeated and
+    contradicted ids teach nothing.
     """
     sample = labelled_sample(docs, labels, max_documents)
     sample = store(sample.withColumn("text", F.arrow_udf(_fold_batches, "string")("text")))
