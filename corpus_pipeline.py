@@ -3,7 +3,8 @@
 ``sf_dir`` is a folder with the Parquet tables ``documents``, ``labels`` and ``benchmark``. Each
 stage works on what the one before kept, and all but the last return the columns that they got.
 Null and empty texts pass the filters, are near duplicates of each other, and have no tokens. Of a
-repeated row one stays. An empty table stays empty.
+repeated row one stays. Texts of any length are read whole, further columns pass the filters
+whatever their names, and an empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <sf_dir> <output>
 """
