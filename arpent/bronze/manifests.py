@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arpent.operators.shipping import shipped
-from arpent.sources.streams import dealt_urls, read_bytes
+from arpent.sources.files import file_rows, open_file
 from arpent.storage import folders
 
 MANIFEST = "manifest.txt"
@@ -43,12 +43,15 @@ def read_text_manifests(spark: SparkSession, root: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = [read_bytes(url).decode(errors="replace") for url in batch["url"].to_pylist()]
+            bodies = []
+            for row in batch.to_pylist():
+                with open_file(**row) as file:
+                    bodies.append(file.read().decode(errors="replace"))
             yield pa.record_batch([batch["url"], bodies], ["manifest_path", "body"])
 
     urls = folders.find_files(spark, root, f"{{{MANIFEST},{HIDDEN_MANIFEST}}}")
     schema = "manifest_path string, body string"
-    return dealt_urls(spark, urls).mapInArrow(shipped(read, read_bytes), schema)
+    return file_rows(spark, urls).mapInArrow(shipped(read, open_file), schema)
 
 
 def stated_value(key: str) -> Column:

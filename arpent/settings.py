@@ -1,4 +1,4 @@
-"""Size limits that shape plans and batches, never results. All are ordinary Spark settings."""
+"""Choices that shape plans and batches, never results. All are ordinary Spark settings."""
 
 from pyspark.sql import SparkSession
 
@@ -6,6 +6,7 @@ HOT_GROUP_ROWS = "spark.arpent.hotGroupRows"
 INLINE_KEYS = "spark.arpent.inlineKeys"
 BROADCAST_ROWS = "spark.arpent.broadcastRows"
 STREAM_BATCH_BYTES = "spark.arpent.streamBatchBytes"
+STREAMED_SCHEMES = "spark.arpent.streamedSchemes"
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -26,3 +27,8 @@ def broadcast_rows(spark: SparkSession) -> int:
 def stream_batch_bytes(spark: SparkSession) -> int:
     """A replayed stream reads files of up to this many bytes in one batch."""
     return int(spark.conf.get(STREAM_BATCH_BYTES, str(16 << 30)))
+
+
+def streamed_schemes(spark: SparkSession) -> set[str]:
+    """The kinds of store from which tasks stream files through Arrow instead of through Spark."""
+    return set(spark.conf.get(STREAMED_SCHEMES, "file,hdfs,s3,s3a,gs,abfs,abfss").split(","))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from arpent.operators.shipping import shipped
 from arpent.schemas import RAW_FIELDS
+from arpent.sources.files import file_rows, locate
 from arpent.sources.inflate import BLOCK_CHARS, QUOTED_TEXT, RECORD, file_headers, text_blocks
-from arpent.sources.streams import dealt_urls, locate
 from arpent.storage import folders
 
 log = logging.getLogger(__name__)
@@ -61,13 +61,13 @@ def read_downloads(spark: SparkSession, folder: str, ingest_id: str) -> DataFram
 def listed_files(
     spark: SparkSession, urls: Sequence[str], ingest: Column, year: Column
 ) -> DataFrame:
-    """Files that are to be streamed from their ``url``."""
-    return dealt_urls(spark, urls).select(
+    """Files as rows of downloads, whose ingest and year follow from their ``url``."""
+    return file_rows(spark, urls).select(
         F.xxhash64(ingest, "url").alias("file_id"),
         ingest.alias("ingest_id"),
         year.alias("file_year"),
         "url",
-        F.lit(None).cast("binary").alias("content"),
+        "content",
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from arpent.operators.shipping import shipped
-from arpent.sources.streams import locate
+from arpent.sources.files import open_file
 
 BLOCK_CHARS = 1 << 20
 _HEADER_CHARS = 1 << 10
@@ -68,19 +68,12 @@ def _per_file(files: DataFrame, read: Callable[[Opener], Iterable[dict]]) -> Dat
             described = batch.drop_columns("content")
             names = described.schema.names + _BLOCK.names
             for row, (url, content) in enumerate(zip(batch["url"], batch["content"])):
-                for block in read(partial(_open, url.as_py(), content.as_py())):
+                for block in read(partial(open_file, url.as_py(), content.as_py())):
                     added = pa.RecordBatch.from_pylist([block], _BLOCK)
                     yield pa.record_batch(described.slice(row, 1).columns + added.columns, names)
 
     schema = f"{files.drop('content').schema.toDDL()}, {from_arrow_schema(_BLOCK).toDDL()}"
-    return files.mapInArrow(shipped(inflate, locate), schema)
-
-
-def _open(url: str, content: bytes | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    store, path = locate(url)
-    return store.open_input_stream(path, compression=None, buffer_size=BLOCK_CHARS)
+    return files.mapInArrow(shipped(inflate, open_file), schema)
 
 
 def read_file(opener: Opener, block_chars: int) -> Iterator[dict]:

@@ -99,8 +99,10 @@ class Table:
         return self._described(self._listed())
 
     def retired_folders(self) -> list[str]:
-        """The folders that no longer belong to the table, and that their owner may delete."""
-        return [f"{self.folder}/{folder}" for folder in sorted(self._retired())]
+        """What its owner may delete: dropped partitions, and what stopped jobs had staged."""
+        self._finish_swaps()
+        dropped = [f"{self.folder}/{folder}" for folder in sorted(self._retired())]
+        return dropped + folders.find_paths(self.spark, self._staging_root, "*")
 
     def files(self, partitions: KeySet, **options: str) -> DataFrame:
         """The data files of some partitions: ``path``, ``length``, ``content`` and partition."""
@@ -300,8 +302,9 @@ class Table:
                 self._swap(staging)
 
     def _drop(self, dropped: Collection[str]) -> None:
-        if self.external:
+        if self.external and dropped:
             folders.write_texts(self.spark, ((f"{self.folder}/{f}/{RETIRED}", "") for f in dropped))
+            log.warning("Retired %d folders of %s. Their files stay.", len(dropped), self.name)
         self._alter("DROP IF EXISTS", dropped, ", ")
 
     def _list_stored_partitions(self) -> None:

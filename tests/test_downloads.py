@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from arpent.bronze import queries
 from arpent.schemas import RAW_FIELDS
+from arpent.settings import STREAMED_SCHEMES
 from arpent.sources.downloads import (
     check_files,
     header_drift,
@@ -21,6 +22,7 @@ from arpent.sources.downloads import (
 )
 from arpent.sources.inflate import BLOCK_CHARS, read_file
 from tests.support import (
+    configured,
     connect,
     csv_file,
     downloads,
@@ -131,12 +133,14 @@ def test_a_download_takes_the_last_year_in_its_path(spark, tmp_path):
         read_downloads(spark, str(tmp_path), "x").collect()
 
 
-def test_a_download_of_zero_bytes_is_listed_whatever_its_folder_is_called(spark, tmp_path):
+@pytest.mark.parametrize("streamed", ["file", "none"])
+def test_a_download_of_zero_bytes_is_listed_in_a_folder_of_any_name(spark, tmp_path, streamed):
     folder = tmp_path / "50% [new] {a}"
     folder.mkdir()
     (folder / "2023.csv.gz").touch()
     (folder / "2024.csv.gz").write_bytes(csv_file({}))
-    checks = check_files(read_downloads(spark, str(folder), "x"))
+    with configured(spark, {STREAMED_SCHEMES: streamed}):
+        checks = check_files(read_downloads(spark, str(folder), "x"))
     assert rows_of(checks, "file_year", "status") == [(2023, "empty"), (2024, "ok")]
 
 

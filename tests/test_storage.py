@@ -122,6 +122,8 @@ def test_a_swap_that_stops_half_way_is_finished_by_the_next_session(spark, lasti
     lasting.table(ITEMS).replace_rows(keys(spark, 1), new)
     lasting.table(ITEMS).delete_rows(keys(spark, 2))
     assert rows_of(lasting.table(ITEMS).read()) == rows_of(new)
+    emptied, staged = lasting.table(ITEMS).retired_folders()
+    assert emptied.endswith("/part=b") and "/_staging/items/" in staged
 
 
 def test_a_reset_removes_a_scratch_warehouse_whole(spark, warehouse):
