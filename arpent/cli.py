@@ -136,6 +136,7 @@ def _silver(call: Call) -> None:
 def _gold(call: Call) -> None:
     """Aggregate one ingest of each scope, by default its newest, into the gold folders."""
     silver = open_silver(call.warehouse)
+    silver.recover()
     versions = KeySet(newest_versions(call.selection.restrict(silver.partitions())))
     write_gold(call.warehouse, silver.read(), versions, call.args.accuracy)
 

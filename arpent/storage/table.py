@@ -74,7 +74,7 @@ class Table:
         return self.spark.catalog.tableExists(self.name)
 
     def open(self, upgrade: bool = False) -> None:
-        """Define the table over whatever its folder holds, and finish any interrupted swap.
+        """Define the table if it is absent, over whatever its folder already holds.
 
         A session without a metastore forgets its tables, and finds them again in this way. Files
         in an older layout are upgraded; with ``upgrade``, so is an older table of the catalog.
@@ -85,7 +85,8 @@ class Table:
             if self._holds_older_layout():
                 self._copy_upgraded(self._load(self.folder))
             self._define()
-        self._finish_swaps()
+        if self._open_swaps():
+            log.warning("%s may lack rows until its swap ends, or the next write.", self.name)
 
     def read(self) -> DataFrame:
         """The table's rows, in the layout's column order."""
@@ -100,9 +101,8 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """What its owner may delete: dropped partitions, and what stopped jobs had staged."""
-        self._finish_swaps()
         dropped = [f"{self.folder}/{folder}" for folder in sorted(self._retired())]
-        return dropped + folders.find_paths(self.spark, self._staging_root, "*")
+        return dropped + sorted(self._stagings(_SWAPPED))
 
     def files(self, partitions: KeySet, **options: str) -> DataFrame:
         """The data files of some partitions: ``path``, ``length``, ``content`` and partition."""
@@ -179,8 +179,8 @@ class Table:
     def rewrite(self, listed: KeySet, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         """Replace the listed partitions by rows that may come from them, and add any other rows.
 
-        The rows are staged first. If the job stops while Spark swaps a partition, whoever opens
-        the table next finishes from there. ``arrange`` deals the rows to the writing tasks.
+        The rows are staged first. If the job stops while Spark swaps a partition, the next job that
+        writes to the table finishes from there. ``arrange`` deals the rows to the writing tasks.
         """
         staging = folders.OwnFolder(self.spark, self._staging_root)
         listed.mark(rows, "_swap").write.parquet(f"{staging.path}/rows")
@@ -202,7 +202,8 @@ class Table:
         """Make up for a job that stopped, or for a session whose writes the catalog has missed."""
         if self.external:
             self._list_stored_partitions()
-        self._finish_swaps()
+        for staging in self._open_swaps():
+            self._swap(staging)
 
     def _define(self) -> None:
         layout = self.layout
@@ -295,11 +296,13 @@ class Table:
         self._drop(emptied.split("\n") if emptied else [])
         folders.write_texts(self.spark, [(f"{staging}/{_SWAPPED}", "")])
 
-    def _finish_swaps(self) -> None:
-        for marker in folders.find_paths(self.spark, self._staging_root, f"*/{_STAGED}"):
-            staging = marker.rpartition("/")[0]
-            if not folders.exists(self.spark, f"{staging}/{_SWAPPED}"):
-                self._swap(staging)
+    def _open_swaps(self) -> set[str]:
+        staged = self._stagings(_STAGED)
+        return staged and staged - self._stagings(_SWAPPED)
+
+    def _stagings(self, marker: str) -> set[str]:
+        paths = folders.find_paths(self.spark, self._staging_root, f"*/{marker}")
+        return {path.removesuffix(f"/{marker}") for path in paths}
 
     def _drop(self, dropped: Collection[str]) -> None:
         if self.external and dropped:

@@ -104,7 +104,7 @@ def test_an_append_does_not_commit_what_a_dead_one_left(spark, lasting):
     assert table.read().count() == 1
 
 
-def test_a_swap_that_stops_half_way_is_finished_by_the_next_session(spark, lasting, monkeypatch):
+def test_a_swap_that_stops_half_way_is_finished_by_a_rerun(spark, lasting, monkeypatch, caplog):
     table = lasting.import_rows(ITEMS, items(spark, ("a", 1, 0), ("a", 2, 0), ("b", 1, 0)))
 
     def stop_once_the_old_files_are_gone(*_, **__):
@@ -117,9 +117,10 @@ def test_a_swap_that_stops_half_way_is_finished_by_the_next_session(spark, lasti
         patched.setattr(Table, "_insert", stop_once_the_old_files_are_gone)
         table.replace_rows(keys(spark, 1), new)
     lasting.close()
-    assert rows_of(lasting.table(ITEMS).read()) == [("a", 1, 9), ("a", 2, 0)]
 
     lasting.table(ITEMS).replace_rows(keys(spark, 1), new)
+    assert "may lack rows" in caplog.text
+    assert rows_of(lasting.table(ITEMS).read()) == [("a", 1, 9), ("a", 2, 0), ("c", 1, 9)]
     lasting.table(ITEMS).delete_rows(keys(spark, 2))
     assert rows_of(lasting.table(ITEMS).read()) == rows_of(new)
     emptied, staged = lasting.table(ITEMS).retired_folders()
