@@ -66,7 +66,7 @@ _MIN_TOXIC_TEXTS = 3
 _MIN_RATE_RATIO = 6
 # Rates are counted in whole millionths, which add up to the same sum in any order.
 _RATE_UNIT = 1e6
-_LASSO, _RIDGE, _STEPS = 0.1, 0.003, 600
+_LASSO, _RIDGE, _STEPS = 0.0008, 0.003, 600
 
 
 @dataclass(frozen=True)
@@ -249,10 +249,12 @@ def _fit(rates: pa.MapArray, labels: np.ndarray, n_entries: int) -> tuple[np.nda
     columns, values = rates.keys.to_numpy(), rates.items.to_numpy()
     parameters, previous = np.zeros((2, n_entries + 1))
     weights, steps = parameters[:-1], np.full(n_entries + 1, 0.1)
+    # Chance hits add up with the root of the number of texts, so the penalty has to as well.
+    lasso = _LASSO * np.sqrt(len(labels))
     for _ in range(_STEPS):
         sums = np.bincount(rows, weights[columns] * values, len(labels))
         errors = _logistic(sums + parameters[-1]) - labels
-        slopes = np.bincount(columns, errors[rows] * values, n_entries) + _LASSO + _RIDGE * weights
+        slopes = np.bincount(columns, errors[rows] * values, n_entries) + lasso + _RIDGE * weights
         signs = np.sign([*np.where((weights > 0) | (slopes < 0), slopes, 0), errors.sum()])
         agreement = signs * previous
         steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
