@@ -27,6 +27,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_flat_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The runs of bytes that 64-bit ``offsets`` divide, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def octets(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """For every position, the eight bytes that start there as one integer, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -4,8 +4,6 @@ A sequence of tokens is the BPE encoding of its bytes exactly if every two neigh
 *compatible*: merging their joined bytes gives back those two. The encoder takes the longest token
 at each position and falls back to shorter ones until it fits its predecessor. A position that
 leads nowhere is never tried again, so the time is linear in the length of the text.
-
-What counts as a letter or digit in the split follows the Unicode version of the ``regex`` package.
 """
 
 import base64
@@ -13,7 +11,6 @@ import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import Self
 
@@ -21,19 +18,17 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arpent.llm.batches import offsets_of
-
-# Merges never cross the matches of this pattern: contractions, letters, digits, signs and spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from arpent.llm.batches import flat_bytes, offsets_of, pieces
+from arpent.llm.splitting import SPLIT_PATTERN, split_texts
 
 _NEVER = 1 << 29
 _MEMO_ENTRIES = 1_000_000
 _MEMO_KEY_LENGTH = 64
 _ROWS_AT_ONCE = 512
+_BYTES_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -60,7 +55,7 @@ class Tokenizer:
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(self)
-            return (encoder.encode_all(texts.to_pylist()) for texts in _few_rows(batches))
+            return map(encoder.encode_all, _few_texts(batches))
 
         return bpe_encode(text)
 
@@ -86,8 +81,8 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, tokens = Encoder(tokenizer), pa.array(tokenizer.tokens, pa.binary())
-        for texts in _few_rows(batches):
-            ids = encoder.encode_all(texts.to_pylist())
+        for texts in _few_texts(batches):
+            ids = encoder.encode_all(texts)
             decoded = _decode_all(ids, tokens)
             yield pc.make_struct(ids, decoded, field_names=["token_ids", "decoded"])
 
@@ -105,7 +100,7 @@ class Encoder:
     """What one task needs to encode. Bytes are spelt as Latin-1, since the automaton takes text."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._split = partial(regex.compile(tokenizer.pattern).findall, concurrent=False)
+        self._pattern = tokenizer.pattern
         self._spellings = [token.decode("latin-1") for token in tokenizer.tokens]
         self._ranks = {spelling: rank for rank, spelling in enumerate(self._spellings)}
         self._automaton = ahocorasick.Automaton()
@@ -118,15 +113,18 @@ class Encoder:
         self._compatible = _Memo(self._stay_apart)
         self._packed_ids = _Memo(self._encode_piece)
 
-    def encode_all(self, texts: Sequence[str | None]) -> pa.ListArray:
-        """The ids of each text."""
-        look_up = self._packed_ids.__getitem__
-        packed = [b"".join(map(look_up, self._split(text or ""))) for text in texts]
-        offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def _encode_piece(self, piece: str) -> bytes:
-        spelling = piece.encode().decode("latin-1")
+    def encode_all(self, texts: pa.Array | Sequence[str | None]) -> pa.ListArray:
+        """The ids of each text. A piece is looked up once, however often the texts have it."""
+        split = split_texts(pa.array(texts, pa.large_string()), self._pattern)
+        coded = split.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = pa.array([self._packed_ids[piece] for piece in distinct], pa.large_binary())
+        ids, by_piece = flat_bytes(packed.take(coded.indices))
+        by_text = by_piece[split.offsets.to_numpy()] // 4
+        return pa.ListArray.from_arrays(by_text.astype(np.int32), ids.view(np.int32))
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        spelling = piece.decode("latin-1")
         whole = self._ranks.get(spelling)
         return array("i", self._backtrack(spelling) if whole is None else [whole]).tobytes()
 
@@ -197,6 +195,10 @@ class _Memo(dict):
         return value
 
 
+def _few_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    return (texts[some] for texts in batches for some in pieces(texts, _BYTES_AT_ONCE))
+
+
 def _few_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

@@ -3,14 +3,14 @@
 import base64
 import random
 import time
-import unicodedata
 
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from arpent.llm.bpe import SPLIT_PATTERN, Encoder, Tokenizer, round_trip
+from arpent.llm.bpe import Encoder, Tokenizer, round_trip
+from arpent.llm.splitting import SPLIT_PATTERN
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_own
 
 
@@ -39,11 +39,26 @@ def test_any_text_is_encoded_as_by_merging(encode, merge, text):
 
 
 def test_characters_of_all_scripts_are_split_as_by_merging(encode, merge):
-    assigned = [c for c in map(chr, range(0x33500)) if unicodedata.category(c) not in ("Cn", "Cs")]
-    text = "".join(f"{character}'s " for character in assigned[::7])
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x33500)])
+    text = "".join(f"{character}'s " for character in characters)
     assert encode(text) == merge(text)
 
 
+def test_no_piece_runs_on_into_the_next_text(tokenizer, merge):
+    pick = random.Random(0)
+    parts = [*"'''  stmdrvel1!\n\x1c\x85\xa0\u3000é²漢🙂", "'re", "'ll", "'ve"]
+    texts = [None, *("".join(pick.choices(parts, k=pick.randrange(9))) for _ in range(20_000))]
+    assert Encoder(tokenizer).encode_all(texts).to_pylist() == [merge(t or "") for t in texts]
+
+
+def test_another_pattern_is_followed(tokenizer):
+    pattern, text = r"\p{N}{1,3}|(\p{L})+|[^\p{L}\p{N}]", "It's 1234567 m² of forêt"
+    ranks = {token: rank for rank, token in enumerate(tokenizer.tokens)}
+    plain = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    found = Encoder(Tokenizer(tokenizer.tokens, pattern)).encode_all([None, text, ""])
+    assert found.to_pylist() == [[], plain.encode_ordinary(text), []]
+
+
 @pytest.mark.parametrize("alphabet", ["a", " ", "=-", "etaoin", "0123456789"])
 def test_one_long_piece_takes_linear_time(encode, merge, alphabet):
     text = "".join(random.Random(1).choices(alphabet, k=50_000))

@@ -8,8 +8,9 @@ import pytest
 import tiktoken
 
 from arpent.llm import expected_sql, queries
-from arpent.llm.bpe import SPLIT_PATTERN, Tokenizer
+from arpent.llm.bpe import Tokenizer
 from arpent.llm.frames import store
+from arpent.llm.splitting import SPLIT_PATTERN
 from arpent.llm.tables import VOCABULARY
 from tests.llm.corpus import in_order
 from tests.llm.test_simhash import plain_groups
