@@ -9,7 +9,7 @@ from arpent.llm.decontamination import find_leaks
 from arpent.llm.line_dedup import drop_common_lines
 from arpent.llm.pitman_yor import score_documents
 from arpent.llm.quality_rules import judge_documents
-from arpent.llm.quotes import format_chats, reply_order
+from arpent.llm.quotes import linked_chats
 from arpent.llm.simhash import near_duplicate_groups
 from arpent.llm.substring_dedup import drop_repeated_spans
 from arpent.llm.tables import VOCABULARY, held_out_label, in_fold, read_table, training_labels
@@ -53,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quote_linked_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Each conversation as a chat transcript, in reply order and without quotes."""
-    return format_chats(reply_order(read_table(spark, folder, "conversations")))
+    return linked_chats(read_table(spark, folder, "conversations"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,17 +3,26 @@
 Lines that start with ``>`` are quotes, nested as deep as they have marks. Quoted passages are
 normalised, hashed and joined to the message that first wrote them, which makes each conversation a
 tree of replies. Messages are then put in the depth-first order of that tree, without their quotes.
-No step brings a whole conversation into one task.
+The trees are built from hashes alone, and no step brings a long conversation into one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent import settings
 from arpent.llm.frames import numbered, store
 from arpent.llm.text import let, lines, or_empty
 from arpent.operators.links import follow_links
+from arpent.operators.skew import hot_group_test
+from arpent.session import defaults
 
 MIN_PASSAGE_LENGTH = 12
+MESSAGES_PER_PART = 256
+
+# Messages are wide rows, so few of them make a conversation hot.
+_WIDE_ROWS = {settings.HOT_GROUP_ROWS: "1000"}
 
 _MARKS = r"^[ \t]*+>[ \t>]*+"
 _QUOTED_LINE = rf"(?dm){_MARKS}"
@@ -37,22 +46,19 @@ def reply_order(messages: DataFrame) -> DataFrame:
     comes last, equal turns are ordered by a hash of their content, and a null text is empty.
     Messages may have any length, and an empty table has no conversations.
     """
-    digest = F.xxhash64("turn", F.isnull("role"), "role", "text").alias("digest")
-    key = F.struct("conv_id", digest).alias("key")
-    keyed = messages.select("conv_id", "turn", "role", "text", key)
-    order = ["key.conv_id", F.asc_nulls_last("turn"), "key.digest"]
-    numbers = numbered(keyed.select("key", "turn").distinct(), order, "number").drop("turn")
-    places = _depth_first(_reply_tree(numbers, store(_quoted_messages(keyed, numbers))))
-    cleaned = keyed.withColumns(
-        {
-            "text": without_quotes("text"),
-            "n_quoted_lines": F.regexp_count(or_empty("text"), F.lit(_QUOTED_LINE)),
-        }
-    )
-    return cleaned.dropDuplicates(["key"]).join(places, "key").drop("key")
+    return reduce(DataFrame.unionByName, _threaded(messages))
+
+
+def linked_chats(messages: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
+    """The rows of :func:`reply_order` followed by :func:`format_chats`, for less work.
+
+    Texts are shuffled once. Only those of hot conversations move again, to form their parts.
+    """
+    chats = (format_chats(rows, messages_per_part) for rows in _threaded(messages))
+    return reduce(DataFrame.unionByName, chats)
 
 
-def format_chats(threaded: DataFrame, messages_per_part: int = 256) -> DataFrame:
+def format_chats(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """Render the result of :func:`reply_order` as one ``chat`` per conversation and ``part``.
 
     Longer conversations continue in further parts. A null role reads ``unknown``, and ``<|`` in a
@@ -123,6 +129,34 @@ def _hashed(level: Column, block: Column) -> Column:
     )
 
 
+def _threaded(messages: DataFrame) -> list[DataFrame]:
+    """The messages of ordinary conversations, partitioned by conversation, and of any hot ones."""
+    digest = F.xxhash64("turn", F.isnull("role"), "role", "text").alias("digest")
+    key = F.struct("conv_id", digest).alias("key")
+    keyed = messages.select("conv_id", "turn", "role", "text", key)
+    order = ["key.conv_id", F.asc_nulls_last("turn"), "key.digest"]
+    numbers = numbered(keyed.select("key", "turn").distinct(), order, "number").drop("turn")
+    places = store(_depth_first(_reply_tree(numbers, store(_quoted_messages(keyed, numbers)))))
+    cleaned = keyed.drop("conv_id").withColumns(
+        {
+            "text": without_quotes("text"),
+            "n_quoted_lines": F.regexp_count(or_empty("text"), F.lit(_QUOTED_LINE)),
+        }
+    )
+
+    # Unlike a join, a grouping brings a message and its place together within any partitioning
+    # by conversation. It also merges repeated rows.
+    halves = cleaned.unionByName(places, allowMissingColumns=True).select("key.*", "*").drop("key")
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in halves.columns[2:]]
+    with defaults(messages.sparkSession, _WIDE_ROWS):
+        is_hot = hot_group_test(places.select("key.conv_id"), ["conv_id"])
+    if is_hot is None:
+        by_size = [halves.repartition("conv_id")]
+    else:
+        by_size = [halves.where(~is_hot).repartition("conv_id"), halves.where(is_hot)]
+    return [rows.groupBy("conv_id", "digest").agg(*merged).drop("digest") for rows in by_size]
+
+
 def _quoted_messages(keyed: DataFrame, numbers: DataFrame) -> DataFrame:
     """``(number, quoted, quote_level)`` for the messages that quote an earlier one."""
 

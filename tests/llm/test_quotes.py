@@ -4,8 +4,10 @@ import random
 
 from pyspark.sql import functions as F
 
-from arpent.llm.quotes import format_chats, reply_order
+from arpent import settings
+from arpent.llm.quotes import format_chats, linked_chats, reply_order
 from tests.llm.corpus import in_order, prose
+from tests.support import configured
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
 FERRY, TICKETS = "When does the first ferry leave? I have a bike.", "And are tickets sold on board?"
@@ -81,5 +83,22 @@ def test_ties_and_very_long_messages_all_get_a_place(spark):
     assert [(row.text, row.quote_level) for row in found[:2]] == [(long, None), ("", 1)]
 
 
+def test_only_hot_conversations_are_shuffled_twice(spark, capsys):
+    def shuffles(rows) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("Exchange")
+
+    rows = [(conv_id, turn, "user", prose(turn, 5)) for conv_id in (1, None) for turn in range(9)]
+    messages = spark.createDataFrame([*rows, *rows[:2], (2, None, None, None)], MESSAGES)
+    together = linked_chats(messages, 4)
+    with configured(spark, {settings.HOT_GROUP_ROWS: "3"}):
+        apart = linked_chats(messages, 4)
+    assert (shuffles(together), shuffles(apart)) == (1, 1 + 2)
+    stretches = [[0, 1, 2, 3], [4, 5, 6, 7], [8]]
+    parts = [(conv_id, turns) for conv_id in (1, None) for turns in stretches]
+    assert in_order(together.select("conv_id", "turns")) == in_order([*parts, (2, [None])])
+    assert in_order(apart) == in_order(together)
+
+
 def test_an_empty_table_has_no_chats(spark):
     assert format_chats(reply_order(spark.createDataFrame([], MESSAGES))).collect() == []
