@@ -30,23 +30,19 @@ def pack(*columns: np.ndarray) -> bytes:
             longer = rest > 127
             parts.append(compressor.compress(rest.astype(np.uint8) | longer.view(np.uint8) << 7))
             parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-            rest = rest[np.flatnonzero(longer)] >> 7
+            if not longer.all():
+                rest = rest.compress(longer)
+            rest >>= 7
     return b"".join([*parts, compressor.flush()])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     """The columns of a parcel, as the rows of an unsigned matrix."""
-    columns = np.zeros(struct.unpack_from(_SHAPE, parcel), np.uint64)
+    columns = np.empty(struct.unpack_from(_SHAPE, parcel), np.uint64)
     planes = parcel[struct.calcsize(_SHAPE) :]
     rest = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(planes), np.uint8)
     for column in columns:
-        plane, rest = rest[: len(column)], rest[len(column) :]
-        column[:] = plane & 127
-        longer, shift = np.flatnonzero(plane > 127), 7
-        while len(longer):
-            plane, rest = rest[: len(longer)], rest[len(longer) :]
-            column[longer] |= (plane & 127).astype(np.uint64) << shift
-            longer, shift = longer[np.flatnonzero(plane > 127)], shift + 7
+        rest = _read_planes(rest, column)
     return columns
 
 
@@ -74,3 +70,23 @@ def deal(shards: np.ndarray, columns: Sequence[np.ndarray]) -> dict[str, pa.Arra
         "shard": pa.array(shards[starts].astype(np.int64)),
         "parcel": pa.array(parcels, pa.binary()),
     }
+
+
+def _read_planes(data: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Fill ``values`` from the planes at the start of ``data``, and return what follows them."""
+    plane, rest = data[: len(values)], data[len(values) :]
+    longer = plane > 127
+    if not longer.any():
+        values[:] = plane
+    elif longer.all():
+        rest = _read_planes(rest, values)
+        values <<= 7
+        values |= plane & 127
+    else:
+        places = np.flatnonzero(longer)
+        higher = np.empty(len(places), np.uint64)
+        rest = _read_planes(rest, higher)
+        values.fill(0)
+        values[places] = higher << 7
+        values |= plane & 127
+    return rest

@@ -47,21 +47,22 @@ class Restaurants:
 
         dishes = np.flatnonzero((customers > 1) & (customers <= _TABULATED_CUSTOMERS))
         dishes = dishes[np.argsort(customers[dishes].astype(np.int16), kind="stable")]
-        log_stirling = np.zeros(1)
+        ratios = np.zeros(1)
         for start, end in pairwise([*run_starts(customers[dishes]), len(dishes)]):
             alike = dishes[start:end]
-            while len(log_stirling) < customers[alike[0]]:
-                log_stirling = self._one_more_customer(log_stirling)
-            extra_tables = np.arange(len(log_stirling))
-            logs = log_stirling[:, None] + np.outer(extra_tables, np.log(opening[alike]))
+            while len(ratios) < customers[alike[0]]:
+                ratios = self._one_more_customer(ratios)
+            logs = np.arange(len(ratios), dtype=np.float64)[:, None] * np.log(opening[alike])
+            logs[1:] -= np.log(ratios[1:]).cumsum()[:, None]
             running = np.cumsum(np.exp(np.maximum(logs - logs.max(axis=0), -100)), axis=0)
             tables[alike] = 1 + (running < random.random(len(alike)) * running[-1]).sum(axis=0)
         return tables
 
-    def _one_more_customer(self, log_stirling: np.ndarray) -> np.ndarray:
-        seated = len(log_stirling)
-        joining = log_stirling + np.log(seated - self.discount * np.arange(1, seated + 1))
-        return np.concatenate([joining[:1], np.logaddexp(joining[1:], log_stirling[:-1]), [0]])
+    def _one_more_customer(self, ratios: np.ndarray) -> np.ndarray:
+        """The next row of ``S(c, t - 1) / S(c, t)``, which unlike S itself does not overflow."""
+        seated = len(ratios)
+        growth = ratios + (seated - self.discount * np.arange(1.0, seated + 1))
+        return np.concatenate([ratios[:1], ratios[1:] * growth[:-1] / growth[1:], growth[-1:]])
 
     def _seat_crowds(
         self, customers: np.ndarray, opening: np.ndarray, random: np.random.Generator
