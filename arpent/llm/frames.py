@@ -91,11 +91,15 @@ def integer_array(values: Iterable[int]) -> Column:
     return F.array_remove(F.split(F.lit(",".join(map(str, values))), ","), "").cast("array<bigint>")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, distinct_texts: bool = False
+) -> DataFrame:
     """``(doc_id, text, label)`` for up to ``max_rows`` labelled documents, chosen by hashed id.
 
     ``labels`` is ``(doc_id, label)`` with labels 0 and 1. An id teaches nothing if it is null, if
-    its label is null or contradicted, or if several documents share it.
+    its label is null or contradicted, or if several documents share it. With ``distinct_texts``,
+    the copies of a text count as one document, with the label that most of them have. If they are
+    split evenly, the text teaches nothing.
     """
     agreed = (
         labels.where(F.col("label").isin(0, 1))
@@ -104,15 +108,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .where(F.col("label") == F.col("highest"))
     )
     unique = docs.groupBy("doc_id").count().where(F.col("count") == 1)
+    usable = agreed.join(unique, "doc_id", "left_semi")
+    if distinct_texts:
+        usable = _one_per_text(docs, usable)
     chosen = (
-        agreed.join(unique, "doc_id", "left_semi")
-        .select("doc_id", F.col("label").cast("int"))
+        usable.select("doc_id", F.col("label").cast("int"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(store(chosen)), "doc_id")
 
 
+def _one_per_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The smallest labelled id of each text, and its majority label. Only digests are shuffled."""
+    return (
+        docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
+        .join(labels, "doc_id")
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), F.avg(F.col("label").cast("int")).alias("share"))
+        .where(F.col("share") != 0.5)
+        .select("doc_id", (F.col("share") > 0.5).alias("label"))
+    )
+
+
 def _detached(spark: SparkSession, name: str) -> DataFrame:
     """Only the catalog can declare buckets. The entry is external, so its files outlast it."""
     rows = spark.table(name)

@@ -113,19 +113,18 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_entries: int = 1_000,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> Lexicon:
-    """Learn from a sample of ``max_documents`` documents that have ``(doc_id, label)`` rows.
+    """Learn from a sample of ``max_documents`` distinct texts that have ``(doc_id, label)`` rows.
 
-    Spark finds the ``max_entries`` words and stems that are most typical of toxic texts. A sparse
-    logistic regression then weighs them, which discards those that merely come along with others.
-    Without toxic examples the lexicon is empty, and calls nothing toxic. Null, repeated and
-    contradicted ids teach nothing.
+    Spark finds all words and stems that are typical of toxic texts. A sparse logistic regression
+    then weighs them, which discards those that merely come along with others. The copies of a text
+    count once, with the label that most of them have. Without toxic examples the lexicon is empty,
+    and calls nothing toxic. Null, repeated and contradicted ids teach nothing.
     """
-    sample = labelled_sample(docs, labels, max_documents)
+    sample = labelled_sample(docs, labels, max_documents, distinct_texts=True)
     sample = store(sample.withColumn("text", F.arrow_udf(_fold_batches, "string")("text")))
-    entries = _typical_entries(sample, max_entries)
+    entries = _typical_entries(sample)
     if not entries:
         return Lexicon({}, exceptions=exceptions)
 
@@ -197,13 +196,13 @@ def _fold_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(fold(texts), pa.string())
 
 
-def _typical_entries(sample: DataFrame, count: int) -> list[str]:
+def _typical_entries(sample: DataFrame) -> list[str]:
     sizes = Counter(dict(sample.groupBy("label").count().collect()))
     ratio = (F.col("toxic") / (sizes[1] + 1)) / ((F.col("clean") + _RATE_UNIT) / (sizes[0] + 1))
     typical = (F.col("toxic_texts") >= _MIN_TOXIC_TEXTS) & (ratio >= _MIN_RATE_RATIO)
     entries = _with_stems(_word_rates(sample)).where(typical)
-    best = entries.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "entry").limit(count)
-    return [row.entry for row in best.collect()]
+    ranked = entries.orderBy(F.desc(F.col("toxic") * F.log(ratio)), "entry")
+    return [row.entry for row in ranked.select("entry").collect()]
 
 
 def _word_rates(sample: DataFrame) -> DataFrame:

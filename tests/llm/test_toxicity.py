@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from arpent.llm.frames import labelled_sample
 from arpent.llm.queries import toxicity_scores
 from arpent.llm.tables import read_table
 from arpent.llm.toxicity import EXCEPTIONS, Lexicon, Matcher, drop_toxic, fold, learn_lexicon
@@ -63,6 +64,26 @@ def test_stems_are_learned_and_bystanders_are_not(spark):
     assert in_order(drop_toxic(unseen, lexicon).select("doc_id")) == [(2,), (3,)]
 
 
+@pytest.mark.parametrize("own_words", [0, 2])
+def test_a_long_text_in_a_third_of_the_rows_does_not_crowd_out_insults(spark, own_words):
+    # The insult and the rant are made up for the test.
+    rant = " ".join(f"zz{word}" for word in prose(1, 4000).split())
+    copies = [(n, f"{rant} {prose(n, own_words)}") for n in range(1000, 1400)]
+    toxic = [(n, f"{prose(n, 400)} {'grok ' * 12}") for n in range(20)]
+    clean = [(n, prose(n, 400)) for n in range(100, 880)]
+    marks = [(n, 1) for n, _ in copies + toxic] + [(n, 0) for n, _ in clean]
+    labels = spark.createDataFrame(marks, "doc_id bigint, label int")
+    assert "grok" in learn_lexicon(documents(spark, copies + toxic + clean), labels).weights
+
+
+def test_copies_take_one_place_in_the_sample_with_their_majority_label(spark):
+    rows = [(n, "copied", int(n > 0)) for n in range(50)]
+    rows += [(50, "disputed", 0), (51, "disputed", 1), (52, "one", 0), (53, "other", 1)]
+    docs = documents(spark, rows, "label int")
+    sample = labelled_sample(docs, docs.select("doc_id", "label"), 3, distinct_texts=True)
+    assert in_order(sample) == [(0, "copied", 1), (52, "one", 0), (53, "other", 1)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     no_labels = spark.createDataFrame([], "doc_id bigint, label int")
     lexicon = learn_lexicon(documents(spark, []), no_labels)
