@@ -2,7 +2,9 @@
 
 Windows as long as the items slide over the word shingles of every document. A window whose
 fingerprint lies within a Hamming radius of an item's is a candidate, and is verified by the
-weighted Jaccard similarity of their shingles. Documents are scanned in place and never shuffled.
+weighted Jaccard similarity of their shingles. A document that is shorter than an item may hold no
+such window, and is a candidate if it has one of the item's rarest shingles. Documents are scanned
+in place and never shuffled.
 """
 
 from collections import Counter, defaultdict
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arpent.llm.batches import hash_pairs, hash_words, offsets_of, pieces
+from arpent.llm.batches import hash_pairs, hash_words, offsets_of, pieces, unroll
 from arpent.llm.frames import row_key, store, without_rows
 from arpent.llm.hamming import HammingIndex, SlidingSimHash
 from arpent.llm.text import lines, words
@@ -34,7 +36,7 @@ class Matching:
     Words are runs of letters and digits in any case. A shingle weighs as much as its words are
     long, so strings of short, common words count least. An exact copy is always found. An edited
     one is found if its fingerprint moved by at most ``radius`` bits; a similarity of 0.8 moves it
-    by about 10.
+    by about 10. A text that is shorter than the item is always found if it is similar enough.
 
     Items whose lengths lie within a factor ``size_step`` share one size of window, and are indexed
     by their first and last window of that size. With 1, each length has windows of its own.
@@ -115,6 +117,44 @@ class Shingles:
         """The hashes and weights of a range of shingles."""
         return list(zip(self.hashes[start:end].tolist(), self.weights[start:end].tolist()))
 
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """How many shingles each text has, and what they weigh together."""
+        before = offsets_of(self.weights)
+        weights = before.take(self.ends, mode="clip") - before.take(self.starts, mode="clip")
+        return self.ends - self.starts, weights
+
+
+class ShortTextIndex:
+    """Finds every item that a whole text, shorter than the item, may be similar enough to.
+
+    Such a text holds at least ``min_similarity`` of the item's weight. Each item is listed under
+    its rarest shingles until they outweigh the remainder, so the text cannot lack them all.
+    """
+
+    def __init__(self, items: Shingles, min_similarity: float):
+        self._counts, weights = items.totals()
+        self._needed = np.floor(min_similarity * weights)
+        item, place = unroll(self._counts)
+        at = items.starts[item] + place
+        _, kind, frequency = np.unique(items.hashes[at], return_inverse=True, return_counts=True)
+        at = at[np.lexsort((frequency[kind], item))]
+        rarer = offsets_of(items.weights[at])[:-1] - offsets_of(weights)[item]
+        listed = rarer <= (weights - self._needed)[item]
+        hashes = items.hashes[at[listed]]
+        order = np.argsort(hashes)
+        self._hashes, self._owners = hashes[order], item[listed][order]
+
+    def search(self, shingles: Shingles) -> np.ndarray:
+        """The distinct pairs of a text's and an item's number that have to be verified."""
+        counts, weights = shingles.totals()
+        text, place = unroll(np.where(counts < self._counts.max(initial=0), counts, 0))
+        hashes = shingles.hashes[shingles.starts[text] + place]
+        first = self._hashes.searchsorted(hashes)
+        hit, place = unroll(self._hashes.searchsorted(hashes, "right") - first)
+        text, item = text[hit], self._owners[first[hit] + place]
+        possible = (counts[text] < self._counts[item]) & (weights[text] >= self._needed[item])
+        return np.unique(np.stack([text, item], axis=1)[possible], axis=0)
+
 
 class ItemIndex:
     """The fingerprints of some items, in one Hamming index for each size of window."""
@@ -132,6 +172,7 @@ class ItemIndex:
             size: HammingIndex(np.concatenate(list(prints.values())), matching.radius)
             for size, prints in by_size.items()
         }
+        self._short_texts = ShortTextIndex(items, matching.min_similarity)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """``(text, item, similarity, first word)``, with texts and items given by their number."""
@@ -157,6 +198,8 @@ class ItemIndex:
             hits = np.stack([texts, self._owners[size][listed], starts], axis=1)
             for text, item, start in hits[starts + size <= shingles.ends[texts]].tolist():
                 found[text, item].add(start)
+        for text, item in self._short_texts.search(shingles).tolist():
+            found[text, item].add(int(shingles.starts[text]))
         return found
 
 

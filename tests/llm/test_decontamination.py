@@ -18,7 +18,7 @@ def plain_similarity(item: str, text: str) -> float:
         return Counter({key: n * len("".join(key).encode()) for key, n in found.items()})
 
     wanted, size, words = weights(item.split()), len(item.split()), text.split()
-    windows = (weights(words[at : at + size]) for at in range(len(words) - size + 1))
+    windows = (weights(words[at : at + size]) for at in range(max(len(words) - size, 0) + 1))
     return max((wanted & window).total() / (wanted | window).total() for window in windows)
 
 
@@ -58,6 +58,22 @@ def test_edited_copies_are_mostly_found_and_exactly_measured(size_step):
     assert len(found) >= 0.9 * sum(similarity >= 0.8 for similarity in similar.values())
 
 
+@pytest.mark.parametrize("size_step", [1, 1.25])
+def test_every_similar_text_that_is_shorter_than_its_item_is_found(size_step):
+    items = [prose(n, n) for n in range(6, 80)]
+    texts, expected = [None, ""], {}
+    for n, item in enumerate(items):
+        words = item.split()
+        parts = [words[:-cut] for cut in range(1, 17)] + [words[cut:] for cut in range(1, 17)]
+        for text in map(" ".join, [*parts, words[2:-2], words[:5] + words[6:]]):
+            if (similarity := plain_similarity(item, text)) >= 0.8:
+                expected[len(texts), n, 0] = similarity
+            texts.append(text)
+    leaks = ItemIndex(pa.array(items), Matching(size_step=size_step)).leaks(pa.array(texts))
+    found = {(text, item, word): similarity for text, item, similarity, word in leaks}
+    assert found == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 23, 2500])
 def test_leaks_are_found_among_odd_rows(spark, block_bytes):
     short, usual, long = "fünf große kurze neue Wörter", prose(1, 30), prose(2, 400)
