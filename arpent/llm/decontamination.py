@@ -26,6 +26,7 @@ from arpent.llm.text import lines, words
 
 _IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 _PIECE_BYTES = 1 << 17
+_FILTER_BITS = 22
 _LEAK = "doc_id bigint, text_hash bigint, item_id bigint, similarity double, first_word bigint"
 
 
@@ -44,7 +45,7 @@ class Matching:
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 11
+    radius: int = 15
     size_step: float = 1.25
 
     def window_size(self, shingles: int) -> int:
@@ -167,12 +168,15 @@ class ItemIndex:
             hashes = items.hashes[items.starts[item] : items.ends[item]]
             size = matching.window_size(len(hashes))
             by_size[size][item] = SlidingSimHash(hashes, size).windows(size)[[0, -1]]
+        self._counts, self._weights = items.totals()
         self._owners = {size: np.repeat(list(prints), 2) for size, prints in by_size.items()}
         self._indexes = {
             size: HammingIndex(np.concatenate(list(prints.values())), matching.radius)
             for size, prints in by_size.items()
         }
         self._short_texts = ShortTextIndex(items, matching.min_similarity)
+        self._in_items = np.zeros(1 << _FILTER_BITS, bool)
+        self._in_items[items.hashes >> (64 - _FILTER_BITS)] = True
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int]]:
         """``(text, item, similarity, first word)``, with texts and items given by their number."""
@@ -191,17 +195,33 @@ class ItemIndex:
 
     def _candidates(self, shingles: Shingles) -> dict[tuple[int, int], set[int]]:
         sliding = SlidingSimHash(shingles.hashes, max(self._indexes, default=1))
+        known = self._in_items[shingles.hashes >> (64 - _FILTER_BITS)]
+        known_before = offsets_of(shingles.weights * known)
         found = defaultdict(set)
         for size, index in self._indexes.items():
             starts, listed = index.search(sliding.windows(size))
             texts = shingles.starts.searchsorted(starts, "right") - 1
-            hits = np.stack([texts, self._owners[size][listed], starts], axis=1)
-            for text, item, start in hits[starts + size <= shingles.ends[texts]].tolist():
+            items = self._owners[size][listed]
+            inside = starts + size <= shingles.ends[texts]
+            possible = inside & self._may_be_similar(known_before, items, starts)
+            for text, item, start in np.stack([texts, items, starts], axis=1)[possible].tolist():
                 found[text, item].add(start)
         for text, item in self._short_texts.search(shingles).tolist():
             found[text, item].add(int(shingles.starts[text]))
         return found
 
+    def _may_be_similar(
+        self, known_before: np.ndarray, items: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Whether the shingles around each start that may belong to any item weigh enough.
+
+        Their weight bounds the similarity from above, so only chance matches are ruled out.
+        """
+        counts = self._counts[items]
+        edges = np.stack([starts - counts, starts + 2 * counts])
+        low, high = known_before.take(edges, mode="clip")
+        return (high - low) / self._weights[items] >= self._matching.min_similarity
+
 
 def _scan(texts: DataFrame, items: pa.Table, matching: Matching) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)

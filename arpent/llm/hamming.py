@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
-from arpent.llm.batches import offsets_of, unroll
+from arpent.llm.batches import offsets_of
 
 _BLOCKS, _BLOCK_BITS = 4, 16
 _BLOCK_BASES = np.arange(_BLOCKS) << _BLOCK_BITS
@@ -69,11 +69,17 @@ class HammingIndex:
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             keys = _block_keys(queries[start : start + _QUERIES_AT_ONCE])
             hits = np.flatnonzero(self._occupied.take(keys))
-            keys, asking = keys[hits], start + hits // _BLOCKS
-            hit, place = unroll(self._sizes[keys])
-            query, listed = asking[hit], self._listed[self._starts[keys][hit] + place]
-            near = np.bitwise_count(queries[query] ^ self._prints.take(listed)) <= self._radius
-            pairs.append(np.unique(query[near] * len(self._prints) + listed[near]))
+            keys, asking = keys.take(hits), start + hits // _BLOCKS
+            offsets = offsets_of(self._sizes.take(keys))
+            # No list is empty, so counting their starts numbers them, faster than np.repeat does.
+            hit = np.zeros(offsets[-1], np.int64)
+            hit[offsets[1:-1]] = 1
+            np.cumsum(hit, out=hit)
+            places = (self._starts.take(keys) - offsets[:-1]).take(hit) + np.arange(len(hit))
+            listed = self._listed.take(places)
+            differences = queries.take(asking).take(hit) ^ self._prints.take(listed)
+            near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+            pairs.append(np.unique(asking[hit[near]] * len(self._prints) + listed[near]))
         return np.divmod(np.concatenate(pairs), len(self._prints))
 
 

@@ -58,6 +58,14 @@ def test_edited_copies_are_mostly_found_and_exactly_measured(size_step):
     assert len(found) >= 0.9 * sum(similarity >= 0.8 for similarity in similar.values())
 
 
+def test_copies_just_above_the_least_similarity_are_rarely_missed():
+    items = [prose(n, 52 + n % 8) for n in range(1200)]
+    texts = [" ".join([*item.split()[:25], "other", *item.split()[26:]]) for item in items]
+    similar = {(n, n) for n, pair in enumerate(zip(items, texts)) if plain_similarity(*pair) >= 0.8}
+    found = {leak[:2] for leak in ItemIndex(pa.array(items), Matching()).leaks(pa.array(texts))}
+    assert found <= similar and len(found) >= 0.995 * len(similar) > 900
+
+
 @pytest.mark.parametrize("size_step", [1, 1.25])
 def test_every_similar_text_that_is_shorter_than_its_item_is_found(size_step):
     items = [prose(n, n) for n in range(6, 80)]
