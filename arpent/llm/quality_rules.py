@@ -31,25 +31,29 @@ _ZERO_BIN = -(10**6)
 class Rule:
     """A ratio of two measures, which may not lie far outside its group's quartiles.
 
-    Distance is counted in interquartile ranges. ``min_spread`` stands in for a smaller range: where
-    nearly all documents have no symbol, a single one is not an outlier.
+    Distance is counted in interquartile ranges. ``unit`` is what one occurrence adds to the
+    numerator: where nearly all documents have no symbol, a single one is not an outlier.
     """
 
     numerator: str
     denominator: str
-    min_spread: float
+    unit: int = 1
     also_too_low: bool = False
 
     def value(self) -> Column:
         """The ratio for each row of :func:`measure`."""
         return F.try_divide(self.numerator, self.denominator)
 
+    def single(self) -> Column:
+        """The ratio that one occurrence would give, or null if the text has no room for one."""
+        return F.when(F.col(self.denominator) > self.unit, self.unit / F.col(self.denominator))
+
 
 RULES = {
-    "word_length": Rule("word_chars", "n_words", 0.7, also_too_low=True),
-    "symbols": Rule("n_symbols", "n_words", 0.04),
-    "duplicate_lines": Rule("n_dup_lines", "n_lines", 0.12),
-    "repeated_words": Rule("n_repeat_words", "n_words", 0.08),
+    "word_length": Rule("word_chars", "n_words", also_too_low=True),
+    "symbols": Rule("n_symbols", "n_words"),
+    "duplicate_lines": Rule("n_dup_lines", "n_lines"),
+    "repeated_words": Rule("n_repeat_words", "n_words", unit=2 * WINDOW_WORDS),
 }
 
 
@@ -99,20 +103,26 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch(measures: DataFrame, rules: Mapping[str, Rule] = RULES) -> DataFrame:
-    """``(lang, source, rule, bin, documents)`` for the documents that pass the base rules."""
+    """``(lang, source, rule, single, bin, documents)`` for the documents that pass the base rules.
+
+    Each rule has one sketch of its values and, marked as ``single``, one of :meth:`Rule.single`.
+    """
 
-    def binned(name: str, rule: Rule) -> Column:
-        number = F.coalesce(F.rint(F.log(rule.value()) / _BIN_WIDTH), F.lit(_ZERO_BIN))
-        return F.struct(F.lit(name).alias("rule"), number.cast("int").alias("bin"))
+    def binned(name: str, single: bool) -> Column:
+        ratio = rules[name].single() if single else rules[name].value()
+        number = F.rint(F.log(ratio) / _BIN_WIDTH).cast("int")
+        number = number if single else F.coalesce(number, F.lit(_ZERO_BIN))
+        keys = F.lit(name).alias("rule"), F.lit(single).alias("single")
+        return F.struct(*keys, number.alias("bin"))
 
-    bins = F.inline(F.array(*(binned(name, rule) for name, rule in rules.items())))
-    passed = measures.where(~F.col("base_failed")).select(*GROUP, bins)
-    return passed.groupBy(*GROUP, "rule", "bin").agg(F.count("*").alias("documents"))
+    bins = F.inline(F.array(*(binned(name, single) for name in rules for single in (False, True))))
+    passed = measures.where(~F.col("base_failed")).select(*GROUP, bins).dropna(subset="bin")
+    return passed.groupBy(*GROUP, "rule", "single", "bin").agg(F.count("*").alias("documents"))
 
 
 def merge_sketches(*sketches: DataFrame) -> DataFrame:
     """The sketch of several batches of documents together."""
-    bins = reduce(DataFrame.unionByName, sketches).groupBy(*GROUP, "rule", "bin")
+    bins = reduce(DataFrame.unionByName, sketches).groupBy(*GROUP, "rule", "single", "bin")
     return bins.agg(F.sum("documents").alias("documents"))
 
 
@@ -126,6 +136,10 @@ def limits(
 
     They lie ``reach`` interquartile ranges outside the quartiles. A group of under
     ``min_documents`` takes the merged sketch of its language, or failing that of the whole corpus.
+
+    A range counts as at least one bin, and as at least the shorter tail of that merged sketch, from
+    its median to its 5th or 95th percentile; junk stretches the longer one. The limits also leave
+    room for a single occurrence in 95% of the group's documents.
     """
     sketches = store(sketches)
     level = F.col("level")
@@ -138,20 +152,27 @@ def limits(
         ),
     )
     is_usable = (F.col("total") >= min_documents) | (F.col("scope.level") == 2)
-    usable = _quartiles(scopes).where(is_usable)
-    spread = F.create_map(*(F.lit(x) for n, r in rules.items() for x in (n, float(r.min_spread))))
-    margin = reach * F.greatest(F.col("p75") - F.col("p25"), spread[F.col("rule")])
+    usable = _quantiles(scopes).where(is_usable)
+
+    def narrowest(name: str, among: Column) -> Column:
+        return F.min_by(name, F.when(among, F.col("scope.level")))
+
+    single = F.col("single")
+    p25, p75 = narrowest("p25", ~single), narrowest("p75", ~single)
+    tail = narrowest("tail", ~single & (F.col("scope.level") > 0))
+    spread = F.greatest(p75 - p25, p75 * _BIN_WIDTH, tail)
+    margin = F.greatest(reach * spread, narrowest("p95", single) * (1 + _BIN_WIDTH))
     two_sided = F.col("rule").isin([name for name, rule in rules.items() if rule.also_too_low])
     fences = F.struct(
-        F.when(two_sided, F.col("p25") - margin).otherwise(0.0).alias("low"),
-        (F.col("p75") + margin).alias("high"),
+        F.when(two_sided, p25 - margin).otherwise(0.0).alias("low"),
+        (p75 + margin).alias("high"),
     )
     return (
         scopes.select(*GROUP, "scope")
         .distinct()
         .join(usable, "scope")
         .groupBy(*GROUP, "rule")
-        .agg(F.min_by(fences, "scope.level").alias("fences"))
+        .agg(fences.alias("fences"))
         .groupBy(*GROUP)
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "fences"))).alias("limits"))
     )
@@ -175,9 +196,10 @@ def apply_limits(
     )
 
 
-def _quartiles(scopes: DataFrame) -> DataFrame:
-    one_sketch = Window.partitionBy("scope", "rule")
-    merged = scopes.groupBy("scope", "rule", "bin").agg(F.sum("documents").alias("documents"))
+def _quantiles(scopes: DataFrame) -> DataFrame:
+    keys = ["scope", "rule", "single"]
+    one_sketch = Window.partitionBy(*keys)
+    merged = scopes.groupBy(*keys, "bin").agg(F.sum("documents").alias("documents"))
     running = merged.withColumns(
         {
             "so_far": F.sum("documents").over(one_sketch.orderBy("bin")),
@@ -189,8 +211,9 @@ def _quartiles(scopes: DataFrame) -> DataFrame:
         reached = F.col("so_far") >= share * F.col("total")
         return F.exp(F.min(F.when(reached, F.col("bin"))) * _BIN_WIDTH)
 
-    by_sketch = running.groupBy("scope", "rule", "total")
-    return by_sketch.agg(quantile(0.25).alias("p25"), quantile(0.75).alias("p75"))
+    tail = F.least(quantile(0.5) - quantile(0.05), quantile(0.95) - quantile(0.5))
+    percentiles = (quantile(percent / 100).alias(f"p{percent}") for percent in (25, 75, 95))
+    return running.groupBy(*keys, "total").agg(*percentiles, tail.alias("tail"))
 
 
 def _repeated_words(tokens: Column) -> Column:

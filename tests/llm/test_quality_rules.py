@@ -65,6 +65,23 @@ def test_limits_follow_the_group_and_small_groups_their_language(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 4 - len(ODD_ROWS)
 
 
+def test_limits_come_from_the_data_even_where_the_quartiles_coincide(spark):
+    def text(words: int, symbols: int = 0, letters: int = 5) -> str:
+        return " ".join(f"{'#' if n < symbols else 'w'}{n:0{letters - 1}}" for n in range(words))
+
+    rows = [
+        *((n, text(1000), "en", "books") for n in range(100, 160)),
+        *((n, text(25), "en", "notes") for n in range(200, 260)),
+        (1, text(1000, symbols=40), "en", "books"),
+        (2, text(25, symbols=1), "en", "notes"),
+        (3, text(1000, symbols=1), "en", "books"),
+        (4, text(1000, letters=6), "en", "books"),
+    ]
+    verdicts = judge_documents(documents(spark, rows, GROUP))
+    rejected = verdicts.where("NOT kept").select("doc_id", "broken_rules")
+    assert in_order(rejected) == [(1, ["symbols"]), (4, ["word_length"])]
+
+
 def test_sketches_of_batches_merge_into_that_of_the_whole(spark):
     rows = [(n, marked_up(n), "en", "ab"[n % 2]) for n in range(60)]
     measures = store(measure(documents(spark, rows, GROUP)))
