comparable_sales: stop rereading all sales for each narrow search

Symptom: one crowded place made the query scan and shuffle every sale again for each of six narrow searches.
Evidence: on 2.0 million deed lines the 580,638 stored sales were read whole 12 times, and the four narrowest searches settled 5 of 48,241 sales.
Fix: narrow searches read only the crowded cells and their neighbours, run only at the reaches that the density calls for, and store only finished results.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1586 -> 996 s, shuffle 6.82 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.32 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6744 -> 5177 s, shuffle 76.43 -> 53.02 GB, spill 0.00 -> 0.00 GB, read 23.05 -> 14.96 GB, longest task 84 -> 48 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1250 -> 999 s, shuffle 6.82 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.32 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,12 +1,15 @@
 """For each home sale, the nearest recent sales of similar homes. Exact at any density.
 
 Sales meet through a grid in space and time whose cells match the reach of the search. Where sales
-are dense, the search starts narrow and widens fourfold each round, and only the sales that still
-lack comparables go on. So only the unusual homes of a dense area ever meet all its sales.
+are dense, the search starts as narrow as the densest place needs and widens fourfold each round,
+and only the sales that still lack comparables go on. So only the unusual homes of a dense area
+ever meet all its sales.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,23 +40,41 @@ class Likeness:
 def nearest_comparables(lines: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Earlier sales of the same type of home, ranked by distance, then latest date, then line."""
     sales = materialise(_in_space(located_sales(lines)))
-    # Of sales that are alike in all respects, only the first few can ever be chosen.
+    celled = sales.withColumns(_cells(likeness.metres))
+    crowded = KeySet(_crowded(celled, _CELL))
+    found, rest = [], crowded.discard(celled)
+    if not crowded.is_empty():
+        # A narrow search ends in the next cell at the furthest, so the rounds read only this part.
+        nearby = materialise(KeySet(_with_neighbours(crowded.frame)).keep(celled))
+        seeking, offers = crowded.keep(nearby), materialise(_offers(nearby, likeness))
+        for metres, days in _worthwhile(_narrow_searches(likeness), offers):
+            nearest = _search(seeking, offers, likeness, metres, days)
+            complete = materialise(_complete(nearest, likeness))
+            found.append(complete)
+            settled = complete.where(F.col("comparable_rank") == 1).select("main_line_id")
+            seeking = materialise(seeking.join(settled, "main_line_id", "left_anti"))
+        rest = seeking.unionByName(rest)
+    found.append(_search(rest, _offers(sales, likeness), likeness, likeness.metres, likeness.days))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _offers(sales: DataFrame, likeness: Likeness) -> DataFrame:
+    """Of sales that are alike in all respects, only the first few can ever be chosen."""
     alike = Window.partitionBy(*_AXES, "type_local", "date_mutation", "living_area")
     twin = F.row_number().over(alike.orderBy("main_line_id"))
-    offers = materialise(sales.withColumn("twin", twin).where(F.col("twin") <= likeness.count))
+    return sales.withColumn("twin", twin).where(F.col("twin") <= likeness.count).drop("twin")
 
-    celled = sales.withColumns(_cells(likeness.metres))
-    most = settings.hot_group_rows(sales.sparkSession) // 100
-    crowded = KeySet(celled.groupBy(*_CELL).count().where(F.col("count") > most).drop("count"))
-    found, seeking = [], crowded.keep(celled)
-    for metres, days in [] if crowded.is_empty() else _narrow_searches(likeness):
-        nearest = materialise(_search(seeking, offers, likeness, metres, days))
-        settled = nearest.where(F.col("comparable_rank") == likeness.count).select("main_line_id")
-        found.append(nearest.join(settled, "main_line_id", "left_semi"))
-        seeking = materialise(seeking.join(settled, "main_line_id", "left_anti"))
-    rest = seeking.unionByName(crowded.discard(celled))
-    found.append(_search(rest, offers, likeness, likeness.metres, likeness.days))
-    return reduce(DataFrame.unionByName, found)
+
+def _crowded(celled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The cells that hold too many sales to pair them all with each other."""
+    most = settings.hot_group_rows(celled.sparkSession) // 100
+    return celled.groupBy(*keys).count().where(F.col("count") > most).drop("count")
+
+
+def _with_neighbours(cells: DataFrame) -> DataFrame:
+    for cell in _CELL:
+        cells = cells.withColumn(cell, F.explode(F.sequence(F.col(cell) - 1, F.col(cell) + 1)))
+    return cells.distinct()
 
 
 def _narrow_searches(likeness: Likeness) -> list[tuple[int, int]]:
@@ -61,6 +82,22 @@ def _narrow_searches(likeness: Likeness) -> list[tuple[int, int]]:
     return [(0, min(_SAME_PLACE_DAYS, likeness.days)), *((m, likeness.days) for m in reaches)]
 
 
+def _worthwhile(searches: list[tuple[int, int]], offers: DataFrame) -> list[tuple[int, int]]:
+    """The widest search, and each narrower one that relieves a crowded cell of the next."""
+    reaches = [metres for metres, _ in searches[1:]]
+    at_each_reach = offers.withColumn("reach", F.explode(F.lit(reaches)))
+    cells = _crowded(at_each_reach.withColumns(_cells(F.col("reach"))), ["reach", *_CELL])
+    too_wide = {row.reach for row in cells.select("reach").distinct().collect()}
+    narrower = [search for search, (metres, _) in pairwise(searches) if metres in too_wide]
+    return [*narrower, searches[-1]]
+
+
+def _complete(nearest: DataFrame, likeness: Likeness) -> DataFrame:
+    """The comparables of the sales that have all of theirs, which no wider search can better."""
+    counted = nearest.withColumn("found", F.count("*").over(Window.partitionBy("main_line_id")))
+    return counted.where(F.col("found") == likeness.count).drop("found")
+
+
 def _in_space(sales: DataFrame) -> DataFrame:
     """Positions in metres from the earth's centre, which have no seam and no poles."""
     east, north = F.radians("longitude"), F.radians("latitude")
@@ -70,7 +107,7 @@ def _in_space(sales: DataFrame) -> DataFrame:
     return sales.select(*traits, *position)
 
 
-def _cells(metres: int, shift: float = 0) -> dict[str, Column]:
+def _cells(metres: int | Column, shift: float = 0) -> dict[str, Column]:
     side = 3 * (metres + 1)
     return {cell: F.floor((F.col(axis) + shift) / side) for cell, axis in zip(_CELL, _AXES)}
 

@@ -4,13 +4,23 @@ import random
 from datetime import date
 
 import numpy as np
+import pytest
 
-from arpent.deeds import expected_sql, queries
+from arpent import settings
+from arpent.deeds import comparables, expected_sql, queries
 from arpent.deeds.comparables import nearest_comparables
 from arpent.deeds.pricing import home_sales, priced_deeds
 from arpent.deeds.resales import quarterly_index, resales
 from arpent.silver.lines import typed_lines
-from tests.support import assert_matches_sql, connect, departments, frame, raw_lines, rows_of
+from tests.support import (
+    assert_matches_sql,
+    configured,
+    connect,
+    departments,
+    frame,
+    raw_lines,
+    rows_of,
+)
 
 
 def typed(spark, *changes):
@@ -86,3 +96,69 @@ def test_comparables_are_exact_in_one_building_across_the_date_line_and_at_the_p
     connection.register("departments", departments(spark, "40").toArrow())
     result = nearest_comparables(typed_lines(lines, departments(spark, "40")))
     assert_matches_sql(result, connection, expected_sql.COMPARABLE_SALES)
+
+
+def sales_at(places):
+    """Made-up sales of like houses, one for each longitude and latitude, over twenty days."""
+    return [
+        {
+            "id_mutation": str(number),
+            "date_mutation": f"2024-03-{1 + number % 20}",
+            "longitude": str(longitude),
+            "latitude": str(latitude),
+        }
+        for number, (longitude, latitude) in enumerate(places)
+    ]
+
+
+def connect_to_lines(data_dir, lines):
+    connection = connect(data_dir)
+    connection.register("deed_lines", lines.toArrow())
+    connection.register("departments", departments(lines.sparkSession, "40").toArrow())
+    return connection
+
+
+@pytest.fixture
+def searches(spark, monkeypatch):
+    """The metres, days and number of offers of each search, with cells crowded from 21 sales."""
+    made, search = [], comparables._search
+
+    def recorded(seeking, offers, likeness, metres, days):
+        made.append((metres, days, offers.count()))
+        return search(seeking, offers, likeness, metres, days)
+
+    monkeypatch.setattr(comparables, "_search", recorded)
+    with configured(spark, {settings.HOT_GROUP_ROWS: "2000"}):
+        yield made
+
+
+def test_a_town_takes_one_narrow_search_which_leaves_distant_sales_unread(spark, odd_dir, searches):
+    town = [(0.001 + 0.002 * x, 0.001 + 0.002 * y) for x in range(8) for y in range(8)]
+    country = [(1 + 0.005 * step, 1) for step in range(100)]
+    lines = raw_lines(spark, *sales_at(town + country))
+    result = nearest_comparables(typed_lines(lines, departments(spark, "40")))
+    assert searches == [(250, 730, 64), (1000, 730, 164)]
+    assert_matches_sql(result, connect_to_lines(odd_dir, lines), expected_sql.COMPARABLE_SALES)
+
+
+def test_a_large_building_starts_with_the_narrowest_search(spark, searches):
+    nearest_comparables(typed(spark, *sales_at([(2, 48)] * 40)))
+    assert searches[0] == (0, 7, 40)
+
+
+def test_a_crowded_cell_finds_nearer_sales_in_the_quiet_cell_beside_it(spark, odd_dir, searches):
+    # The equator and the prime meridian are cell borders.
+    crowd = [(0.0001 + 0.0004 * x, 0.0001 + 0.0004 * y) for x in range(6) for y in range(6)]
+    lines = raw_lines(spark, *sales_at([(-0.00005, -0.00005), *reversed(crowd)]))
+    result = nearest_comparables(typed_lines(lines, departments(spark, "40")))
+    assert (37, 1, 1) in rows_of(result, "main_line_id", "comparable_rank", "comparable_line_id")
+    assert_matches_sql(result, connect_to_lines(odd_dir, lines), expected_sql.COMPARABLE_SALES)
+
+
+def test_comparables_count_repeated_lines_once_and_skip_sales_with_gaps(spark, either_plan):
+    first, second, *others = sales_at([(2, 48)] * 6)
+    gaps = ("id_mutation", "longitude", "type_local", "valeur_fonciere")
+    damaged = (sale | {field: None} for sale, field in zip(others, gaps))
+    lines = typed(spark, first, second | {"id_parcelle": None}, first | {"line_id": 1}, *damaged)
+    assert rows_of(nearest_comparables(lines)) == [(2, 1, 1, 0, 1, 1000, 1000)]
+    assert nearest_comparables(typed(spark)).isEmpty()
