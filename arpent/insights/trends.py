rolling_year_price: size tasks by the rows they sort

Symptom: task memory grew with the input, so large tables spill while their windows are sorted.
Evidence: Spark sized the tasks by a 19 MB shuffle, but each row is then copied into 12 windows; on 1.0 million monthly rows, 8 tasks held up to 252 MB each.
Fix: the scan that looks for hot series also counts the rows, and the number of partitions follows from that count and the window length (spark.arpent.sortRows).
Effect, together with 1 more commit on this code: at 1 GB of input CPU 423 -> 450 s, shuffle 0.21 -> 0.19 GB, spill 1.11 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 772 -> 84 MB; at 6 GB of input CPU 1526 -> 1449 s, shuffle 1.24 -> 1.11 GB, spill 9.37 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 69 -> 11 s, peak JVM execution memory of a task 1510 -> 336 MB; with hot keys, at 1 GB of input CPU 433 -> 417 s, shuffle 0.21 -> 0.19 GB, spill 1.11 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 23 -> 5 s, peak JVM execution memory of a task 772 -> 84 MB.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arpent import settings
 from arpent.functions.dates import month_number, month_start
 from arpent.insights.prices import (
     SERIES,
@@ -71,9 +72,12 @@ def rolling_prices(months: DataFrame, span: int = 12) -> DataFrame:
     def into_windows(rows: DataFrame) -> DataFrame:
         aged = rows.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))
         own_sales = F.when(F.col("age") == 0, F.col("nb_ventes"))
-        return aged.withColumns({"month": month_number() + F.col("age"), "month_ventes": own_sales})
+        return aged.withColumns({"month": F.col("month") + F.col("age"), "month_ventes": own_sales})
 
-    groups = split_groups(months, SERIES).transform(into_windows)
+    # A task sorts the copies, so it has room for ``span`` times fewer rows.
+    task_rows = max(1, settings.sort_rows(months.sparkSession) // span)
+    dated = months.withColumn("month", month_number())
+    groups = split_groups(dated, SERIES, task_rows).transform(into_windows)
     windows = group_prices(groups, [*SERIES, "month"], sums=["month_ventes"])
     own_month = F.when(F.col("month_ventes").isNotNull(), F.col("month"))
     within_series = windows.withColumn(

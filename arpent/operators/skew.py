@@ -1,5 +1,6 @@
 """Tell hot groups from ordinary ones before shuffling, so that each gets the plan it needs."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from arpent import settings
 
+# Hash slots, each with its number of rows.
+SlotCounts = Sequence[tuple[int, int]]
+
 SLOTS = 65536
 HOT_SLOT_FACTOR = 4
 
@@ -29,29 +33,50 @@ class Groups:
         return Groups(step(self.ordinary), None if self.hot is None else step(self.hot))
 
 
-def split_groups(rows: DataFrame, keys: Sequence[str]) -> Groups:
-    """Divide ``rows`` by the size of their ``keys`` group. Costs one scan of the key columns."""
-    is_hot = hot_group_test(rows, keys)
+def split_groups(rows: DataFrame, keys: Sequence[str], task_rows: int | None = None) -> Groups:
+    """Divide ``rows`` by the size of their ``keys`` group. Costs one scan of the key columns.
+
+    Spark sizes tasks by the bytes shuffled, which misleads it where rows grow afterwards. Given
+    ``task_rows``, the same scan counts the rows, and a task gets about that many at most.
+    """
+    large, partitioning = None, keys
+    if task_rows is not None:
+        total, large = _total_and_large_slots(rows, keys)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        partitioning = [max(cores, math.ceil(total / task_rows)), *keys]
+    is_hot = hot_group_test(rows, keys, large)
     if is_hot is None:
-        return Groups(rows.repartition(*keys))
-    return Groups(rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+        return Groups(rows.repartition(*partitioning))
+    return Groups(rows.where(~is_hot).repartition(*partitioning), rows.where(is_hot))
 
 
-def hot_group_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_group_test(
+    rows: DataFrame, keys: Sequence[str], large: SlotCounts | None = None
+) -> Column | None:
     """A condition that holds for all rows of hot groups, or ``None`` if there is no hot group.
 
     Rows are counted per hash slot, not per group, so at most ``SLOTS`` counts leave each task and
     come back, whatever the number of groups. A slot is hot when it exceeds both
     ``spark.arpent.hotGroupRows`` and a few times its fair share. Small groups that fall into a
-    hot slot are treated as hot, which changes their plan and nothing else.
+    hot slot are treated as hot, which changes their plan and nothing else. ``large`` gives the
+    slots above that setting, if they have been counted already.
     """
-    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
-    large = (
-        rows.groupBy(slot)
-        .count()
-        .where(F.col("count") > settings.hot_group_rows(rows.sparkSession))
-        .collect()
-    )
+    if large is None:
+        large = _slot_counts(rows, keys).where("is_large").select("slot", "count").collect()
     fair_share = sum(count for _, count in large) / SLOTS
     hot = [number for number, count in large if count > HOT_SLOT_FACTOR * fair_share]
-    return slot.isin(hot) if hot else None
+    return _slot(keys).isin(hot) if hot else None
+
+
+def _total_and_large_slots(rows: DataFrame, keys: Sequence[str]) -> tuple[int, SlotCounts]:
+    large = F.collect_list(F.when(F.col("is_large"), F.struct("slot", "count")))
+    return _slot_counts(rows, keys).agg(F.zeroifnull(F.sum("count")), large).first()
+
+
+def _slot_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    is_large = F.col("count") > settings.hot_group_rows(rows.sparkSession)
+    return rows.groupBy(_slot(keys).alias("slot")).count().withColumn("is_large", is_large)
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS))

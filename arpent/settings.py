@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 HOT_GROUP_ROWS = "spark.arpent.hotGroupRows"
+SORT_ROWS = "spark.arpent.sortRows"
 INLINE_KEYS = "spark.arpent.inlineKeys"
 BROADCAST_ROWS = "spark.arpent.broadcastRows"
 STREAM_BATCH_BYTES = "spark.arpent.streamBatchBytes"
@@ -14,6 +15,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS, "100000"))
 
 
+def sort_rows(spark: SparkSession) -> int:
+    """A job that sizes its own tasks gives each about this many rows to sort."""
+    return int(spark.conf.get(SORT_ROWS, "500000"))
+
+
 def inline_keys(spark: SparkSession) -> int:
     """Up to this many keys become a literal filter; longer lists are joined."""
     return int(spark.conf.get(INLINE_KEYS, "5000"))

@@ -92,3 +92,9 @@ def test_only_large_groups_are_hot(spark, rows, at_scale):
     groups = split_groups(frame(spark, SCHEMA, rows), ["key"])
     assert rows_of(groups.ordinary, "key") == [("single",)]
     assert groups.hot.count() == len(rows) - 1
+
+
+def test_sizing_the_tasks_leaves_the_same_groups_hot(spark, rows, at_scale):
+    groups = split_groups(frame(spark, SCHEMA, rows), ["key"], task_rows=100)
+    assert rows_of(groups.ordinary, "key") == [("single",)]
+    assert groups.hot.count() == len(rows) - 1
