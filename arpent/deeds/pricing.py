@@ -10,26 +10,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arpent import settings
 from arpent.functions.prices import LAND_PRICE_BOUNDS, is_plausible, price_per_m2
 from arpent.functions.text import parse_number
+from arpent.operators.skew import split_groups
 from arpent.schemas import FLAT, HOUSE
 
 _DEED = ("id_mutation", "dep", "annee")
 
 
 def priced_deeds(lines: DataFrame) -> DataFrame:
-    """One row per deed: its price over the area of all its dwellings, and its largest dwelling."""
+    """One row per deed: its price over the area of all its dwellings, and its largest dwelling.
+
+    Ordinary deeds are shuffled once. Those too long for one task are first summed up by dwelling,
+    all over the cluster.
+    """
+    # A line takes more room and several times more work than a row of figures.
+    task_rows = max(1, settings.sort_rows(lines.sparkSession) // 4)
+    deeds = split_groups(_pricing_fields(lines), _DEED, task_rows).transform(_priced)
+    return deeds.ordinary if deeds.hot is None else deeds.ordinary.unionByName(deeds.hot)
+
+
+def _pricing_fields(lines: DataFrame) -> DataFrame:
+    """What pricing needs of each line. One without a dwelling only brings its date and price."""
+    is_dwelling = F.col("dwelling").isNotNull()
+    # Fields that repeat from line to line stand together, where a shuffle compresses them best.
+    return _with_dwelling(lines).select(
+        "annee",
+        "dep",
+        "dwelling.type_local",
+        F.when(is_dwelling, F.col("code_commune")).alias("code_commune"),
+        "dwelling.id_parcelle",
+        "id_mutation",
+        "date_mutation",
+        "valeur_fonciere",
+        F.col("dwelling.living_area").alias("area"),
+        F.when(is_dwelling, F.col("line_id")).alias("line_id"),
+    )
+
+
+def _priced(lines: DataFrame) -> DataFrame:
+    area = F.col("area")
+    # Within a parcel and type, the area names the dwelling. As text it is just as exact, and it
+    # spares the second sort that Spark adds to group by a double.
     parts = (
-        _with_dwelling(lines)
-        .groupBy(*_DEED, "dwelling")
+        lines.withColumn("dwelling", area.cast("string"))
+        .groupBy(*_DEED, "id_parcelle", "type_local", "dwelling")
         .agg(
             F.count("*").alias("line_count"),
             *_date_and_price(),
+            F.max(area).alias("area"),
             _first_dwelling_line("code_commune").alias("line"),
         )
     )
-    area = F.col("dwelling.living_area")
-    largest_first = F.struct(-area, "line.*", "dwelling.id_parcelle", "dwelling.type_local")
+    largest_first = F.struct(-area, "line.*", "id_parcelle", "type_local")
     deeds = parts.groupBy(*_DEED).agg(
         F.sum("line_count").alias("line_count"),
         *_date_and_price(),

@@ -1,6 +1,7 @@
 """Whole deeds, resales and the repeat-sales index."""
 
 import random
+import re
 from datetime import date
 
 import numpy as np
@@ -17,6 +18,7 @@ from tests.support import (
     configured,
     connect,
     departments,
+    executed_plan,
     frame,
     raw_lines,
     rows_of,
@@ -35,6 +37,32 @@ def test_a_price_is_divided_by_the_area_of_all_distinct_dwellings(spark):
     assert home_sales(lines).isEmpty()
 
 
+def test_deeds_are_priced_through_nulls_repeats_and_spellings_of_an_area(spark, either_plan):
+    areas = ["100", "1e2", "100.0", "100.00000000000001"]
+    deeds = {
+        "areas": [{"surface_reelle_bati": area} for area in areas],
+        "bare": [{"type_local": None}, {"surface_reelle_bati": "0"}, {"surface_reelle_bati": None}],
+        "parcels": [{"id_parcelle": parcel, "code_commune": None} for parcel in (None, None, "")],
+        "repeated": [{"line_id": 1, "valeur_fonciere": None}] * 2,
+        None: [{}],
+    }
+    lines = typed(spark, *(line | {"id_mutation": deed} for deed in deeds for line in deeds[deed]))
+    assert rows_of(priced_deeds(lines).drop("dep", "annee", "date_mutation")) == [
+        ("areas", 4, 100000, 2, 200, 500, 4, "40001", "P1", "Maison"),
+        ("bare", 3, 100000, 0, None, None, None, None, None, None),
+        ("parcels", 3, 100000, 2, 200, 500, 8, None, None, "Maison"),
+        ("repeated", 2, None, 1, 100, None, 1, "40001", "P1", "Maison"),
+    ]
+
+
+def test_a_very_long_deed_is_still_spread_by_dwelling(spark):
+    estate = ({"id_parcelle": f"P{number % 20}"} for number in range(40))
+    with configured(spark, {settings.HOT_GROUP_ROWS: "10"}):
+        deeds = priced_deeds(typed(spark, *estate, {"id_mutation": "2024-2"}))
+        assert re.search(r"Exchange hashpartitioning\([^)]*id_parcelle", executed_plan(deeds))
+    assert rows_of(deeds, "line_count", "dwellings", "main_line_id") == [(1, 1, 41), (40, 20, 1)]
+
+
 def test_a_quick_resale_is_dropped_and_not_bridged(spark):
     sales = [("01-01", 100), ("01-05", 110), ("01-05", 120), ("07-03", 150), ("12-29", 160)]
     lines = (

@@ -29,6 +29,7 @@ JIT_LIMIT = 8000
         "price_anomalies",
         "rolling_year_price",
         "long_term_trend",
+        "deed_prices",
     ],
 )
 def test_a_chain_of_aggregates_and_windows_shuffles_once(spark, odd_dir, name):
